@@ -7,6 +7,8 @@ infer one.  Tables are stored as ``<data_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
@@ -67,12 +69,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: new files matching ``<name>.parquet`` in
-    ``data_dir`` (or inside a ``<name>.parquet`` folder) are picked up as they
-    arrive; progress lives in the query's checkpoint."""
+    """Streaming read of one table.
+
+    In production each table is a folder (``<data_dir>/<name>.parquet/``)
+    that receives new files; every new file is read once and progress lives
+    in the query's checkpoint.  When the table is a single file, the parent
+    folder is watched for files with exactly that name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(data_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in path or os.path.isdir(local):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 

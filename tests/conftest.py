@@ -39,8 +39,8 @@ def spark():
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     from eventide.runtime import ship_package
     ship_package(session)
     yield session
