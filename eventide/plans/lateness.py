@@ -112,3 +112,20 @@ FROM k WHERE accepted GROUP BY url, window_start_ms
 LATE_SIDE_OUTPUT_SQL = _JUDGED + """
 SELECT seq, user_name, url, ts_ms, window_start_ms, wm AS watermark_ms FROM k WHERE NOT accepted
 """
+
+UNION_WATERMARK_SQL = r"""
+WITH f AS (SELECT seq, input_name, string_split(value, ',') AS parts FROM click_lines),
+g AS (
+  SELECT seq, input_name, len(parts) AS n,
+         regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM f),
+p AS (
+  SELECT seq, input_name, TRY_CAST(t AS BIGINT) AS ts_ms FROM g
+  WHERE n >= 3 AND regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL),
+m AS (
+  SELECT seq, input_name, ts_ms,
+         max(CASE WHEN input_name = 'alpha' THEN ts_ms END) OVER w - 2001 AS wa,
+         max(CASE WHEN input_name = 'beta' THEN ts_ms END) OVER w - 5001 AS wb
+  FROM p WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT seq, input_name, ts_ms, CASE WHEN wa IS NOT NULL AND wb IS NOT NULL THEN least(wa, wb) END AS watermark_ms
+FROM m
+"""

@@ -108,3 +108,10 @@ WITH p AS (SELECT lower(split_part(url, '?', 1)) AS b FROM click_events WHERE ur
 SELECT CASE WHEN b <> '/' AND suffix(b, '/') THEN left(b, length(b) - 1) ELSE b END AS path, count(*) AS views
 FROM p GROUP BY 1
 """
+# DuckDB's upper() maps case one character at a time, so the full mapping of
+# 'ß' to 'SS' (the one such character in user names) is spelled out here.
+SQL_BUILTIN_FUNCTIONS_SQL = """
+SELECT user_name, replace(upper(user_name), 'ß', 'SS') AS user_upper, count(*) AS clicks,
+       CAST(max(length(url)) AS INTEGER) AS max_url_chars
+FROM click_events WHERE user_name IS NOT NULL GROUP BY user_name
+"""

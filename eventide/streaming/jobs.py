@@ -285,3 +285,11 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | N
     run_until_caught_up(tagged.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
     schema = StructType([f for f in stateful.LATE_TAG_OUT.fields if f.name != "late"])
     return _read(spark, f"{base}/late", schema).select(*schema.fieldNames())
+
+
+STREAM_TEXT_LINES_SQL = "SELECT line_id, value FROM text_lines"
+
+USER_PV_UPSERT_SQL = """
+SELECT user_name, count(DISTINCT seq) AS pv, max(seq) AS last_seq, max(ts_ms) AS last_ts_ms
+FROM click_events WHERE user_name IS NOT NULL GROUP BY user_name
+"""
