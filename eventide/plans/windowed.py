@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from eventide.operators.ranking import top_n
+from eventide.operators.window_functions import apply_to_windows
 from eventide.operators.windows import (
     sessions, tumbling_count, with_tumbling_window,
 )
@@ -52,42 +53,38 @@ _APPLY_OUT = StructType([StructField("user_name", StringType()), StructField("wi
 _PROCESS_OUT = StructType(_APPLY_OUT.fields + [StructField("processed_at", TimestampType())])
 
 
-def _count_window_rows(key, pdf):
-    """Window function: sees every row of one user's window and counts them."""
-    import pandas as pd
-
-    user, start = key
-    return pd.DataFrame({"user_name": [user], "window_start_ms": [start],
-                         "window_end_ms": [start + FIVE_S], "pv": [len(pdf)]})
+def count_per_window(pdf):
+    """Window function: receives every row of the windows it is given and
+    returns one row per (user, window) with the number of rows received."""
+    out = pdf.groupby(["user_name", "window_start_ms"], sort=False).size().reset_index(name="pv")
+    out["window_end_ms"] = out["window_start_ms"] + FIVE_S
+    return out[["user_name", "window_start_ms", "window_end_ms", "pv"]]
 
 
-def _count_window_rows_with_context(key, pdf):
-    """As :func:`_count_window_rows`, adding the wall-clock evaluation time."""
+def count_per_window_with_context(pdf):
+    """As :func:`count_per_window`, adding the wall-clock evaluation time."""
     import pandas as pd
 
-    out = _count_window_rows(key, pdf)
+    out = count_per_window(pdf)
     out["processed_at"] = pd.Timestamp.now(tz="UTC").tz_localize(None)
     return out
 
 
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clicks of a user's 5 s window handed to one Python function at
-    once (a whole-window function); it returns the row count.  Groups are one
-    user's 5 s of clicks, so no group grows with the table."""
+    """All clicks of a user's 5 s window handed to a Python window function
+    at once; it counts them.  Windows reach Python whole, many per call."""
     ship_package(spark)
     w = with_tumbling_window(_user_clicks(spark, data_dir), "ts_ms", FIVE_S, end=None)
-    return (w.select("user_name", "window_start_ms", "url", "ts_ms")
-             .groupBy("user_name", "window_start_ms")
-             .applyInPandas(_count_window_rows, _APPLY_OUT))
+    return apply_to_windows(w.select("user_name", "window_start_ms", "url", "ts_ms"),
+                            ["user_name", "window_start_ms"], count_per_window, _APPLY_OUT)
 
 
 def window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`window_apply`, with window bounds and processing time."""
     ship_package(spark)
     w = with_tumbling_window(_user_clicks(spark, data_dir), "ts_ms", FIVE_S, end=None)
-    return (w.select("user_name", "window_start_ms", "url", "ts_ms")
-             .groupBy("user_name", "window_start_ms")
-             .applyInPandas(_count_window_rows_with_context, _PROCESS_OUT))
+    return apply_to_windows(w.select("user_name", "window_start_ms", "url", "ts_ms"),
+                            ["user_name", "window_start_ms"], count_per_window_with_context, _PROCESS_OUT)
 
 
 def sliding_url_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,34 @@ def test_approx_window_uv_within_five_percent(spark, sf001):
     for w, pv, uv in exact:
         assert got[w][0] == pv
         assert abs(got[w][1] - uv) <= 0.05 * uv
+
+
+def test_apply_to_windows_sees_whole_groups(spark):
+    """Groups cut by Arrow batch boundaries are carried over, so the
+    function always receives every row of a group (tiny batches here)."""
+    from pyspark.sql.types import LongType, StructField, StructType
+    from eventide.operators.window_functions import apply_to_windows
+
+    rows = [(k % 7, k % 3, i) for k in range(200) for i in range(k % 5 + 1)]
+    df = spark.createDataFrame(rows, "a long, b long, v long")
+    schema = StructType([StructField("a", LongType()), StructField("b", LongType()), StructField("n", LongType()),
+                         StructField("calls", LongType())])
+
+    def fn(pdf):
+        out = pdf.groupby(["a", "b"]).size().reset_index(name="n")
+        out["calls"] = 1
+        return out
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = apply_to_windows(df, ["a", "b"], fn, schema).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    seen = {}
+    for r in got:
+        assert (r["a"], r["b"]) not in seen, "a group was split across calls"
+        seen[(r["a"], r["b"])] = r["n"]
+    exp = {}
+    for a, b, _ in rows:
+        exp[(a, b)] = exp.get((a, b), 0) + 1
+    assert seen == exp
