@@ -43,10 +43,10 @@ def window_top_n_report(spark: SparkSession, data_dir: str, n: int = TOP) -> Dat
     return top_n_report(ranked, "window_end_ms").select("window_end_ms", "report")
 
 
-def keyed_process_timer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every url's count per sliding window, ranked, as released when event
-    time passes the window end.  The streaming form with a per-window buffer
-    and an event-time timer is :func:`eventide.streaming.jobs.ranked_window_buffer`.
+def ranked_url_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every url's count per sliding window, ranked (batch form).  The
+    streaming form, which buffers counts per window and releases them on an
+    event-time timer, is :func:`eventide.streaming.jobs.ranked_window_buffer`.
     """
     ranked = top_urls(clicks(spark, data_dir), None)
     return ranked.select("window_end_ms", "url", "views", "rank")
@@ -73,7 +73,7 @@ FROM counted
 QUALIFY "rank" <= 2
 """
 
-KEYED_PROCESS_TIMER_SQL = _SLIDING_COUNTS_CTE + """
+RANKED_URL_VIEWS_SQL = _SLIDING_COUNTS_CTE + """
 SELECT window_start_ms + 10000 AS window_end_ms, url, views,
        CAST(row_number() OVER (PARTITION BY window_start_ms ORDER BY views DESC, url) AS INTEGER) AS "rank"
 FROM counted

@@ -20,7 +20,9 @@ from eventide.plans.transforms import route_column, HOT_ROUTES
 from eventide.runtime import run_folder, ship_package
 from eventide.sources.streams import generated_click_stream
 from eventide.sources.tables import read_stream, read_table
+from eventide.functions.columns import sliding_window_starts
 from eventide.streaming import stateful, transforms as st
+from eventide.streaming.timers import RANKED_OUT, RankedWindowBuffer
 from eventide.streaming.runner import run_until_caught_up
 
 SPREAD = 64
@@ -287,6 +289,41 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | N
     return _read(spark, f"{base}/late", schema).select(*schema.fieldNames())
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         size_ms: int = 10_000, slide_ms: int = 5_000,
+                         max_disorder: str = st.DEFAULT_DISORDER, bucket_ms: int = 60_000) -> DataFrame:
+    """Every url's views per sliding window, ranked, released once when event
+    time passes the window end; each window's buffer is then cleared.
+
+    Timers and list state need the RocksDB state store, which this job
+    selects for its session.
+    """
+    ship_package(spark)
+    # The processor runs in a Python process the state runner starts itself,
+    # which does not see shipped zips; send the class by value instead.
+    from pyspark import cloudpickle
+    from eventide.streaming import timers
+
+    cloudpickle.register_pickle_by_value(timers)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    base = _base(spark, "ranked_window_buffer", out_dir)
+    # Lateness is judged per window: a row counts while its window is open,
+    # so the watermark follows each row's window end (its last millisecond).
+    s = read_stream(spark, data_dir, "click_events").filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
+    s = s.withColumn("_start", F.explode(sliding_window_starts("ts_ms", size_ms, slide_ms)))
+    s = s.select((F.col("_start") + F.lit(size_ms)).alias("window_end_ms"), "url")
+    s = (s.withColumn("window_time", F.timestamp_millis(F.col("window_end_ms") - F.lit(1)))
+          .withWatermark("window_time", max_disorder))
+    s = s.withColumn("_bucket", F.col("window_end_ms") - F.pmod(F.col("window_end_ms"), F.lit(bucket_ms)))
+    out = s.groupBy("_bucket").transformWithStateInPandas(
+        RankedWindowBuffer(), RANKED_OUT, "append", "EventTime")
+    _to_files(out, base, "ranked")
+    return _read(spark, f"{base}/ranked", RANKED_OUT)
+
+
 STREAM_TEXT_LINES_SQL = "SELECT line_id, value FROM text_lines"
 
 USER_PV_UPSERT_SQL = """

@@ -154,3 +154,26 @@ def test_stream_union_watermark_is_minimum_of_inputs(spark, sf001):
     assert df.count() == parsed.count()
     # A single micro-batch runs under the initial watermark.
     assert df.filter(F.col("watermark_ms").isNotNull()).count() == 0
+
+
+def test_ranked_window_buffer_releases_each_window_once(spark):
+    """Made-up clicks in two files: windows close as event time advances, are
+    ranked once, and the late file's far-future click closes the rest."""
+    live = tempfile.mkdtemp(prefix="eventide-timer-")
+    out = tempfile.mkdtemp(prefix="eventide-timer-out-")
+    schema = "seq long, user_name string, url string, ts_ms long"
+    first = [(1, "u", "/a", 1000), (2, "u", "/b", 2000), (3, "v", "/a", 6000), (4, "v", None, 6500),
+             (5, "w", "/c", 7000), (6, "w", "/a", 12000)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(f"{live}/click_events.parquet")
+    jobs.ranked_window_buffer(spark, live, out_dir=out, max_disorder="0 seconds")
+    spark.createDataFrame([(7, "x", "/z", 10_000_000)], schema).coalesce(1).write.mode("append").parquet(
+        f"{live}/click_events.parquet")
+    got = jobs.ranked_window_buffer(spark, live, out_dir=out, max_disorder="0 seconds")
+    rows = sorted((r["window_end_ms"], r["rank"], r["url"], r["views"]) for r in got.collect()
+                  if r["window_end_ms"] < 10_000_000)
+    assert rows == [
+        (5000, 1, "/a", 1), (5000, 2, "/b", 1),
+        (10000, 1, "/a", 2), (10000, 2, "/b", 1), (10000, 3, "/c", 1),
+        (15000, 1, "/a", 2), (15000, 2, "/c", 1),
+        (20000, 1, "/a", 1),
+    ]

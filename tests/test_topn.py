@@ -10,5 +10,5 @@ def test_window_top_n_report_matches_sql(spark, sf001):
     assert_same_rows(topn.window_top_n_report(spark, sf001), topn.WINDOW_TOP_N_REPORT_SQL, sf001)
 
 
-def test_keyed_process_timer_matches_sql(spark, sf001):
-    assert_same_rows(topn.keyed_process_timer(spark, sf001), topn.KEYED_PROCESS_TIMER_SQL, sf001)
+def test_ranked_url_views_matches_sql(spark, sf001):
+    assert_same_rows(topn.ranked_url_views(spark, sf001), topn.RANKED_URL_VIEWS_SQL, sf001)
