@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Session setting that overrides the bucket size for every running aggregate.
+ROWS_PER_BUCKET_CONF = "eventide.prefix.rowsPerBucket"
 BUCKET = "_bucket"
 
 
@@ -86,9 +88,14 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     return df.withColumn(BUCKET, expr), nb
 
 
+def rows_per_bucket_setting(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
+
+
 def running(df: DataFrame, keys: list[str], order: list[str | Column],
             aggs: list[Agg], bucket_on: str | None = None,
-            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+            rows_per_bucket: int | None = None,
             min_buckets: int = 1) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
@@ -96,7 +103,11 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     row counted once: a ROWS frame).  ``bucket_on`` names the column that
     leads ``order`` and is used to form buckets; ``None`` uses the first
     ``order`` column.  Null keys form one group, as in SQL GROUP BY.
+    ``rows_per_bucket`` defaults to the session setting
+    ``eventide.prefix.rowsPerBucket`` or :data:`DEFAULT_ROWS_PER_BUCKET`.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = rows_per_bucket_setting(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     lead = bucket_on or (order[0] if isinstance(order[0], str) else None)
     if lead is None:

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.prefix import DEFAULT_ROWS_PER_BUCKET, Agg, running
+from eventide.operators.prefix import Agg, running
 
 
 def max_before(df: DataFrame, order_col: str, values: dict[str, Column],
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Add, per name, the largest value over rows strictly earlier in
     ``order_col`` (null when there is none).  Rows must be unique in
     ``order_col``."""
@@ -29,7 +29,7 @@ def max_before(df: DataFrame, order_col: str, values: dict[str, Column],
 
 def watermark_on_arrival(df: DataFrame, order_col: str, ts_col: str, delay_ms: int,
                          out: str = "watermark_ms",
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out``: max event time over earlier arrivals minus ``delay_ms``
     minus 1 ms (the bounded-disorder watermark), null before any time."""
     staged = max_before(df, order_col, {"_max_before": F.col(ts_col)}, rows_per_bucket)

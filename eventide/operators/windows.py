@@ -96,8 +96,10 @@ def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms:
     b = session_buckets(df, key, ts_col, gap_ms).select(
         F.col(key).alias("_sk"), F.col("_sb").alias("_sb2"), "session_start_ms", "rows_before")
     rows = df.withColumn("_sb", window_start(ts_col, gap_ms))
-    w = Window.partitionBy(key, "_sb").orderBy(ts_col, tie_col)
-    rows = rows.withColumn("_local_idx", F.row_number().over(w))
+    # Position inside the (key, gap bucket), from the bucketed running count:
+    # even a key with very many rows per gap is numbered by many tasks.
+    rows = running(rows, [key, "_sb"], [ts_col, tie_col], [Agg("_local_idx", "count", F.lit(1))],
+                   bucket_on=ts_col)
     out = rows.join(b, (rows[key] == b["_sk"]) & (rows["_sb"] == b["_sb2"]), "inner")
     return (out.withColumn("session_index", (F.col("rows_before") + F.col("_local_idx")).cast("int"))
                .drop("_sk", "_sb", "_sb2", "_local_idx", "rows_before"))

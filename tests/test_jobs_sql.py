@@ -100,3 +100,17 @@ def test_union_watermark_and_builtins(spark, folder):
     d = os.path.join(data_root(), folder)
     assert_same_rows(lateness.union_watermark(spark, d), lateness.UNION_WATERMARK_SQL, d)
     assert_same_rows(sql.sql_builtin_functions(spark, d), sql.SQL_BUILTIN_FUNCTIONS_SQL, d)
+
+
+@pytest.mark.parametrize("name", ["event_time_watermark", "window_allowed_lateness", "late_side_output",
+                                  "click_quality_report", "union_watermark"])
+def test_global_prefix_jobs_with_small_buckets(spark, odd, name):
+    from eventide.operators.prefix import ROWS_PER_BUCKET_CONF
+
+    module = ingest if name == "click_quality_report" else lateness
+    statement = getattr(module, name.upper() + "_SQL")
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "113")
+    try:
+        assert_same_rows(getattr(module, name)(spark, odd), statement, odd)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

@@ -53,3 +53,17 @@ def test_buckets_follow_order(spark, sf001):
     spans = df.groupBy("_bucket").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("_bucket").collect()
     for a, b in zip(spans, spans[1:]):
         assert a["hi"] < b["lo"]
+
+
+def test_session_index_with_many_buckets(spark, odd):
+    """Session positions stay exact when the running count is split into
+    many time ranges."""
+    from eventide.operators.prefix import ROWS_PER_BUCKET_CONF
+    from eventide.plans import joins
+    from tests.conftest import assert_same_rows
+
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "40")
+    try:
+        assert_same_rows(joins.sessionized_clicks(spark, odd), joins.SESSIONIZED_CLICKS_TABLE_SQL, odd)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

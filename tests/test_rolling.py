@@ -27,3 +27,15 @@ def test_rolling_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_rolling_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(rolling, name)(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_rolling_matches_sql_with_small_buckets(spark, odd, name, sql):
+    """Force many arrival ranges so the carry between ranges is exercised."""
+    from eventide.operators.prefix import ROWS_PER_BUCKET_CONF
+
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "97")
+    try:
+        assert_same_rows(getattr(rolling, name)(spark, odd), sql, odd)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)
