@@ -2,12 +2,12 @@
 
 :class:`RankedWindowBuffer` buffers per-url counts of sliding windows.  State
 is keyed by a coarse bucket of window ends (one minute by default), so a
-micro-batch makes one Python call per bucket rather than per window.  Each
-window end gets an event-time timer; when one fires, every buffered window of
-the bucket whose end the watermark has passed is summed per url, ranked
-(views descending, url ascending), emitted once and removed from the buffer,
-and the timers of the windows released with it are deleted.  No state
-outlives its window.
+micro-batch makes one Python call per bucket rather than per window.  A key
+keeps one event-time timer at or before its earliest buffered window end.
+When it fires, every buffered window whose end the watermark has passed is
+summed per url, ranked (views descending, url ascending), emitted once and
+removed from the buffer, and a timer is set for the earliest window left.
+No state outlives its window.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ class RankedWindowBuffer(StatefulProcessor):
         counts = pd.concat(parts).groupby(level=[0, 1]).sum()
         if len(counts):
             self.buffer.appendList([(int(e), str(u), int(n)) for (e, u), n in counts.items()])
-            for end in counts.index.get_level_values(0).unique():
-                self.handle.registerTimer(int(end))
+            self.handle.registerTimer(int(counts.index.get_level_values(0).min()))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator["object"]:
@@ -56,15 +55,13 @@ class RankedWindowBuffer(StatefulProcessor):
         pdf = pd.DataFrame(items, columns=["window_end_ms", "url", "views"])
         due = pdf["window_end_ms"] <= limit
         keep = pdf[~due]
-        self.buffer.clear()
-        if len(keep):
-            self.buffer.put([(int(e), str(u), int(n)) for e, u, n in keep.itertuples(index=False)])
         done = pdf[due]
         if not len(done):
             return
-        for end in done["window_end_ms"].unique():
-            if int(end) != fired:
-                self.handle.deleteTimer(int(end))
+        self.buffer.clear()
+        if len(keep):
+            self.buffer.put([(int(e), str(u), int(n)) for e, u, n in keep.itertuples(index=False)])
+            self.handle.registerTimer(int(keep["window_end_ms"].min()))
         agg = done.groupby(["window_end_ms", "url"], as_index=False)["views"].sum()
         agg = agg.sort_values(["window_end_ms", "views", "url"], ascending=[True, False, True], kind="stable")
         agg["rank"] = (agg.groupby("window_end_ms").cumcount() + 1).astype("int32")
