@@ -115,3 +115,20 @@ SELECT user_name, replace(upper(user_name), 'ß', 'SS') AS user_upper, count(*)
        CAST(max(length(url)) AS INTEGER) AS max_url_chars
 FROM click_events WHERE user_name IS NOT NULL GROUP BY user_name
 """
+
+
+def register_url_path_vectorized(spark: SparkSession, name: str = "url_path_vec") -> None:
+    """Register the same url-path function as a vectorised pandas UDF (Arrow
+    batches), for logic SQL expressions cannot state."""
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    def url_path_vec(u):
+        path = u.str.split("?", n=1).str[0].str.lower()
+        trimmed = path.str.replace(r"(?s)(?<=.)/\Z", "", regex=True)
+        return trimmed.where(u.notna(), None)
+
+    # Series -> Series hints select the scalar pandas UDF form; this module
+    # postpones annotations, so they are set as real types here.
+    url_path_vec.__annotations__ = {"u": pd.Series, "return": pd.Series}
+    spark.udf.register(name, pandas_udf(url_path_vec, "string"))

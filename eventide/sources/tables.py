@@ -104,3 +104,14 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_profiles")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower_bound: int, upper_bound: int, num_partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table read in ``num_partitions`` parallel range queries on
+    ``partition_column`` (one connection per task), for joining as a
+    dimension instead of querying the database once per row."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions,
+                           properties=properties or {})

@@ -158,6 +158,24 @@ def stream_changelog_count(spark: SparkSession, data_dir: str, out_dir: str | No
                   stateful.CHANGELOG_OUT, stateful.CHANGELOG_STATE, skip_null_user=False)
 
 
+def stream_previous_click(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each click with the user's previous url and the gap to it, the last
+    click per user kept in checkpointed state."""
+    return _keyed(spark, data_dir, "click_events", out_dir, "stream_previous_click", stateful.previous_click,
+                  stateful.PREVIOUS_OUT, stateful.PREVIOUS_STATE)
+
+
+def stream_interval_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         within: str = "1 hour", max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
+    """Purchases paired with the same user's clicks from the hour before,
+    joined as two streams with watermark-bounded state."""
+    base = _base(spark, "stream_interval_join", out_dir)
+    out = st.interval_join(read_stream(spark, data_dir, "click_events"),
+                           read_stream(spark, data_dir, "purchase_events"), within, max_disorder)
+    _to_files(out, base, "pairs")
+    return _read(spark, f"{base}/pairs", out.schema)
+
+
 def stream_split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route each micro-batch to three sinks in one pass over it."""
     base = _base(spark, "stream_split_side_outputs", out_dir)

@@ -138,3 +138,33 @@ def make_late_tagger(size_ms: int, grace_ms: int):
             yield out
 
     return tag
+
+
+PREVIOUS_OUT = StructType([StructField("seq", LongType()), StructField("user_name", StringType()),
+                           StructField("url", StringType()), StructField("ts_ms", LongType()),
+                           StructField("prev_url", StringType()), StructField("prev_ts_ms", LongType()),
+                           StructField("gap_ms", LongType())])
+PREVIOUS_STATE = StructType([StructField("url", StringType()), StructField("ts_ms", LongType())])
+
+
+def previous_click(key, chunks, state) -> Iterator["object"]:
+    """Each click with the same user's previous url and time (kept in state
+    between micro-batches) and the gap to it."""
+    import pandas as pd
+
+    pdf = _rows(chunks)
+    prev_url = pdf["url"].shift(1)
+    prev_ts = pdf["ts_ms"].astype("Int64").shift(1)
+    if state.exists:
+        url0, ts0 = state.get
+        prev_url.iloc[0] = url0
+        prev_ts.iloc[0] = ts0 if ts0 is not None else pd.NA
+    else:
+        prev_url.iloc[0] = None
+        prev_ts.iloc[0] = pd.NA
+    last = pdf.iloc[-1]
+    last_ts = None if pd.isna(last["ts_ms"]) else int(last["ts_ms"])
+    state.update((None if pd.isna(last["url"]) else str(last["url"]), last_ts))
+    ts = pdf["ts_ms"].astype("Int64")
+    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "user_name": key[0], "url": pdf["url"],
+                        "ts_ms": ts, "prev_url": prev_url, "prev_ts_ms": prev_ts, "gap_ms": ts - prev_ts})

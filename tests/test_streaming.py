@@ -177,3 +177,52 @@ def test_ranked_window_buffer_releases_each_window_once(spark):
         (15000, 1, "/a", 2), (15000, 2, "/c", 1),
         (20000, 1, "/a", 1),
     ]
+
+
+def test_stream_previous_click_restart(spark, sf001):
+    df = _restart_run(spark, sf001, "click_events", jobs.stream_previous_click)
+    assert_same_rows(df, rolling.KEYED_STATE_PREVIOUS_SQL, sf001)
+
+
+def test_stream_interval_join(spark, sf001):
+    from eventide.plans import joins
+    assert_same_rows(jobs.stream_interval_join(spark, sf001), joins.INTERVAL_JOIN_SQL, sf001)
+
+
+def test_early_window_counts_last_report_is_total(spark):
+    """Made-up clicks in two micro-batches; update mode reports partial counts
+    and the last report per window equals its total."""
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    from eventide.streaming.runner import run_until_caught_up
+
+    live = tempfile.mkdtemp(prefix="eventide-early-")
+    schema = "seq long, user_name string, url string, ts_ms long"
+    spark.createDataFrame([(1, "u", "/a", 1_000), (2, "u", "/b", 2_000), (3, "v", "/a", 3_700_000)], schema) \
+        .coalesce(1).write.mode("append").parquet(f"{live}/click_events.parquet")
+    reports = []
+
+    def keep(batch, batch_id):
+        reports.extend((batch_id, *r) for r in batch.collect())
+
+    out = tempfile.mkdtemp(prefix="eventide-early-out-")
+    q = (st.early_window_counts(read_stream(spark, live, "click_events"))
+         .writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", out))
+    run_until_caught_up(q)
+    spark.createDataFrame([(4, "u", "/c", 3_000)], schema).coalesce(1).write.mode("append").parquet(
+        f"{live}/click_events.parquet")
+    run_until_caught_up(q)
+    last = {}
+    for batch_id, user, start, end, pv in sorted(reports):
+        last[(user, start)] = pv
+    assert last == {("u", 0): 3, ("v", 3_600_000): 1}
+    assert any(pv == 2 for _, user, start, _, pv in reports if user == "u")
+
+
+def test_vectorized_url_path_equals_sql_function(spark, odd):
+    from eventide.sources.tables import clicks
+    sql.register_url_path(spark)
+    sql.register_url_path_vectorized(spark)
+    clicks(spark, odd).createOrReplaceTempView("odd_clicks")
+    diff = spark.sql("SELECT url FROM odd_clicks WHERE NOT (url_path(url) <=> url_path_vec(url))")
+    assert diff.count() == 0
