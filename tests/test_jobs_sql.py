@@ -114,3 +114,13 @@ def test_global_prefix_jobs_with_small_buckets(spark, odd, name):
         assert_same_rows(getattr(module, name)(spark, odd), statement, odd)
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["session_bounce_rate", "page_dwell_time"])
+def test_engagement_jobs(spark, folder, name):
+    import os
+    from eventide.plans import engagement
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    assert_same_rows(getattr(engagement, name)(spark, d), getattr(engagement, name.upper() + "_SQL"), d)
