@@ -113,46 +113,64 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     if lead is None:
         raise ValueError("bucket_on is required when order starts with an expression")
     staged, nb = with_order_buckets(df, lead, rows_per_bucket, min_buckets)
-
-    part = list(keys) + ([BUCKET] if nb > 1 else [])
-    w = Window.partitionBy(*part).orderBy(*order_cols) if part else Window.orderBy(*order_cols)
-    frame_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    frame_excl = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    local_names = {a.name: f"_local_{i}" for i, a in enumerate(aggs)}
-    out = staged
-    for a in aggs:
-        frame = frame_incl if a.inclusive else frame_excl
-        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(frame))
-
     if nb == 1:
-        for a in aggs:
-            local = F.col(local_names[a.name])
-            if a.kind == "count":
-                local = F.coalesce(local, F.lit(0))
-            out = out.withColumn(a.name, local)
-        return out.drop(*local_names.values())
+        return _single_bucket(staged, keys, order_cols, aggs).drop(BUCKET)
+
+    # Null keys form one group.  A null-safe join would make Spark join on
+    # coalesce/isnull expressions and shuffle the big side a second time, so
+    # each key becomes two non-null columns (value or default, is-null flag)
+    # used alike by the window, the totals and a plain equi-join.
+    kcols: list[str] = []
+    for j, k in enumerate(keys):
+        staged = (staged.withColumn(f"_kv_{j}", F.coalesce(F.col(k), _default_for(staged, k)))
+                        .withColumn(f"_kn_{j}", F.col(k).isNull()))
+        kcols += [f"_kv_{j}", f"_kn_{j}"]
+    part = kcols + [BUCKET]
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    out = staged
+    local_names = {}
+    for i, a in enumerate(aggs):
+        local_names[a.name] = f"_local_{i}"
+        end = Window.currentRow if a.inclusive else -1
+        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(
+            w.rowsBetween(Window.unboundedPreceding, end)))
 
     # Per (key, bucket) totals, then the prefix of totals over earlier buckets.
-    totals = staged.groupBy(*keys, BUCKET).agg(
+    totals = staged.groupBy(*part).agg(
         *[_LOCAL[a.kind](a.value).alias(f"_tot_{i}") for i, a in enumerate(aggs)])
-    wb = (Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET))
+    wb = (Window.partitionBy(*kcols).orderBy(BUCKET) if kcols else Window.orderBy(BUCKET))
     wb = wb.rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(k).alias(f"_key_{j}") for j, k in enumerate(keys)],
-        F.col(BUCKET).alias("_carry_bucket"),
-        *[_CARRY[a.kind](F.col(f"_tot_{i}")).over(wb).alias(f"_carry_{i}")
-          for i, a in enumerate(aggs)])
+    carry = totals.select(*part, *[_CARRY[a.kind](F.col(f"_tot_{i}")).over(wb).alias(f"_carry_{i}")
+                                   for i, a in enumerate(aggs)])
     if not keys:
         # One row per bucket and the bucket count is known: a proven bound.
         carry = F.broadcast(carry)
-    cond = [out[k].eqNullSafe(carry[f"_key_{j}"]) for j, k in enumerate(keys)]
-    cond.append(out[BUCKET] == carry["_carry_bucket"])
-    joined = out.join(carry, on=cond, how="left")
+    joined = out.join(carry, on=part, how="left")
     for i, a in enumerate(aggs):
         joined = joined.withColumn(a.name, _combine(a.kind, F.col(f"_carry_{i}"),
                                                     F.col(local_names[a.name])))
-    drop = list(local_names.values()) + [f"_carry_{i}" for i in range(len(aggs))]
-    drop += [f"_key_{j}" for j in range(len(keys))] + ["_carry_bucket", BUCKET]
+    drop = list(local_names.values()) + [f"_carry_{i}" for i in range(len(aggs))] + part
     return joined.drop(*drop)
 
+
+def _single_bucket(df: DataFrame, keys: list[str], order_cols: list[Column], aggs: list[Agg]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
+    out = df
+    for a in aggs:
+        end = Window.currentRow if a.inclusive else -1
+        col = _LOCAL[a.kind](a.value).over(w.rowsBetween(Window.unboundedPreceding, end))
+        if a.kind == "count":
+            col = F.coalesce(col, F.lit(0))
+        out = out.withColumn(a.name, col)
+    return out
+
+
+def _default_for(df: DataFrame, col: str) -> Column:
+    t = df.schema[col].dataType.simpleString()
+    if t == "string":
+        return F.lit("")
+    if t == "boolean":
+        return F.lit(False)
+    if t in ("tinyint", "smallint", "int", "bigint", "float", "double") or t.startswith("decimal"):
+        return F.lit(0).cast(t)
+    return F.lit(None).cast(t)
