@@ -48,7 +48,7 @@ def route_column(user_col: str = "user_name", rules=HOT_ROUTES, default: str = "
     for user, route in rules:
         cond = F.col(user_col) == F.lit(user)
         expr = F.when(cond, F.lit(route)) if expr is None else expr.when(cond, F.lit(route))
-    return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
+    return expr.otherwise(F.lit(default))
 
 
 def split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,22 +101,37 @@ _RICH_OUT = StructType([StructField("seq", LongType()), StructField("ts_ms", Lon
                         StructField("task_index", IntegerType())])
 
 
-def _map_with_setup(batches):
-    """Per-task function: setup before the first row, teardown after the last.
+class TaskResource:
+    """Per-task setup and teardown around a map function.
 
-    The setup here only records the task index; a real one would open a
-    connection or load a model once per task instead of once per row.
+    ``open`` runs once per task before its first row and ``close`` once after
+    its last, the place to create a client, load a model or open a
+    connection that every row of the task reuses.
     """
+
+    def __init__(self, task_index: int):
+        self.task_index = task_index
+        self.rows = 0
+
+    def open(self) -> "TaskResource":
+        return self
+
+    def close(self) -> None:
+        self.rows = -1
+
+
+def _map_with_setup(batches):
+    """Map each click to its event time with the task's resource open."""
     from pyspark import TaskContext
 
     ctx = TaskContext.get()
-    task_index = ctx.partitionId() if ctx is not None else 0
-    state = {"open": True}
+    resource = TaskResource(ctx.partitionId() if ctx is not None else 0).open()
     try:
         for pdf in batches:
-            yield pdf.assign(task_index=task_index)[["seq", "ts_ms", "task_index"]]
+            resource.rows += len(pdf)
+            yield pdf.assign(task_index=resource.task_index)[["seq", "ts_ms", "task_index"]]
     finally:
-        state["open"] = False
+        resource.close()
 
 
 def rich_map(spark: SparkSession, data_dir: str) -> DataFrame:
