@@ -96,7 +96,7 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
 def running(df: DataFrame, keys: list[str], order: list[str | Column],
             aggs: list[Agg], bucket_on: str | None = None,
             rows_per_bucket: int | None = None,
-            min_buckets: int = 1) -> DataFrame:
+            min_buckets: int = 1, distinct_on: str | None = None) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
     Rows are taken in ``order`` (ties among identical rows in any order, each
@@ -105,7 +105,16 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     ``order`` column.  Null keys form one group, as in SQL GROUP BY.
     ``rows_per_bucket`` defaults to the session setting
     ``eventide.prefix.rowsPerBucket`` or :data:`DEFAULT_ROWS_PER_BUCKET`.
+
+    ``distinct_on`` (the single order column) treats rows with equal values
+    as copies of one row: aggregates (max or min only) see each value's
+    copies together - an exclusive aggregate covers strictly smaller values -
+    and only one copy is returned.  This replaces a separate deduplication
+    shuffle.
     """
+    if distinct_on is not None:
+        if [o for o in order] != [distinct_on] or any(a.kind not in ("max", "min") for a in aggs):
+            raise ValueError("distinct_on needs order == [distinct_on] and max/min aggregates")
     if rows_per_bucket is None:
         rows_per_bucket = rows_per_bucket_setting(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -114,7 +123,7 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         raise ValueError("bucket_on is required when order starts with an expression")
     staged, nb = with_order_buckets(df, lead, rows_per_bucket, min_buckets)
     if nb == 1:
-        return _single_bucket(staged, keys, order_cols, aggs).drop(BUCKET)
+        return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET)
 
     # Null keys form one group.  A null-safe join would make Spark join on
     # coalesce/isnull expressions and shuffle the big side a second time, so
@@ -131,9 +140,9 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     local_names = {}
     for i, a in enumerate(aggs):
         local_names[a.name] = f"_local_{i}"
-        end = Window.currentRow if a.inclusive else -1
-        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(
-            w.rowsBetween(Window.unboundedPreceding, end)))
+        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(_frame(w, a, distinct_on)))
+    if distinct_on is not None:
+        out = _first_copies(out, w, distinct_on)
 
     # Per (key, bucket) totals, then the prefix of totals over earlier buckets.
     totals = staged.groupBy(*part).agg(
@@ -153,15 +162,30 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     return joined.drop(*drop)
 
 
-def _single_bucket(df: DataFrame, keys: list[str], order_cols: list[Column], aggs: list[Agg]) -> DataFrame:
+def _frame(w, a: Agg, distinct_on: str | None):
+    end = Window.currentRow if a.inclusive else -1
+    if distinct_on is not None:
+        return w.rangeBetween(Window.unboundedPreceding, end)
+    return w.rowsBetween(Window.unboundedPreceding, end)
+
+
+def _first_copies(df: DataFrame, w, distinct_on: str) -> DataFrame:
+    prev = F.lag(distinct_on).over(w)
+    flagged = df.withColumn("_repeat", prev.isNotNull() & (prev == F.col(distinct_on)))
+    return flagged.filter(~F.col("_repeat")).drop("_repeat")
+
+
+def _single_bucket(df: DataFrame, keys: list[str], order_cols: list[Column], aggs: list[Agg],
+                   distinct_on: str | None = None) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
     out = df
     for a in aggs:
-        end = Window.currentRow if a.inclusive else -1
-        col = _LOCAL[a.kind](a.value).over(w.rowsBetween(Window.unboundedPreceding, end))
+        col = _LOCAL[a.kind](a.value).over(_frame(w, a, distinct_on))
         if a.kind == "count":
             col = F.coalesce(col, F.lit(0))
         out = out.withColumn(a.name, col)
+    if distinct_on is not None:
+        out = _first_copies(out, w, distinct_on)
     return out
 
 

@@ -17,22 +17,24 @@ from eventide.operators.prefix import Agg, running
 
 
 def max_before(df: DataFrame, order_col: str, values: dict[str, Column],
-               rows_per_bucket: int | None = None) -> DataFrame:
-    """Add, per name, the largest value over rows strictly earlier in
-    ``order_col`` (null when there is none).  Rows must be unique in
-    ``order_col``."""
+               rows_per_bucket: int | None = None, copies: bool = False) -> DataFrame:
+    """Add, per name, the largest value over rows with a strictly smaller
+    ``order_col`` (null when there is none).  With ``copies=True`` rows equal
+    in ``order_col`` are copies of one arrival and one of them is returned."""
     spark = SparkSession.getActiveSession()
     par = spark.sparkContext.defaultParallelism if spark else 1
     aggs = [Agg(name, "max", v, inclusive=False) for name, v in values.items()]
-    return running(df, [], [order_col], aggs, rows_per_bucket=rows_per_bucket, min_buckets=par)
+    return running(df, [], [order_col], aggs, rows_per_bucket=rows_per_bucket, min_buckets=par,
+                   distinct_on=order_col if copies else None)
 
 
 def watermark_on_arrival(df: DataFrame, order_col: str, ts_col: str, delay_ms: int,
                          out: str = "watermark_ms",
-                         rows_per_bucket: int | None = None) -> DataFrame:
+                         rows_per_bucket: int | None = None, copies: bool = False) -> DataFrame:
     """Add ``out``: max event time over earlier arrivals minus ``delay_ms``
-    minus 1 ms (the bounded-disorder watermark), null before any time."""
-    staged = max_before(df, order_col, {"_max_before": F.col(ts_col)}, rows_per_bucket)
+    minus 1 ms (the bounded-disorder watermark), null before any time.
+    ``copies=True`` keeps one row per arrival (see :func:`max_before`)."""
+    staged = max_before(df, order_col, {"_max_before": F.col(ts_col)}, rows_per_bucket, copies)
     return staged.withColumn(out, F.col("_max_before") - F.lit(delay_ms + 1)).drop("_max_before")
 
 

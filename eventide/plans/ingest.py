@@ -85,23 +85,21 @@ def sink_labelled(spark: SparkSession, data_dir: str, label: str = "clicks",
 def click_quality_report(spark: SparkSession, data_dir: str, delay_ms: int = 2_000) -> DataFrame:
     """One-row health summary of the raw click feed.
 
-    Copies of a message are collapsed per seq (counting them), the arrival
-    watermark is the bucketed running maximum of event time, and everything
-    else is one global aggregate.
+    The row count comes from a plain count; messages are the arrivals left
+    after the watermark prefix collapses copies of a seq (in the prefix's own
+    shuffle), and everything else is one global aggregate of those.
     """
-    msgs = clicks(spark, data_dir).groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"), F.any_value("user_name", True).alias("user_name"),
-        F.any_value("url", True).alias("url"), F.any_value("ts_ms", True).alias("ts_ms"),
-        F.count("user_name").alias("_u"), F.count("url").alias("_l"), F.count("ts_ms").alias("_t"))
-    msgs = max_before(msgs, "seq", {"_max_before": F.col("ts_ms")})
+    raw = clicks(spark, data_dir)
+    rows = raw.count()
+    msgs = max_before(raw, "seq", {"_max_before": F.col("ts_ms")}, copies=True)
     late = F.col("ts_ms") < F.col("_max_before") - F.lit(delay_ms)
     return msgs.agg(
-        F.sum("copies").alias("rows"),
+        F.lit(rows).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("messages"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("replays"),
-        F.count_if(F.col("_u") == 0).alias("null_user"),
-        F.count_if(F.col("_l") == 0).alias("null_url"),
-        F.count_if(F.col("_t") == 0).alias("null_ts"),
+        (F.lit(rows) - F.count(F.lit(1))).cast("long").alias("replays"),
+        F.count_if(F.col("user_name").isNull()).alias("null_user"),
+        F.count_if(F.col("url").isNull()).alias("null_url"),
+        F.count_if(F.col("ts_ms").isNull()).alias("null_ts"),
         F.count_if(F.col("ts_ms") == 0).alias("zero_ts"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
 

@@ -23,19 +23,17 @@ MINUTE = 60_000
 GRACE_MS = 60_000
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clicks(spark, data_dir).dropDuplicates(["seq"])
-
-
 def event_time_watermark(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Per arrival: the watermark in force and whether the click was late."""
-    df = watermark_on_arrival(_arrivals(spark, data_dir).select("seq", "ts_ms"), "seq", "ts_ms", delay_ms)
+    """Per arrival: the watermark in force and whether the click was late.
+    Replayed copies are collapsed inside the watermark's own shuffle."""
+    df = watermark_on_arrival(clicks(spark, data_dir).select("seq", "ts_ms"), "seq", "ts_ms", delay_ms,
+                              copies=True)
     return df.select("seq", "ts_ms", "watermark_ms",
                      (F.col("ts_ms") <= F.col("watermark_ms")).alias("is_late"))
 
 
 def _judged(spark: SparkSession, data_dir: str, size_ms: int, grace_ms: int) -> DataFrame:
-    df = watermark_on_arrival(_arrivals(spark, data_dir), "seq", "ts_ms", DELAY_MS)
+    df = watermark_on_arrival(clicks(spark, data_dir), "seq", "ts_ms", DELAY_MS, copies=True)
     df = df.filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
     return (df.withColumn("window_start_ms", window_start("ts_ms", size_ms))
               .withColumn("_accepted", accepted_by_window("ts_ms", "watermark_ms", size_ms, grace_ms)))

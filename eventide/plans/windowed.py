@@ -127,15 +127,22 @@ def window_early_results(spark: SparkSession, data_dir: str, size_ms: int = HOUR
 def window_keep_last(spark: SparkSession, data_dir: str, keep: int = 2,
                      size_ms: int = HOUR) -> DataFrame:
     """Per user and window, only the ``keep`` most recently arrived clicks
-    are aggregated (an evictor).  A per-partition group limit runs before the
-    shuffle, so at most ``keep`` rows per group and partition move."""
-    df = _user_clicks(spark, data_dir).dropDuplicates(["seq"])
-    w = with_tumbling_window(df, "ts_ms", size_ms)
-    last = top_n(w, ["user_name", "window_start_ms"], "seq", "seq", keep, rank_col="_r")
-    items = F.sort_array(F.collect_list(F.struct("seq", "url")), asc=False)
-    out = last.groupBy("user_name", "window_start_ms", "window_end_ms").agg(
-        F.count(F.lit(1)).alias("kept"), items.alias("_items"))
-    return out.select("user_name", "window_start_ms", "window_end_ms", "kept",
+    are aggregated (an evictor).
+
+    Copies of one arrival share seq, so ``dense_rank`` over seq (newest
+    first) keeps the newest ``keep`` arrivals with their copies; Spark limits
+    each group to those ranks on the map side, before the one shuffle.
+    ``collect_set`` then drops the copies within the same partitioning.
+    """
+    from pyspark.sql import Window
+
+    w = with_tumbling_window(_user_clicks(spark, data_dir).select("seq", "user_name", "url", "ts_ms"),
+                             "ts_ms", size_ms)
+    newest = Window.partitionBy("user_name", "window_start_ms").orderBy(F.col("seq").desc())
+    last = w.withColumn("_r", F.dense_rank().over(newest)).filter(F.col("_r") <= keep)
+    items = F.sort_array(F.collect_set(F.struct("seq", "url")), asc=False)
+    out = last.groupBy("user_name", "window_start_ms", "window_end_ms").agg(items.alias("_items"))
+    return out.select("user_name", "window_start_ms", "window_end_ms", F.size("_items").cast("long").alias("kept"),
                       F.transform("_items", lambda x: x["url"]).alias("urls"))
 
 
