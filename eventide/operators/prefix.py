@@ -106,15 +106,15 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     ``rows_per_bucket`` defaults to the session setting
     ``eventide.prefix.rowsPerBucket`` or :data:`DEFAULT_ROWS_PER_BUCKET`.
 
-    ``distinct_on`` (the single order column) treats rows with equal values
-    as copies of one row: aggregates (max or min only) see each value's
-    copies together - an exclusive aggregate covers strictly smaller values -
-    and only one copy is returned.  This replaces a separate deduplication
-    shuffle.
+    ``distinct_on`` names a column whose equal values mark copies of one
+    row (copies agree on every order column, so they sit next to each other).
+    Only the first copy is returned; its frame holds no other copy, so its
+    aggregates are those of the deduplicated rows.  Per-bucket totals ignore
+    copies only for max and min, so only those are allowed.  This replaces a
+    separate deduplication shuffle.
     """
-    if distinct_on is not None:
-        if [o for o in order] != [distinct_on] or any(a.kind not in ("max", "min") for a in aggs):
-            raise ValueError("distinct_on needs order == [distinct_on] and max/min aggregates")
+    if distinct_on is not None and any(a.kind not in ("max", "min") for a in aggs):
+        raise ValueError("distinct_on allows max and min aggregates only")
     if rows_per_bucket is None:
         rows_per_bucket = rows_per_bucket_setting(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -164,8 +164,6 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
 
 def _frame(w, a: Agg, distinct_on: str | None):
     end = Window.currentRow if a.inclusive else -1
-    if distinct_on is not None:
-        return w.rangeBetween(Window.unboundedPreceding, end)
     return w.rowsBetween(Window.unboundedPreceding, end)
 
 

@@ -35,9 +35,11 @@ def page_dwell_time(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GA
     seq) with the bucketed running maximum, and credits the gap to the
     previous click's url.
     """
-    c = _clicks_once(spark, data_dir).select("seq", "user_name", "url", "ts_ms")
+    c = (clicks(spark, data_dir).filter(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+         .select("seq", "user_name", "url", "ts_ms"))
     prev = F.struct(F.col("ts_ms"), F.col("seq"), F.col("url"))
-    c = running(c, ["user_name"], ["ts_ms", "seq"], [Agg("_prev", "max", prev, inclusive=False)])
+    c = running(c, ["user_name"], ["ts_ms", "seq"], [Agg("_prev", "max", prev, inclusive=False)],
+                distinct_on="seq")
     gaps = c.select(F.col("_prev.url").alias("url"), (F.col("ts_ms") - F.col("_prev.ts_ms")).alias("dwell_ms"))
     gaps = gaps.filter(F.col("url").isNotNull() & (F.col("dwell_ms") <= gap_ms))
     return gaps.groupBy("url").agg(F.count(F.lit(1)).alias("timed_views"),
