@@ -134,6 +134,11 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         staged = (staged.withColumn(f"_kv_{j}", F.coalesce(F.col(k), _default_for(staged, k)))
                         .withColumn(f"_kn_{j}", F.col(k).isNull()))
         kcols += [f"_kv_{j}", f"_kn_{j}"]
+    totals_src = staged
+    if keys:
+        staged, totals_src, n_hot = _split_hot_keys(staged, kcols, rows_per_bucket)
+        if n_hot == 0:
+            return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET, *kcols)
     part = kcols + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     out = staged
@@ -145,7 +150,7 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         out = _first_copies(out, w, distinct_on)
 
     # Per (key, bucket) totals, then the prefix of totals over earlier buckets.
-    totals = staged.groupBy(*part).agg(
+    totals = totals_src.groupBy(*part).agg(
         *[_LOCAL[a.kind](a.value).alias(f"_tot_{i}") for i, a in enumerate(aggs)])
     wb = (Window.partitionBy(*kcols).orderBy(BUCKET) if kcols else Window.orderBy(BUCKET))
     wb = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -162,6 +167,34 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     return joined.drop(*drop)
 
 
+# Hot keys are collected to the driver when there are at most this many; a
+# key is hot when it alone holds more rows than one bucket, so there are at
+# most rows / rows_per_bucket of them.
+MAX_COLLECTED_HOT_KEYS = 10_000
+
+
+def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int):
+    """Keep range buckets only for keys holding more than ``rows_per_bucket``
+    rows; every other key gets the single bucket -1 and needs no carry.
+
+    Returns (rows with adjusted buckets, rows of hot keys, number of hot keys
+    or -1 when there are too many to count on the driver).
+    """
+    counts = staged.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > rows_per_bucket).select(*kcols)
+    found = hot.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
+    if len(found) <= MAX_COLLECTED_HOT_KEYS:
+        if not found:
+            return staged, staged.limit(0), 0
+        hot = F.broadcast(staged.sparkSession.createDataFrame(found, hot.schema))
+        n_hot = len(found)
+    else:
+        n_hot = -1
+    flagged = staged.join(hot.withColumn("_hot", F.lit(True)), kcols, "left")
+    flagged = flagged.withColumn(BUCKET, F.when(F.col("_hot").isNotNull(), F.col(BUCKET)).otherwise(F.lit(-1).cast("long")))
+    return flagged.drop("_hot"), flagged.filter(F.col("_hot").isNotNull()).drop("_hot"), n_hot
+
+
 def _frame(w, a: Agg, distinct_on: str | None):
     end = Window.currentRow if a.inclusive else -1
     return w.rowsBetween(Window.unboundedPreceding, end)

@@ -11,7 +11,7 @@ from tests.conftest import as_multiset
 
 
 def _plain(df, keys, order, aggs):
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order) if keys else Window.orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     out = df
     for a in aggs:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
@@ -67,3 +67,15 @@ def test_session_index_with_many_buckets(spark, odd):
         assert_same_rows(joins.sessionized_clicks(spark, odd), joins.SESSIONIZED_CLICKS_TABLE_SQL, odd)
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+def test_many_hot_keys_use_a_join_instead_of_collecting(spark, odd, monkeypatch):
+    import eventide.operators.prefix as prefix
+
+    monkeypatch.setattr(prefix, "MAX_COLLECTED_HOT_KEYS", 2)
+    df = carts(spark, odd)
+    aggs = [Agg("s", "sum", F.col("quantity").cast("long")), Agg("mx", "max", F.col("quantity"))]
+    got = running(df, ["user_name"], ["seq"], aggs, rows_per_bucket=5)
+    exp = _plain(df, ["user_name"], ["seq"], aggs)
+    cols = ["seq", "user_name", "quantity", "item_ref", "s", "mx"]
+    assert as_multiset(got.select(*cols).collect()) == as_multiset(exp.select(*cols).collect())
