@@ -312,7 +312,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          size_ms: int = 10_000, slide_ms: int = 5_000,
-                         max_disorder: str = st.DEFAULT_DISORDER, bucket_ms: int = 60_000) -> DataFrame:
+                         max_disorder: str = st.DEFAULT_DISORDER, bucket_ms: int = 600_000) -> DataFrame:
     """Every url's views per sliding window, ranked, released once when event
     time passes the window end; each window's buffer is then cleared.
 

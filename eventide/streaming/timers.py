@@ -1,7 +1,7 @@
 """Keyed state with event-time timers (``transformWithStateInPandas``).
 
 :class:`RankedWindowBuffer` buffers per-url counts of sliding windows.  State
-is keyed by a coarse bucket of window ends (one minute by default), so a
+is keyed by a coarse bucket of window ends (ten minutes by default), so a
 micro-batch makes one Python call per bucket rather than per window.  A key
 keeps one event-time timer at or before its earliest buffered window end.
 When it fires, every buffered window whose end the watermark has passed is
