@@ -226,3 +226,73 @@ def test_vectorized_url_path_equals_sql_function(spark, odd):
     clicks(spark, odd).createOrReplaceTempView("odd_clicks")
     diff = spark.sql("SELECT url FROM odd_clicks WHERE NOT (url_path(url) <=> url_path_vec(url))")
     assert diff.count() == 0
+
+
+def _replay_with_marker(spark, sf001):
+    """A copy of the click table plus one made-up far-future click that moves
+    event time past every real window."""
+    live = tempfile.mkdtemp(prefix="eventide-replay-")
+    src = spark.read.parquet(f"{sf001}/click_events.parquet")
+    src.write.parquet(f"{live}/click_events.parquet")
+    last = src.agg(F.max("ts_ms")).first()[0]
+    spark.createDataFrame([(-1, "\u0000marker", "\u0000marker", last + 40 * 86_400_000)],
+                          "seq long, user_name string, url string, ts_ms long") \
+        .write.mode("append").parquet(f"{live}/click_events.parquet")
+    return live, last
+
+
+def _run(spark, df, mode="append"):
+    from eventide.streaming.runner import run_until_caught_up
+    out = tempfile.mkdtemp(prefix="eventide-run-")
+    run_until_caught_up(df.writeStream.format("parquet").outputMode(mode)
+                        .option("path", out + "/o").option("checkpointLocation", out + "/c"))
+    return spark.read.parquet(out + "/o")
+
+
+def test_stream_uv_pv_equals_batch(spark, sf001):
+    from eventide.plans import windowed
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    live, last = _replay_with_marker(spark, sf001)
+    got = _run(spark, st.uv_pv(read_stream(spark, live, "click_events"))).filter(F.col("window_start_ms") <= last)
+    assert_same_rows(got, windowed.TUMBLING_UV_PV_SQL, sf001)
+
+
+def test_stream_keep_last_equals_batch(spark, sf001):
+    from eventide.plans import windowed
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    live, last = _replay_with_marker(spark, sf001)
+    got = _run(spark, st.keep_last(read_stream(spark, live, "click_events"))).filter(
+        F.col("window_start_ms") <= last)
+    assert_same_rows(got, windowed.WINDOW_KEEP_LAST_SQL, sf001)
+
+
+def test_counts_with_lateness_revise_within_grace(spark):
+    """Made-up clicks: after event time reaches 125 s, a row for the window
+    [60 s, 120 s) still counts (within one minute of grace) and one for
+    [0, 60 s) does not."""
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    from eventide.streaming.runner import run_until_caught_up
+
+    live = tempfile.mkdtemp(prefix="eventide-grace-")
+    schema = "seq long, user_name string, url string, ts_ms long"
+    spark.createDataFrame([(1, "u", "/a", 10_000), (2, "u", "/a", 70_000), (3, "u", "/a", 125_000)], schema) \
+        .coalesce(1).write.mode("append").parquet(f"{live}/click_events.parquet")
+    seen = []
+
+    def keep(batch, batch_id):
+        seen.extend(tuple(r) for r in batch.collect())
+
+    out = tempfile.mkdtemp(prefix="eventide-grace-out-")
+    q = (st.counts_with_lateness(read_stream(spark, live, "click_events")).writeStream.outputMode("update")
+         .foreachBatch(keep).option("checkpointLocation", out))
+    run_until_caught_up(q)
+    spark.createDataFrame([(4, "u", "/a", 80_000), (5, "u", "/a", 20_000)], schema) \
+        .coalesce(1).write.mode("append").parquet(f"{live}/click_events.parquet")
+    run_until_caught_up(q)
+    final = {}
+    for url, start, end, views in seen:
+        final[start] = views
+    assert final == {0: 1, 60_000: 2, 120_000: 1}
