@@ -1,6 +1,6 @@
 """Whole-window Python functions without one Python call per window.
 
-Flink-style window functions see every row of one (key, window) at once.
+Whole-window functions see every row of one (key, window) at once.
 Calling Python once per tiny window (``applyInPandas``) costs far more than
 the work itself, so :func:`apply_to_windows` hash-partitions rows by the group
 columns, sorts each partition by them and streams Arrow batches through

@@ -32,7 +32,7 @@ def event_time_watermark(spark: SparkSession, data_dir: str, delay_ms: int = DEL
                      (F.col("ts_ms") <= F.col("watermark_ms")).alias("is_late"))
 
 
-def _judged(spark: SparkSession, data_dir: str, size_ms: int, grace_ms: int) -> DataFrame:
+def _with_acceptance(spark: SparkSession, data_dir: str, size_ms: int, grace_ms: int) -> DataFrame:
     df = watermark_on_arrival(clicks(spark, data_dir), "seq", "ts_ms", DELAY_MS, copies=True)
     df = df.filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
     return (df.withColumn("window_start_ms", window_start("ts_ms", size_ms))
@@ -43,15 +43,15 @@ def window_allowed_lateness(spark: SparkSession, data_dir: str, size_ms: int = M
                             grace_ms: int = GRACE_MS) -> DataFrame:
     """Views per url per minute counting rows that arrive late but within the
     grace period (the window's result is revised for them)."""
-    ok = _judged(spark, data_dir, size_ms, grace_ms).filter("_accepted")
+    ok = _with_acceptance(spark, data_dir, size_ms, grace_ms).filter("_accepted")
     return (ok.groupBy("url", "window_start_ms")
               .agg(F.count(F.lit(1)).alias("views"))
               .select("url", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
                       "views"))
 
 
-def late_rows(click_df_judged: DataFrame) -> DataFrame:
-    return (click_df_judged.filter(~F.col("_accepted"))
+def late_rows(classified: DataFrame) -> DataFrame:
+    return (classified.filter(~F.col("_accepted"))
             .select("seq", "user_name", "url", "ts_ms", "window_start_ms", "watermark_ms"))
 
 
@@ -59,7 +59,7 @@ def late_side_output(spark: SparkSession, data_dir: str, size_ms: int = MINUTE,
                      grace_ms: int = GRACE_MS, out_dir: str | None = None) -> DataFrame:
     """Clicks that missed their window (plus grace), written to a side table
     instead of being dropped; returns the side table."""
-    late = late_rows(_judged(spark, data_dir, size_ms, grace_ms))
+    late = late_rows(_with_acceptance(spark, data_dir, size_ms, grace_ms))
     target = out_dir or run_folder(spark, "late_side_output")
     late.write.mode("overwrite").parquet(target)
     return spark.read.schema(late.schema).parquet(target)
@@ -95,19 +95,19 @@ EVENT_TIME_WATERMARK_SQL = _ARRIVALS + """
 SELECT seq, ts_ms, wm AS watermark_ms, ts_ms <= wm AS is_late FROM m
 """
 
-_JUDGED = _ARRIVALS + """
+_ACCEPTANCE = _ARRIVALS + """
 , j AS (
   SELECT *, ts_ms - ((ts_ms % 60000) + 60000) % 60000 AS window_start_ms FROM m
   WHERE url IS NOT NULL AND ts_ms IS NOT NULL)
 , k AS (SELECT *, (wm IS NULL OR window_start_ms + 60000 + 60000 - 1 > wm) AS accepted FROM j)
 """
 
-WINDOW_ALLOWED_LATENESS_SQL = _JUDGED + """
+WINDOW_ALLOWED_LATENESS_SQL = _ACCEPTANCE + """
 SELECT url, window_start_ms, window_start_ms + 60000 AS window_end_ms, count(*) AS views
 FROM k WHERE accepted GROUP BY url, window_start_ms
 """
 
-LATE_SIDE_OUTPUT_SQL = _JUDGED + """
+LATE_SIDE_OUTPUT_SQL = _ACCEPTANCE + """
 SELECT seq, user_name, url, ts_ms, window_start_ms, wm AS watermark_ms FROM k WHERE NOT accepted
 """
 

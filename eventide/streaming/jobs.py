@@ -328,7 +328,7 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     cloudpickle.register_pickle_by_value(timers)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     base = _base(spark, "ranked_window_buffer", out_dir)
-    # Lateness is judged per window: a row counts while its window is open,
+    # Lateness is decided per window: a row counts while its window is open,
     # so the watermark follows each row's window end (its last millisecond).
     s = read_stream(spark, data_dir, "click_events").filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
     s = s.withColumn("_start", F.explode(sliding_window_starts("ts_ms", size_ms, slide_ms)))
