@@ -66,3 +66,85 @@ o AS (SELECT lag(url) OVER w AS url, ts_ms - lag(ts_ms) OVER w AS dwell_ms,
 SELECT url, count(*) AS timed_views, avg(dwell_ms) AS avg_dwell_ms, max(dwell_ms) AS max_dwell_ms
 FROM o WHERE rn > 1 AND url IS NOT NULL AND dwell_ms <= 1800000 GROUP BY url
 """
+
+
+def bot_traffic_share(spark: SparkSession, data_dir: str, max_per_hour: int = 360) -> DataFrame:
+    """Per UTC hour: views, views from users clicking more than
+    ``max_per_hour`` times in that hour (one click every 10 s on average, far
+    beyond a person browsing), and their share.  Copies of a message count
+    once; clicks without user or time are left out."""
+    from eventide.functions.columns import window_start
+
+    c = _clicks_once(spark, data_dir).select("user_name", window_start("ts_ms", 3_600_000).alias("hour_start_ms"))
+    per_user = c.groupBy("hour_start_ms", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    hourly = per_user.groupBy("hour_start_ms").agg(
+        F.sum("n").alias("views"),
+        F.coalesce(F.sum(F.when(F.col("n") > max_per_hour, F.col("n"))), F.lit(0)).alias("automated_views"),
+        F.count_if(F.col("n") > max_per_hour).alias("automated_users"))
+    return hourly.select("hour_start_ms", "views", "automated_views", "automated_users",
+                         (F.col("automated_views") / F.col("views")).alias("automated_share"))
+
+
+def session_funnel(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP) -> DataFrame:
+    """Per session (30-minute gap): how far the user got through the shop
+    funnel, in order: 1 after a product page, 2 after a cart page following
+    it, 3 after a checkout page following that (0 otherwise).
+
+    Sessions come from the gap-bucket summaries; each stage is the earliest
+    qualifying click after the previous stage, found by per-session
+    aggregates, so no step sorts a session's rows.
+    """
+    from eventide.operators.joins import join_dimension
+    from eventide.operators.windows import assign_sessions
+    from eventide.sources.tables import catalog
+
+    c = _clicks_once(spark, data_dir).select("seq", "user_name", "url", "ts_ms")
+    c = assign_sessions(c, "user_name", "ts_ms", "seq", gap_ms).drop("session_index")
+    c = join_dimension(c, catalog(spark, data_dir).select("url", "category"), "url", "left")
+    key = ["user_name", "session_start_ms"]
+    pos = F.struct("ts_ms", "seq")
+    first_product = c.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.min(F.when(F.col("category") == "product", pos)).alias("_p"))
+    c2 = c.join(first_product, key)
+    cart = c2.groupBy(*key).agg(F.min(F.when((F.col("category") == "cart") & (pos > F.col("_p")), pos)).alias("_c"))
+    c3 = c2.join(cart, key)
+    checkout = c3.groupBy(*key).agg(
+        F.max(F.col("clicks")).alias("clicks"), F.max("_p").alias("_p"), F.max("_c").alias("_c"),
+        F.min(F.when((F.col("category") == "checkout") & (pos > F.col("_c")), pos)).alias("_k"))
+    stage = (F.when(F.col("_k").isNotNull(), 3).when(F.col("_c").isNotNull(), 2)
+             .when(F.col("_p").isNotNull(), 1).otherwise(0))
+    return checkout.select(*key, "clicks", stage.cast("int").alias("stage"))
+
+
+BOT_TRAFFIC_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT seq, user_name, ts_ms FROM click_events WHERE user_name IS NOT NULL AND ts_ms IS NOT NULL),
+u AS (SELECT ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS h, user_name, count(*) AS n FROM d GROUP BY 1, 2)
+SELECT h AS hour_start_ms, CAST(sum(n) AS BIGINT) AS views,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 360), 0) AS BIGINT) AS automated_views,
+       count(*) FILTER (WHERE n > 360) AS automated_users,
+       coalesce(sum(n) FILTER (WHERE n > 360), 0) / sum(n) AS automated_share
+FROM u GROUP BY h
+"""
+
+SESSION_FUNNEL_SQL = """
+WITH d AS (
+  SELECT DISTINCT c.seq, c.user_name, c.url, c.ts_ms, g.category
+  FROM click_events c LEFT JOIN page_catalog g ON c.url = g.url
+  WHERE c.user_name IS NOT NULL AND c.ts_ms IS NOT NULL),
+o AS (SELECT *, lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, seq) AS prev FROM d),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 1800000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY user_name ORDER BY ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
+x AS (SELECT *, min(ts_ms) OVER (PARTITION BY user_name, sid) AS session_start_ms FROM s),
+p AS (SELECT user_name, session_start_ms, count(*) AS clicks,
+             min(CASE WHEN category = 'product' THEN (ts_ms, seq) END) AS fp FROM x GROUP BY 1, 2),
+c AS (SELECT p.user_name, p.session_start_ms,
+             min(CASE WHEN x.category = 'cart' AND (x.ts_ms, x.seq) > p.fp THEN (x.ts_ms, x.seq) END) AS fc
+      FROM p JOIN x USING (user_name, session_start_ms) GROUP BY 1, 2),
+k AS (SELECT c.user_name, c.session_start_ms,
+             min(CASE WHEN x.category = 'checkout' AND (x.ts_ms, x.seq) > c.fc THEN (x.ts_ms, x.seq) END) AS fk
+      FROM c JOIN x USING (user_name, session_start_ms) GROUP BY 1, 2)
+SELECT p.user_name, p.session_start_ms, p.clicks,
+       CAST(CASE WHEN k.fk IS NOT NULL THEN 3 WHEN c.fc IS NOT NULL THEN 2 WHEN p.fp IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS stage
+FROM p JOIN c USING (user_name, session_start_ms) JOIN k USING (user_name, session_start_ms)
+"""

@@ -162,3 +162,28 @@ def test_next_purchase_or_timeout(spark):
     d = _tables(spark, click_events=clicks_, purchase_events=buys)
     got = sorted((r["click_seq"], r["purchase_id"], r["timed_out"]) for r in joins.connect_co_process(spark, d).collect())
     assert got == [(1, 6, False), (2, None, True), (3, None, True)]
+
+
+def test_bot_traffic_share_flags_fast_clickers(spark):
+    # Made-up clicks: "bot" clicks five times in the first hour, "person" twice.
+    rows = [(i, "bot", "/", 1000 * i) for i in range(1, 6)] + [(10, "person", "/", 2000), (11, "person", "/a", 9000),
+                                                                (11, "person", "/a", 9000)]
+    from eventide.plans import engagement
+    d = _tables(spark, click_events=rows)
+    got = engagement.bot_traffic_share(spark, d, max_per_hour=3).collect()
+    assert [(r["hour_start_ms"], r["views"], r["automated_views"], r["automated_users"]) for r in got] == [(0, 7, 5, 1)]
+    assert abs(got[0]["automated_share"] - 5 / 7) < 1e-12
+
+
+def test_session_funnel_stages_follow_order(spark):
+    from eventide.plans import engagement
+    catalog_rows = [("/p", "product", "P"), ("/c", "cart", "C"), ("/k", "checkout", "K")]
+    # Made-up sessions: u1 goes product, cart, checkout; u2 visits the cart
+    # before any product page; u3 only reads products.
+    rows = [(1, "u1", "/p", 0), (2, "u1", "/c", 1000), (3, "u1", "/k", 2000),
+            (4, "u2", "/c", 0), (5, "u2", "/p", 1000), (6, "u2", "/k", 2000),
+            (7, "u3", "/p", 0), (8, "u3", "/p", 10_000_000)]
+    d = _tables(spark, click_events=rows, page_catalog=catalog_rows)
+    got = sorted((r["user_name"], r["session_start_ms"], r["clicks"], r["stage"])
+                 for r in engagement.session_funnel(spark, d).collect())
+    assert got == [("u1", 0, 3, 3), ("u2", 0, 3, 1), ("u3", 0, 1, 1), ("u3", 10_000_000, 1, 1)]

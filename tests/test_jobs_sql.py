@@ -117,7 +117,7 @@ def test_global_prefix_jobs_with_small_buckets(spark, odd, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["session_bounce_rate", "page_dwell_time"])
+@pytest.mark.parametrize("name", ["session_bounce_rate", "page_dwell_time", "bot_traffic_share", "session_funnel"])
 def test_engagement_jobs(spark, folder, name):
     import os
     from eventide.plans import engagement
