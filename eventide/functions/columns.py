@@ -37,13 +37,14 @@ def sliding_window_starts(ts_ms: str | Column, size_ms: int, slide_ms: int) -> C
     """Array of the starts of every sliding window holding ``ts_ms``.
 
     A row belongs to ``size_ms / slide_ms`` windows (rounded up); the newest
-    starts at the slide-aligned time at or before the row.
+    starts at the slide-aligned time at or before the row.  When the slide
+    divides the size every generated start holds the row, so the array is
+    built without a lambda filter and stays inside generated code.
     """
-    if size_ms % slide_ms:
-        n = size_ms // slide_ms + 1
-    else:
-        n = size_ms // slide_ms
     last = window_start(ts_ms, slide_ms)
+    if size_ms % slide_ms == 0:
+        return F.array(*[last - F.lit(i * slide_ms) for i in range(size_ms // slide_ms)])
+    n = size_ms // slide_ms + 1
     starts = [last - F.lit(i * slide_ms) for i in range(n)]
     t = col_(ts_ms)
     return F.filter(F.array(*starts), lambda s: t < s + F.lit(size_ms))
