@@ -12,10 +12,12 @@ from tests.conftest import as_multiset, assert_same_rows, duckdb_rows
 
 
 def _split_by_seq(spark, src_dir, table, parts):
-    """Copy a table into ``parts`` files cut at seq quantiles, in arrival
-    order; returns a list of (folder, file) the test can release one by one."""
+    """Copy a table into ``parts`` files cut at quantiles of its arrival
+    order; returns the files, which the test releases one by one."""
     df = spark.read.parquet(f"{src_dir}/{table}.parquet")
-    order = "line_id" if table == "text_lines" else "seq"
+    order = {"text_lines": "line_id", "kafka_messages": "_order"}.get(table, "seq")
+    if table == "kafka_messages":
+        df = df.withColumn("_order", F.unix_micros("timestamp"))
     bounds = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.0)
     staged = tempfile.mkdtemp(prefix="eventide-parts-")
     edges = [None] + bounds + [None]
@@ -27,7 +29,7 @@ def _split_by_seq(spark, src_dir, table, parts):
         if edges[i + 1] is not None:
             cond = cond & (F.col(order) <= edges[i + 1])
         path = os.path.join(staged, f"part{i}")
-        df.filter(cond).coalesce(1).write.parquet(path)
+        df.filter(cond).drop("_order").coalesce(1).write.parquet(path)
         name = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
         files.append(os.path.join(path, name))
     return files
@@ -296,3 +298,23 @@ def test_counts_with_lateness_revise_within_grace(spark):
     for url, start, end, views in seen:
         final[start] = views
     assert final == {0: 1, 60_000: 2, 120_000: 1}
+
+
+def test_kafka_jobs_resume_without_loss_or_repeats(spark, sf001):
+    values = _restart_run(spark, sf001, "kafka_messages", jobs.stream_kafka_values)
+    got = as_multiset(values.select("topic", "partition", "offset", "value_str").collect())
+    assert got == _kafka_expected(sf001, strict=False)
+    ingested = _restart_run(spark, sf001, "kafka_messages", jobs.kafka_click_ingest)
+    got = as_multiset(ingested.select("topic", "partition", "offset", "ok", "user_name", "url", "ts_ms").collect())
+    assert got == _kafka_expected(sf001, strict=True)
+
+
+def test_curated_clicks_rerun_gives_the_same_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="eventide-curated-")
+    first = as_multiset(ingest.scan_click_events(spark, sf001, out_dir=out).collect())
+    again = ingest.scan_click_events(spark, sf001, out_dir=out)
+    assert as_multiset(again.collect()) == first
+    assert again.groupBy("seq").count().filter("count > 1").count() == 0
+    rejects = spark.read.parquet(out + "/rejects").select("seq").distinct().count()
+    total = spark.read.parquet(f"{sf001}/click_events.parquet").select("seq").distinct().count()
+    assert again.count() + rejects == total
