@@ -2,19 +2,23 @@
 
 A plain ``sum(x).over(Window.partitionBy(key).orderBy(seq))`` sends every row
 of a key to one task.  When one user holds a third of a 100 TB table that task
-never finishes.  :func:`running` computes the same columns in three steps:
+never finishes.  :func:`running` computes the same columns in four steps:
 
 1. cut the ordering column into contiguous ranges ("buckets") sized from the
-   data's own min, max and row count, so no bucket holds more than about
+   data's own min, max and row count, so an average bucket holds about
    ``rows_per_bucket`` rows of the whole table;
-2. compute the aggregate inside each (key, bucket) with a window - a hot key
+2. find the hot keys - those holding more than ``rows_per_bucket`` rows on
+   their own (at most rows / rows_per_bucket of them); only they keep their
+   range buckets, every other key stays whole;
+3. compute the aggregate inside each (key, bucket) with a window - a hot key
    is now spread over many tasks;
-3. aggregate each (key, bucket) to one row, take the prefix of those totals
-   over earlier buckets (a small table), and join it back as a carry.
+4. aggregate each hot (key, bucket) to one row, take the prefix of those
+   totals over earlier buckets (a small table), and join it back as a carry
+   on the window's own partitioning, so the rows are shuffled once.
 
 Only associative aggregates are allowed (sum, count, max, min; max/min over a
-struct give max_by/min_by and "last row so far").  When the whole input fits
-one bucket the carry step is skipped and the plan is a single window.
+struct give max_by/min_by and "last row so far").  When the input fits one
+bucket, or no key is hot, the plan is a single window.
 """
 
 from __future__ import annotations
@@ -145,7 +149,7 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     local_names = {}
     for i, a in enumerate(aggs):
         local_names[a.name] = f"_local_{i}"
-        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(_frame(w, a, distinct_on)))
+        out = out.withColumn(local_names[a.name], _LOCAL[a.kind](a.value).over(_frame(w, a)))
     if distinct_on is not None:
         out = _first_copies(out, w, distinct_on)
 
@@ -191,11 +195,12 @@ def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int):
     else:
         n_hot = -1
     flagged = staged.join(hot.withColumn("_hot", F.lit(True)), kcols, "left")
-    flagged = flagged.withColumn(BUCKET, F.when(F.col("_hot").isNotNull(), F.col(BUCKET)).otherwise(F.lit(-1).cast("long")))
+    whole = F.lit(-1).cast("long")
+    flagged = flagged.withColumn(BUCKET, F.when(F.col("_hot").isNotNull(), F.col(BUCKET)).otherwise(whole))
     return flagged.drop("_hot"), flagged.filter(F.col("_hot").isNotNull()).drop("_hot"), n_hot
 
 
-def _frame(w, a: Agg, distinct_on: str | None):
+def _frame(w, a: Agg):
     end = Window.currentRow if a.inclusive else -1
     return w.rowsBetween(Window.unboundedPreceding, end)
 
@@ -211,7 +216,7 @@ def _single_bucket(df: DataFrame, keys: list[str], order_cols: list[Column], agg
     w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
     out = df
     for a in aggs:
-        col = _LOCAL[a.kind](a.value).over(_frame(w, a, distinct_on))
+        col = _LOCAL[a.kind](a.value).over(_frame(w, a))
         if a.kind == "count":
             col = F.coalesce(col, F.lit(0))
         out = out.withColumn(a.name, col)
