@@ -128,10 +128,14 @@ def stream_session_user_pv(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, fn,
-           out_schema: StructType, state_schema: StructType, skip_null_user: bool = True) -> DataFrame:
+           out_schema: StructType, state_schema: StructType, skip_null_user: bool = True,
+           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-user state over a stream.  One user's rows of one micro-batch go
+    to one task, so ``max_files_per_trigger`` bounds a hot user's work per
+    micro-batch."""
     ship_package(spark)
     base = _base(spark, job, out_dir)
-    src = read_stream(spark, data_dir, table)
+    src = read_stream(spark, data_dir, table, max_files_per_trigger)
     if skip_null_user:
         src = src.filter(F.col("user_name").isNotNull())
     out = src.groupBy("user_name").applyInPandasWithState(
@@ -140,29 +144,37 @@ def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None,
     return _read(spark, f"{base}/rows", out_schema)
 
 
-def stream_rolling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rolling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running page views per user, one output per click, exactly once."""
     return _keyed(spark, data_dir, "click_events", out_dir, "stream_rolling_user_pv", stateful.rolling_pv,
-                  stateful.ROLLING_PV_OUT, stateful.ROLLING_PV_STATE)
+                  stateful.ROLLING_PV_OUT, stateful.ROLLING_PV_STATE,
+                  max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_rolling_cart_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rolling_cart_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running quantity total per user, one output per cart update."""
     return _keyed(spark, data_dir, "cart_updates", out_dir, "stream_rolling_cart_totals",
-                  stateful.rolling_cart_total, stateful.CART_TOTAL_OUT, stateful.CART_TOTAL_STATE)
+                  stateful.rolling_cart_total, stateful.CART_TOTAL_OUT, stateful.CART_TOTAL_STATE,
+                  max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_changelog_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_changelog_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-user url-count changelog with retractions; null users are one key."""
     return _keyed(spark, data_dir, "click_events", out_dir, "stream_changelog_count", stateful.changelog,
-                  stateful.CHANGELOG_OUT, stateful.CHANGELOG_STATE, skip_null_user=False)
+                  stateful.CHANGELOG_OUT, stateful.CHANGELOG_STATE, skip_null_user=False,
+                  max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_previous_click(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_previous_click(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Each click with the user's previous url and the gap to it, the last
     click per user kept in checkpointed state."""
     return _keyed(spark, data_dir, "click_events", out_dir, "stream_previous_click", stateful.previous_click,
-                  stateful.PREVIOUS_OUT, stateful.PREVIOUS_STATE)
+                  stateful.PREVIOUS_OUT, stateful.PREVIOUS_STATE,
+                  max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -318,3 +318,12 @@ def test_curated_clicks_rerun_gives_the_same_tables(spark, sf001):
     rejects = spark.read.parquet(out + "/rejects").select("seq").distinct().count()
     total = spark.read.parquet(f"{sf001}/click_events.parquet").select("seq").distinct().count()
     assert again.count() + rejects == total
+
+
+def test_rolling_stream_in_one_file_per_micro_batch(spark, sf001):
+    """Several micro-batches in one run: per-user state carries between them."""
+    files = _split_by_seq(spark, sf001, "click_events", 4)
+    live = tempfile.mkdtemp(prefix="eventide-live-")
+    _release(files, 4, live, "click_events")
+    df = jobs.stream_rolling_user_pv(spark, live, max_files_per_trigger=1)
+    assert_same_rows(df, rolling.ROLLING_USER_PV_SQL, sf001)
