@@ -177,6 +177,23 @@ def stream_previous_click(spark: SparkSession, data_dir: str, out_dir: str | Non
                   max_files_per_trigger=max_files_per_trigger)
 
 
+def stream_count_window(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every ``size`` consecutive clicks of a user as one group on the live
+    stream; rows of an unfinished group wait in checkpointed state."""
+    return _keyed(spark, data_dir, "click_events", out_dir, "stream_count_window",
+                  stateful.make_count_window(size), stateful.COUNT_WINDOW_OUT, stateful.COUNT_WINDOW_STATE,
+                  max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_global_window(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: int = 5,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's running totals every ``every`` clicks on the live stream."""
+    return _keyed(spark, data_dir, "click_events", out_dir, "stream_global_window",
+                  stateful.make_global_window(every), stateful.GLOBAL_WINDOW_OUT, stateful.GLOBAL_WINDOW_STATE,
+                  max_files_per_trigger=max_files_per_trigger)
+
+
 def stream_interval_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          within: str = "1 hour", max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
     """Purchases paired with the same user's clicks from the hour before,

@@ -168,3 +168,77 @@ def previous_click(key, chunks, state) -> Iterator["object"]:
     ts = pdf["ts_ms"].astype("Int64")
     yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "user_name": key[0], "url": pdf["url"],
                         "ts_ms": ts, "prev_url": prev_url, "prev_ts_ms": prev_ts, "gap_ms": ts - prev_ts})
+
+
+COUNT_WINDOW_OUT = StructType([StructField("user_name", StringType()), StructField("window_no", LongType()),
+                               StructField("first_seq", LongType()), StructField("last_seq", LongType()),
+                               StructField("distinct_urls", LongType())])
+COUNT_WINDOW_STATE = StructType([StructField("rows", LongType()), StructField("pending_seq", StringType()),
+                                 StructField("pending_url", StringType())])
+
+
+def make_count_window(size: int):
+    """Every ``size`` consecutive rows of a user as one group, in arrival
+    order.  Rows of an incomplete group wait in state (their seq and url,
+    joined as text) until the group fills; an incomplete last group is never
+    emitted."""
+
+    def fold(key, chunks, state) -> Iterator["object"]:
+        import json
+
+        import pandas as pd
+
+        pdf = _rows(chunks)
+        rows0, seq_txt, url_txt = state.get if state.exists else (0, "[]", "[]")
+        seqs = json.loads(seq_txt) + [int(x) for x in pdf["seq"]]
+        urls = json.loads(url_txt) + [None if pd.isna(u) else str(u) for u in pdf["url"]]
+        full = len(seqs) // size
+        out = []
+        for g in range(full):
+            part_s = seqs[g * size:(g + 1) * size]
+            part_u = urls[g * size:(g + 1) * size]
+            number = (rows0 // size) + g + 1
+            out.append((key[0], number, min(part_s), max(part_s), len({u for u in part_u if u is not None})))
+        rest_s, rest_u = seqs[full * size:], urls[full * size:]
+        state.update((rows0 + len(pdf), json.dumps(rest_s), json.dumps(rest_u)))
+        if out:
+            yield pd.DataFrame(out, columns=["user_name", "window_no", "first_seq", "last_seq", "distinct_urls"])
+
+    return fold
+
+
+GLOBAL_WINDOW_OUT = StructType([StructField("user_name", StringType()), StructField("rows_so_far", LongType()),
+                                StructField("last_seq", LongType()), StructField("max_ts_ms", LongType())])
+GLOBAL_WINDOW_STATE = StructType([StructField("rows", LongType()), StructField("max_ts", LongType())])
+
+
+def make_global_window(every: int):
+    """One endless window per user reporting its running totals each time
+    the row count reaches a multiple of ``every``."""
+
+    def fold(key, chunks, state) -> Iterator["object"]:
+        import numpy as np
+        import pandas as pd
+
+        pdf = _rows(chunks)
+        rows0, max0 = state.get if state.exists else (0, None)
+        n = rows0 + np.arange(1, len(pdf) + 1, dtype="int64")
+        ts = pdf["ts_ms"].astype("float64")
+        # cummax leaves gaps where a time is null; the running maximum
+        # carries over them.
+        if max0 is not None:
+            ts = pd.concat([pd.Series([float(max0)]), ts], ignore_index=True)
+            running_max = ts.cummax().ffill().iloc[1:].reset_index(drop=True)
+        else:
+            running_max = ts.cummax().ffill()
+        hit = (n % every) == 0
+        last_max = running_max.iloc[-1]
+        state.update((int(n[-1]), None if pd.isna(last_max) else int(last_max)))
+        if hit.any():
+            out = pd.DataFrame({"user_name": key[0], "rows_so_far": n[hit],
+                                "last_seq": pdf["seq"].to_numpy(dtype="int64")[hit],
+                                "max_ts_ms": pd.array([None if pd.isna(v) else int(v) for v in running_max[hit]],
+                                                      dtype="Int64")})
+            yield out
+
+    return fold

@@ -68,6 +68,8 @@ def test_stream_text_lines_restart(spark, sf001):
     ("stream_changelog_count", rolling.CHANGELOG_COUNT_SQL),
     ("stream_split_side_outputs", transforms.SPLIT_SIDE_OUTPUTS_SQL),
     ("stream_table_view", sql.SQL_SELECT_SQL),
+    ("stream_count_window", rolling.COUNT_WINDOW_SQL),
+    ("stream_global_window", rolling.GLOBAL_WINDOW_SQL),
 ])
 def test_click_streams_equal_batch_across_restart(spark, sf001, name, statement):
     df = _restart_run(spark, sf001, "click_events", getattr(jobs, name))
