@@ -329,3 +329,23 @@ def test_rolling_stream_in_one_file_per_micro_batch(spark, sf001):
     _release(files, 4, live, "click_events")
     df = jobs.stream_rolling_user_pv(spark, live, max_files_per_trigger=1)
     assert_same_rows(df, rolling.ROLLING_USER_PV_SQL, sf001)
+
+
+def test_text_folder_stream_reads_new_files_once(spark):
+    """Two made-up text files arrive one after the other; each line is read
+    once, blank lines and spacing kept."""
+    from eventide.sources.streams import text_folder_stream
+    from eventide.streaming.runner import run_until_caught_up
+
+    folder = tempfile.mkdtemp(prefix="eventide-text-")
+    out = tempfile.mkdtemp(prefix="eventide-text-out-")
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello world\n\n  hello spark \n")
+    q = (text_folder_stream(spark, folder).writeStream.format("parquet")
+         .option("path", out + "/lines").option("checkpointLocation", out + "/ck"))
+    run_until_caught_up(q)
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello mapreduce\n")
+    run_until_caught_up(q)
+    lines = sorted(r["value"] for r in spark.read.parquet(out + "/lines").collect())
+    assert lines == ["", "  hello spark ", "hello mapreduce", "hello world"]
