@@ -285,14 +285,15 @@ def user_pv_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def stream_union_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           delays: dict[str, str] | None = None) -> DataFrame:
+                           delays: dict[str, str] | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the two click line inputs, each with its own allowed disorder,
     and tag every parsed row with the combined watermark (the minimum of the
     inputs' watermarks) in force when its micro-batch ran."""
     ship_package(spark)
     delays = delays or {"alpha": "2 seconds", "beta": "5 seconds"}
     base = _base(spark, "stream_union_watermark", out_dir)
-    parsed = parse_lines(read_stream(spark, data_dir, "click_lines")).filter("ok").withColumn(
+    parsed = parse_lines(read_stream(spark, data_dir, "click_lines", max_files_per_trigger)).filter("ok").withColumn(
         "ts", F.timestamp_millis("ts_ms"))
     branches = [parsed.filter(F.col("input_name") == name).withWatermark("ts", d) for name, d in delays.items()]
     merged = branches[0]
@@ -307,13 +308,14 @@ def stream_union_watermark(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            size_ms: int = 60_000, grace_ms: int = 60_000, delay: str = "2 seconds") -> DataFrame:
+                            size_ms: int = 60_000, grace_ms: int = 60_000, delay: str = "2 seconds",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Divert clicks whose 1-minute window (plus grace) had closed under the
     current watermark to a side table; on-time clicks go to the main table.
     Returns the side table."""
     ship_package(spark)
     base = _base(spark, "stream_late_side_output", out_dir)
-    src = (read_stream(spark, data_dir, "click_events")
+    src = (read_stream(spark, data_dir, "click_events", max_files_per_trigger)
            .filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
            .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay))
     spread = F.pmod(F.xxhash64("seq"), F.lit(SPREAD))

@@ -349,3 +349,38 @@ def test_text_folder_stream_reads_new_files_once(spark):
     run_until_caught_up(q)
     lines = sorted(r["value"] for r in spark.read.parquet(out + "/lines").collect())
     assert lines == ["", "  hello spark ", "hello mapreduce", "hello world"]
+
+
+def test_union_watermark_is_the_slower_input(spark):
+    """Made-up line batches: alpha (2 s disorder) then beta (5 s).  Each
+    micro-batch runs under the minimum of the two inputs' watermarks after
+    the previous batch."""
+    live = tempfile.mkdtemp(prefix="eventide-union-")
+    schema = "seq long, input_name string, value string"
+    batches = [[(1, "alpha", "u,/x,10000"), (2, "beta", "u,/x,10000")],
+               [(3, "alpha", "u,/x,20000"), (4, "beta", "u,/x,30000")],
+               [(5, "alpha", "u,/x,40000")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{live}/stage{i}")
+        part = [f for f in os.listdir(f"{live}/stage{i}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{live}/click_lines.parquet", exist_ok=True)
+        os.link(f"{live}/stage{i}/{part}", f"{live}/click_lines.parquet/b{i}.parquet")
+    got = jobs.stream_union_watermark(spark, live, max_files_per_trigger=1)
+    marks = {r["seq"]: r["watermark_ms"] for r in got.collect()}
+    assert marks == {1: None, 2: None, 3: 5000, 4: 5000, 5: 18000}
+
+
+def test_late_rows_go_to_the_side_table(spark):
+    """Made-up click batches: a click for the first minute arriving after
+    event time reached 200 s is diverted; one arriving earlier is kept."""
+    live = tempfile.mkdtemp(prefix="eventide-late-")
+    schema = "seq long, user_name string, url string, ts_ms long"
+    batches = [[(1, "u", "/a", 100_000)], [(2, "u", "/a", 10_000), (3, "u", "/b", 200_000)],
+               [(4, "u", "/a", 20_000), (5, "u", "/b", 190_000)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{live}/stage{i}")
+        part = [f for f in os.listdir(f"{live}/stage{i}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{live}/click_events.parquet", exist_ok=True)
+        os.link(f"{live}/stage{i}/{part}", f"{live}/click_events.parquet/b{i}.parquet")
+    late = jobs.stream_late_side_output(spark, live, max_files_per_trigger=1).collect()
+    assert [(r["seq"], r["window_start_ms"], r["watermark_ms"]) for r in late] == [(4, 0, 198_000)]
