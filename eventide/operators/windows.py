@@ -90,19 +90,27 @@ def sessions(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFrame:
                   F.sum("bucket_rows").alias("pv")))
 
 
-def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms: int) -> DataFrame:
-    """Add ``session_start_ms`` and ``session_index`` (1-based within the
-    session, in (time, tie) order) to every row."""
+def with_session_start(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFrame:
+    """Add ``session_start_ms`` to every row (rows with null key or time must
+    be filtered by the caller).  Returns the rows with ``_sb`` (gap bucket)
+    and ``rows_before`` (rows of the session in earlier buckets) as well."""
     b = session_buckets(df, key, ts_col, gap_ms).select(
         F.col(key).alias("_sk"), F.col("_sb").alias("_sb2"), "session_start_ms", "rows_before")
     rows = df.withColumn("_sb", window_start(ts_col, gap_ms))
+    out = rows.join(b, (rows[key] == b["_sk"]) & (rows["_sb"] == b["_sb2"]), "inner")
+    return out.drop("_sk", "_sb2")
+
+
+def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms: int) -> DataFrame:
+    """Add ``session_start_ms`` and ``session_index`` (1-based within the
+    session, in (time, tie) order) to every row."""
+    rows = with_session_start(df, key, ts_col, gap_ms)
     # Position inside the (key, gap bucket), from the bucketed running count:
     # even a key with very many rows per gap is numbered by many tasks.
     rows = running(rows, [key, "_sb"], [ts_col, tie_col], [Agg("_local_idx", "count", F.lit(1))],
                    bucket_on=ts_col)
-    out = rows.join(b, (rows[key] == b["_sk"]) & (rows["_sb"] == b["_sb2"]), "inner")
-    return (out.withColumn("session_index", (F.col("rows_before") + F.col("_local_idx")).cast("int"))
-               .drop("_sk", "_sb", "_sb2", "_local_idx", "rows_before"))
+    return (rows.withColumn("session_index", (F.col("rows_before") + F.col("_local_idx")).cast("int"))
+                .drop("_sb", "_local_idx", "rows_before"))
 
 
 def count_windows(df: DataFrame, key: str, order_col: str, size: int,

@@ -90,31 +90,33 @@ def session_funnel(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP
     funnel, in order: 1 after a product page, 2 after a cart page following
     it, 3 after a checkout page following that (0 otherwise).
 
-    Sessions come from the gap-bucket summaries; each stage is the earliest
-    qualifying click after the previous stage, found by per-session
-    aggregates, so no step sorts a session's rows.
+    Session starts come from the gap-bucket summaries.  Each stage is the
+    earliest qualifying click after the previous stage, taken as a whole-
+    session window aggregate; all of them and the final count share one
+    partitioning by session, so no step sorts a session's rows.
     """
+    from pyspark.sql import Window
+
     from eventide.operators.joins import join_dimension
-    from eventide.operators.windows import assign_sessions
+    from eventide.operators.windows import with_session_start
     from eventide.sources.tables import catalog
 
     c = _clicks_once(spark, data_dir).select("seq", "user_name", "url", "ts_ms")
-    c = assign_sessions(c, "user_name", "ts_ms", "seq", gap_ms).drop("session_index")
+    c = with_session_start(c, "user_name", "ts_ms", gap_ms).select("seq", "user_name", "url", "ts_ms",
+                                                                    "session_start_ms")
     c = join_dimension(c, catalog(spark, data_dir).select("url", "category"), "url", "left")
     key = ["user_name", "session_start_ms"]
+    session = Window.partitionBy(*key)
     pos = F.struct("ts_ms", "seq")
-    first_product = c.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.min(F.when(F.col("category") == "product", pos)).alias("_p"))
-    c2 = c.join(first_product, key)
-    cart = c2.groupBy(*key).agg(F.min(F.when((F.col("category") == "cart") & (pos > F.col("_p")), pos)).alias("_c"))
-    c3 = c2.join(cart, key)
-    checkout = c3.groupBy(*key).agg(
-        F.max(F.col("clicks")).alias("clicks"), F.max("_p").alias("_p"), F.max("_c").alias("_c"),
-        F.min(F.when((F.col("category") == "checkout") & (pos > F.col("_c")), pos)).alias("_k"))
+    cat = F.col("category")
+    c = c.withColumn("_p", F.min(F.when(cat == "product", pos)).over(session))
+    c = c.withColumn("_c", F.min(F.when((cat == "cart") & (pos > F.col("_p")), pos)).over(session))
+    c = c.withColumn("_k", F.min(F.when((cat == "checkout") & (pos > F.col("_c")), pos)).over(session))
+    out = c.groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"), F.max("_p").alias("_p"),
+                              F.max("_c").alias("_c"), F.max("_k").alias("_k"))
     stage = (F.when(F.col("_k").isNotNull(), 3).when(F.col("_c").isNotNull(), 2)
              .when(F.col("_p").isNotNull(), 1).otherwise(0))
-    return checkout.select(*key, "clicks", stage.cast("int").alias("stage"))
+    return out.select(*key, "clicks", stage.cast("int").alias("stage"))
 
 
 BOT_TRAFFIC_SHARE_SQL = """
