@@ -384,3 +384,23 @@ def test_late_rows_go_to_the_side_table(spark):
         os.link(f"{live}/stage{i}/{part}", f"{live}/click_events.parquet/b{i}.parquet")
     late = jobs.stream_late_side_output(spark, live, max_files_per_trigger=1).collect()
     assert [(r["seq"], r["window_start_ms"], r["watermark_ms"]) for r in late] == [(4, 0, 198_000)]
+
+
+def test_stream_window_join_equals_batch(spark, sf001):
+    from eventide.plans import joins
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    got = _run(spark, st.window_join(read_stream(spark, sf001, "click_events"),
+                                     read_stream(spark, sf001, "purchase_events")))
+    assert_same_rows(got, joins.WINDOW_JOIN_SQL, sf001)
+
+
+def test_stream_window_cogroup_equals_batch(spark, sf001):
+    from eventide.plans import joins
+    from eventide.sources.tables import read_stream
+    from eventide.streaming import transforms as st
+    live, last = _replay_with_marker(spark, sf001)
+    spark.read.parquet(f"{sf001}/purchase_events.parquet").write.parquet(f"{live}/purchase_events.parquet")
+    got = _run(spark, st.window_cogroup(read_stream(spark, live, "click_events"),
+                                        read_stream(spark, live, "purchase_events")))
+    assert_same_rows(got.filter(F.col("window_start_ms") <= last), joins.WINDOW_COGROUP_SQL, sf001)
