@@ -75,10 +75,30 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0)
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | Column,
-                   how: str = "left", max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when
-    its measured size is under ``max_broadcast_bytes``; otherwise a shuffle
-    join, where adaptive skew handling splits partitions of hot keys."""
-    small = estimated_bytes(dim) <= max_broadcast_bytes
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left",
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   hot_rows: int | None = None) -> DataFrame:
+    """Join a fact table to a dimension unique on ``on``.
+
+    A dimension measured under ``max_broadcast_bytes`` is broadcast.  A larger
+    one is shuffle-joined, except for hot keys - keys with more than
+    ``hot_rows`` fact rows (default: the running-aggregate bucket budget), of
+    which there are at most rows / hot_rows.  Their fact rows join a
+    broadcast of just their dimension rows, so no task receives a hot key's
+    rows through the shuffle.
+    """
+    if estimated_bytes(dim) <= max_broadcast_bytes:
+        return facts.join(F.broadcast(dim), on, how)
+    from eventide.operators.prefix import MAX_COLLECTED_HOT_KEYS, rows_per_bucket_setting
+
+    limit = hot_rows or rows_per_bucket_setting(facts)
+    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    hot_keys = counts.filter(F.col(on).isNotNull() & (F.col("_n") > limit)).select(on)
+    found = hot_keys.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
+    if not found or len(found) > MAX_COLLECTED_HOT_KEYS:
+        return facts.join(dim, on, how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(found, hot_keys.schema))
+    hot_dim = F.broadcast(dim.join(hot, on, "left_semi"))
+    cold = facts.join(hot, on, "left_anti").join(dim, on, how)
+    warm = facts.join(hot, on, "left_semi").join(hot_dim, on, how)
+    return cold.unionByName(warm)

@@ -124,3 +124,17 @@ def test_engagement_jobs(spark, folder, name):
     from tests.conftest import data_root
     d = os.path.join(data_root(), folder)
     assert_same_rows(getattr(engagement, name)(spark, d), getattr(engagement, name.upper() + "_SQL"), d)
+
+
+def test_dimension_join_splits_hot_keys(spark, odd):
+    """With broadcasting ruled out, hot users join a broadcast of their own
+    profiles and the rest joins by shuffle; the result is unchanged."""
+    from eventide.operators.joins import join_dimension
+    from eventide.sources.tables import clicks, profiles
+
+    prof = profiles(spark, odd).select("user_name", "segment", "country")
+    out = join_dimension(clicks(spark, odd), prof, "user_name", "left", max_broadcast_bytes=0, hot_rows=50)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert_same_rows(out.select("seq", "user_name", "url", "ts_ms", "segment", "country"),
+                     joins.LOOKUP_ENRICH_SQL, odd)
