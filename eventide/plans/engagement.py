@@ -14,8 +14,10 @@ SESSION_GAP = 1_800_000
 
 
 def _clicks_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (clicks(spark, data_dir).dropDuplicates(["seq"])
-            .filter(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull()))
+    # Copies are identical, so filtering before dropping them is equivalent
+    # and keeps incomplete rows out of the shuffle.
+    return (clicks(spark, data_dir).filter(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+            .dropDuplicates(["seq"]))
 
 
 def session_bounce_rate(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP) -> DataFrame:

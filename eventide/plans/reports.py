@@ -42,7 +42,7 @@ def approx_heavy_hitter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and page category (null for unknown urls): views, distinct
     users and the most viewed url, from deduplicated clicks."""
-    c = clicks(spark, data_dir).dropDuplicates(["seq"]).filter(F.col("ts_ms").isNotNull())
+    c = clicks(spark, data_dir).filter(F.col("ts_ms").isNotNull()).dropDuplicates(["seq"])
     c = join_dimension(c.select("user_name", "url", "ts_ms"), catalog(spark, data_dir).select("url", "category"),
                        "url", "left")
     c = c.withColumn("hour_start_ms", window_start("ts_ms", HOUR))
