@@ -87,8 +87,13 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     width = (int(hi) - int(lo)) // nb + 1
     if nb == 1 or width <= 0:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    # Integral division keeps the bucket exact for 64-bit ids.
-    expr = F.expr(f"(`{order_col}` - ({int(lo)}L)) div {width}L")
+    if int(hi) - int(lo) < 2 ** 62:
+        # Integral division keeps the bucket exact for 64-bit ids.
+        expr = F.expr(f"(`{order_col}` - ({int(lo)}L)) div {width}L")
+    else:
+        # A range this wide would overflow the subtraction; floating point is
+        # still monotone, which is all the buckets need.
+        expr = F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("long")
     return df.withColumn(BUCKET, expr), nb
 
 

@@ -79,3 +79,11 @@ def test_many_hot_keys_use_a_join_instead_of_collecting(spark, odd, monkeypatch)
     exp = _plain(df, ["user_name"], ["seq"], aggs)
     cols = ["seq", "user_name", "quantity", "item_ref", "s", "mx"]
     assert as_multiset(got.select(*cols).collect()) == as_multiset(exp.select(*cols).collect())
+
+
+def test_buckets_for_a_full_64_bit_range(spark):
+    rows = [(-(2**63) + 5, "k", 1), (-5, "k", 2), (0, "k", 3), (2**63 - 7, "k", 4), (2**63 - 1, "j", 5)]
+    df = spark.createDataFrame(rows, "o long, k string, v long")
+    got = running(df, ["k"], ["o"], [Agg("s", "sum", F.col("v"))], rows_per_bucket=1)
+    assert sorted((r["o"], r["s"]) for r in got.collect()) == [
+        (-(2**63) + 5, 1), (-5, 3), (0, 6), (2**63 - 7, 10), (2**63 - 1, 5)]
