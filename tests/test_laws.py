@@ -64,3 +64,45 @@ def test_rich_map_keeps_rows_and_tags_tasks(spark, sf001):
     assert idx <= set(range(n_tasks))
     assert sorted(map(tuple, df.select("seq", "ts_ms").collect()), key=repr) == \
         sorted(map(tuple, src.select("seq", "ts_ms").collect()), key=repr)
+
+
+def test_sliding_views_sum_to_twice_the_rows(spark, odd):
+    from eventide.plans import windowed
+    total = windowed.sliding_url_views(spark, odd).agg(F.sum("views")).first()[0]
+    rows = clicks(spark, odd).filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull()).count()
+    assert total == 2 * rows
+
+
+def test_last_running_sum_equals_grouped_sum(spark, odd):
+    from pyspark.sql import Window
+    from eventide.plans import rolling
+    from eventide.sources.tables import carts
+
+    df = rolling.rolling_sum(spark, odd)
+    last = df.withColumn("_r", F.row_number().over(Window.partitionBy("user_name").orderBy(F.desc("seq")))) \
+             .filter("_r = 1").select("user_name", "running_sum")
+    grouped = carts(spark, odd).filter(F.col("user_name").isNotNull()).groupBy("user_name") \
+        .agg(F.sum("quantity").alias("running_sum"))
+    assert sorted(map(tuple, last.collect()), key=repr) == sorted(map(tuple, grouped.collect()), key=repr)
+
+
+def test_replaying_the_changelog_gives_the_grouped_count(spark, odd):
+    from eventide.plans import rolling, sql
+
+    state = {}
+    for r in sorted(rolling.changelog_count(spark, odd).collect(), key=lambda r: (r["seq"], r["sub"])):
+        if r["op"] == "-U":
+            assert state[r["user_name"]] == r["cnt"]
+            del state[r["user_name"]]
+        else:
+            assert r["user_name"] not in state
+            state[r["user_name"]] = r["cnt"]
+    grouped = {r["user_name"]: r["cnt"] for r in sql.sql_group_count(spark, odd).collect()}
+    assert state == grouped
+
+
+def test_routes_partition_the_input(spark, odd):
+    df = transforms.split_side_outputs(spark, odd)
+    counts = {r["route"]: r["count"] for r in df.groupBy("route").count().collect()}
+    assert set(counts) <= {"hot_a", "hot_b", "main"}
+    assert sum(counts.values()) == clicks(spark, odd).count()
