@@ -74,16 +74,24 @@ def test_sliding_views_sum_to_twice_the_rows(spark, odd):
 
 
 def test_last_running_sum_equals_grouped_sum(spark, odd):
+    """The user's last row carries the grouped sum.  Copies of the last
+    arrival are told apart only by processing order, so one of them does."""
     from pyspark.sql import Window
     from eventide.plans import rolling
     from eventide.sources.tables import carts
 
     df = rolling.rolling_sum(spark, odd)
-    last = df.withColumn("_r", F.row_number().over(Window.partitionBy("user_name").orderBy(F.desc("seq")))) \
-             .filter("_r = 1").select("user_name", "running_sum")
+    last = (df.withColumn("_m", F.max("seq").over(Window.partitionBy("user_name")))
+              .filter(F.col("seq") == F.col("_m"))
+              .groupBy("user_name").agg(F.collect_set("running_sum").alias("sums")))
+    candidates = {r["user_name"]: set(r["sums"]) for r in last.collect()}
     grouped = carts(spark, odd).filter(F.col("user_name").isNotNull()).groupBy("user_name") \
-        .agg(F.sum("quantity").alias("running_sum"))
-    assert sorted(map(tuple, last.collect()), key=repr) == sorted(map(tuple, grouped.collect()), key=repr)
+        .agg(F.sum("quantity").alias("total"))
+    for r in grouped.collect():
+        if r["total"] is None:
+            assert not candidates[r["user_name"]]
+        else:
+            assert r["total"] in candidates[r["user_name"]], r
 
 
 def test_replaying_the_changelog_gives_the_grouped_count(spark, odd):
