@@ -97,8 +97,13 @@ def test_last_running_sum_equals_grouped_sum(spark, odd):
 def test_replaying_the_changelog_gives_the_grouped_count(spark, odd):
     from eventide.plans import rolling, sql
 
+    # Copies of one arrival share seq and sub; within a seq the insert comes
+    # first and each retraction of count c is followed by the update to c + 1.
+    def order(r):
+        return (r["seq"], r["op"] != "+I", r["cnt"] - r["sub"], r["sub"])
+
     state = {}
-    for r in sorted(rolling.changelog_count(spark, odd).collect(), key=lambda r: (r["seq"], r["sub"])):
+    for r in sorted(rolling.changelog_count(spark, odd).collect(), key=order):
         if r["op"] == "-U":
             assert state[r["user_name"]] == r["cnt"]
             del state[r["user_name"]]
