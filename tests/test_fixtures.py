@@ -187,3 +187,19 @@ def test_session_funnel_stages_follow_order(spark):
     got = sorted((r["user_name"], r["session_start_ms"], r["clicks"], r["stage"])
                  for r in engagement.session_funnel(spark, d).collect())
     assert got == [("u1", 0, 3, 3), ("u2", 0, 3, 1), ("u3", 0, 1, 1), ("u3", 10_000_000, 1, 1)]
+
+
+TABLE_CLICKS = [(1, "Alice", "./home", 1000), (2, "Bob", "./cart", 1000), (3, "Alice", "./prod?id=1", 5000),
+                (4, "Cary", "./home", 60000), (5, "Bob", "./prod?id=3", 90000), (6, "Alice", "./prod?id=7", 105000)]
+
+
+def test_sql_jobs_on_table_clicks(spark):
+    d = _tables(spark, click_events=TABLE_CLICKS)
+    alice = sorted(tuple(r) for r in sql.sql_where(spark, d, user="Alice").collect())
+    assert alice == [("./home", "Alice"), ("./prod?id=1", "Alice"), ("./prod?id=7", "Alice")]
+    assert {r["user_name"]: r["cnt"] for r in sql.sql_group_count(spark, d).collect()} == {"Alice": 3, "Bob": 2, "Cary": 1}
+    changes = sorted(rolling.changelog_count(spark, d).collect(), key=lambda r: (r["seq"], r["sub"]))
+    assert [(r["op"], r["user_name"], r["cnt"]) for r in changes] == [
+        ("+I", "Alice", 1), ("+I", "Bob", 1), ("-U", "Alice", 1), ("+U", "Alice", 2), ("+I", "Cary", 1),
+        ("-U", "Bob", 1), ("+U", "Bob", 2), ("-U", "Alice", 2), ("+U", "Alice", 3)]
+    assert len(transforms.table_select(spark, d).collect()) == 6
