@@ -18,7 +18,7 @@ from eventide.operators.parsing import parse_lines
 from eventide.operators.upsert import read_current, upsert
 from eventide.plans.transforms import route_column, HOT_ROUTES
 from eventide.runtime import run_folder, ship_package
-from eventide.sources.streams import generated_click_stream
+from eventide.sources.streams import generated_click_stream, kafka_stream
 from eventide.sources.tables import read_stream, read_table
 from eventide.functions.columns import sliding_window_starts
 from eventide.streaming import stateful, transforms as st
@@ -51,20 +51,31 @@ def stream_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _read(spark, f"{base}/lines", src.schema)
 
 
-def stream_kafka_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _kafka_frames(spark: SparkSession, data_dir: str, bootstrap_servers: str | None, topic: str) -> DataFrame:
+    """Frames subscribed from a Kafka topic when brokers are given (offsets
+    kept in the query checkpoint, earliest retained offset on first start),
+    otherwise Kafka-shaped frames landing as files in ``data_dir``."""
+    if bootstrap_servers:
+        return kafka_stream(spark, bootstrap_servers, topic, starting_offsets="earliest")
+    return read_stream(spark, data_dir, "kafka_messages")
+
+
+def stream_kafka_values(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
     """Kafka message values as strings, each message once."""
     base = _base(spark, "stream_kafka_values", out_dir)
-    out = st.kafka_values(read_stream(spark, data_dir, "kafka_messages"))
+    out = st.kafka_values(_kafka_frames(spark, data_dir, bootstrap_servers, topic))
     _to_files(out, base, "values")
     return _read(spark, f"{base}/values", out.schema)
 
 
-def kafka_click_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def kafka_click_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
     """Kafka click lines deduplicated by offset, parsed into a typed click
     table with bad messages in a quarantine table, exactly once: each
     micro-batch overwrites its own ``batch_id`` folder in both tables."""
     base = _base(spark, "kafka_click_ingest", out_dir)
-    parsed = st.kafka_clicks(read_stream(spark, data_dir, "kafka_messages"))
+    parsed = st.kafka_clicks(_kafka_frames(spark, data_dir, bootstrap_servers, topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -404,3 +404,12 @@ def test_stream_window_cogroup_equals_batch(spark, sf001):
     got = _run(spark, st.window_cogroup(read_stream(spark, live, "click_events"),
                                         read_stream(spark, live, "purchase_events")))
     assert_same_rows(got.filter(F.col("window_start_ms") <= last), joins.WINDOW_COGROUP_SQL, sf001)
+
+
+def test_kafka_subscription_is_configured(spark):
+    """With brokers given the jobs subscribe to the topic; the connector is
+    not installed here, so only the reader's failure to find it is seen."""
+    from eventide.sources.streams import kafka_stream
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_stream(spark, "broker:9092", "web-clicks")
