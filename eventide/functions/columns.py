@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 at either end of a field are removed, the way a
 # Java String.trim() does (Spark's trim only removes spaces).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A decimal 64-bit integer with an optional sign and nothing else.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 MS_PER_DAY = 86_400_000
 
@@ -72,7 +72,8 @@ def split_drop_trailing(c: str | Column, delimiter: str) -> Column:
     """
     s = col_(c)
     esc = "\\" + delimiter if delimiter in r".^$|?*+()[]{}\\" else delimiter
-    body = F.regexp_replace(s, f"(?:{esc})+$", "")
+    # \z, not $: in Java patterns $ also matches before a final line break.
+    body = F.regexp_replace(s, f"(?:{esc})+\\z", "")
     return (F.when(s.isNull(), F.lit(None))
             .when(s == F.lit(""), F.array(F.lit("")))
             .when(body == F.lit(""), F.array().cast("array<string>"))

@@ -53,10 +53,10 @@ def test_split_strip_and_parse_match_python(spark, values):
 
 def test_strict_long_bounds(spark):
     values = ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809",
-              "+7", "1.0", "1e3", " 1", "", "-", "٣"]
+              "+7", "1.0", "1e3", " 1", "", "-", "٣", "1\n"]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "s string")
            .select(strict_long("s")).collect()]
-    assert got == [2**63 - 1, None, -2**63, None, 7, None, None, None, None, None, None]
+    assert got == [2**63 - 1, None, -2**63, None, 7, None, None, None, None, None, None, None]
 
 
 @SETTINGS
