@@ -11,8 +11,8 @@ from eventide.functions.columns import (
     sliding_window_starts, split_drop_trailing, strict_long, strip_controls, utc_day, window_start,
 )
 
-TEXT = st.text(alphabet=st.sampled_from(list("ab ,\t\r\n\x00é😀-+0123456789")), max_size=12)
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+TEXT = st.text(alphabet=st.sampled_from(list("ab ,\t\r\n\x00\x85\u2028é😀-+0123456789٣")), max_size=12)
+SETTINGS = settings(max_examples=60, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def java_split(s, sep):
