@@ -4,8 +4,8 @@ Plain Parquet has no in-place MERGE, so every upsert writes a new version of
 the table: the current rows whose key is not in the update, plus the update.
 A small log table records finished versions; readers take the newest one.
 Writing version ``n`` again (for example when a streaming micro-batch is
-replayed after a restart) overwrites it with the same rows, so replays leave
-the table unchanged.
+replayed after a restart) finds the finished version and keeps it, so
+replays leave the table unchanged.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.runtime import write_once
+
 
 def _log(table_dir: str) -> str:
     return f"{table_dir}/_versions_log"
@@ -58,6 +60,6 @@ def upsert(spark: SparkSession, updates: DataFrame, table_dir: str, keys: list[s
             c = base[k].eqNullSafe(upd_keys[f"_u_{k}"])
             cond = c if cond is None else cond & c
         merged = base.join(upd_keys, cond, "left_anti").select(*updates.columns).unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    write_once(merged, f"{table_dir}/v={version}")
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(_log(table_dir))
     return version

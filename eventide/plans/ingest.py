@@ -10,7 +10,7 @@ from eventide.functions.columns import utc_day
 from eventide.operators.indexing import with_dense_index
 from eventide.operators.parsing import parse_lines
 from eventide.operators.watermark import max_before
-from eventide.runtime import run_folder
+from eventide.runtime import run_folder, write_once
 from eventide.sources.tables import clicks, read_table
 
 CLICK_COLS = ["seq", "user_name", "url", "ts_ms"]
@@ -36,14 +36,15 @@ def scan_click_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Curate the raw click table and write it partitioned by event date, with
     incomplete messages in a separate rejects table.
 
-    Writes replace the target folders, so rerunning after a stop rebuilds the
-    same tables and no seq appears twice.  Returns the curated table as read
+    Each table is written once: a rerun into the same folder after a stop
+    finds the finished tables and keeps them, and an interrupted write leaves
+    no rows behind, so no seq appears twice.  Returns the curated table as read
     back from storage.
     """
     curated, rejects = curate_clicks(clicks(spark, data_dir))
     target = out_dir or run_folder(spark, "scan_click_events")
-    curated.write.mode("overwrite").partitionBy("event_date").parquet(f"{target}/clicks")
-    rejects.write.mode("overwrite").parquet(f"{target}/rejects")
+    write_once(curated, f"{target}/clicks", ["event_date"])
+    write_once(rejects, f"{target}/rejects")
     back = spark.read.parquet(f"{target}/clicks")
     return back.select(*CLICK_COLS, "ts")
 
@@ -60,10 +61,9 @@ def parse_click_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = read_table(spark, data_dir, "click_lines")
     parsed = parse_lines(lines.select("seq", "input_name", "value", F.col("value").alias("raw")))
     target = out_dir or run_folder(spark, "parse_click_lines")
-    parsed.filter("ok").select("seq", "input_name", "user_name", "url", "ts_ms") \
-        .write.mode("overwrite").parquet(f"{target}/clicks")
-    parsed.filter("NOT ok").select("seq", "input_name", F.col("raw").alias("value")) \
-        .write.mode("overwrite").parquet(f"{target}/quarantine")
+    write_once(parsed.filter("ok").select("seq", "input_name", "user_name", "url", "ts_ms"), f"{target}/clicks")
+    write_once(parsed.filter("NOT ok").select("seq", "input_name", F.col("raw").alias("value")),
+               f"{target}/quarantine")
     good = spark.read.parquet(f"{target}/clicks").select(
         "seq", "input_name", F.lit(True).alias("ok"), "user_name", "url", "ts_ms")
     bad = spark.read.parquet(f"{target}/quarantine").select(
@@ -78,7 +78,7 @@ def sink_labelled(spark: SparkSession, data_dir: str, label: str = "clicks",
     the folder's content."""
     out = clicks(spark, data_dir).select(F.lit(label).alias("label"), *CLICK_COLS)
     target = out_dir or run_folder(spark, "sink_labelled")
-    out.write.mode("overwrite").parquet(target)
+    write_once(out, target)
     return spark.read.schema(out.schema).parquet(target)
 
 

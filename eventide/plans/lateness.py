@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.operators.watermark import accepted_by_window, max_before, watermark_on_arrival
 from eventide.functions.columns import window_start
 from eventide.operators.parsing import parse_lines
-from eventide.runtime import run_folder
+from eventide.runtime import run_folder, write_once
 from eventide.sources.tables import clicks, read_table
 
 DELAY_MS = 2_000
@@ -61,7 +61,7 @@ def late_side_output(spark: SparkSession, data_dir: str, size_ms: int = MINUTE,
     instead of being dropped; returns the side table."""
     late = late_rows(_with_acceptance(spark, data_dir, size_ms, grace_ms))
     target = out_dir or run_folder(spark, "late_side_output")
-    late.write.mode("overwrite").parquet(target)
+    write_once(late, target)
     return spark.read.schema(late.schema).parquet(target)
 
 

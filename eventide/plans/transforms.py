@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from eventide.functions.columns import split_drop_trailing
 from eventide.operators.partitioning import by_function, by_key, rebalance, with_partition_id
-from eventide.runtime import run_folder, ship_package
+from eventide.runtime import run_folder, ship_package, write_once
 from eventide.sources.tables import clicks, profiles, purchases
 
 CLICK_COLS = ["seq", "user_name", "url", "ts_ms"]
@@ -57,7 +57,7 @@ def split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows read back."""
     routed = clicks(spark, data_dir).withColumn("route", route_column())
     target = out_dir or run_folder(spark, "split_side_outputs")
-    routed.write.mode("overwrite").partitionBy("route").parquet(target)
+    write_once(routed, target, ["route"])
     back = spark.read.schema(routed.schema).parquet(target)
     return back.select(*CLICK_COLS, "route")
 

@@ -69,3 +69,34 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, arc)
     spark.sparkContext.addPyFile(zip_path)
     _SHIPPED.add(key)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished Spark write is at ``path`` (its ``_SUCCESS``
+    marker exists)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless a finished write is already
+    there; returns whether it wrote.
+
+    Nothing is ever deleted.  Spark publishes a job's files only when the job
+    commits, so an interrupted attempt leaves no visible rows and the next
+    attempt appends the full result; a finished one is kept as it is.  Re-runs
+    and replayed micro-batches (whose output is the same) therefore leave the
+    same table.
+    """
+    if is_complete(df.sparkSession, path):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

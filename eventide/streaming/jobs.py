@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from eventide.operators.parsing import parse_lines
 from eventide.operators.upsert import read_current, upsert
 from eventide.plans.transforms import route_column, HOT_ROUTES
-from eventide.runtime import run_folder, ship_package
+from eventide.runtime import run_folder, ship_package, write_once
 from eventide.sources.streams import generated_click_stream, kafka_stream
 from eventide.sources.tables import read_stream, read_table
 from eventide.functions.columns import sliding_window_starts
@@ -73,17 +73,16 @@ def kafka_click_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
                        bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
     """Kafka click lines deduplicated by offset, parsed into a typed click
     table with bad messages in a quarantine table, exactly once: each
-    micro-batch overwrites its own ``batch_id`` folder in both tables."""
+    micro-batch writes its own ``batch_id`` folder in both tables once."""
     base = _base(spark, "kafka_click_ingest", out_dir)
     parsed = st.kafka_clicks(_kafka_frames(spark, data_dir, bootstrap_servers, topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.filter("ok").drop("value").write.mode("overwrite").parquet(
-                f"{base}/clicks/batch_id={batch_id}")
-            batch.filter("NOT ok").select("topic", "partition", "offset", "kafka_ts", "value") \
-                .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+            write_once(batch.filter("ok").drop("value"), f"{base}/clicks/batch_id={batch_id}")
+            write_once(batch.filter("NOT ok").select("topic", "partition", "offset", "kafka_ts", "value"),
+                       f"{base}/quarantine/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -226,8 +225,7 @@ def stream_split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str |
         batch.persist()
         try:
             for r in routes:
-                batch.filter(F.col("route") == r).drop("route").write.mode("overwrite").parquet(
-                    f"{base}/{r}/batch_id={batch_id}")
+                write_once(batch.filter(F.col("route") == r).drop("route"), f"{base}/{r}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -337,10 +335,8 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | N
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.filter(F.col("late") == "late").drop("late").write.mode("overwrite").parquet(
-                f"{base}/late/batch_id={batch_id}")
-            batch.filter(F.col("late") == "on_time").drop("late").write.mode("overwrite").parquet(
-                f"{base}/on_time/batch_id={batch_id}")
+            write_once(batch.filter(F.col("late") == "late").drop("late"), f"{base}/late/batch_id={batch_id}")
+            write_once(batch.filter(F.col("late") == "on_time").drop("late"), f"{base}/on_time/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
