@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eventide.operators.ranking import top_n
 from eventide.operators.window_functions import apply_to_windows
 from eventide.operators.windows import (
     sessions, tumbling_count, with_tumbling_window,

@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.plans import joins, rolling, sql, text, topn, transforms, windowed
 from eventide.sources.tables import SCHEMAS

@@ -5,7 +5,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventide.functions.columns import (
     sliding_window_starts, split_drop_trailing, strict_long, strip_controls, utc_day, window_start,
