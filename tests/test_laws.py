@@ -119,3 +119,12 @@ def test_routes_partition_the_input(spark, odd):
     counts = {r["route"]: r["count"] for r in df.groupBy("route").count().collect()}
     assert set(counts) <= {"hot_a", "hot_b", "main"}
     assert sum(counts.values()) == clicks(spark, odd).count()
+
+
+def test_dense_index_numbers_rows_in_order(spark):
+    from eventide.operators.indexing import with_dense_index
+
+    values = [f"user-{(i * 7919) % 1000:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "name string").repartition(7)
+    rows = with_dense_index(df, "name", "i").collect()
+    assert sorted((r["i"], r["name"]) for r in rows) == list(enumerate(sorted(values)))
