@@ -54,12 +54,19 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines").select("line_id", "file_name", "line_no", "value")
 
 
-def parse_click_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_click_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      strict: bool = False) -> DataFrame:
     """Parse ``user, url, epoch_ms`` lines; parsed clicks go to one table and
     rejected lines, with their raw text, to a quarantine table.  Returns one
-    row per input line, read back from both tables."""
+    row per input line, read back from both tables.  With ``strict=True`` a
+    malformed line fails the job instead (checked before anything is
+    written)."""
     lines = read_table(spark, data_dir, "click_lines")
     parsed = parse_lines(lines.select("seq", "input_name", "value", F.col("value").alias("raw")))
+    if strict:
+        bad = parsed.filter("NOT ok").count()
+        if bad:
+            raise ValueError(f"{bad} malformed click lines")
     target = out_dir or run_folder(spark, "parse_click_lines")
     write_once(parsed.filter("ok").select("seq", "input_name", "user_name", "url", "ts_ms"), f"{target}/clicks")
     write_once(parsed.filter("NOT ok").select("seq", "input_name", F.col("raw").alias("value")),

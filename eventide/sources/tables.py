@@ -115,3 +115,9 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                            upperBound=upper_bound, numPartitions=num_partitions,
                            properties=properties or {})
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files (a file, folder or glob), one row per line in
+    ``value``, unparsed; files are split across tasks by size."""
+    return spark.read.text(path)

@@ -202,3 +202,21 @@ def test_sql_jobs_on_table_clicks(spark):
         ("+I", "Alice", 1), ("+I", "Bob", 1), ("-U", "Alice", 1), ("+U", "Alice", 2), ("+I", "Cary", 1),
         ("-U", "Bob", 1), ("+U", "Bob", 2), ("-U", "Alice", 2), ("+U", "Alice", 3)]
     assert len(transforms.table_select(spark, d).collect()) == 6
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark):
+    from eventide.plans import ingest
+    d = _tables(spark, click_lines=[(1, "alpha", "u,/x,1"), (2, "alpha", "u,/x")])
+    with pytest.raises(ValueError, match="1 malformed"):
+        ingest.parse_click_lines(spark, d, strict=True)
+    good = _tables(spark, click_lines=[(1, "alpha", "u,/x,1")])
+    assert ingest.parse_click_lines(spark, good, strict=True).count() == 1
+
+
+def test_text_files_one_row_per_line(spark):
+    from eventide.sources.tables import read_text_files
+    folder = tempfile.mkdtemp(prefix="eventide-words-")
+    with open(os.path.join(folder, "words.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello world\nhello spark\n\n hello  there\n")
+    assert [r["value"] for r in read_text_files(spark, folder).collect()] == [
+        "hello world", "hello spark", "", " hello  there"]
