@@ -232,3 +232,24 @@ SELECT user_name, ws AS window_start_ms, ws + 3600000 AS window_end_ms, count(*)
        list(url ORDER BY seq DESC) AS urls
 FROM r WHERE rn <= 2 GROUP BY user_name, ws
 """
+
+
+def hourly_uv_sketches(clicks_df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per hour: page views and a mergeable HyperLogLog sketch of user names.
+    Sketches are small binary values; unions of them give distinct counts
+    over any set of hours without reading the clicks again."""
+    w = with_tumbling_window(clicks_df.filter(F.col("ts_ms").isNotNull()).select("user_name", "ts_ms"),
+                             "ts_ms", HOUR, end=None)
+    return w.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("pv"),
+                                            F.hll_sketch_agg("user_name", lg_k).alias("uv_sketch"))
+
+
+def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: page views and approximate distinct visitors, merged from
+    the hourly sketches (a roll-up that never rescans clicks)."""
+    from eventide.functions.columns import utc_day
+
+    hours = hourly_uv_sketches(clicks(spark, data_dir))
+    days = hours.groupBy(utc_day("window_start_ms").alias("day")).agg(
+        F.sum("pv").alias("pv"), F.hll_union_agg("uv_sketch").alias("_s"))
+    return days.select("day", "pv", F.hll_sketch_estimate("_s").alias("uv_approx"))

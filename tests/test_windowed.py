@@ -67,3 +67,15 @@ def test_apply_to_windows_sees_whole_groups(spark):
     for a, b, _ in rows:
         exp[(a, b)] = exp.get((a, b), 0) + 1
     assert seen == exp
+
+
+def test_daily_uv_from_hourly_sketches(spark, sf001):
+    from tests.conftest import duckdb_rows
+    got = {r["day"]: (r["pv"], r["uv_approx"]) for r in windowed.approx_daily_uv(spark, sf001).collect()}
+    _, exact = duckdb_rows(
+        "SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE), count(*), count(DISTINCT user_name) "
+        "FROM click_events WHERE ts_ms IS NOT NULL GROUP BY 1", sf001)
+    assert len(got) == len(exact)
+    for day, pv, uv in exact:
+        assert got[day][0] == pv
+        assert abs(got[day][1] - uv) <= 0.05 * uv
