@@ -46,11 +46,14 @@ def apply_to_windows(df: DataFrame, group_cols: list[str], fn: Callable[["object
 
     ``fn`` gets a frame holding every row of each group it sees (never part
     of a group) and returns result rows matching ``schema``.  Group columns
-    must not be null.
+    must not be null.  Without ``num_partitions`` adaptive execution sizes
+    the hash partitions (merging whole partitions keeps groups whole).
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartition(n, *group_cols).sortWithinPartitions(*group_cols)
+    if num_partitions:
+        staged = df.repartition(num_partitions, *group_cols)
+    else:
+        staged = df.repartition(*group_cols)
+    staged = staged.sortWithinPartitions(*group_cols)
     cols = list(group_cols)
 
     def run(batches):
