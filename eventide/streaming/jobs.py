@@ -9,6 +9,7 @@ state, so nothing is repeated or lost across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -119,6 +120,27 @@ def stream_window_top_n(spark: SparkSession, data_dir: str, out_dir: str | None
     return _read(spark, f"{base}/top", out.schema)
 
 
+def stream_window_top_n_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
+    """One text report per sliding window on the live stream.  A window's
+    ranked rows leave the aggregation complete in one micro-batch, so each
+    micro-batch formats its windows and writes them once."""
+    from eventide.operators.ranking import top_n_report
+
+    base = _base(spark, "stream_window_top_n_report", out_dir)
+    top = st.sliding_top_n(read_stream(spark, data_dir, "click_events"), max_disorder=max_disorder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(top_n_report(batch, "window_end_ms"), f"{base}/reports/batch_id={batch_id}")
+
+    run_until_caught_up(top.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    schema = StructType.fromDDL("window_end_ms bigint, report string")
+    try:
+        return spark.read.schema(schema).parquet(f"{base}/reports").select("window_end_ms", "report")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def stream_tumbling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
     """Per-user page views per 5 s window, each window written once."""

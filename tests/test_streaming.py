@@ -413,3 +413,10 @@ def test_kafka_subscription_is_configured(spark):
 
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_stream(spark, "broker:9092", "web-clicks")
+
+
+def test_stream_top_n_reports_equal_batch(spark, sf001):
+    from eventide.plans import topn
+    live, last = _replay_with_marker(spark, sf001)
+    got = jobs.stream_window_top_n_report(spark, live).filter(F.col("window_end_ms") <= last + 10_000)
+    assert_same_rows(got, topn.WINDOW_TOP_N_REPORT_SQL, sf001)
