@@ -77,7 +77,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        # Creating the reader resolves the path; no job runs.
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
     except AnalysisException:
         return False
     return True
