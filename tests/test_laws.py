@@ -128,3 +128,19 @@ def test_dense_index_numbers_rows_in_order(spark):
     df = spark.createDataFrame([(v,) for v in values], "name string").repartition(7)
     rows = with_dense_index(df, "name", "i").collect()
     assert sorted((r["i"], r["name"]) for r in rows) == list(enumerate(sorted(values)))
+
+
+def test_command_line_runs_a_job_once(spark, sf001, capsys):
+    import tempfile
+    from eventide.__main__ import main
+    from eventide.jobs import JOBS
+    from eventide.plans import topn
+    from tests.conftest import assert_same_rows
+
+    assert "window_top_n" in JOBS and "keyed_process_timer" in JOBS
+    out = tempfile.mkdtemp(prefix="eventide-cli-") + "/top"
+    assert main(["window_top_n", sf001, out]) == 0
+    assert main(["window_top_n", sf001, out]) == 0
+    printed = capsys.readouterr().out
+    assert "written to" in printed and "already complete" in printed
+    assert_same_rows(spark.read.parquet(out), topn.WINDOW_TOP_N_SQL, sf001)
