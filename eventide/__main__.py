@@ -1,6 +1,6 @@
 """Run one job from the command line or ``spark-submit``.
 
-    spark-submit --py-files eventide.zip -m eventide window_top_n /data/clicks /out/top
+    spark-submit --py-files eventide.zip eventide/__main__.py window_top_n /data/clicks /out/top
     python -m eventide --list
 
 The job reads its tables from the data folder and its result is written as
