@@ -60,3 +60,39 @@ def apply_to_windows(df: DataFrame, group_cols: list[str], fn: Callable[["object
         return _whole_groups(batches, cols, fn)
 
     return staged.mapInPandas(run, schema)
+
+
+def keyed_fold(df: DataFrame, key: str, order: list[str], fold: Callable[[object, object], object],
+               value_col: str, out_col: str, schema: StructType) -> DataFrame:
+    """Emit, for every row, ``fold`` applied to the key's values so far, in
+    ``order`` - an arbitrary reduce ``(acc, value) -> acc``.
+
+    Rows are hash-partitioned by key and sorted by (key, order), then streamed
+    through ``mapInPandas``; the running accumulator is carried from row to
+    row and across Arrow batches.  A fold that is not associative cannot be
+    split, so a hot key's rows are folded by one task; associative
+    aggregates should use :func:`eventide.operators.prefix.running` instead.
+    ``schema`` is the input schema plus ``out_col``.  Null keys form one group.
+    """
+    staged = df.repartition(key).sortWithinPartitions(key, *order)
+    cols = list(df.columns)
+
+    def run(batches):
+        import pandas as pd
+
+        current = object()
+        acc = None
+        for pdf in batches:
+            out = []
+            values = pdf[value_col].astype(object).where(pdf[value_col].notna(), None).tolist()
+            keys = pdf[key].astype(object).where(pdf[key].notna(), None).tolist()
+            for k, v in zip(keys, values):
+                same = (k == current) or (k is None and current is None)
+                acc = fold(acc, v) if same else v
+                current = k
+                out.append(acc)
+            res = pdf[cols].copy()
+            res[out_col] = pd.Series(out, index=pdf.index, dtype="object")
+            yield res
+
+    return staged.mapInPandas(run, schema)

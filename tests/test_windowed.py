@@ -79,3 +79,30 @@ def test_daily_uv_from_hourly_sketches(spark, sf001):
     for day, pv, uv in exact:
         assert got[day][0] == pv
         assert abs(got[day][1] - uv) <= 0.05 * uv
+
+
+def test_keyed_fold_matches_running_sum(spark, odd):
+    """An arbitrary fold (here addition that treats null as absent) gives the
+    same per-row values as the bucketed running sum."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
+    from eventide.operators.window_functions import keyed_fold
+    from eventide.plans import rolling
+    from eventide.sources.tables import carts
+    from tests.conftest import as_multiset
+
+    def add(acc, v):
+        if v is None:
+            return acc
+        return v if acc is None else acc + v
+
+    df = carts(spark, odd).filter(F.col("user_name").isNotNull()).select(
+        "seq", "user_name", "quantity", "item_ref", F.col("quantity").cast("long").alias("q"))
+    schema = StructType(df.schema.fields + [StructField("running_sum", LongType())])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = keyed_fold(df, "user_name", ["seq"], add, "q", "running_sum", schema).drop("q").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exp = rolling.rolling_sum(spark, odd).collect()
+    assert as_multiset(got) == as_multiset(exp)
