@@ -376,8 +376,12 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every url's views per sliding window, ranked, released once when event
     time passes the window end; each window's buffer is then cleared.
 
-    Timers and list state need the RocksDB state store, which this job
-    selects for its session.
+    State keys are ``bucket_ms``-wide groups of window ends, so one Python
+    call handles many windows.  Only the windows still open (the allowed
+    disorder) are active keys; on a large stream set ``bucket_ms`` to the
+    slide so every open window is its own key and the input spreads over
+    more tasks.  Timers and list state need the RocksDB state store, which
+    this job selects for its session.
     """
     ship_package(spark)
     # The processor runs in a Python process the state runner starts itself,
