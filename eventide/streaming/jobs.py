@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from eventide.functions.columns import sliding_window_starts
 from eventide.operators.parsing import parse_lines
 from eventide.operators.upsert import read_current, upsert
-from eventide.plans.transforms import route_column, HOT_ROUTES
+from eventide.plans.transforms import HOT_ROUTES, route_column
 from eventide.runtime import run_folder, ship_package, write_once
 from eventide.sources.streams import generated_click_stream, kafka_stream
 from eventide.sources.tables import read_stream, read_table
-from eventide.functions.columns import sliding_window_starts
 from eventide.streaming import stateful, transforms as st
-from eventide.streaming.timers import RANKED_OUT, RankedWindowBuffer
 from eventide.streaming.runner import run_until_caught_up
+from eventide.streaming.timers import RANKED_OUT, RankedWindowBuffer
 
+# The watermark taggers keep no per-key state; rows are spread over this many
+# groups by a hash of seq so no group holds a large share of a micro-batch.
 SPREAD = 64
 
 
