@@ -420,3 +420,13 @@ def test_stream_top_n_reports_equal_batch(spark, sf001):
     live, last = _replay_with_marker(spark, sf001)
     got = jobs.stream_window_top_n_report(spark, live).filter(F.col("window_end_ms") <= last + 10_000)
     assert_same_rows(got, topn.WINDOW_TOP_N_REPORT_SQL, sf001)
+
+
+@pytest.mark.parametrize("name,table,statement", [
+    ("stream_changelog_count", "click_events", rolling.CHANGELOG_COUNT_SQL),
+    ("stream_rolling_cart_totals", "cart_updates", rolling.ROLLING_SUM_SQL),
+    ("stream_previous_click", "click_events", rolling.KEYED_STATE_PREVIOUS_SQL),
+])
+def test_stateful_streams_on_odd_rows_across_restart(spark, odd, name, table, statement):
+    df = _restart_run(spark, odd, table, getattr(jobs, name))
+    assert_same_rows(df, statement, odd)
