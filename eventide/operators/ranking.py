@@ -25,13 +25,18 @@ def top_n(df: DataFrame, group_cols: list[str], value_col: str, tie_col: str,
 
 def top_n_report(ranked: DataFrame, group_col: str, rank_col: str = "rank",
                  url_col: str = "url", views_col: str = "views",
-                 rule: str = "====", header: str = "window end: ") -> DataFrame:
+                 rule: str = "====", header: str = "window end: ",
+                 also_group_by: list[str] | None = None) -> DataFrame:
     """One text block per group: a rule line, a header with the group value,
-    one ``No. <rank> url: <url> views: <views>`` line per rank, a rule line."""
+    one ``No. <rank> url: <url> views: <views>`` line per rank, a rule line.
+
+    ``also_group_by`` names columns that determine the group as well (for
+    example the window start the rows were ranked by), so the grouping can
+    reuse the ranking's partitioning instead of shuffling again."""
     items = F.array_sort(F.collect_list(F.struct(rank_col, url_col, views_col)))
     lines = F.transform(items, lambda r: F.format_string(
         "No. %d url: %s views: %d", r[rank_col], r[url_col], r[views_col]))
     body = F.array_join(lines, "\n")
     report = F.concat(F.lit(rule + "\n" + header), F.col(group_col).cast("string"),
                       F.lit("\n"), body, F.lit("\n" + rule))
-    return ranked.groupBy(group_col).agg(report.alias("report"))
+    return ranked.groupBy(*(also_group_by or []), group_col).agg(report.alias("report"))

@@ -40,7 +40,8 @@ def window_top_n(spark: SparkSession, data_dir: str, n: int = TOP,
 def window_top_n_report(spark: SparkSession, data_dir: str, n: int = TOP) -> DataFrame:
     """One text block per sliding window listing its top urls."""
     ranked = top_urls(clicks(spark, data_dir), n)
-    return top_n_report(ranked, "window_end_ms").select("window_end_ms", "report")
+    return top_n_report(ranked, "window_end_ms", also_group_by=["window_start_ms"]).select(
+        "window_end_ms", "report")
 
 
 def ranked_url_views(spark: SparkSession, data_dir: str) -> DataFrame:
