@@ -144,3 +144,11 @@ def test_command_line_runs_a_job_once(spark, sf001, capsys):
     printed = capsys.readouterr().out
     assert "written to" in printed and "already complete" in printed
     assert_same_rows(spark.read.parquet(out), topn.WINDOW_TOP_N_SQL, sf001)
+
+
+def test_command_line_lists_every_job(capsys):
+    from eventide.__main__ import main
+    from eventide.jobs import JOBS
+
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
