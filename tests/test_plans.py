@@ -70,3 +70,13 @@ def test_bucketed_prefix_shuffles_raw_rows_once(spark, sf001):
 def test_dimension_is_broadcast_after_size_check(spark, sf001):
     plan = plan_of(joins.broadcast_enrich(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_time_bounded_joins_key_on_a_time_bucket(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(joins.interval_join_job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_line = next(line for line in plan.split("\n") if "SortMergeJoin" in line)
+    assert "_lb" in join_line and "_rb" in join_line, join_line
