@@ -80,3 +80,13 @@ def test_time_bounded_joins_key_on_a_time_bucket(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join_line = next(line for line in plan.split("\n") if "SortMergeJoin" in line)
     assert "_lb" in join_line and "_rb" in join_line, join_line
+
+
+def test_sessions_window_over_bucket_summaries_only(spark, sf001):
+    plan = plan_of(windowed.session_user_pv(spark, sf001))
+    lines = plan.split("\n")
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    assert windows
+    for i in windows:
+        below = "\n".join(lines[i:i + 6])
+        assert "HashAggregate" in below, below
