@@ -8,12 +8,13 @@ send every word many times.  Each window has a minimiser: the run of
 ``MINIMISER`` words inside it with the smallest hash.  Neighbouring windows mostly
 share it, and equal windows always do.  So consecutive windows with one minimiser
 travel together as one packed string (a super-k-mer) to the minimiser's bucket.
-There, strings arrive in corpus order, and the windows of each are looked up among
-the minimiser's earlier ones.
+There, strings are sorted by minimiser and corpus order, and the windows of each are
+looked up among the minimiser's earlier ones.
 
 Strings that repeat inside a batch of documents are settled before the shuffle, so
-a text with very many copies sends a few strings per batch.  A task remembers the
-distinct windows of one minimiser at a time.
+a text with very many copies sends a few strings per batch.  The strings that a batch
+has for one bucket travel compressed.  A task remembers the distinct windows of one
+minimiser at a time.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import KEY, blocks, byte_runs, content_key, find_words, run_hashes
+from eventide.llm.text import byte_lengths, byte_runs, content_key, cuts, find_words, run_hashes
 from eventide.runtime import ship_package
 
 WINDOW = 20
 MINIMISER = 3
 # Bytes of packed strings remembered while a batch is cut.
-HELD_BYTES = 30_000_000
+HELD_BYTES = 10_000_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,103 +46,144 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def super_kmers(texts: list[bytes], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Text number, first window, number of windows, minimiser and packed words of
-    every super-k-mer.  Words must be separated by single spaces."""
+def super_kmers(texts: list[bytes], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, bool, bytes]]:
+    """Text number, first window, number of windows, minimiser (32 bits of its hash),
+    whether it occurs once only, and packed words of every super-k-mer.  Words must
+    be separated by single spaces."""
     w = find_words(texts)
     n = len(w.starts)
     if n < window:
         return
     size = min(MINIMISER, window)
-    words = byte_runs(w.data, w.starts, w.ends)
     at = np.arange(n - size + 1)
-    least = _sliding_min(run_hashes(words, at, at + size), window - size + 1)
+    runs = run_hashes(byte_runs(w.data, w.starts, w.ends), at, at + size)
+    least = _sliding_min(runs, window - size + 1)
     owner = w.owner[:len(least)]
     inside = np.arange(len(least)) + window <= w.first[1:][owner]
     cut = np.ones(len(least) + 1, dtype=bool)
     cut[1:-1] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(cut)
     begin, end = edges[:-1][inside[edges[:-1]]], edges[1:][inside[edges[:-1]]]
+    if not len(begin):
+        return
+    # How often the minimiser occurs among all runs of words of its string.
+    span = end - begin + window - size
+    offset = np.cumsum(span) - span
+    place = np.arange(offset[-1] + span[-1]) - np.repeat(offset - begin, span)
+    once = np.add.reduceat(runs[place] == np.repeat(least[begin], span), offset, dtype=np.int64) == 1
     data = w.data.tobytes()
-    for text, first, count, key, low, high in zip(
+    for text, first, count, key, single, low, high in zip(
             owner[begin].tolist(), (begin - w.first[owner[begin]]).tolist(), (end - begin).tolist(),
-            least[begin].view(np.int64).tolist(), w.starts[begin].tolist(), w.ends[end + window - 2].tolist(), strict=True):
-        yield text, first, count, key, data[low:high]
+            (least[begin] & np.uint64(0x7FFFFFFF)).tolist(), once.tolist(), w.starts[begin].tolist(),
+            w.ends[end + window - 2].tolist(), strict=True):
+        yield text, first, count, key, single, data[low:high]
 
 
-_STRINGS = pa.schema([("minimiser", pa.int64()), ("id", pa.int64()), ("_key1", pa.int64()), ("_key2", pa.int64()),
-                      ("first", pa.int32()), ("windows", pa.int32()), ("words", pa.binary())])
-_COPIES = "_key1 bigint, _key2 bigint, first int, windows int"
+_STRINGS = pa.schema([("minimiser", pa.int32()), ("id", pa.int64()), ("_key1", pa.int64()), ("first", pa.int32()),
+                      ("windows", pa.int32()), ("once", pa.bool_()), ("words", pa.binary())])
+_STRING_TYPES = "minimiser int, id bigint, _key1 bigint, first int, windows int, once boolean, words binary"
+_PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Super-k-mers of documents (id, keys, text).  Those that an earlier document
-    of the batch has too are all copies and travel without their words."""
+def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Super-k-mers of documents (id, key, text), packed by bucket.  Those that an
+    earlier document of the batch has too are all copies and travel without their
+    words."""
     for batch in batches:
-        order = [("id", "ascending"), ("_key1", "ascending"), ("_key2", "ascending")]
-        batch, done, seen, held = pa.Table.from_batches([batch]).sort_by(order).combine_chunks(), 0, {}, 0
-        for part in blocks(batch["text"]):
-            rows = batch.slice(done, len(part))
-            ids, key1, key2 = (rows[c].to_pylist() for c in ("id", *KEY))
-            done += len(part)
-            out: list[list] = [[] for _ in _STRINGS]
-            for text, first, count, key, words in super_kmers([b" ".join((t or b"").split()) for t in part.to_pylist()], window):
-                place = (key1[text], key2[text], first)
+        order = pc.sort_indices(batch, [("id", "ascending"), ("_key1", "ascending")])
+        seen, held, out = {}, 0, [[] for _ in _STRINGS]
+        for start, end in cuts(byte_lengths(batch.column("text"))[order.to_numpy()]):
+            ids, keys, texts = (c.to_pylist() for c in batch.take(order[start:end]).columns)
+            for text, first, count, minimiser, once, words in super_kmers(
+                    [b" ".join((t or b"").split()) for t in texts], window):
+                place = (keys[text], first)
                 known = seen.setdefault(words, place)
                 if known is place:
                     held += len(words)
                 elif known == place:
                     continue                                    # the same document again
                 else:
-                    key, words = key1[text] ^ first, None       # any bucket will do
-                for column, value in zip(out, (key, ids[text], *place[:2], first, count, words), strict=True):
+                    minimiser, words = (keys[text] ^ first) & 0x7FFFFFFF, None      # any bucket will do
+                for column, value in zip(out, (minimiser, ids[text], *place, count, once, words), strict=True):
                     column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, _STRINGS, strict=True)], schema=_STRINGS)
-            if held > HELD_BYTES:
-                seen, held = {}, 0
+            if held > HELD_BYTES or end == len(order):
+                yield _pack(out, buckets)
+                seen, held, out = {}, 0, [[] for _ in _STRINGS]
+
+
+def _pack(columns: list[list], buckets: int) -> pa.RecordBatch:
+    """One compressed value for each bucket with rows."""
+    table = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _STRINGS, strict=True)], schema=_STRINGS)
+    bucket = table.column(0).to_numpy() % buckets
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    packed = []
+    for rows in np.split(order, starts[1:]) if len(found) else []:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _STRINGS, options=_PACKED) as writer:
+            writer.write_batch(table.take(pa.array(rows)))
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "strings"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for strings in batch.column("strings"):
+            yield from pa.ipc.open_stream(strings.as_buffer())
+
+
+def _windows(words: bytes, count: int, window: int) -> Iterator[bytes]:
+    starts = [0, *accumulate(len(word) + 1 for word in words.split(b" "))]
+    for at in range(count):
+        yield words[starts[at]:starts[at + window] - 1]
 
 
 def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows that occurred earlier.  Rows come by minimiser and then in
     corpus order."""
-    minimiser, seen, last = None, set(), None
+    minimiser, seen, last, waiting = None, set(), None, None
     for batch in batches:
         out: list[list[int]] = [[], [], [], []]
-        columns = (batch.column(c).to_pylist() for c in ("minimiser", *KEY, "first", "windows", "words"))
-        for key, key1, key2, first, count, words in zip(*columns, strict=True):
+        for key, doc, hashed, first, count, once, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             runs = []
             if words is None:
                 runs = [(first, count)]
-            else:
-                if key != minimiser:
-                    minimiser, seen, last = key, set(), None
-                if last == (key1, key2, first):
-                    continue                                    # the same document again
-                last = (key1, key2, first)
-                starts = [0, *accumulate(len(word) + 1 for word in words.split(b" "))]
-                for at in range(count):
-                    text = words[starts[at]:starts[at + window] - 1]
+            elif key != minimiser:
+                minimiser, seen, last, waiting = key, set(), (doc, hashed, first), None
+                if once:            # without a second string of this minimiser there is nothing to compare
+                    waiting = (words, count)
+                    continue
+            elif last == (doc, hashed, first):
+                continue                                        # the same document again
+            if words is not None:
+                last = (doc, hashed, first)
+                if waiting:
+                    seen.update(_windows(*waiting, window))
+                    waiting = None
+                for at, text in enumerate(_windows(words, count, window), first):
                     if text not in seen:
                         seen.add(text)
-                    elif runs and sum(runs[-1]) == first + at:
+                    elif runs and sum(runs[-1]) == at:
                         runs[-1] = (runs[-1][0], runs[-1][1] + 1)
                     else:
-                        runs.append((first + at, 1))
+                        runs.append((at, 1))
             for start, length in runs:
-                for column, value in zip(out, (key1, key2, start, length), strict=True):
+                for column, value in zip(out, (doc, hashed, start, length), strict=True):
                     column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()),
-                                          pa.array(out[2], pa.int32()), pa.array(out[3], pa.int32())], [*KEY, "first", "windows"])
+        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32()),
+                                          pa.array(out[3], pa.int32())], ["id", "_key1", "first", "windows"])
 
 
 def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Runs of copied windows: content keys of the row, first window, number of
+    """Runs of copied windows: id and content key of the row, first window, number of
     windows.  Corpus order is by id (null last), then by start."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), *content_key(doc_id, text), F.col(text).cast("binary").alias("text"))
-    strings = rows.mapInArrow(lambda b: _cut(b, window), ", ".join(
-        f"{f.name} {'bigint' if f.type == pa.int64() else 'int' if f.type == pa.int32() else 'binary'}" for f in _STRINGS))
-    return (strings.repartition("minimiser").sortWithinPartitions("minimiser", F.col("id").asc_nulls_last(), *KEY, "first")
-            .mapInArrow(lambda b: _find_copies(b, window), _COPIES))
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), content_key(doc_id, text)[0], F.col(text).cast("binary").alias("text"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.mapInArrow(lambda b: _cut(b, window, buckets), "bucket int, strings binary")
+            .repartitionById(buckets, "bucket")
+            .mapInArrow(_unpack, _STRING_TYPES)
+            .sortWithinPartitions("minimiser", F.col("id").asc_nulls_last(), "_key1", "first")
+            .mapInArrow(lambda b: _find_copies(b, window), "id bigint, _key1 bigint, first int, windows int"))
 
 
 def keep_words(text: bytes | None, runs: list[dict] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
@@ -163,8 +206,10 @@ def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     document, and each gets its result.  Of rows with one id and different texts the
     order is arbitrary but repeatable.  Other columns are not returned.
     """
-    runs = copied_windows(docs, doc_id, text, window).groupBy(*KEY).agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    rows = docs.select(doc_id, F.col(text).cast("binary").alias("_text"), *content_key(doc_id, text)).join(runs, KEY, "left")
+    runs = (copied_windows(docs, doc_id, text, window).groupBy(F.col("_key1").alias("_key"), F.col("id").alias("_id"))
+            .agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
+    rows = docs.select(doc_id, F.col(text).cast("binary").alias("_text"), content_key(doc_id, text)[0])
+    rows = rows.join(runs, (F.col("_key1") == F.col("_key")) & F.col(doc_id).cast("long").eqNullSafe(F.col("_id")), "left")
 
     def keep(texts: pa.Array, copied: pa.Array) -> pa.Array:
         found = [keep_words(t.as_py(), r.as_py(), window) for t, r in zip(texts, copied, strict=True)]

@@ -41,20 +41,27 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Cut an array of binary values into slices of about ``limit`` bytes; a
-    longer value is a slice of its own."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    size = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
-    total, start = np.cumsum(size), 0
-    while start < len(texts):
+def cuts(sizes: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbours whose sizes sum to ``limit`` at most; anything larger is
+    a range of its own."""
+    total, start = np.cumsum(sizes), 0
+    while start < len(sizes):
         before = total[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(total, before + limit, side="right")))
-        yield texts[start:end]
+        yield start, end
         start = end
 
 
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    return np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+
+
+def blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of binary values into slices of bounded size."""
+    for start, end in cuts(byte_lengths(texts)):
+        yield texts[start:end]
+
+
 @dataclass
 class Words:
     """Word positions of a block of texts laid end to end."""
