@@ -179,8 +179,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values
     within ``max_bits`` of each other."""
     radius = max_bits // PIECES
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()],
-                      dtype=np.int64).view(np.uint64)
+    # One in ``every`` values by hash: about SAMPLE of them, whatever the corpus.
+    every = 1 + prints.count() // SAMPLE
+    sample = np.sort(np.array([r[0] for r in prints.select("fingerprint").where(
+        F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).collect()], dtype=np.int64)).view(np.uint64)
     trees = [fit_tree(_piece(sample, p), radius, SHARD_SAMPLE) for p in range(PIECES)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
