@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventide.llm.text import split_words
 from eventide.runtime import ship_package
 
-# Most labelled texts that the model is fitted on, and most words in it.
+# Labelled texts that the model is fitted on, at most about, and most words in it.
 SAMPLE = 20_000
 MAX_WORDS = 2_000
 # A text is toxic if grade 1 or worse is at least this likely.
@@ -88,13 +88,14 @@ def fit_thresholds_and_weights(grades: np.ndarray, rows: np.ndarray, columns: np
 
 def _labelled_words(docs: DataFrame, grades: DataFrame, doc_id: str, text: str, sample: int) -> DataFrame:
     """Grade and distinct words of a bounded, repeatable sample of labelled texts."""
-    some = (grades.select(F.col(doc_id).alias("_id"), F.col("grade").cast("int").alias("_grade")).dropna()
-            .orderBy(F.xxhash64("_id"), "_id", "_grade").limit(sample))
+    known = grades.select(F.col(doc_id).alias("_id"), F.col("grade").cast("int").alias("_grade")).dropna()
+    every = 1 + known.count() // sample
+    some = known.where(F.pmod(F.xxhash64("_id"), F.lit(every)) == 0)
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(set(split_words(t.as_py()))) for t in texts], pa.list_(pa.binary()))
 
-    # At most ``sample`` rows of two numbers, so they can go to every task.
+    # About ``sample`` rows of two numbers, so they can go to every task.
     return (docs.join(F.broadcast(some), F.col(doc_id) == F.col("_id"))
             .select(F.col("_grade").alias("grade"),
                     F.arrow_udf(distinct_words, "array<binary>")(F.col(text).cast("binary")).alias("words")))
