@@ -114,6 +114,17 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
                     times.alias("positions"), *KEY))
 
 
+def order_for_training(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``docs`` as the mix uses them, sorted by the added ``position``: a row that is
+    used twice occurs twice, one that isn't used is left out.  Repeated rows share
+    their positions.  An existing column ``position`` is replaced."""
+    used = (mix(docs, doc_id, text, source).groupBy(*[F.col(k).alias(f"_of{k}") for k in KEY])
+            .agg(F.first("positions").alias("_positions")).where(F.size("_positions") > 0))
+    key1, key2 = content_key(doc_id, source, text)
+    return (docs.join(used, (key1 == F.col("_of_key1")) & (key2 == F.col("_of_key2"))).drop("_of_key1", "_of_key2", "position")
+            .withColumn("position", F.explode("_positions")).drop("_positions").orderBy("position"))
+
+
 def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the mix takes from every document, in training order; documents that it
     leaves out come last."""

@@ -209,21 +209,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     The component is named after the smallest id reachable over fingerprints that
     differ in at most ``max_bits`` bits.  Texts without words have fingerprint
     zero and link like any other.  A null id never names a component unless all
-    its ids are null.  The content keys of the rows are returned too, so that
-    callers can join the groups to repeated or null ids.
+    its ids are null.  Further columns are the content keys of the rows and whether
+    a row is the first of its group.
     """
     prints = docs.select(doc_id, *content_key(doc_id, text), simhash(F.col(text), size).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_first")).checkpoint()
+    place = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), *KEY)
+    distinct = prints.groupBy("fingerprint").agg(F.min(place).alias("_first")).checkpoint()
     groups = connected_components(link_fingerprints(distinct, max_bits))
     rooted = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
               .select("fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_root")))
-    names = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = rooted.join(names, "_root").select("fingerprint", "component_id")
+    names = rooted.groupBy("_root").agg(F.min("_first").alias("_first"))
+    named = rooted.select("fingerprint", "_root").join(names, "_root").select("fingerprint", "_first")
+    first = F.col("_first")
     return (prints.join(named, "fingerprint")
-            .select(doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *KEY))
+            .select(doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), first["id"].alias("component_id"), *KEY,
+                    ((F.col("_key1") == first["_key1"]) & (F.col("_key2") == first["_key2"])).alias("is_first")))
+
+
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
+                     max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the row of the smallest id (null last) of each group of near
+    duplicates; of repeated rows one stays."""
+    firsts = near_duplicates(docs, doc_id, text, size, max_bits).where("is_first").select(*[F.col(k).alias(f"_of{k}") for k in KEY])
+    key1, key2 = content_key(doc_id, text)
+    return (docs.join(firsts, (key1 == F.col("_of_key1")) & (key2 == F.col("_of_key2")))
+            .dropDuplicates(["_of_key1", "_of_key2"]).drop("_of_key1", "_of_key2"))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     ship_package(spark)
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop(*KEY)
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop(*KEY, "is_first")
