@@ -91,7 +91,9 @@ def copied_runs(lines: DataFrame, min_words: int) -> DataFrame:
     starts = (lines.withColumn("_runs", F.array(*runs)).select(*KEY, "line", place.alias("place"), F.explode(F.filter("_runs", whole)).alias("run"))
               .select(*KEY, F.col("line").alias("first"), "place", "run.lines", "run.head", "run.tail", "run.last").checkpoint())
     same = ["lines", "head", "tail"]
-    earliest = starts.groupBy(*same).agg(F.min("place").alias("earliest"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    # Written first, so that the join reads two plain shuffles and can split a frequent run.
+    earliest = (starts.groupBy(*same).agg(F.min("place").alias("earliest"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+                .checkpoint())
     return starts.join(earliest, same).where("place > earliest").select(*KEY, "first", "last")
 
 

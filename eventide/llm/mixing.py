@@ -25,7 +25,7 @@ CURRICULUM = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
 BUDGET = 1.5
 MAX_REPEATS = 2
 # Documents in one slice of a source, on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 
 
 def weigh_sources(sources: DataFrame, curriculum: tuple = CURRICULUM) -> DataFrame:
