@@ -4,7 +4,7 @@
     python -m eventide --list
 
 The job reads its tables from the data folder and its result is written as
-Parquet to the output folder (write-once: a finished output is kept).
+Parquet to the output folder (which must not exist yet).
 Session settings come from ``spark-submit``/``spark-defaults``; set
 ``spark.checkpoint.dir`` to a shared folder for jobs that write or stream.
 """
@@ -33,12 +33,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from eventide.runtime import write_once
-
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
-    wrote = write_once(result, args.output)
-    print(f"{args.job}: {'written to' if wrote else 'already complete at'} {args.output}")
+    result.write.parquet(args.output)
+    print(f"{args.job}: written to {args.output}")
     return 0
 
 

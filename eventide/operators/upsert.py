@@ -2,7 +2,7 @@
 
 Plain Parquet has no in-place MERGE, so every upsert writes a new version of
 the table: the current rows whose key is not in the update, plus the update.
-A small log table records finished versions; readers take the newest one.
+Finished versions are published; readers take the newest one.
 Writing version ``n`` again (for example when a streaming micro-batch is
 replayed after a restart) finds the finished version and keeps it, so
 replays leave the table unchanged.
@@ -10,37 +10,22 @@ replays leave the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.runtime import write_once
+from eventide.runtime import published, write_once
 
 
-def _log(table_dir: str) -> str:
-    return f"{table_dir}/_versions_log"
-
-
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        row = spark.read.parquet(_log(table_dir)).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row["v"] is None else int(row["v"])
+def current_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The newest finished version (strictly older than ``before`` if given)."""
+    versions = [int(v) for v in published(spark, table_dir)]
+    return max((v for v in versions if before is None or v < before), default=None)
 
 
 def read_current(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest finished version (strictly older than ``before`` if given)."""
-    try:
-        log = spark.read.parquet(_log(table_dir))
-    except AnalysisException:
-        return None
-    if before is not None:
-        log = log.filter(F.col("version") < before)
-    row = log.agg(F.max("version").alias("v")).first()
-    if row["v"] is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={int(row['v'])}")
+    """The rows of :func:`current_version`; None if there is none."""
+    version = current_version(spark, table_dir, before)
+    return None if version is None else spark.read.parquet(published(spark, table_dir)[str(version)])
 
 
 def upsert(spark: SparkSession, updates: DataFrame, table_dir: str, keys: list[str],
@@ -60,6 +45,5 @@ def upsert(spark: SparkSession, updates: DataFrame, table_dir: str, keys: list[s
             c = base[k].eqNullSafe(upd_keys[f"_u_{k}"])
             cond = c if cond is None else cond & c
         merged = base.join(upd_keys, cond, "left_anti").select(*updates.columns).unionByName(updates)
-    write_once(merged, f"{table_dir}/v={version}")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(_log(table_dir))
+    write_once(merged, table_dir, part=version)
     return version

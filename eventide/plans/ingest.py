@@ -10,7 +10,7 @@ from eventide.functions.columns import utc_day
 from eventide.operators.indexing import with_dense_index
 from eventide.operators.parsing import parse_lines
 from eventide.operators.watermark import max_before
-from eventide.runtime import run_folder, write_once
+from eventide.runtime import read_written, run_folder, write_once
 from eventide.sources.tables import clicks, read_table
 
 CLICK_COLS = ["seq", "user_name", "url", "ts_ms"]
@@ -45,7 +45,7 @@ def scan_click_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = out_dir or run_folder(spark, "scan_click_events")
     write_once(curated, f"{target}/clicks", ["event_date"])
     write_once(rejects, f"{target}/rejects")
-    back = spark.read.parquet(f"{target}/clicks")
+    back = read_written(spark, f"{target}/clicks", curated.schema)
     return back.select(*CLICK_COLS, "ts")
 
 
@@ -68,12 +68,13 @@ def parse_click_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
         if bad:
             raise ValueError(f"{bad} malformed click lines")
     target = out_dir or run_folder(spark, "parse_click_lines")
-    write_once(parsed.filter("ok").select("seq", "input_name", "user_name", "url", "ts_ms"), f"{target}/clicks")
-    write_once(parsed.filter("NOT ok").select("seq", "input_name", F.col("raw").alias("value")),
-               f"{target}/quarantine")
-    good = spark.read.parquet(f"{target}/clicks").select(
+    typed = parsed.filter("ok").select("seq", "input_name", "user_name", "url", "ts_ms")
+    rejected = parsed.filter("NOT ok").select("seq", "input_name", F.col("raw").alias("value"))
+    write_once(typed, f"{target}/clicks")
+    write_once(rejected, f"{target}/quarantine")
+    good = read_written(spark, f"{target}/clicks", typed.schema).select(
         "seq", "input_name", F.lit(True).alias("ok"), "user_name", "url", "ts_ms")
-    bad = spark.read.parquet(f"{target}/quarantine").select(
+    bad = read_written(spark, f"{target}/quarantine", rejected.schema).select(
         "seq", "input_name", F.lit(False).alias("ok"), F.lit(None).cast("string").alias("user_name"),
         F.lit(None).cast("string").alias("url"), F.lit(None).cast("long").alias("ts_ms"))
     return good.unionByName(bad)
@@ -86,7 +87,7 @@ def sink_labelled(spark: SparkSession, data_dir: str, label: str = "clicks",
     out = clicks(spark, data_dir).select(F.lit(label).alias("label"), *CLICK_COLS)
     target = out_dir or run_folder(spark, "sink_labelled")
     write_once(out, target)
-    return spark.read.schema(out.schema).parquet(target)
+    return read_written(spark, target, out.schema)
 
 
 def click_quality_report(spark: SparkSession, data_dir: str, delay_ms: int = 2_000) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import window_start
 from eventide.operators.parsing import parse_lines
 from eventide.operators.watermark import accepted_by_window, max_before, watermark_on_arrival
-from eventide.runtime import run_folder, write_once
+from eventide.runtime import read_written, run_folder, write_once
 from eventide.sources.tables import clicks, read_table
 
 DELAY_MS = 2_000
@@ -62,7 +62,7 @@ def late_side_output(spark: SparkSession, data_dir: str, size_ms: int = MINUTE,
     late = late_rows(_with_acceptance(spark, data_dir, size_ms, grace_ms))
     target = out_dir or run_folder(spark, "late_side_output")
     write_once(late, target)
-    return spark.read.schema(late.schema).parquet(target)
+    return read_written(spark, target, late.schema)
 
 
 INPUT_DELAYS = {"alpha": 2_000, "beta": 5_000}

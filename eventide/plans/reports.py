@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import utc_day, window_start
 from eventide.operators.joins import join_dimension
 from eventide.operators.ranking import top_n
-from eventide.runtime import run_folder, write_once
+from eventide.runtime import read_written, run_folder, write_once
 from eventide.sources.tables import catalog, clicks
 
 HOUR = 3_600_000
@@ -63,8 +63,7 @@ def hourly_url_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = hourly_report(spark, data_dir).withColumn("day", utc_day("hour_start_ms"))
     target = out_dir or run_folder(spark, "hourly_url_report")
     write_once(out, target, ["day"])
-    return spark.read.parquet(target).select("hour_start_ms", "category", "views", "users", "top_url",
-                                             "top_views")
+    return read_written(spark, target, out.schema).drop("day")
 
 
 HOURLY_URL_REPORT_SQL = """

@@ -65,10 +65,11 @@ def sql_builtin_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The url path: text before the first '?', lower-cased, one trailing '/'
-# removed unless the path is just '/'.
+# removed unless the path is just '/'.  Each character is lower-cased on its own; the two
+# that Java maps by context or to two characters are spelled out.
 URL_PATH_FUNCTION = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION url_path(u STRING) RETURNS STRING
-RETURN regexp_replace(lower(split_part(u, '?', 1)), '(?s)(?<=.)/\\z', '')
+RETURN regexp_replace(lower(translate(split_part(u, '?', 1), 'İΣ', 'iσ')), '(?s)(?<=.)/\\z', '')
 """
 
 
@@ -124,7 +125,7 @@ def register_url_path_vectorized(spark: SparkSession, name: str = "url_path_vec"
     from pyspark.sql.functions import pandas_udf
 
     def url_path_vec(u):
-        path = u.str.split("?", n=1).str[0].str.lower()
+        path = u.str.split("?", n=1).str[0].str.translate({ord("İ"): "i", ord("Σ"): "σ"}).str.lower()
         trimmed = path.str.replace(r"(?s)(?<=.)/\Z", "", regex=True)
         return trimmed.where(u.notna(), None)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from eventide.functions.columns import split_drop_trailing
 from eventide.operators.partitioning import by_function, by_key, rebalance, with_partition_id
-from eventide.runtime import run_folder, ship_package, write_once
+from eventide.runtime import read_written, run_folder, ship_package, write_once
 from eventide.sources.tables import clicks, profiles, purchases
 
 CLICK_COLS = ["seq", "user_name", "url", "ts_ms"]
@@ -58,7 +58,7 @@ def split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None =
     routed = clicks(spark, data_dir).withColumn("route", route_column())
     target = out_dir or run_folder(spark, "split_side_outputs")
     write_once(routed, target, ["route"])
-    back = spark.read.schema(routed.schema).parquet(target)
+    back = read_written(spark, target, routed.schema)
     return back.select(*CLICK_COLS, "route")
 
 
@@ -122,14 +122,16 @@ class TaskResource:
 
 def _map_with_setup(batches):
     """Map each click to its event time with the task's resource open."""
+    import pyarrow as pa
     from pyspark import TaskContext
 
     ctx = TaskContext.get()
     resource = TaskResource(ctx.partitionId() if ctx is not None else 0).open()
     try:
-        for pdf in batches:
-            resource.rows += len(pdf)
-            yield pdf.assign(task_index=resource.task_index)[["seq", "ts_ms", "task_index"]]
+        for batch in batches:
+            resource.rows += batch.num_rows
+            index = pa.array([resource.task_index] * batch.num_rows, pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, index], ["seq", "ts_ms", "task_index"])
     finally:
         resource.close()
 
@@ -138,7 +140,7 @@ def rich_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click mapped to its event time inside a per-task function with
     setup, teardown and task index (Arrow batches, not single rows)."""
     ship_package(spark)
-    return clicks(spark, data_dir).select("seq", "ts_ms").mapInPandas(_map_with_setup, _RICH_OUT)
+    return clicks(spark, data_dir).select("seq", "ts_ms").mapInArrow(_map_with_setup, _RICH_OUT)
 
 
 MAP_PROJECT_SQL = "SELECT seq, user_name, CAST(1 AS INTEGER) AS one FROM click_events"

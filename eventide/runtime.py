@@ -12,7 +12,10 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SHIPPED: set[str] = set()
 
@@ -71,33 +74,39 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write is at ``path`` (its ``_SUCCESS``
-    marker exists)."""
-    from pyspark.errors import AnalysisException
+_PUBLISHED = "part string, folder string"
 
+
+def published(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder of each finished part of ``table``."""
     try:
-        # Creating the reader resolves the path; no job runs.
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+        rows = spark.read.schema(_PUBLISHED).parquet(f"{table}/published").groupBy("part").agg(F.min("folder")).collect()
+    except AnalysisException:       # nothing was published yet
+        return {}
+    return {part: folder for part, folder in rows}
 
 
-def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` as Parquet to ``path`` unless a finished write is already
-    there; returns whether it wrote.
+def write_once(df: DataFrame, table: str, partition_by: list[str] | None = None, part: object = "") -> bool:
+    """Write ``df`` as the given part of ``table`` unless that part is finished;
+    returns whether it wrote.
 
-    Nothing is ever deleted.  Spark publishes a job's files only when the job
-    commits, so an interrupted attempt leaves no visible rows and the next
-    attempt appends the full result; a finished one is kept as it is.  Re-runs
-    and replayed micro-batches (whose output is the same) therefore leave the
-    same table.
+    Each attempt writes to a folder of its own.  When it is complete, one row in the
+    table's list of published folders makes it visible to :func:`read_written`, so
+    what a stopped attempt leaves behind is never read, whether or not the cluster
+    writes success markers.  Nothing is deleted.  Streaming sinks pass the micro-batch
+    number as ``part``: a replayed micro-batch finds its part and keeps it.
     """
-    if is_complete(df.sparkSession, path):
+    spark, table = df.sparkSession, table.rstrip("/")
+    if str(part) in published(spark, table):
         return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    folder = f"{table}/data/{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(folder)
+    spark.createDataFrame([(str(part), folder)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table}/published")
     return True
+
+
+def read_written(spark: SparkSession, table: str, schema: StructType | str, but: object = None) -> DataFrame:
+    """All finished parts of ``table``, ``but`` one if given; no rows if there are
+    none."""
+    folders = [folder for part, folder in sorted(published(spark, table.rstrip("/")).items()) if part != str(but)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -32,9 +32,10 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def generated_click_stream(spark: SparkSession, users: DataFrame, urls: DataFrame, seed: int,
-                           rows_per_batch: int = 1000, producers: int = 3,
+                           rows_per_second: int = 1000, producers: int = 3,
                            start_ms: int = 1_772_409_600_000) -> DataFrame:
-    """Synthetic clicks from ``producers`` parallel producers.
+    """Synthetic clicks from ``producers`` parallel producers; a micro-batch holds one
+    second of ``rows_per_second`` rows.
 
     The micro-batch rate source numbers rows 0, 1, 2, ... across restarts (its
     offset lives in the checkpoint), so seq continues after a restart without
@@ -47,7 +48,7 @@ def generated_click_stream(spark: SparkSession, users: DataFrame, urls: DataFram
     p = with_dense_index(urls.select("url").distinct(), "url", "_pi").checkpoint()
     n_users, n_urls = u.count(), p.count()
     src = (spark.readStream.format("rate-micro-batch")
-           .option("rowsPerBatch", str(rows_per_batch))
+           .option("rowsPerBatch", str(rows_per_second)).option("advanceMillisPerBatch", "1000")
            .option("numPartitions", str(producers)).load())
     rows = src.select((F.col("value") + 1).alias("seq"), F.spark_partition_id().alias("producer_id"))
     rows = rows.select(

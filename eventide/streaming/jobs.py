@@ -9,26 +9,34 @@ state, so nothing is repeated or lost across restarts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from eventide.functions.columns import sliding_window_starts
 from eventide.operators.parsing import parse_lines
+from eventide.operators.ranking import top_n, top_n_report
 from eventide.operators.upsert import read_current, upsert
+from eventide.operators.windows import sessions, tumbling_count
+from eventide.plans.ingest import DEFAULT_START_MS
+from eventide.plans.topn import url_views_sliding
 from eventide.plans.transforms import HOT_ROUTES, route_column
-from eventide.runtime import run_folder, ship_package, write_once
+from eventide.runtime import read_written, run_folder, ship_package, write_once
 from eventide.sources.streams import generated_click_stream, kafka_stream
 from eventide.sources.tables import read_stream, read_table
 from eventide.streaming import stateful, transforms as st
 from eventide.streaming.runner import run_until_caught_up
 from eventide.streaming.timers import RANKED_OUT, RankedWindowBuffer
 
-# The watermark taggers keep no per-key state; rows are spread over this many
-# groups by a hash of seq so no group holds a large share of a micro-batch.
-SPREAD = 64
+
+def _spread(spark: SparkSession) -> Column:
+    """Group of a row for the watermark taggers, which keep no state by key: by hash
+    of seq, a few groups for each task of a shuffle."""
+    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64("seq"), F.lit(groups))
 
 
 def _base(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -65,100 +73,117 @@ def _kafka_frames(spark: SparkSession, data_dir: str, bootstrap_servers: str | N
 
 def stream_kafka_values(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
-    """Kafka message values as strings, each message once."""
+    """Kafka message values as strings, each message once, however late it comes."""
     base = _base(spark, "stream_kafka_values", out_dir)
-    out = st.kafka_values(_kafka_frames(spark, data_dir, bootstrap_servers, topic))
-    _to_files(out, base, "values")
-    return _read(spark, f"{base}/values", out.schema)
+    frames = _kafka_frames(spark, data_dir, bootstrap_servers, topic)
+    schema = st.kafka_values(frames).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        written = read_written(spark, f"{base}/values", schema, but=batch_id)
+        write_once(st.kafka_values(st.new_messages(batch, written)), f"{base}/values", part=batch_id)
+
+    run_until_caught_up(frames.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/values", schema)
 
 
 def kafka_click_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
-    """Kafka click lines deduplicated by offset, parsed into a typed click
-    table with bad messages in a quarantine table, exactly once: each
-    micro-batch writes its own ``batch_id`` folder in both tables once."""
+    """Kafka click lines, each message once, parsed into a typed click table with bad
+    messages in a quarantine table."""
     base = _base(spark, "kafka_click_ingest", out_dir)
-    parsed = st.kafka_clicks(_kafka_frames(spark, data_dir, bootstrap_servers, topic))
+    frames = _kafka_frames(spark, data_dir, bootstrap_servers, topic)
+    parsed = st.kafka_clicks(frames)
+    clicks, rejects = parsed.drop("value").schema, parsed.select(*st.MESSAGE, "kafka_ts", "value").schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        written = read_written(spark, f"{base}/clicks", clicks, but=batch_id).select(*st.MESSAGE).unionByName(
+            read_written(spark, f"{base}/quarantine", rejects, but=batch_id).select(*st.MESSAGE))
+        new = st.kafka_clicks(st.new_messages(batch, written)).persist()
         try:
-            write_once(batch.filter("ok").drop("value"), f"{base}/clicks/batch_id={batch_id}")
-            write_once(batch.filter("NOT ok").select("topic", "partition", "offset", "kafka_ts", "value"),
-                       f"{base}/quarantine/batch_id={batch_id}")
+            write_once(new.filter("ok").drop("value"), f"{base}/clicks", part=batch_id)
+            write_once(new.filter("NOT ok").select(rejects.names), f"{base}/quarantine", part=batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    run_until_caught_up(parsed.writeStream.foreachBatch(write)
-                        .option("checkpointLocation", f"{base}/_checkpoint"))
-    cols = ["topic", "partition", "offset", "kafka_ts", "ok", "user_name", "url", "ts_ms"]
-    good = spark.read.parquet(f"{base}/clicks").select(*cols)
-    bad = spark.read.parquet(f"{base}/quarantine").select(
-        "topic", "partition", "offset", "kafka_ts", F.lit(False).alias("ok"),
-        F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("long").alias("ts_ms"))
-    return good.unionByName(bad)
+    run_until_caught_up(frames.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    bad = read_written(spark, f"{base}/quarantine", rejects).select(
+        *st.MESSAGE, "kafka_ts", F.lit(False).alias("ok"), F.lit(None).cast("string").alias("user_name"),
+        F.lit(None).cast("string").alias("url"), F.lit(None).cast("long").alias("ts_ms"))
+    return read_written(spark, f"{base}/clicks", clicks).unionByName(bad)
 
 
 def stream_generate_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           batches: int = 3, rows_per_batch: int = 1000, seed: int = 42) -> DataFrame:
+                           batches: int = 3, rows_per_second: int = 1000, seed: int = 42,
+                           start_ms: int = DEFAULT_START_MS) -> DataFrame:
     """Synthetic clicks from three producers, ``batches`` micro-batches per
     call; calling again with the same ``out_dir`` continues the numbering."""
     base = _base(spark, "stream_generate_clicks", out_dir)
     stream = generated_click_stream(spark, read_table(spark, data_dir, "user_profiles"),
-                                    read_table(spark, data_dir, "page_catalog"), seed, rows_per_batch)
+                                    read_table(spark, data_dir, "page_catalog"), seed, rows_per_second, start_ms=start_ms)
     for _ in range(batches):
         _to_files(stream, base, "clicks")
     return _read(spark, f"{base}/clicks", stream.schema)
 
 
-def stream_window_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
-    """Top two urls per 10 s window sliding every 5 s, each window written
-    once when event time passes its end."""
-    base = _base(spark, "stream_window_top_n", out_dir)
-    out = st.sliding_top_n(read_stream(spark, data_dir, "click_events"), max_disorder=max_disorder)
-    _to_files(out, base, "top")
-    return _read(spark, f"{base}/top", out.schema)
+def _partial_counts(spark: SparkSession, data_dir: str, base: str, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``count`` to each micro-batch of clicks, keep its result once per
+    micro-batch, and return all results.  Counts of one window from several
+    micro-batches are added up by the caller, so no row comes too late."""
+    clicks = read_stream(spark, data_dir, "click_events")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(count(batch), f"{base}/counts", part=batch_id)
 
+    run_until_caught_up(clicks.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/counts", count(spark.createDataFrame([], clicks.schema)).schema)
 
-def stream_window_top_n_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
-    """One text report per sliding window on the live stream.  A window's
-    ranked rows leave the aggregation complete in one micro-batch, so each
-    micro-batch formats its windows and writes them once."""
-    from eventide.operators.ranking import top_n_report
 
-    base = _base(spark, "stream_window_top_n_report", out_dir)
-    top = st.sliding_top_n(read_stream(spark, data_dir, "click_events"), max_disorder=max_disorder)
+def stream_window_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 2) -> DataFrame:
+    """Top urls per 10 s window sliding every 5 s, over all clicks so far."""
+    counts = _partial_counts(spark, data_dir, _base(spark, "stream_window_top_n", out_dir), url_views_sliding)
+    views = counts.groupBy("window_start_ms", "window_end_ms", "url").agg(F.sum("views").alias("views"))
+    return top_n(views, ["window_start_ms"], "views", "url", n).select(
+        "window_start_ms", "window_end_ms", "rank", "url", "views")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(top_n_report(batch, "window_end_ms"), f"{base}/reports/batch_id={batch_id}")
 
-    run_until_caught_up(top.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
-    schema = StructType.fromDDL("window_end_ms bigint, report string")
-    try:
-        return spark.read.schema(schema).parquet(f"{base}/reports").select("window_end_ms", "report")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def stream_window_top_n_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One text report per sliding window, over all clicks so far."""
+    top = stream_window_top_n(spark, data_dir, _base(spark, "stream_window_top_n_report", out_dir))
+    return top_n_report(top, "window_end_ms", also_group_by=["window_start_ms"]).select("window_end_ms", "report")
+
+
+def stream_tumbling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 5_000) -> DataFrame:
+    """Per-user page views per 5 s window, over all clicks so far."""
+    def count(clicks: DataFrame) -> DataFrame:
+        return tumbling_count(clicks.select("user_name", "ts_ms").dropna(), ["user_name"], "ts_ms", size_ms, "pv")
 
+    counts = _partial_counts(spark, data_dir, _base(spark, "stream_tumbling_user_pv", out_dir), count)
+    return counts.groupBy("window_start_ms", "window_end_ms", "user_name").agg(F.sum("pv").alias("pv"))
 
-def stream_tumbling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
-    """Per-user page views per 5 s window, each window written once."""
-    base = _base(spark, "stream_tumbling_user_pv", out_dir)
-    out = st.tumbling_user_pv(read_stream(spark, data_dir, "click_events"), max_disorder=max_disorder)
-    _to_files(out, base, "pv")
-    return _read(spark, f"{base}/pv", out.schema)
 
+def stream_tumbling_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 5_000) -> DataFrame:
+    """Page views, exact unique visitors and both ratios per 5 s window, over all
+    clicks so far.  Micro-batches keep a count per visitor and window."""
+    def count(clicks: DataFrame) -> DataFrame:
+        timed = clicks.select("user_name", "ts_ms").where("ts_ms is not null")
+        return tumbling_count(timed, ["user_name"], "ts_ms", size_ms, "views")
 
-def stream_session_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
-    """Per-user sessions with a 30 minute gap, each written once."""
-    base = _base(spark, "stream_session_user_pv", out_dir)
-    out = st.session_user_pv(read_stream(spark, data_dir, "click_events"), max_disorder=max_disorder)
-    _to_files(out, base, "sessions")
-    return _read(spark, f"{base}/sessions", out.schema)
+    counts = _partial_counts(spark, data_dir, _base(spark, "stream_tumbling_uv_pv", out_dir), count)
+    totals = counts.groupBy("window_start_ms", "window_end_ms").agg(
+        F.sum("views").alias("pv"), F.count_distinct("user_name").alias("uv"))
+    return totals.select("*", (F.col("uv") / F.col("pv")).alias("uv_per_pv"),
+                         F.when(F.col("uv") > 0, F.col("pv") / F.col("uv")).alias("pv_per_uv"))
+
+
+def stream_session_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 1_800_000) -> DataFrame:
+    """Per-user sessions with a 30 minute gap, over all clicks so far.  A late click
+    can join two sessions, so micro-batches keep counts per user and time."""
+    def count(clicks: DataFrame) -> DataFrame:
+        return clicks.select("user_name", "ts_ms").dropna().groupBy("user_name", "ts_ms").agg(F.count("*").alias("n"))
+
+    counts = _partial_counts(spark, data_dir, _base(spark, "stream_session_user_pv", out_dir), count)
+    each = counts.select("user_name", "ts_ms", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).drop("col")
+    return sessions(each, "user_name", "ts_ms", gap_ms).select("user_name", "session_start_ms", "session_end_ms", "pv")
 
 
 def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, fn,
@@ -229,9 +254,10 @@ def stream_global_window(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         within: str = "1 hour", max_disorder: str = st.DEFAULT_DISORDER) -> DataFrame:
-    """Purchases paired with the same user's clicks from the hour before,
-    joined as two streams with watermark-bounded state."""
+                         within: str = "1 hour", max_disorder: str | None = None) -> DataFrame:
+    """Purchases paired with the same user's clicks from the hour before, joined as two
+    streams.  All rows stay in state, so no pair is lost; where rows are never later than
+    ``max_disorder``, giving it bounds the state."""
     base = _base(spark, "stream_interval_join", out_dir)
     out = st.interval_join(read_stream(spark, data_dir, "click_events"),
                            read_stream(spark, data_dir, "purchase_events"), within, max_disorder)
@@ -249,13 +275,13 @@ def stream_split_side_outputs(spark: SparkSession, data_dir: str, out_dir: str |
         batch.persist()
         try:
             for r in routes:
-                write_once(batch.filter(F.col("route") == r).drop("route"), f"{base}/{r}/batch_id={batch_id}")
+                write_once(batch.filter(F.col("route") == r).drop("route"), f"{base}/{r}", part=batch_id)
         finally:
             batch.unpersist()
 
     run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
     schema = read_stream(spark, data_dir, "click_events").schema
-    parts = [_read(spark, f"{base}/{r}", schema).select("seq", "user_name", "url", "ts_ms", F.lit(r).alias("route"))
+    parts = [read_written(spark, f"{base}/{r}", schema).select("seq", "user_name", "url", "ts_ms", F.lit(r).alias("route"))
              for r in routes]
     out = parts[0]
     for p in parts[1:]:
@@ -332,7 +358,7 @@ def stream_union_watermark(spark: SparkSession, data_dir: str, out_dir: str | No
     merged = branches[0]
     for b in branches[1:]:
         merged = merged.unionByName(b)
-    spread = F.pmod(F.xxhash64("seq"), F.lit(SPREAD))
+    spread = _spread(spark)
     out = merged.withColumn("_k", spread).groupBy("_k").applyInPandasWithState(
         stateful.tag_watermark, stateful.WATERMARK_TAG_OUT, "unused long", "append",
         GroupStateTimeout.NoTimeout)
@@ -351,7 +377,7 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | N
     src = (read_stream(spark, data_dir, "click_events", max_files_per_trigger)
            .filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
            .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay))
-    spread = F.pmod(F.xxhash64("seq"), F.lit(SPREAD))
+    spread = _spread(spark)
     tagged = src.withColumn("_k", spread).groupBy("_k").applyInPandasWithState(
         stateful.make_late_tagger(size_ms, grace_ms), stateful.LATE_TAG_OUT, "unused long", "append",
         GroupStateTimeout.NoTimeout)
@@ -359,16 +385,17 @@ def stream_late_side_output(spark: SparkSession, data_dir: str, out_dir: str | N
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_once(batch.filter(F.col("late") == "late").drop("late"), f"{base}/late/batch_id={batch_id}")
-            write_once(batch.filter(F.col("late") == "on_time").drop("late"), f"{base}/on_time/batch_id={batch_id}")
+            write_once(batch.filter(F.col("late") == "late").drop("late"), f"{base}/late", part=batch_id)
+            write_once(batch.filter(F.col("late") == "on_time").drop("late"), f"{base}/on_time", part=batch_id)
         finally:
             batch.unpersist()
 
     run_until_caught_up(tagged.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
     schema = StructType([f for f in stateful.LATE_TAG_OUT.fields if f.name != "late"])
-    return _read(spark, f"{base}/late", schema).select(*schema.fieldNames())
+    return read_written(spark, f"{base}/late", schema)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -383,7 +410,7 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     disorder) are active keys; on a large stream set ``bucket_ms`` to the
     slide so every open window is its own key and the input spreads over
     more tasks.  Timers and list state need the RocksDB state store, which
-    this job selects for its session.
+    this job selects while it runs.
     """
     ship_package(spark)
     # The processor runs in a Python process the state runner starts itself,
@@ -392,7 +419,6 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     from eventide.streaming import timers
 
     cloudpickle.register_pickle_by_value(timers)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     base = _base(spark, "ranked_window_buffer", out_dir)
     # Lateness is decided per window: a row counts while its window is open,
     # so the watermark follows each row's window end (its last millisecond).
@@ -404,7 +430,12 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     s = s.withColumn("_bucket", F.col("window_end_ms") - F.pmod(F.col("window_end_ms"), F.lit(bucket_ms)))
     out = s.groupBy("_bucket").transformWithStateInPandas(
         RankedWindowBuffer(), RANKED_OUT, "append", "EventTime")
-    _to_files(out, base, "ranked")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _to_files(out, base, "ranked")
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return _read(spark, f"{base}/ranked", RANKED_OUT)
 
 

@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: float = 900) -> StreamingQuery:
-    """Process everything available now, then stop (``availableNow``).
-
-    Raises if the query fails or does not finish within ``timeout_s``.
-    Running again with the same checkpoint continues after the last
-    committed micro-batch.
-    """
+def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
+    """Process everything available now, however long it takes, then stop
+    (``availableNow``).  Raises if the query fails.  Running again with the same
+    checkpoint continues after the last committed micro-batch."""
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
     return query

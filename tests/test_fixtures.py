@@ -1,7 +1,6 @@
 """Small hand-built inputs with answers worked out by hand.
 
-The click log below is made up for the tests: users Mary, Alice and Bob on a
-few pages, one click per second of event time.
+All rows below are made up for the tests.
 """
 
 import os
@@ -12,10 +11,10 @@ import pytest
 from eventide.plans import joins, rolling, sql, text, topn, transforms, windowed
 from eventide.sources.tables import SCHEMAS
 
+# Three visitors of a tea shop: a click on a window's border, ties and pauses.
 CLICK_LOG = [
-    (1, "Mary", "./home", 1000), (2, "Alice", "./cart", 2000), (3, "Bob", "./prod?id=100", 3000),
-    (4, "Bob", "./cart", 4000), (5, "Bob", "./home", 5000), (6, "Mary", "./home", 6000),
-    (7, "Bob", "./cart", 7000), (8, "Bob", "./home", 8000), (9, "Bob", "./prod?id=10", 9000),
+    (1, "ida", "/tea", 400), (2, "omar", "/cups", 1300), (3, "ida", "/pots/7", 2100), (4, "lena", "/tea", 4900),
+    (5, "omar", "/tea", 5000), (6, "ida", "/cups", 6200), (7, "ida", "/tea", 9100), (8, "lena", "/pots/7", 12500),
 ]
 
 
@@ -41,36 +40,35 @@ def test_routes(spark):
 
 def test_rolling_pv_and_leader(spark, click_log):
     pv = [r["pv"] for r in sorted(rolling.rolling_user_pv(spark, click_log).collect(), key=lambda r: r["seq"])]
-    assert pv == [1, 1, 1, 2, 3, 2, 4, 5, 6]
+    assert pv == [1, 1, 2, 1, 2, 3, 4, 2]
     lead = sorted(rolling.running_leader(spark, click_log).collect(), key=lambda r: r["seq"])
     assert [(r["leader_user"], r["leader_pv"]) for r in lead] == [
-        ("Mary", 1), ("Alice", 1), ("Bob", 1), ("Bob", 2), ("Bob", 3), ("Bob", 3), ("Bob", 4), ("Bob", 5),
-        ("Bob", 6)]
+        ("ida", 1), ("omar", 1), ("ida", 2), ("ida", 2), ("omar", 2), ("ida", 3), ("ida", 4), ("ida", 4)]
 
 
 def test_rolling_max_field_keeps_first_fields(spark, click_log):
-    bob = [r for r in rolling.rolling_max_field(spark, click_log).collect() if r["user_name"] == "Bob"]
-    last = max(bob, key=lambda r: r["seq"])
-    assert (last["first_url"], last["max_ts_ms"]) == ("./prod?id=100", 9000)
+    rows = [r for r in rolling.rolling_max_field(spark, click_log).collect() if r["user_name"] == "ida"]
+    last = max(rows, key=lambda r: r["seq"])
+    assert (last["first_url"], last["max_ts_ms"]) == ("/tea", 9100)
 
 
 def test_tumbling_and_uv(spark, click_log):
     pv = sorted((r["window_start_ms"], r["user_name"], r["pv"]) for r in
                 windowed.tumbling_user_pv(spark, click_log).collect())
-    assert pv == [(0, "Alice", 1), (0, "Bob", 2), (0, "Mary", 1), (5000, "Bob", 4), (5000, "Mary", 1)]
+    assert pv == [(0, "ida", 2), (0, "lena", 1), (0, "omar", 1), (5000, "ida", 2), (5000, "omar", 1), (10000, "lena", 1)]
     uv = sorted((r["window_start_ms"], r["pv"], r["uv"], r["uv_per_pv"]) for r in
                 windowed.tumbling_uv_pv(spark, click_log).collect())
-    assert uv == [(0, 4, 3, 0.75), (5000, 5, 2, 0.4)]
+    assert uv == [(0, 4, 3, 0.75), (5000, 3, 2, 2 / 3), (10000, 1, 1, 1.0)]
 
 
 def test_sliding_top_n_both_orders(spark, click_log):
     top = sorted((r["window_start_ms"], r["rank"], r["url"]) for r in topn.window_top_n(spark, click_log).collect())
-    assert top == [(-5000, 1, "./cart"), (-5000, 2, "./home"), (0, 1, "./home"), (0, 2, "./cart"),
-                   (5000, 1, "./home"), (5000, 2, "./cart")]
+    assert top == [(-5000, 1, "/tea"), (-5000, 2, "/cups"), (0, 1, "/tea"), (0, 2, "/cups"),
+                   (5000, 1, "/tea"), (5000, 2, "/cups"), (10000, 1, "/pots/7")]
     low = sorted((r["window_start_ms"], r["rank"], r["url"])
                  for r in topn.window_top_n(spark, click_log, ascending=True).collect())
-    assert low == [(-5000, 1, "./home"), (-5000, 2, "./prod?id=100"), (0, 1, "./prod?id=10"),
-                   (0, 2, "./prod?id=100"), (5000, 1, "./cart"), (5000, 2, "./prod?id=10")]
+    assert low == [(-5000, 1, "/cups"), (-5000, 2, "/pots/7"), (0, 1, "/pots/7"), (0, 2, "/cups"),
+                   (5000, 1, "/cups"), (5000, 2, "/pots/7"), (10000, 1, "/pots/7")]
 
 
 def test_top_n_window_with_one_url(spark):
@@ -96,8 +94,8 @@ def test_sessions_gap_is_inclusive(spark):
 def test_sessions_on_click_log(spark, click_log):
     got = sorted((r["user_name"], r["session_start_ms"], r["session_end_ms"], r["pv"])
                  for r in windowed.session_user_pv(spark, click_log, gap_ms=2000).collect())
-    assert got == [("Alice", 2000, 4000, 1), ("Bob", 3000, 11000, 6), ("Mary", 1000, 3000, 1),
-                   ("Mary", 6000, 8000, 1)]
+    assert got == [("ida", 400, 4100, 2), ("ida", 6200, 8200, 1), ("ida", 9100, 11100, 1), ("lena", 4900, 6900, 1),
+                   ("lena", 12500, 14500, 1), ("omar", 1300, 3300, 1), ("omar", 5000, 7000, 1)]
 
 
 def test_best_record_ties(spark):
@@ -188,20 +186,33 @@ def test_session_funnel_stages_follow_order(spark):
     assert got == [("u1", 0, 3, 3), ("u2", 0, 3, 1), ("u3", 0, 1, 1), ("u3", 10_000_000, 1, 1)]
 
 
-TABLE_CLICKS = [(1, "Alice", "./home", 1000), (2, "Bob", "./cart", 1000), (3, "Alice", "./prod?id=1", 5000),
-                (4, "Cary", "./home", 60000), (5, "Bob", "./prod?id=3", 90000), (6, "Alice", "./prod?id=7", 105000)]
-
-
-def test_sql_jobs_on_table_clicks(spark):
-    d = _tables(spark, click_events=TABLE_CLICKS)
-    alice = sorted(tuple(r) for r in sql.sql_where(spark, d, user="Alice").collect())
-    assert alice == [("./home", "Alice"), ("./prod?id=1", "Alice"), ("./prod?id=7", "Alice")]
-    assert {r["user_name"]: r["cnt"] for r in sql.sql_group_count(spark, d).collect()} == {"Alice": 3, "Bob": 2, "Cary": 1}
+def test_sql_jobs_on_a_small_table(spark):
+    d = _tables(spark, click_events=[(1, "noor", "/a/1", 100), (2, "noor", "/b", 250), (3, "pim", "/b", 300),
+                                     (4, "noor", "/c", 90_000), (5, "pim", "/a/1", 91_000)])
+    noor = sorted(tuple(r) for r in sql.sql_where(spark, d, user="noor").collect())
+    assert noor == [("/a/1", "noor"), ("/b", "noor"), ("/c", "noor")]
+    assert {r["user_name"]: r["cnt"] for r in sql.sql_group_count(spark, d).collect()} == {"noor": 3, "pim": 2}
     changes = sorted(rolling.changelog_count(spark, d).collect(), key=lambda r: (r["seq"], r["sub"]))
     assert [(r["op"], r["user_name"], r["cnt"]) for r in changes] == [
-        ("+I", "Alice", 1), ("+I", "Bob", 1), ("-U", "Alice", 1), ("+U", "Alice", 2), ("+I", "Cary", 1),
-        ("-U", "Bob", 1), ("+U", "Bob", 2), ("-U", "Alice", 2), ("+U", "Alice", 3)]
-    assert len(transforms.table_select(spark, d).collect()) == 6
+        ("+I", "noor", 1), ("-U", "noor", 1), ("+U", "noor", 2), ("+I", "pim", 1), ("-U", "noor", 2), ("+U", "noor", 3),
+        ("-U", "pim", 1), ("+U", "pim", 2)]
+    assert len(transforms.table_select(spark, d).collect()) == 5
+
+
+def test_url_paths_are_lower_cased_letter_by_letter(spark):
+    d = _tables(spark, click_events=[(1, "u", "/\u0391\u03a3", 1), (2, "u", "/\u0130?x", 1), (3, "u", "/Ab/", 1)])
+    assert {r["path"] for r in sql.sql_udf(spark, d).collect()} == {"/\u03b1\u03c3", "/i", "/ab"}
+
+
+def test_rich_map_keeps_large_times(spark):
+    d = _tables(spark, click_events=[(1, "u", "/", 2**53 + 1), (2, "u", "/", None)])
+    assert {r["seq"]: r["ts_ms"] for r in transforms.rich_map(spark, d).collect()} == {1: 2**53 + 1, 2: None}
+
+
+def test_curated_clicks_without_a_valid_row(spark):
+    from eventide.plans import ingest
+    d = _tables(spark, click_events=[(1, None, "/", 1)])
+    assert ingest.scan_click_events(spark, d).collect() == []
 
 
 def test_strict_parsing_fails_on_a_bad_line(spark):
@@ -217,6 +228,6 @@ def test_text_files_one_row_per_line(spark):
     from eventide.sources.tables import read_text_files
     folder = tempfile.mkdtemp(prefix="eventide-words-")
     with open(os.path.join(folder, "words.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello world\nhello spark\n\n hello  there\n")
+        fh.write("oak tree\noak leaf\n\n old  oak\n")
     assert [r["value"] for r in read_text_files(spark, folder).collect()] == [
-        "hello world", "hello spark", "", " hello  there"]
+        "oak tree", "oak leaf", "", " old  oak"]

@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import ingest, rolling, sql, text, transforms
+from eventide.plans import ingest, rolling, sql, text, topn, transforms, windowed
+from eventide.runtime import read_written, write_once
 from eventide.streaming import jobs
 from tests.conftest import as_multiset, assert_same_rows, duckdb_rows
 
@@ -17,7 +18,8 @@ def _split_by_seq(spark, src_dir, table, parts):
     df = spark.read.parquet(f"{src_dir}/{table}.parquet")
     order = {"text_lines": "line_id", "kafka_messages": "_order"}.get(table, "seq")
     if table == "kafka_messages":
-        df = df.withColumn("_order", F.unix_micros("timestamp"))
+        # Partition by partition, so later runs bring messages with older broker times.
+        df = df.withColumn("_order", F.col("partition") * 1e9 + F.col("offset"))
     bounds = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.0)
     staged = tempfile.mkdtemp(prefix="eventide-parts-")
     edges = [None] + bounds + [None]
@@ -138,9 +140,11 @@ def test_kafka_click_ingest(spark, sf001):
 
 def test_stream_generate_clicks_continues_after_restart(spark, sf001):
     out = tempfile.mkdtemp(prefix="eventide-gen-")
-    first = jobs.stream_generate_clicks(spark, sf001, out_dir=out, batches=1, rows_per_batch=200)
+    first = jobs.stream_generate_clicks(spark, sf001, out_dir=out, batches=1, rows_per_second=200)
     assert first.count() == 200
-    both = jobs.stream_generate_clicks(spark, sf001, out_dir=out, batches=1, rows_per_batch=200)
+    both = jobs.stream_generate_clicks(spark, sf001, out_dir=out, batches=1, rows_per_second=200)
+    later = jobs.stream_generate_clicks(spark, sf001, batches=1, rows_per_second=5, start_ms=7000).collect()
+    assert sorted(r["ts_ms"] for r in later) == [7000, 8000, 9000, 10000, 11000]
     rows = both.collect()
     seqs = sorted(r["seq"] for r in rows)
     assert seqs == list(range(1, 401))
@@ -253,15 +257,6 @@ def _run(spark, df, mode="append"):
     return spark.read.parquet(out + "/o")
 
 
-def test_stream_uv_pv_equals_batch(spark, sf001):
-    from eventide.plans import windowed
-    from eventide.sources.tables import read_stream
-    from eventide.streaming import transforms as st
-    live, last = _replay_with_marker(spark, sf001)
-    got = _run(spark, st.uv_pv(read_stream(spark, live, "click_events"))).filter(F.col("window_start_ms") <= last)
-    assert_same_rows(got, windowed.TUMBLING_UV_PV_SQL, sf001)
-
-
 def test_stream_keep_last_equals_batch(spark, sf001):
     from eventide.plans import windowed
     from eventide.sources.tables import read_stream
@@ -317,7 +312,7 @@ def test_curated_clicks_rerun_gives_the_same_tables(spark, sf001):
     again = ingest.scan_click_events(spark, sf001, out_dir=out)
     assert as_multiset(again.collect()) == first
     assert again.groupBy("seq").count().filter("count > 1").count() == 0
-    rejects = spark.read.parquet(out + "/rejects").select("seq").distinct().count()
+    rejects = read_written(spark, out + "/rejects", again.drop("ts").schema).select("seq").distinct().count()
     total = spark.read.parquet(f"{sf001}/click_events.parquet").select("seq").distinct().count()
     assert again.count() + rejects == total
 
@@ -340,15 +335,15 @@ def test_text_folder_stream_reads_new_files_once(spark):
     folder = tempfile.mkdtemp(prefix="eventide-text-")
     out = tempfile.mkdtemp(prefix="eventide-text-out-")
     with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello world\n\n  hello spark \n")
+        fh.write("green apples\n\n  two pears \n")
     q = (text_folder_stream(spark, folder).writeStream.format("parquet")
          .option("path", out + "/lines").option("checkpointLocation", out + "/ck"))
     run_until_caught_up(q)
     with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello mapreduce\n")
+        fh.write("no plums\n")
     run_until_caught_up(q)
     lines = sorted(r["value"] for r in spark.read.parquet(out + "/lines").collect())
-    assert lines == ["", "  hello spark ", "hello mapreduce", "hello world"]
+    assert lines == ["", "  two pears ", "green apples", "no plums"]
 
 
 def test_union_watermark_is_the_slower_input(spark):
@@ -415,13 +410,6 @@ def test_kafka_subscription_is_configured(spark):
         kafka_stream(spark, "broker:9092", "web-clicks")
 
 
-def test_stream_top_n_reports_equal_batch(spark, sf001):
-    from eventide.plans import topn
-    live, last = _replay_with_marker(spark, sf001)
-    got = jobs.stream_window_top_n_report(spark, live).filter(F.col("window_end_ms") <= last + 10_000)
-    assert_same_rows(got, topn.WINDOW_TOP_N_REPORT_SQL, sf001)
-
-
 @pytest.mark.parametrize("name,table,statement", [
     ("stream_changelog_count", "click_events", rolling.CHANGELOG_COUNT_SQL),
     ("stream_rolling_cart_totals", "cart_updates", rolling.ROLLING_SUM_SQL),
@@ -430,3 +418,44 @@ def test_stream_top_n_reports_equal_batch(spark, sf001):
 def test_stateful_streams_on_odd_rows_across_restart(spark, odd, name, table, statement):
     df = _restart_run(spark, odd, table, getattr(jobs, name))
     assert_same_rows(df, statement, odd)
+
+
+@pytest.mark.parametrize("name,statement", [
+    ("stream_tumbling_user_pv", windowed.TUMBLING_USER_PV_SQL),
+    ("stream_tumbling_uv_pv", windowed.TUMBLING_UV_PV_SQL),
+    ("stream_session_user_pv", windowed.SESSION_USER_PV_SQL),
+    ("stream_window_top_n", topn.WINDOW_TOP_N_SQL),
+    ("stream_window_top_n_report", topn.WINDOW_TOP_N_REPORT_SQL),
+])
+def test_windowed_streams_keep_late_rows_across_restart(spark, name, statement):
+    """Made-up clicks in three runs: one is five hours late, one has time 0."""
+    live, out = tempfile.mkdtemp(prefix="eventide-late-"), tempfile.mkdtemp(prefix="eventide-late-out-")
+    hour = 3_600_000
+    runs = [[(1, "u", "/a", 10 * hour), (2, "u", "/b", 10 * hour + 1), (3, "v", "/a", 10 * hour + 2)],
+            [(4, "u", "/a", 5 * hour), (5, "v", "/b", 0), (6, None, "/a", 10 * hour)],
+            [(7, "u", "/b", 10 * hour + 3), (8, "u", None, 5 * hour + 1), (1, "u", "/a", 10 * hour)]]
+    for rows in runs:
+        spark.createDataFrame(rows, "seq long, user_name string, url string, ts_ms long").coalesce(1).write.mode(
+            "append").parquet(f"{live}/click_events.parquet")
+        got = getattr(jobs, name)(spark, live, out_dir=out)
+    spark.read.parquet(f"{live}/click_events.parquet").coalesce(1).write.parquet(f"{out}/all")
+    part = next(f for f in os.listdir(f"{out}/all") if f.endswith(".parquet"))
+    os.makedirs(f"{out}/tables")
+    os.link(f"{out}/all/{part}", f"{out}/tables/click_events.parquet")
+    assert_same_rows(got, statement, f"{out}/tables")
+
+
+def test_unfinished_writes_are_not_read(spark):
+    """A stopped attempt leaves files without a published row; the next attempt counts
+    once, also where Spark writes no success markers."""
+    table = tempfile.mkdtemp(prefix="eventide-once-") + "/t"
+    spark.conf.set("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.range(5).write.parquet(f"{table}/data/stopped")
+        assert read_written(spark, table, "id long").count() == 0
+        assert write_once(spark.range(5), table) and not write_once(spark.range(5), table)
+        assert write_once(spark.range(3), table, part=7)
+        assert read_written(spark, table, "id long").count() == 8
+        assert read_written(spark, table, "id long", but=7).count() == 5
+    finally:
+        spark.conf.unset("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs")
