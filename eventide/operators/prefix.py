@@ -73,23 +73,25 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
                        min_buckets: int = 1) -> tuple[DataFrame, int]:
     """Add ``_bucket``: a contiguous range of ``order_col`` values.
 
-    Buckets are equal-width ranges between the column's min and max, with the
-    count chosen so an average bucket holds ``rows_per_bucket`` rows.  Only the
-    three statistics reach the driver.  Bucket numbers rise with the column, so
-    ordering by (bucket, column) is ordering by the column.
+    The count is chosen so an average bucket holds ``rows_per_bucket`` rows.
+    Buckets are equal-width ranges between two quantiles that leave half a bucket
+    of rows outside on either side; the first and last bucket take those as well,
+    so a few far-off values (a broken clock) do not stretch the ranges.  Only the
+    statistics reach the driver.  Bucket numbers rise with the column, so ordering
+    by (bucket, column) is ordering by the column.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(order_col).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    n = df.agg(F.count(order_col)).first()[0]
     nb = bucket_count(n, rows_per_bucket, min_buckets)
-    width = (int(hi) - int(lo)) // nb + 1
-    if nb == 1 or width <= 0:
+    if nb == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    tail = 1 / (2 * nb)
+    lo, hi = df.agg(F.percentile_approx(order_col, [tail, 1 - tail], 20 * nb)).first()[0]
+    width = (int(hi) - int(lo)) // nb + 1
     if int(hi) - int(lo) < 2 ** 62:
-        # Integral division keeps the bucket exact for 64-bit ids.
-        expr = F.expr(f"(`{order_col}` - ({int(lo)}L)) div {width}L")
+        # Clipped before the subtraction, which then can't overflow; integral
+        # division keeps the bucket exact for 64-bit ids.
+        expr = F.expr(f"(greatest(least(`{order_col}`, {int(hi)}L), {int(lo)}L) - ({int(lo)}L)) div {width}L")
+        expr = F.when(F.col(order_col).isNotNull(), expr)
     else:
         # A range this wide would overflow the subtraction; floating point is
         # still monotone, which is all the buckets need.

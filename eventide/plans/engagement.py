@@ -92,14 +92,12 @@ def session_funnel(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP
     funnel, in order: 1 after a product page, 2 after a cart page following
     it, 3 after a checkout page following that (0 otherwise).
 
-    Session starts come from the gap-bucket summaries.  Each stage is the
-    earliest qualifying click after the previous stage, taken as a whole-
-    session window aggregate; all of them and the final count share one
-    partitioning by session, so no step sorts a session's rows.
+    Session starts come from the gap-bucket summaries.  "A product page was seen
+    before" and "a cart page after that" are running aggregates, which split a long
+    session over tasks; the furthest stage is then one grouped maximum.
     """
-    from pyspark.sql import Window
-
     from eventide.operators.joins import join_dimension
+    from eventide.operators.prefix import Agg, running
     from eventide.operators.windows import with_session_start
     from eventide.sources.tables import catalog
 
@@ -107,18 +105,13 @@ def session_funnel(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP
     c = with_session_start(c, "user_name", "ts_ms", gap_ms).select("seq", "user_name", "url", "ts_ms",
                                                                     "session_start_ms")
     c = join_dimension(c, catalog(spark, data_dir).select("url", "category"), "url", "left")
-    key = ["user_name", "session_start_ms"]
-    session = Window.partitionBy(*key)
-    pos = F.struct("ts_ms", "seq")
-    cat = F.col("category")
-    c = c.withColumn("_p", F.min(F.when(cat == "product", pos)).over(session))
-    c = c.withColumn("_c", F.min(F.when((cat == "cart") & (pos > F.col("_p")), pos)).over(session))
-    c = c.withColumn("_k", F.min(F.when((cat == "checkout") & (pos > F.col("_c")), pos)).over(session))
-    out = c.groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"), F.max("_p").alias("_p"),
-                              F.max("_c").alias("_c"), F.max("_k").alias("_k"))
-    stage = (F.when(F.col("_k").isNotNull(), 3).when(F.col("_c").isNotNull(), 2)
-             .when(F.col("_p").isNotNull(), 1).otherwise(0))
-    return out.select(*key, "clicks", stage.cast("int").alias("stage"))
+    key, order, cat = ["user_name", "session_start_ms"], ["ts_ms", "seq"], F.col("category")
+    c = running(c, key, order, [Agg("_product", "max", F.when(cat == "product", 1), inclusive=False)])
+    c = c.withColumn("_cart", F.when((cat == "cart") & F.col("_product").isNotNull(), 1))
+    c = running(c, key, order, [Agg("_carted", "max", F.col("_cart"), inclusive=False)])
+    stage = (F.when((cat == "checkout") & F.col("_carted").isNotNull(), 3).when(F.col("_cart").isNotNull(), 2)
+             .when(cat == "product", 1).otherwise(0))
+    return c.groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"), F.max(stage).cast("int").alias("stage"))
 
 
 BOT_TRAFFIC_SHARE_SQL = """

@@ -87,3 +87,11 @@ def test_buckets_for_a_full_64_bit_range(spark):
     got = running(df, ["k"], ["o"], [Agg("s", "sum", F.col("v"))], rows_per_bucket=1)
     assert sorted((r["o"], r["s"]) for r in got.collect()) == [
         (-(2**63) + 5, 1), (-5, 3), (0, 6), (2**63 - 7, 10), (2**63 - 1, 5)]
+
+
+def test_far_off_values_do_not_stretch_the_ranges(spark):
+    """Made-up times: a few rows with a broken clock (0) among two days of 2026."""
+    df = spark.range(20_000).selectExpr("if(id % 4000 = 0, 0, 1772409600000 + id * 8640) as ts_ms")
+    staged, n = with_order_buckets(df, "ts_ms", rows_per_bucket=500)
+    sizes = [r["count"] for r in staged.groupBy("_bucket").count().collect()]
+    assert n == 40 and max(sizes) <= 1000 and len(sizes) > 35
