@@ -100,6 +100,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "bot_traffic_share": engagement.bot_traffic_share,
     "session_funnel": engagement.session_funnel,
     "approx_daily_uv": windowed.approx_daily_uv,
+    "abandoned_carts": engagement.abandoned_carts,
+    "stream_tumbling_uv_pv": streams.stream_tumbling_uv_pv,
     "stream_window_top_n_report": streams.stream_window_top_n_report,
     "stream_previous_click": streams.stream_previous_click,
     "stream_count_window": streams.stream_count_window,

@@ -145,3 +145,33 @@ SELECT p.user_name, p.session_start_ms, p.clicks,
        CAST(CASE WHEN k.fk IS NOT NULL THEN 3 WHEN c.fc IS NOT NULL THEN 2 WHEN p.fp IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS stage
 FROM p JOIN c USING (user_name, session_start_ms) JOIN k USING (user_name, session_start_ms)
 """
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units in a user's cart that were not bought by the end of the input, per item.
+
+    A purchase of a product page ``/p/N-...`` buys item ``sku-N`` and empties the cart
+    of it, so only cart updates that arrived after the last such purchase count.
+    Refunds buy nothing; copies of a cart update count once."""
+    from eventide.sources.tables import carts, purchases
+
+    number = F.regexp_extract("url", "^/p/([0-9]+)-", 1)
+    bought = (purchases(spark, data_dir).where((F.col("amount_cents") >= 0) & (number != ""))
+              .groupBy("user_name", F.concat(F.lit("sku-"), number).alias("item_ref")).agg(F.max("seq").alias("last_purchase_seq")))
+    updates = carts(spark, data_dir).where("user_name is not null and quantity is not null").dropDuplicates(["seq"])
+    after = updates.join(bought, ["user_name", "item_ref"], "left").where("last_purchase_seq is null or seq > last_purchase_seq")
+    return (after.groupBy("user_name", "item_ref")
+            .agg(F.sum("quantity").alias("open_quantity"), F.max("seq").alias("last_update_seq"), F.max("last_purchase_seq").alias("last_purchase_seq"))
+            .where("open_quantity > 0"))
+
+
+ABANDONED_CARTS_SQL = """
+WITH b AS (
+  SELECT user_name, 'sku-' || regexp_extract(url, '^/p/([0-9]+)-', 1) AS item_ref, max(seq) AS last_purchase_seq
+  FROM purchase_events WHERE amount_cents >= 0 AND regexp_matches(url, '^/p/[0-9]+-') GROUP BY ALL),
+u AS (SELECT DISTINCT seq, user_name, quantity, item_ref FROM cart_updates WHERE user_name IS NOT NULL AND quantity IS NOT NULL)
+SELECT u.user_name, u.item_ref, CAST(sum(quantity) AS BIGINT) AS open_quantity, max(seq) AS last_update_seq,
+       max(last_purchase_seq) AS last_purchase_seq
+FROM u LEFT JOIN b USING (user_name, item_ref) WHERE last_purchase_seq IS NULL OR seq > last_purchase_seq
+GROUP BY ALL HAVING sum(quantity) > 0
+"""

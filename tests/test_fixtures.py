@@ -231,3 +231,13 @@ def test_text_files_one_row_per_line(spark):
         fh.write("oak tree\noak leaf\n\n old  oak\n")
     assert [r["value"] for r in read_text_files(spark, folder).collect()] == [
         "oak tree", "oak leaf", "", " old  oak"]
+
+
+def test_abandoned_carts(spark):
+    from eventide.plans import engagement
+    # Made-up carts: "u" buys item 1 between two updates; "v" took everything out again.
+    cart = [(1, "u", 2, "sku-1"), (5, "u", 3, "sku-1"), (5, "u", 3, "sku-1"), (2, "u", 1, "sku-2"), (3, "v", 2, "sku-1"), (4, "v", -2, "sku-1")]
+    buys = [(1, 3, "u", "/p/1-cup", 10, 500, "EUR"), (2, 9, "u", "/p/2-pot", 10, -500, "EUR"), (3, 9, "u", "/p/x", 10, 1, "EUR")]
+    d = _tables(spark, cart_updates=cart, purchase_events=buys)
+    assert sorted(tuple(r) for r in engagement.abandoned_carts(spark, d).collect()) == [
+        ("u", "sku-1", 3, 5, 3), ("u", "sku-2", 1, 2, None)]
