@@ -1,5 +1,8 @@
 """Toxicity by cumulative-link ordinal regression on the words of a text.
 
+Features are the words that occur and the beginnings of longer words, which also cover
+forms and compounds that the labelled texts don't have.
+
 Texts are graded 0, 1, 2, ... by severity.  One weight per word is shared by all
 grades; ordered thresholds cut the sum of a text's weights into grades:
 
@@ -32,6 +35,16 @@ TOXIC = 0.5
 PENALTY = 0.1
 
 
+# Lengths, in bytes, of beginnings of longer words.
+BEGINNINGS = (5, 6, 7, 8, 9)
+
+
+def text_features(text: bytes | None) -> set[bytes]:
+    """Words of a text, and the beginnings of longer words marked by a star."""
+    words = set(split_words(text))
+    return words.union(*({word[:n] + b"*" for word in words if len(word) > n} for n in BEGINNINGS))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
@@ -46,7 +59,7 @@ class SeverityModel:
     def above(self, text: bytes | None) -> np.ndarray:
         """P(grade > k) for each threshold."""
         weight = self.weights.get
-        total = sum(weight(word, 0.0) for word in set(split_words(text)))
+        total = sum(weight(word, 0.0) for word in text_features(text))
         return _sigmoid(total - self.thresholds)
 
 
@@ -87,13 +100,13 @@ def fit_thresholds_and_weights(grades: np.ndarray, rows: np.ndarray, columns: np
 
 
 def _labelled_words(docs: DataFrame, grades: DataFrame, doc_id: str, text: str, sample: int) -> DataFrame:
-    """Grade and distinct words of a bounded, repeatable sample of labelled texts."""
+    """Grade and distinct features of a bounded, repeatable sample of labelled texts."""
     known = grades.select(F.col(doc_id).alias("_id"), F.col("grade").cast("int").alias("_grade")).dropna()
     every = 1 + known.count() // sample
     some = known.where(F.pmod(F.xxhash64("_id"), F.lit(every)) == 0)
 
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(split_words(t.as_py()))) for t in texts], pa.list_(pa.binary()))
+        return pa.array([sorted(text_features(t.as_py())) for t in texts], pa.list_(pa.binary()))
 
     # About ``sample`` rows of two numbers, so they can go to every task.
     return (docs.join(F.broadcast(some), F.col(doc_id) == F.col("_id"))
@@ -152,9 +165,9 @@ def rate_toxicity(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", te
 
 
 def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from the two marks of ``labels``: 0 for texts that aren't toxic, 1 for
-    toxic ones, 2 for toxic ones of low quality (abuse with nothing else to keep)."""
-    return labels.select("doc_id", (F.col("toxic") * (2 - F.coalesce("quality", F.lit(1)))).alias("grade"))
+    """The mark ``toxic`` of ``labels`` as two grades, 0 and 1.  A table with finer
+    grades can be used as it is."""
+    return labels.select("doc_id", F.col("toxic").alias("grade"))
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
