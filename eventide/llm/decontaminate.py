@@ -8,7 +8,8 @@ positions are skipped.  Where the shift is zero, the block's bucket holds the
 test strings that end in it, and comparing word for word confirms an occurrence.
 
 Documents are searched in place, without a shuffle.  The benchmark travels to
-the tasks in parts of bounded size, one pass over the rows per part.
+the tasks in parts of bounded size, one pass over the rows per part.  Results are
+written between passes, so a task never holds the tables of two parts.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from eventide.runtime import ship_package
 
 WINDOW = 10
 BLOCK = 2
-# Most benchmark characters in one part of the search tables.
-PART_CHARS = 20_000_000
+# Most benchmark characters in one part of the search tables, which take about a
+# hundred times as many bytes.
+PART_CHARS = 4_000_000
 
 class Patterns:
     """Shift table and suffix buckets for test strings of one length."""
@@ -129,6 +131,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     parts = 1 + chars // part_chars
     found = F.from_json(F.lit('{"n_words":0,"spans":[],"items":[]}'), _FOUND_TYPE)
     for part in range(parts):
+        if part:
+            docs = docs.withColumn("benchmark_hits", found).checkpoint()
+            found = F.col("benchmark_hits")
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         found = _search([(r.id, bytes(r.text)) for r in rows], window)(F.col(text).cast("binary"), found)
     return docs.withColumn("benchmark_hits", found)
