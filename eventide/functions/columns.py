@@ -80,6 +80,26 @@ def split_drop_trailing(c: str | Column, delimiter: str) -> Column:
             .otherwise(F.split(body, esc, -1)))
 
 
+def lower_each(c: str | Column) -> Column:
+    """Lower case, each character mapped by itself: the two that Java maps by
+    context or to two characters are spelled out."""
+    return F.lower(F.translate(col_(c), "İΣ", "iσ"))
+
+
+def decode_form_value(c: str | Column) -> Column:
+    """Text of a value from a url query: ``+`` is a space and ``%`` with two hex
+    digits one byte of UTF-8.  Null if an escape is malformed or the bytes are not
+    UTF-8."""
+    s = col_(c)
+
+    def digits(part: Column, i: Column) -> Column:
+        # Every part but the first begins with the two digits of an escape.
+        return F.when(i == 0, F.hex(part)).otherwise(F.concat(F.left(part, F.lit(2)), F.hex(F.substring(part, 3, 2**31 - 1))))
+
+    whole = F.array_join(F.transform(F.split(F.translate(s, "+", " "), "%"), digits), "")
+    return F.when(~s.rlike("%(?![0-9A-Fa-f]{2})"), F.try_validate_utf8(F.unhex(whole).cast("string")))
+
+
 def strict_long(c: str | Column) -> Column:
     """Parse a signed decimal integer that must fit 64 bits; null otherwise.
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import engagement, ingest, joins, lateness, reports, rolling, sql, text, topn, transforms, windowed
+from eventide.plans import (engagement, ingest, joins, lateness, navigation, reports, rolling, sql, text, topn, transforms,
+                            windowed)
 from eventide.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -101,6 +102,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_funnel": engagement.session_funnel,
     "approx_daily_uv": windowed.approx_daily_uv,
     "abandoned_carts": engagement.abandoned_carts,
+    "page_flow": navigation.page_flow,
+    "related_products": navigation.related_products,
+    "search_term_report": reports.search_term_report,
+    "revenue_cube": reports.revenue_cube,
     "stream_tumbling_uv_pv": streams.stream_tumbling_uv_pv,
     "stream_window_top_n_report": streams.stream_window_top_n_report,
     "stream_previous_click": streams.stream_previous_click,

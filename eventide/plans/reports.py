@@ -1,16 +1,18 @@
-"""Traffic reports: heavy-hitter urls in bounded memory and the hourly
-per-category report."""
+"""Reports: heavy-hitter urls in bounded memory, hourly traffic per category,
+search terms, and revenue with subtotals."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import utc_day, window_start
+from eventide.functions.columns import decode_form_value, lower_each, utc_day, window_start
 from eventide.operators.joins import join_dimension
 from eventide.operators.ranking import top_n
 from eventide.runtime import read_written, run_folder, write_once
-from eventide.sources.tables import catalog, clicks
+from eventide.sources.tables import catalog, clicks, profiles, purchases
 
 HOUR = 3_600_000
 
@@ -66,6 +68,66 @@ def hourly_url_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_written(spark, target, out.schema).drop("day")
 
 
+SEARCH_PAGE = "/search?q="
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and search term: searches with the term and their distinct users.
+
+    Terms are the decoded, lower-cased words of the query; a search counts once for a
+    term, and one that can't be decoded is left out.  Users are counted per term first,
+    so a frequent term is spread over its users.
+    """
+    searches = (clicks(spark, data_dir).where(F.col("url").startswith(SEARCH_PAGE) & F.col("ts_ms").isNotNull())
+                .dropDuplicates(["seq"]))
+    query = decode_form_value(F.substring_index(F.substring("url", len(SEARCH_PAGE) + 1, 2**31 - 1), "&", 1))
+    terms = F.array_distinct(F.split(lower_each(query), " "))
+    rows = searches.select(utc_day("ts_ms").alias("day"), "user_name", F.explode(terms).alias("term")).where("term <> ''")
+    per_user = rows.groupBy("day", "term", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day", "term").agg(F.sum("n").alias("searches"), F.count("user_name").alias("users"))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, refunds, net revenue and buyers per currency, for every combination
+    of day, country and segment and all subtotals over them.
+
+    ``all_days``, ``all_countries`` and ``all_segments`` mark subtotals; a null without
+    the mark is an unknown value.  Purchases are summed per user before the eight
+    levels of totals multiply the rows.
+    """
+    sold = (purchases(spark, data_dir).dropDuplicates(["purchase_id"])
+            .select("user_name", "currency", "amount_cents", utc_day("ts_ms").alias("day")))
+    sold = join_dimension(sold, profiles(spark, data_dir).select("user_name", "country", "segment"), "user_name", "left")
+    amount, total_over = F.col("amount_cents"), {"day": "all_days", "country": "all_countries", "segment": "all_segments"}
+    per_user = sold.groupBy("currency", *total_over, "user_name").agg(
+        F.count_if(amount >= 0).alias("purchases"), F.count_if(amount < 0).alias("refunds"), F.sum(amount).alias("net_cents"))
+    levels = [["currency", *kept] for size in range(4) for kept in combinations(total_over, size)]
+    return per_user.groupingSets(levels, "currency", *total_over).agg(
+        *[(F.grouping(column) == 1).alias(mark) for column, mark in total_over.items()],
+        *[F.sum(c).alias(c) for c in ("purchases", "refunds", "net_cents")], F.count_distinct("user_name").alias("buyers"))
+
+
+SEARCH_TERM_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT seq, user_name, url, ts_ms FROM click_events
+           WHERE starts_with(url, '/search?q=') AND ts_ms IS NOT NULL),
+q AS (SELECT seq, user_name, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, split_part(url[11:], '&', 1) AS raw FROM d),
+t AS (SELECT DISTINCT seq, user_name, day, unnest(string_split(lower(TRY(url_decode(replace(raw, '+', ' ')))), ' ')) AS term
+      FROM q WHERE NOT regexp_matches(raw, '%($|[^0-9A-Fa-f]|[0-9A-Fa-f]($|[^0-9A-Fa-f]))'))
+SELECT day, term, count(*) AS searches, count(DISTINCT user_name) AS users FROM t WHERE term <> '' GROUP BY day, term
+"""
+
+REVENUE_CUBE_SQL = """
+WITH p AS (
+  SELECT DISTINCT e.purchase_id, e.user_name, e.currency, e.amount_cents, u.country, u.segment,
+         CAST(make_timestamp(e.ts_ms * 1000) AS DATE) AS day
+  FROM purchase_events e LEFT JOIN user_profiles u ON e.user_name = u.user_name)
+SELECT currency, day, country, segment, grouping(day) = 1 AS all_days, grouping(country) = 1 AS all_countries,
+       grouping(segment) = 1 AS all_segments, count(*) FILTER (WHERE amount_cents >= 0) AS purchases,
+       count(*) FILTER (WHERE amount_cents < 0) AS refunds, CAST(sum(amount_cents) AS BIGINT) AS net_cents,
+       count(DISTINCT user_name) AS buyers
+FROM p GROUP BY currency, CUBE (day, country, segment)
+"""
+
 HOURLY_URL_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT seq, user_name, url, ts_ms FROM click_events WHERE ts_ms IS NOT NULL),
 c AS (
