@@ -82,22 +82,19 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left",
 
     A dimension measured under ``max_broadcast_bytes`` is broadcast.  A larger
     one is shuffle-joined, except for hot keys - keys with more than
-    ``hot_rows`` fact rows (default: the running-aggregate bucket budget), of
-    which there are at most rows / hot_rows.  Their fact rows join a
+    ``hot_rows`` fact rows (default: the running-aggregate bucket budget) and a
+    fixed share of all rows, which bounds their number.  Their fact rows join a
     broadcast of just their dimension rows, so no task receives a hot key's
     rows through the shuffle.
     """
     if estimated_bytes(dim) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dim), on, how)
-    from eventide.operators.prefix import MAX_COLLECTED_HOT_KEYS, rows_per_bucket_setting
+    from eventide.operators.prefix import hot_keys, rows_per_bucket_setting
 
-    limit = hot_rows or rows_per_bucket_setting(facts)
-    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = counts.filter(F.col(on).isNotNull() & (F.col("_n") > limit)).select(on)
-    found = hot_keys.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
-    if not found or len(found) > MAX_COLLECTED_HOT_KEYS:
+    hot = hot_keys(facts.filter(F.col(on).isNotNull()), [on], hot_rows or rows_per_bucket_setting(facts))
+    if hot is None:
         return facts.join(dim, on, how)
-    hot = F.broadcast(facts.sparkSession.createDataFrame(found, hot_keys.schema))
+    hot = F.broadcast(hot)
     hot_dim = F.broadcast(dim.join(hot, on, "left_semi"))
     cold = facts.join(hot, on, "left_anti").join(dim, on, how)
     warm = facts.join(hot, on, "left_semi").join(hot_dim, on, how)

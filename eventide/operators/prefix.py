@@ -8,7 +8,7 @@ never finishes.  :func:`running` computes the same columns in four steps:
    data's own min, max and row count, so an average bucket holds about
    ``rows_per_bucket`` rows of the whole table;
 2. find the hot keys - those holding more than ``rows_per_bucket`` rows on
-   their own (at most rows / rows_per_bucket of them); only they keep their
+   their own and more than ``HOT_SHARE`` of all rows; only they keep their
    range buckets, every other key stays whole;
 3. compute the aggregate inside each (key, bucket) with a window - a hot key
    is now spread over many tasks;
@@ -147,9 +147,10 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         kcols += [f"_kv_{j}", f"_kn_{j}"]
     totals_src = staged
     if keys:
-        staged, totals_src, n_hot = _split_hot_keys(staged, kcols, rows_per_bucket)
-        if n_hot == 0:
+        split = _split_hot_keys(staged, kcols, rows_per_bucket)
+        if split is None:
             return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET, *kcols)
+        staged, totals_src = split
     part = kcols + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     out = staged
@@ -178,33 +179,35 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     return joined.drop(*drop)
 
 
-# Hot keys are collected to the driver when there are at most this many; a
-# key is hot when it alone holds more rows than one bucket, so there are at
-# most rows / rows_per_bucket of them.
-MAX_COLLECTED_HOT_KEYS = 10_000
+# A hot key holds at least this share of all rows, so there are never more hot
+# keys than its inverse and a table of them can be broadcast.
+HOT_SHARE = 1 / 100_000
 
 
-def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int):
-    """Keep range buckets only for keys holding more than ``rows_per_bucket``
-    rows; every other key gets the single bucket -1 and needs no carry.
+def hot_keys(rows: DataFrame, keys: list[str], least_rows: int) -> DataFrame | None:
+    """The distinct ``keys`` that hold more than ``least_rows`` rows and more than
+    ``HOT_SHARE`` of all rows, as a small local table; None if there are none."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > least_rows)
+    # These alone may be many on a very large table; all rows together set the bar.
+    hot = counts.where(F.col("_n") > F.lit(HOT_SHARE * rows.count())).select(*keys)
+    found = hot.collect()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found else None
 
-    Returns (rows with adjusted buckets, rows of hot keys, number of hot keys
-    or -1 when there are too many to count on the driver).
+
+def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int) -> tuple[DataFrame, DataFrame] | None:
+    """Keep range buckets only for hot keys; every other key gets the single bucket
+    -1 and needs no carry.
+
+    Returns the rows with adjusted buckets and the rows of hot keys, or None if no
+    key is hot.
     """
-    counts = staged.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > rows_per_bucket).select(*kcols)
-    found = hot.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
-    if len(found) <= MAX_COLLECTED_HOT_KEYS:
-        if not found:
-            return staged, staged.limit(0), 0
-        hot = F.broadcast(staged.sparkSession.createDataFrame(found, hot.schema))
-        n_hot = len(found)
-    else:
-        n_hot = -1
-    flagged = staged.join(hot.withColumn("_hot", F.lit(True)), kcols, "left")
+    hot = hot_keys(staged, kcols, rows_per_bucket)
+    if hot is None:
+        return None
+    flagged = staged.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), kcols, "left")
     whole = F.lit(-1).cast("long")
     flagged = flagged.withColumn(BUCKET, F.when(F.col("_hot").isNotNull(), F.col(BUCKET)).otherwise(whole))
-    return flagged.drop("_hot"), flagged.filter(F.col("_hot").isNotNull()).drop("_hot"), n_hot
+    return flagged.drop("_hot"), flagged.filter(F.col("_hot").isNotNull()).drop("_hot")
 
 
 def _frame(w, a: Agg):

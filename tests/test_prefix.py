@@ -69,11 +69,12 @@ def test_session_index_with_many_buckets(spark, odd):
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
 
 
-def test_many_hot_keys_use_a_join_instead_of_collecting(spark, odd, monkeypatch):
+def test_hot_keys_hold_a_share_of_all_rows(spark, odd, monkeypatch):
     import eventide.operators.prefix as prefix
 
-    monkeypatch.setattr(prefix, "MAX_COLLECTED_HOT_KEYS", 2)
+    monkeypatch.setattr(prefix, "HOT_SHARE", 0.05)
     df = carts(spark, odd)
+    assert 1 <= prefix.hot_keys(df, ["user_name"], 5).count() <= 20
     aggs = [Agg("s", "sum", F.col("quantity").cast("long")), Agg("mx", "max", F.col("quantity"))]
     got = running(df, ["user_name"], ["seq"], aggs, rows_per_bucket=5)
     exp = _plain(df, ["user_name"], ["seq"], aggs)
