@@ -1,7 +1,9 @@
 """Line deduplication with a suffix array over line numbers.
 
 Documents are read as sequences of lines.  A run of lines is a copy if the same run
-occurs earlier in the corpus; copies with at least ``MIN_WORDS`` words are deleted.
+occurs earlier in the corpus; copies with at least ``min_words`` words are deleted.
+With the default of one word, every later copy of a line with words goes, and lines
+need no ranks beyond the first.
 
 1. Every line that occurs more than once gets a number; lines that occur once end
    any repeated run.
@@ -12,7 +14,7 @@ occurs earlier in the corpus; copies with at least ``MIN_WORDS`` words are delet
 
 A repeated run is deleted whole exactly if every line of it lies in a copy that
 would have too few words without its first or without its last line.  Such copies
-have at most ``MIN_WORDS`` lines, so ranks by more lines are not needed and the
+have at most ``min_words`` lines, so ranks by more lines are not needed and the
 number of rounds does not depend on the corpus.
 
 Frequent lines and runs are counted before they are shuffled, and ranks are joined
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.text import KEY, WORD, content_key
 
-MIN_WORDS = 10
+MIN_WORDS = 1
 
 
 def rank_repeated(rows: DataFrame, a: str, b: str) -> DataFrame:

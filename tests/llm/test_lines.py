@@ -25,7 +25,7 @@ def test_left_lines_equal_a_plain_search(spark):
     short = ["a b c", "d e f g", "h i", "j k l m", "n o", "p q r s t u v w x y z"]
     for i, picks in enumerate([(0, 1, 2, 3, 4), (1, 2, 3), (0, 1), (2, 3, 4), (5, 0, 1, 2), (3, 4, 5), (0, 1, 2, 3, 4, 5), (0, 0, 0, 0, 0, 0)]):
         rows.append((500 + i, "\n".join(short[p] for p in picks), None, None, None, None, None))
-    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4), min_words=10)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "_key1", "n_words", "lines_removed"]
     got = got.collect()
     assert len(got) == len(rows)
@@ -36,5 +36,12 @@ def test_left_lines_equal_a_plain_search(spark):
     assert sum(r.lines_removed for r in got) > 20
 
 
+def test_short_lines_are_deleted_too(spark):
+    texts = {1: "Share\nfirst text", 2: "second text\nShare\n\nRead more here", 3: "Read more here\nthird text\nShare\nthird text", 4: "Share"}
+    got = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.text for r in got} == by_hand(texts, min_words=1)
+    assert {r.doc_id: r.lines_removed for r in got} == {1: 0, 2: 1, 3: 3, 4: 1}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
