@@ -13,14 +13,20 @@ looked up among the minimiser's earlier ones.
 
 Strings that repeat inside a batch of documents are settled before the shuffle, so
 a text with very many copies sends a few strings per batch.  The strings that a batch
-has for one bucket travel compressed.  A task remembers the distinct windows of one
-minimiser at a time.
+has for one bucket travel compressed.
+
+A task remembers distinct windows of one minimiser at a time, up to ``HELD_WINDOWS``.
+Further ones of a frequent minimiser equal none of those; they wait in temporary files,
+split by hash, and are compared file by file.  So a phrase in very many surroundings
+needs disk, not memory.
 """
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,11 @@ WINDOW = 20
 MINIMISER = 3
 # Bytes of packed strings remembered while a batch is cut.
 HELD_BYTES = 10_000_000
+# Distinct windows of one minimiser that a task remembers, about 50 MB.
+HELD_WINDOWS = 250_000
+# Files among which further windows are split, and copies found there that are returned at once.
+FILES = 16
+LATE_ROWS = 10_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -138,10 +149,52 @@ def _windows(words: bytes, count: int, window: int) -> Iterator[bytes]:
         yield words[starts[at]:starts[at + window] - 1]
 
 
-def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+class _Waiting:
+    """Windows, in corpus order, that are compared once the remembered ones are
+    forgotten."""
+
+    def __init__(self, held: int, depth: int = 0):
+        self.held, self.depth, self.files = held, depth, []
+
+    def add(self, text: bytes, place: tuple) -> None:
+        self.files = self.files or [tempfile.TemporaryFile() for _ in range(FILES)]
+        pickle.dump((text, place), self.files[hash((self.depth, text)) % FILES])
+
+    def copies(self) -> Iterator[tuple]:
+        """Places of all windows that equal an earlier one."""
+        for file in self.files:
+            with file:
+                file.seek(0, 2)
+                end, seen, later = file.tell(), set(), _Waiting(self.held, self.depth + 1)
+                file.seek(0)
+                while file.tell() < end:
+                    text, place = pickle.load(file)
+                    if text in seen:
+                        yield place
+                    elif len(seen) < self.held:
+                        seen.add(text)
+                    else:
+                        later.add(text, place)
+            del seen
+            yield from later.copies()
+        self.files = []
+
+
+def _late_runs(waiting: _Waiting) -> Iterator[pa.RecordBatch]:
+    copies = waiting.copies()
+    while rows := list(islice(copies, LATE_ROWS)):
+        yield _runs([*map(list, zip(*rows, strict=True)), [1] * len(rows)])
+
+
+def _runs(columns: list[list]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["id", "_key1", "first", "windows"])
+
+
+def _find_copies(batches: Iterator[pa.RecordBatch], window: int, held: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows that occurred earlier.  Rows come by minimiser and then in
     corpus order."""
-    minimiser, seen, last, waiting = None, set(), None, None
+    minimiser, seen, last, waiting, later = None, set(), None, None, _Waiting(held)
     for batch in batches:
         out: list[list[int]] = [[], [], [], []]
         for key, doc, hashed, first, count, once, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -150,19 +203,29 @@ def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
                 runs = [(first, count)]
             elif key != minimiser:
                 minimiser, seen, last, waiting = key, set(), (doc, hashed, first), None
+                if later.files:
+                    yield from _late_runs(later)
                 if once:            # without a second string of this minimiser there is nothing to compare
-                    waiting = (words, count)
+                    waiting = (words, count, last)
                     continue
             elif last == (doc, hashed, first):
                 continue                                        # the same document again
             if words is not None:
                 last = (doc, hashed, first)
                 if waiting:
-                    seen.update(_windows(*waiting, window))
+                    held_back, n, (*of, start) = waiting
+                    for at, text in enumerate(_windows(held_back, n, window), start):
+                        if len(seen) < held:
+                            seen.add(text)
+                        else:
+                            later.add(text, (*of, at))
                     waiting = None
                 for at, text in enumerate(_windows(words, count, window), first):
                     if text not in seen:
-                        seen.add(text)
+                        if len(seen) < held:
+                            seen.add(text)
+                        else:
+                            later.add(text, (doc, hashed, at))
                     elif runs and sum(runs[-1]) == at:
                         runs[-1] = (runs[-1][0], runs[-1][1] + 1)
                     else:
@@ -170,11 +233,13 @@ def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             for start, length in runs:
                 for column, value in zip(out, (doc, hashed, start, length), strict=True):
                     column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32()),
-                                          pa.array(out[3], pa.int32())], ["id", "_key1", "first", "windows"])
+        yield _runs(out)
+    seen.clear()
+    yield from _late_runs(later)
 
 
-def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
+                   held: int = HELD_WINDOWS) -> DataFrame:
     """Runs of copied windows: id and content key of the row, first window, number of
     windows.  Corpus order is by id (null last), then by start."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), content_key(doc_id, text)[0], F.col(text).cast("binary").alias("text"))
@@ -183,7 +248,7 @@ def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .repartitionById(buckets, "bucket")
             .mapInArrow(_unpack, _STRING_TYPES)
             .sortWithinPartitions("minimiser", F.col("id").asc_nulls_last(), "_key1", "first")
-            .mapInArrow(lambda b: _find_copies(b, window), "id bigint, _key1 bigint, first int, windows int"))
+            .mapInArrow(lambda b: _find_copies(b, window, held), "id bigint, _key1 bigint, first int, windows int"))
 
 
 def keep_words(text: bytes | None, runs: list[dict] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
@@ -198,15 +263,17 @@ def keep_words(text: bytes | None, runs: list[dict] | None, window: int = WINDOW
     return len(words), kept + words[at:]
 
 
-def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
+                  held: int = HELD_WINDOWS) -> DataFrame:
     """One row per input row: id, ``n_words``, ``n_removed`` and the ``text`` that is
     left, its words joined by single spaces.
 
     Null text has no words and is left empty.  Rows equal in id and text count as one
     document, and each gets its result.  Of rows with one id and different texts the
-    order is arbitrary but repeatable.  Other columns are not returned.
+    order is arbitrary but repeatable.  Other columns are not returned.  ``held`` (1 or
+    more) limits memory and doesn't change the result.
     """
-    runs = (copied_windows(docs, doc_id, text, window).groupBy(F.col("_key1").alias("_key"), F.col("id").alias("_id"))
+    runs = (copied_windows(docs, doc_id, text, window, held).groupBy(F.col("_key1").alias("_key"), F.col("id").alias("_id"))
             .agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
     rows = docs.select(doc_id, F.col(text).cast("binary").alias("_text"), content_key(doc_id, text)[0])
     rows = rows.join(runs, (F.col("_key1") == F.col("_key")) & F.col(doc_id).cast("long").eqNullSafe(F.col("_id")), "left")

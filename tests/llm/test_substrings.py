@@ -32,6 +32,15 @@ def test_removed_words_equal_a_plain_search(spark):
     assert sum(n for _, n, _ in expected.values()) > 0
 
 
+def test_frequent_phrase_with_few_windows_in_memory(spark):
+    passages = [" ".join([*(f"a{i}x{j}" for j in range(19)), "the same phrase", *(f"b{i}x{j}" for j in range(19))]) for i in range(30)]
+    texts = {n: " and ".join(passages[(n * k) % 30] for k in (1, 7, 11)) for n in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    expected = {i: (words, removed) for i, (words, removed, _) in by_hand(texts).items()}
+    for held in (1, 5, 250_000):
+        assert {r.doc_id: (r.n_words, r.n_removed) for r in remove_copies(docs, held=held).collect()} == expected
+
+
 def test_null_ids_come_last_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(25))
     got = remove_copies(spark.createDataFrame([(None, text), (9, text)], "doc_id long, text string")).collect()
