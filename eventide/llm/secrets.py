@@ -1,7 +1,7 @@
 """Scan for secrets with a random forest that removes false positives.
 
-Long runs of letters and digits are candidates: passwords, tokens and keys, but also
-check sums, identifiers and file names.  A forest trained on labelled findings tells
+Long runs of letters and digits are candidates, and whatever is assigned to a name like
+password, token or key: secrets, but also check sums, identifiers and file names.  A forest trained on labelled findings tells
 them apart by length, changes between kinds of characters, the share of characters in
 dictionary words, the document's path and the neighbouring words.
 
@@ -20,8 +20,19 @@ from pyspark.sql import functions as F
 
 from eventide.llm.text import KEY, content_key
 
-# 16 or more characters of keys and tokens, with a digit and a letter among them.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Names of secrets, with what may follow in the name: api_key, tokens, secret_access_key, password2.
+_NAME = r"(?i:password|passwd|passphrase|passcode|pwd|secret|token|key|credential)s?(?:[_-][A-Za-z0-9_-]{1,20}|[0-9]{1,3})?"
+_MARKS = r"""["'=:> \t]{0,5}"""
+# A value of any length and characters: up to the closing quote, or else up to a space,
+# the next URL parameter, a tag or closing punctuation.
+_ASSIGNED = (rf"""(?<=[=:]{_MARKS})(?<={_NAME}["']?[ \t]{{0,3}}[=:]{_MARKS})(?![\s"'=:>])"""
+             r"""(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')"""
+             r"""|(?:(?!&\w+=|["'<>](?:\W|\z)|<\w|[.,;:)\]}"']+(?:\s|\z))\S)++)""")
+# 16 or more characters of keys and tokens, with a digit and a letter among them, that
+# don't begin with the name of a value.
+_RUN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z0-9+/_=-]{16})"
+        rf"""(?![A-Za-z0-9+/_=-]*{_NAME}=[^\s"'=:>])[A-Za-z0-9+/_=-]++""")
+CANDIDATE = f"{_ASSIGNED}|{_RUN}"
 NEAR_CHARS = 60
 NEAR_WORDS = 3
 # The dictionary has the words of at least one document in so many.  It has no more
@@ -34,10 +45,10 @@ _MEASURES = {
     "size": lambda c: F.length(c),
     # Changes between small letters, capitals, digits and other characters.
     "changes": lambda c: F.length(F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c"), r"[+/_=-]+", "d")) / F.length(c),
+        F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c"), "[^abc]+", "d")) / F.length(c),
     "digits": lambda c: F.regexp_count(c, F.lit("[0-9]")) / F.length(c),
     "capitals": lambda c: F.regexp_count(c, F.lit("[A-Z]")) / F.length(c),
-    "marks": lambda c: F.regexp_count(c, F.lit("[+/_=-]")) / F.length(c),
+    "marks": lambda c: F.regexp_count(c, F.lit("[^A-Za-z0-9]")) / F.length(c),
     "hexadecimal": lambda c: c.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("int"),
     "variety": lambda c: F.size(F.array_distinct(F.split(c, ""))) / F.length(c),
 }

@@ -29,6 +29,17 @@ def test_held_out_findings(spark):
     assert len(found - expected) <= 0.05 * len(expected)
 
 
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made up for the test: none of these opens anything.
+    texts = {'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", "my password: hunter2hunter.": "hunter2hunter",
+             "password='aB3!$#%xY9aB3!$#%xY9aB3!$#'": "aB3!$#%xY9aB3!$#%xY9aB3!$#", f"api_key={made_up_value(1)}": made_up_value(1),
+             f"/a?token={made_up_value(2)}&page=2": made_up_value(2), '{"secret": "two words"}': "two words", "PASSWORD=x": "x",
+             f"AWS_SECRET_ACCESS_KEY={made_up_value(3)}": made_up_value(3), "the key is here: now": None}
+    docs = spark.createDataFrame([(i, t, "p") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.start, r.candidate) for r in find_candidates(docs).collect()}
+    assert got == {(i, t.index(v), v) for i, (t, v) in enumerate(texts.items()) if v}
+
+
 def test_places_of_candidates(spark):
     text = f"é {made_up_value(1)} and\n\n{made_up_value(2)} {made_up_value(1)}"
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, made_up_value(3, 16)), (4, "0123456789012345678 abcdefghijklmnopqrst")]
