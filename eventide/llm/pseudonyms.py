@@ -15,6 +15,7 @@ import datetime as dt
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ from eventide.runtime import ship_package
 KEY_CONF = "eventide.pseudonyms.key"
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+# Days that can't be read day first when they are written month first.
+LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if dt.date.fromordinal(n).day > 12]
 
 DIGITS = "0123456789"
 _CLASSES = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -138,15 +141,23 @@ def _address(move: Move, found: str) -> str | None:
 
 
 def _date(move: Move, found: str) -> str | None:
-    """Year first with dashes, or day first with dots or slashes."""
+    """Year first with dashes, day first with dots or slashes, or month first with
+    slashes if it can't be day first.  The last are permuted among themselves, so that
+    no pseudonym can be read in two ways."""
     parts, mark = re.split(r"\D", found), re.search(r"\D", found)[0]
     year, month, day = map(int, parts if len(parts[0]) == 4 else parts[::-1])
+    month_first = mark == "/" and month > 12
+    if month_first:
+        month, day = day, month
     try:
         at = dt.date(year, month, day).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
+    if month_first:
+        new = dt.date.fromordinal(LATE_DAYS[move(bisect_left(LATE_DAYS, at), len(LATE_DAYS), "month first")])
+        return f"{new.month:0{len(parts[0])}d}/{new.day}/{new.year}"
     new = dt.date.fromordinal(FIRST_DAY + move(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
     width = min(2, *(len(p) for p in parts))        # 05.03.1999 or 5.3.1999
     out = [f"{new.year:04d}", f"{new.month:0{width}d}", f"{new.day:0{width}d}"]
@@ -182,7 +193,7 @@ KINDS: dict[str, tuple[str, Callable[[Move, str], str | None]]] = {
     "ssn": (r"\d{3}-\d\d-\d{4}(?!-?\d)", _social),
     "card": (r"\d{13,19}(?!\d)|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\d)"
              r"|\d{4}(?P<space>[ -])\d{6}(?P=space)\d{5}(?!\d)", _card),
-    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|\+1\d{10}(?!\d)"
+    "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+1\d{10}(?!\d)"
               r"|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)", _phone),
 }
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{form})" for kind, (form, _) in KINDS.items()), re.ASCII)

@@ -30,6 +30,17 @@ def test_formats_links_and_way_back():
     assert pseudonymise(TEXT, Feistel(b"other").permute)[0] != new
 
 
+def test_month_first_dates_and_phone_numbers_with_spaces():
+    # Made up for the test.
+    values = ["12/25/1999", "25/12/1999", "555 123 4567", "+1 555 123 4567"]
+    cipher = Feistel(b"key")
+    for value in values:
+        new, n = pseudonymise(f"on {value}, then", cipher.permute)
+        assert n == 1 and value not in new
+        assert pseudonymise(new, cipher.restore)[0] == f"on {value}, then"
+    assert pseudonymise("13/32/1999 and 12.25.1999", cipher.permute)[1] == 0
+
+
 def test_what_fails_its_check_stays():
     assert pseudonymise(CLEAN, Feistel(b"key").permute) == (CLEAN, 0)
 
