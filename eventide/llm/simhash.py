@@ -175,14 +175,19 @@ def link_shard(prints: np.ndarray, piece: int, radius: int, max_bits: int) -> tu
     return np.concatenate(ends), np.concatenate(roots)
 
 
+def sample_fingerprints(prints: DataFrame) -> np.ndarray:
+    """One in ``every`` of the distinct ``fingerprint`` values by hash: at most about half
+    of them, and about SAMPLE however large the corpus."""
+    every = 2 + prints.count() // SAMPLE
+    return np.sort(np.array([r[0] for r in prints.select("fingerprint").where(
+        F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).collect()], dtype=np.int64)).view(np.uint64)
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values
     within ``max_bits`` of each other."""
     radius = max_bits // PIECES
-    # One in ``every`` values by hash: about SAMPLE of them, whatever the corpus.
-    every = 1 + prints.count() // SAMPLE
-    sample = np.sort(np.array([r[0] for r in prints.select("fingerprint").where(
-        F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).collect()], dtype=np.int64)).view(np.uint64)
+    sample = sample_fingerprints(prints)
     trees = [fit_tree(_piece(sample, p), radius, SHARD_SAMPLE) for p in range(PIECES)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

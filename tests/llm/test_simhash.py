@@ -77,3 +77,9 @@ def test_links_connect_all_close_fingerprints(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tree_is_fitted_on_a_part_of_the_fingerprints(spark):
+    from eventide.llm.simhash import sample_fingerprints
+
+    assert 300 < len(sample_fingerprints(spark.range(1000).withColumnRenamed("id", "fingerprint"))) < 700
