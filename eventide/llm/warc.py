@@ -123,7 +123,9 @@ class WarcReader(DataSourceReader):
             found = [f.path for f in files if f.base_name.endswith((".warc", ".warc.gz")) and f.size]
         return [_File(name) for name in sorted(found)]
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:       # Spark's stand-in where there are no files
+            return
         store, _ = _open_store(self.path)
         rows, held = [], 0
         with store.open_input_file(partition.value) as file:
