@@ -107,11 +107,19 @@ def train_forest(findings: DataFrame, dictionary: DataFrame, trees: int = 30, de
 def scan_secrets(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row per secret: ``doc_id``, ``start``, ``length``, the ``secret_sha256`` (the
     secret itself is not repeated) and the forest's ``chance``.  Candidates that the
-    forest takes for false positives are left out."""
-    dictionary = build_dictionary(docs, text).checkpoint()
-    forest = train_forest(findings, dictionary)
-    rated = forest.transform(measure_candidates(find_candidates(docs, doc_id, text, path), dictionary))
-    chance: Column = vector_to_array("probability")[1]
+    forest takes for false positives are left out.
+
+    A forest needs findings of both kinds.  Where all are secrets, so is every candidate;
+    without labelled secrets nothing is reported.  Further columns of ``docs`` are not
+    looked at, whatever their names."""
+    candidates = find_candidates(docs, doc_id, text, path).checkpoint()
+    kinds = {r[0] for r in findings.where("candidate is not null").select(F.col("is_secret").cast("int")).distinct().collect()} - {None}
+    if kinds == {0, 1}:
+        dictionary = build_dictionary(docs, text).checkpoint()
+        rated = train_forest(findings, dictionary).transform(measure_candidates(candidates, dictionary))
+        chance: Column = vector_to_array("probability")[1]
+    else:
+        rated, chance = candidates, F.lit(float(kinds == {1}))
     return (rated.select("doc_id", "start", F.length("candidate").alias("length"),
                          F.sha2(F.col("candidate").cast("binary"), 256).alias("secret_sha256"), chance.alias("chance"))
             .where(F.col("chance") >= SECRET))

@@ -47,3 +47,12 @@ def test_places_of_candidates(spark):
     assert len(got) == 4
     assert all(text[r.start:r.start + 40] == r.candidate for r in got if r.doc_id == 1)
     assert CANDIDATE
+
+
+def test_findings_of_one_kind_and_empty_tables(spark):
+    schema = "candidate string, before string, after string, path string, is_secret int"
+    docs = spark.createDataFrame([(1, f"token={made_up_value(1)}", "p")], "doc_id long, text string, source string")
+    scan = lambda d, rows: [r.doc_id for r in scan_secrets(d, spark.createDataFrame(rows, schema)).collect()]
+    some = findings(range(5))
+    assert scan(docs, []) == scan(docs, [f for f in some if not f[4]]) == scan(docs.limit(0), some) == []
+    assert scan(docs, [f for f in some if f[4]]) == [1]
