@@ -143,6 +143,8 @@ def test_command_line_runs_a_job_once(spark, sf001, capsys):
     assert main(["window_top_n", sf001, out]) == 0
     printed = capsys.readouterr().out
     assert "written to" in printed and "already complete" in printed
+    assert main(["window_top_n", sf001, tempfile.mkdtemp(prefix="eventide-cli-")]) == 1
+    assert "nothing was written" in capsys.readouterr().out
     assert_same_rows(spark.read.parquet(out), topn.WINDOW_TOP_N_SQL, sf001)
 
 
