@@ -45,18 +45,27 @@ def winnow(text: str, gram: int = GRAM, match: int = MATCH) -> tuple[np.ndarray,
     return picks >> np.uint64(32), _LOW - (picks & _LOW)
 
 
+PRINT = "array<struct<hash:bigint,position:bigint>>"
+
+
+def fingerprints(texts: pa.Array, gram: int = GRAM, match: int = MATCH) -> pa.Array:
+    """The fingerprint of each text, for code that already runs on Arrow batches."""
+    found = [winnow(t.as_py() or "", gram, match) for t in texts]
+    offsets = np.cumsum([0, *(len(h) for h, _ in found)])
+    values = [pa.array(np.concatenate([np.zeros(0, np.uint64), *side]).astype(np.int64)) for side in zip(*found, strict=True)]
+    values = values or [pa.array([], pa.int64())] * 2
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, names=["hash", "position"]))
+
+
 def fingerprint(text: Column, gram: int = GRAM, match: int = MATCH) -> Column:
     """The fingerprint of each text as an array of ``hash`` (32 bits) and ``position`` (of
     its first character, from 0).  It covers the whole text, as it is written.  Null and
     empty texts have an empty one; equal texts have equal ones.  Texts that share
     ``match`` characters in a row have a hash in common."""
 
-    @F.arrow_udf("array<struct<hash:bigint,position:bigint>>")
+    @F.arrow_udf(PRINT)
     def pick(texts: pa.Array) -> pa.Array:
-        found = [winnow(t.as_py() or "", gram, match) for t in texts]
-        offsets = np.cumsum([0, *(len(h) for h, _ in found)])
-        values = [pa.array(np.concatenate([np.zeros(0, np.uint64), *side]).astype(np.int64)) for side in zip(*found, strict=True)]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, names=["hash", "position"]))
+        return fingerprints(texts, gram, match)
 
     return pick(text)
 
