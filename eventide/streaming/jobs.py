@@ -20,16 +20,16 @@ from eventide.functions.columns import sliding_window_starts
 from eventide.operators.parsing import parse_lines
 from eventide.operators.ranking import top_n, top_n_report
 from eventide.operators.upsert import read_current, upsert
-from eventide.operators.windows import sessions, tumbling_count
+from eventide.operators.windows import tumbling_count
 from eventide.plans.ingest import DEFAULT_START_MS
 from eventide.plans.topn import url_views_sliding
 from eventide.plans.transforms import HOT_ROUTES, route_column
 from eventide.runtime import read_written, run_folder, ship_package, write_once
 from eventide.sources.streams import generated_click_stream, kafka_stream
 from eventide.sources.tables import read_stream, read_table
-from eventide.streaming import stateful, transforms as st
+from eventide.streaming import revisions, stateful, transforms as st
 from eventide.streaming.runner import run_until_caught_up
-from eventide.streaming.timers import RANKED_OUT, RankedWindowBuffer
+from eventide.streaming.timers import RELEASED, WindowBuffer
 
 
 def _spread(spark: SparkSession) -> Column:
@@ -138,12 +138,57 @@ def _partial_counts(spark: SparkSession, data_dir: str, base: str, count: Callab
     return read_written(spark, f"{base}/counts", count(spark.createDataFrame([], clicks.schema)).schema)
 
 
+def _to_table(spark: SparkSession, changes: DataFrame, base: str, keys: list[str], slot: str | None = None,
+              merge: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None) -> DataFrame:
+    """Merge the changes that a stream emits into a table by key, each micro-batch once,
+    and return the table.
+
+    ``merge`` makes the rows to write from a micro-batch and the table's slots it touches
+    (None at first).  ``slot`` is an expression for the slot of a row."""
+    table, slot = f"{base}/table", F.expr(slot) if slot else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if merge is None:
+            upsert(spark, batch, table, keys, version=batch_id, slot=slot)
+            return
+        batch.persist()
+        try:
+            touched = [r[0] for r in batch.select(slot.cast("long")).distinct().collect()]
+            old = read_current(spark, table, keys, before=batch_id, slots=touched)
+            upsert(spark, merge(batch, old), table, keys, version=batch_id, slot=slot)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(write)
+                        .option("checkpointLocation", f"{base}/_checkpoint"))
+    result = read_current(spark, table, keys)
+    if result is None:
+        result = spark.createDataFrame([], changes.schema)
+        return merge(result, None) if merge else result
+    return result
+
+
+# Windows are kept in the table by the hour.
+WINDOW_HOUR = "window_start_ms div 3600000"
+
+
 def stream_window_top_n(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 2) -> DataFrame:
-    """Top urls per 10 s window sliding every 5 s, over all clicks so far."""
-    counts = _partial_counts(spark, data_dir, _base(spark, "stream_window_top_n", out_dir), url_views_sliding)
-    views = counts.groupBy("window_start_ms", "window_end_ms", "url").agg(F.sum("views").alias("views"))
-    return top_n(views, ["window_start_ms"], "views", "url", n).select(
-        "window_start_ms", "window_end_ms", "rank", "url", "views")
+    """Top urls per 10 s window sliding every 5 s, each window once.
+
+    The counts of all windows stay in the checkpoint, so a click counts however late it
+    comes.  Counts that changed compete with the urls that lead their windows so far;
+    as counts only grow, no other url can take a place."""
+    counts = url_views_sliding(read_stream(spark, data_dir, "click_events"))
+    window = ["window_start_ms", "window_end_ms"]
+
+    def merge(changed: DataFrame, leaders: DataFrame | None) -> DataFrame:
+        if leaders is not None:
+            same = leaders.join(changed.select("window_start_ms").distinct(), "window_start_ms", "left_semi")
+            changed = changed.unionByName(same.select(changed.columns)).groupBy(*window, "url").agg(F.max("views").alias("views"))
+        return top_n(changed, ["window_start_ms"], "views", "url", n)
+
+    top = _to_table(spark, counts, _base(spark, "stream_window_top_n", out_dir), ["window_start_ms"], WINDOW_HOUR, merge)
+    return top.select(*window, "rank", "url", "views")
 
 
 def stream_window_top_n_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,12 +198,12 @@ def stream_window_top_n_report(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_tumbling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 5_000) -> DataFrame:
-    """Per-user page views per 5 s window, over all clicks so far."""
-    def count(clicks: DataFrame) -> DataFrame:
-        return tumbling_count(clicks.select("user_name", "ts_ms").dropna(), ["user_name"], "ts_ms", size_ms, "pv")
-
-    counts = _partial_counts(spark, data_dir, _base(spark, "stream_tumbling_user_pv", out_dir), count)
-    return counts.groupBy("window_start_ms", "window_end_ms", "user_name").agg(F.sum("pv").alias("pv"))
+    """Per-user page views per 5 s window, each window once.  Counts stay in the checkpoint,
+    so a click counts however late it comes."""
+    clicks = read_stream(spark, data_dir, "click_events").select("user_name", "ts_ms").dropna()
+    counts = tumbling_count(clicks, ["user_name"], "ts_ms", size_ms, "pv")
+    return _to_table(spark, counts, _base(spark, "stream_tumbling_user_pv", out_dir), ["window_start_ms", "user_name"], WINDOW_HOUR).select(
+        "window_start_ms", "window_end_ms", "user_name", "pv")
 
 
 def stream_tumbling_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 5_000) -> DataFrame:
@@ -176,14 +221,54 @@ def stream_tumbling_uv_pv(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_session_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 1_800_000) -> DataFrame:
-    """Per-user sessions with a 30 minute gap, over all clicks so far.  A late click
-    can join two sessions, so micro-batches keep counts per user and time."""
-    def count(clicks: DataFrame) -> DataFrame:
-        return clicks.select("user_name", "ts_ms").dropna().groupBy("user_name", "ts_ms").agg(F.count("*").alias("n"))
-
-    counts = _partial_counts(spark, data_dir, _base(spark, "stream_session_user_pv", out_dir), count)
-    each = counts.select("user_name", "ts_ms", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).drop("col")
-    return sessions(each, "user_name", "ts_ms", gap_ms).select("user_name", "session_start_ms", "session_end_ms", "pv")
+    """Per-user sessions with a 30 minute gap, each session once.  A user's sessions stay in
+    the checkpoint; a late click can lengthen one, or join two and so withdraw them."""
+    ship_package(spark)
+    active = revisions.activity(read_stream(spark, data_dir, "click_events"), gap_ms)
+    changes = revisions.revised(active, ["user_name"], ["first", "last", "clicks"], ["session_start_ms", "session_end_ms", "pv"],
+                                revisions.join_sessions(gap_ms))
+    return _to_table(spark, changes, _base(spark, "stream_session_user_pv", out_dir), ["user_name", "session_start_ms"]).select(
+        "user_name", "session_start_ms", "session_end_ms", "pv")
+
+
+def stream_connect_co_process(spark: SparkSession, data_dir: str, out_dir: str | None = None, timeout_ms: int = 3_600_000,
+                              max_disorder: str = "1 minute") -> DataFrame:
+    """Each click with the same user's next purchase within the timeout, or reported as timed
+    out; each click once.
+
+    Clicks and purchases wait in one state by user and six hours.  A click without a
+    purchase is reported when event time, less ``max_disorder``, passes its timeout; until
+    then it isn't in the table.  Rows count however late they come: a purchase that is
+    late, or earlier than the one found, corrects the report."""
+    ship_package(spark)
+    sides = []
+    for kind, (table, number) in enumerate([("purchase_events", "purchase_id"), ("click_events", "seq")]):
+        rows = read_stream(spark, data_dir, table).select("user_name", "ts_ms", F.lit(kind).alias("kind"), F.col(number).alias("id")).dropna()
+        sides.append(rows.withColumn("time", F.timestamp_millis("ts_ms")).withWatermark("time", max_disorder))
+    both = revisions.in_stretches(revisions.mark_timed(sides[0].unionByName(sides[1]).drop("time")), timeout_ms)
+    changes = revisions.revised(both.where("own = 1 or kind = 0"), ["user_name", "stretch"], ["kind", "id", "ts_ms"],
+                                ["click_seq", "click_ts_ms", "purchase_id", "purchase_ts_ms", "late"], revisions.next_purchases(timeout_ms))
+    found = _to_table(spark, changes, _base(spark, "stream_connect_co_process", out_dir), ["click_seq"])
+    late = F.col("late") == 1
+    return found.select("click_seq", "user_name", "click_ts_ms", F.when(~late, F.col("purchase_id")).alias("purchase_id"),
+                        F.when(~late, F.col("purchase_ts_ms")).alias("purchase_ts_ms"), late.alias("timed_out"))
+
+
+def stream_pattern_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            steps: tuple[str, ...] = ("product", "cart", "checkout"), within_ms: int = 600_000) -> DataFrame:
+    """Each user's consecutive clicks whose categories follow ``steps`` within ten minutes.
+
+    Clicks wait in state in time order, whatever order they come in.  A late click can
+    complete a sequence, or come between its steps and so withdraw it."""
+    ship_package(spark)
+    catalog = read_table(spark, data_dir, "page_catalog").select("url", "category")
+    kind = F.coalesce(F.array_position(F.array(*map(F.lit, steps)), F.col("category")), F.lit(0)) - 1
+    rows = (read_stream(spark, data_dir, "click_events").where("user_name is not null and ts_ms is not null")
+            .join(catalog, "url", "left").select("user_name", "ts_ms", "seq", kind.alias("kind")))
+    changes = revisions.revised(revisions.in_stretches(rows, within_ms), ["user_name", "stretch"], ["ts_ms", "seq", "kind", "own"],
+                                ["first_seq", "last_seq", "start_ts_ms", "end_ts_ms"], revisions.sequences(steps, within_ms))
+    return _to_table(spark, changes, _base(spark, "stream_pattern_sequence", out_dir), ["first_seq"]).select(
+        "user_name", "first_seq", "last_seq", "start_ts_ms", "end_ts_ms")
 
 
 def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, fn,
@@ -311,7 +396,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge)
                         .option("checkpointLocation", f"{base}/_checkpoint"))
-    cur = read_current(spark, f"{base}/counts")
+    cur = read_current(spark, f"{base}/counts", ["word"])
     return cur if cur is not None else spark.createDataFrame([], "word string, n bigint")
 
 
@@ -326,7 +411,7 @@ def user_pv_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         delta = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("b_pv"), F.max("seq").alias("b_seq"),
                                                F.max("ts_ms").alias("b_ts"))
         table = f"{base}/users"
-        cur = read_current(spark, table, before=batch_id)
+        cur = read_current(spark, table, ["user_name"], before=batch_id)
         if cur is None:
             merged = delta.select("user_name", F.col("b_pv").alias("pv"), F.col("b_seq").alias("last_seq"),
                                   F.col("b_ts").alias("last_ts_ms"))
@@ -338,7 +423,7 @@ def user_pv_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         upsert(spark, merged, table, ["user_name"], version=batch_id)
 
     run_until_caught_up(src.writeStream.foreachBatch(merge).option("checkpointLocation", f"{base}/_checkpoint"))
-    cur = read_current(spark, f"{base}/users")
+    cur = read_current(spark, f"{base}/users", ["user_name"])
     return cur if cur is not None else spark.createDataFrame(
         [], "user_name string, pv bigint, last_seq bigint, last_ts_ms bigint")
 
@@ -401,15 +486,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          size_ms: int = 10_000, slide_ms: int = 5_000,
-                         max_disorder: str = st.DEFAULT_DISORDER, bucket_ms: int = 600_000) -> DataFrame:
-    """Every url's views per sliding window, ranked, released once when event
-    time passes the window end; each window's buffer is then cleared.
-
-    State keys are ``bucket_ms``-wide groups of window ends, so one Python
-    call handles many windows.  Only the windows still open (the allowed
-    disorder) are active keys; on a large stream set ``bucket_ms`` to the
-    slide so every open window is its own key and the input spreads over
-    more tasks.  Timers and list state need the RocksDB state store, which
+                         max_disorder: str = "1 minute", bucket_ms: int = 600_000) -> DataFrame:
+    """Every url's views per sliding window, ranked, released once event time, less
+    ``max_disorder``, passes the window end; the window's buffer is then cleared.
+
+    A click for a window that was released before starts a new buffer.  It is released at
+    once, and its counts are added to those of the window in the table, so no click is
+    lost however late it comes.
+
+    State keys are ``bucket_ms``-wide groups of window ends, so one Python call handles many
+    windows; on a large stream set ``bucket_ms`` to the slide, which spreads the open
+    windows over more tasks.  Timers and list state need the RocksDB state store, which
     this job selects while it runs.
     """
     ship_package(spark)
@@ -419,24 +506,26 @@ def ranked_window_buffer(spark: SparkSession, data_dir: str, out_dir: str | None
     from eventide.streaming import timers
 
     cloudpickle.register_pickle_by_value(timers)
-    base = _base(spark, "ranked_window_buffer", out_dir)
-    # Lateness is decided per window: a row counts while its window is open,
-    # so the watermark follows each row's window end (its last millisecond).
-    s = read_stream(spark, data_dir, "click_events").filter(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
-    s = s.withColumn("_start", F.explode(sliding_window_starts("ts_ms", size_ms, slide_ms)))
-    s = s.select((F.col("_start") + F.lit(size_ms)).alias("window_end_ms"), "url")
-    s = (s.withColumn("window_time", F.timestamp_millis(F.col("window_end_ms") - F.lit(1)))
-          .withWatermark("window_time", max_disorder))
-    s = s.withColumn("_bucket", F.col("window_end_ms") - F.pmod(F.col("window_end_ms"), F.lit(bucket_ms)))
-    out = s.groupBy("_bucket").transformWithStateInPandas(
-        RankedWindowBuffer(), RANKED_OUT, "append", "EventTime")
+    rows = read_stream(spark, data_dir, "click_events").select("url", "ts_ms").dropna()
+    rows = rows.withColumn("time", F.timestamp_millis("ts_ms")).withWatermark("time", max_disorder)
+    ends = rows.select("url", F.explode(sliding_window_starts("ts_ms", size_ms, slide_ms)).alias("start"))
+    counts = revisions.add_up(ends.select((F.col("start") + size_ms).alias("window_end_ms"), "url"), ["window_end_ms", "url"], {"views": ("window_end_ms", "count")})
+    counts = revisions.mark_timed(counts).withColumn("_bucket", F.col("window_end_ms") - F.pmod(F.col("window_end_ms"), F.lit(bucket_ms)))
+    released = counts.groupBy("_bucket").transformWithStateInPandas(WindowBuffer(), RELEASED, "update", "EventTime")
+
+    def merge(new: DataFrame, old: DataFrame | None) -> DataFrame:
+        if old is not None:
+            same = old.join(new.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
+            new = new.unionByName(same.select(new.columns)).groupBy("window_end_ms", "url").agg(F.sum("views").alias("views"))
+        return top_n(new, ["window_end_ms"], "views", "url", None)
+
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        _to_files(out, base, "ranked")
+        table = _to_table(spark, released, _base(spark, "ranked_window_buffer", out_dir), ["window_end_ms"], "window_end_ms div 3600000", merge)
     finally:
         spark.conf.set(STATE_STORE, before)
-    return _read(spark, f"{base}/ranked", RANKED_OUT)
+    return table.select("window_end_ms", "url", "views", "rank")
 
 
 STREAM_TEXT_LINES_SQL = "SELECT line_id, value FROM text_lines"

@@ -1,13 +1,10 @@
 """Keyed state with event-time timers (``transformWithStateInPandas``).
 
-:class:`RankedWindowBuffer` buffers per-url counts of sliding windows.  State
-is keyed by a coarse bucket of window ends (ten minutes by default), so a
-micro-batch makes one Python call per bucket rather than per window.  A key
-keeps one event-time timer at or before its earliest buffered window end.
-When it fires, every buffered window whose end the watermark has passed is
-summed per url, ranked (views descending, url ascending), emitted once and
+:class:`WindowBuffer` buffers url counts of sliding windows under their window end.  State
+is keyed by a coarse bucket of window ends, so a micro-batch makes one Python call per
+bucket rather than per window.  A timer waits for the earliest buffered window end.  When
+it fires, every buffered window whose end the watermark has passed is released and
 removed from the buffer, and a timer is set for the earliest window left.
-No state outlives its window.
 """
 
 from __future__ import annotations
@@ -15,58 +12,42 @@ from __future__ import annotations
 from typing import Iterator
 
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-RANKED_OUT = StructType([StructField("window_end_ms", LongType()), StructField("url", StringType()),
-                         StructField("views", LongType()), StructField("rank", IntegerType())])
-BUFFER_SCHEMA = StructType([StructField("window_end_ms", LongType()), StructField("url", StringType()),
-                            StructField("views", LongType())])
+RELEASED = StructType([StructField("window_end_ms", LongType()), StructField("url", StringType()), StructField("views", LongType())])
 
 
-class RankedWindowBuffer(StatefulProcessor):
-    """Buffer url counts under their window end; release each window ranked
-    once event time passes its end, then drop it from the buffer."""
+class WindowBuffer(StatefulProcessor):
+    """Buffer url counts (``window_end_ms``, ``url``, ``views``) and release each window's once event
+    time passes its end."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("url_counts", BUFFER_SCHEMA)
+        self.buffer = handle.getListState("url_counts", RELEASED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator["object"]:
         import pandas as pd
 
-        parts = [pdf.groupby(["window_end_ms", "url"], sort=False).size() for pdf in rows]
-        if not parts:
-            return iter([])
-        counts = pd.concat(parts).groupby(level=[0, 1]).sum()
+        counts = pd.concat([pdf[RELEASED.names] for pdf in rows]).groupby(["window_end_ms", "url"])["views"].sum()
         if len(counts):
-            self.buffer.appendList([(int(e), str(u), int(n)) for (e, u), n in counts.items()])
-            self.handle.registerTimer(int(counts.index.get_level_values(0).min()))
+            self.buffer.appendList([(int(end), url, int(n)) for (end, url), n in counts.items()])
+            self.handle.registerTimer(int(counts.index[0][0]))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator["object"]:
         import pandas as pd
 
-        watermark = timerValues.getCurrentWatermarkInMs()
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        limit = max(watermark, fired)
-        items = list(self.buffer.get())
-        if not items:
-            return
-        pdf = pd.DataFrame(items, columns=["window_end_ms", "url", "views"])
-        due = pdf["window_end_ms"] <= limit
-        keep = pdf[~due]
-        done = pdf[due]
-        if not len(done):
+        passed = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        counts = pd.DataFrame(list(self.buffer.get()), columns=RELEASED.names)
+        due = counts["window_end_ms"] <= passed
+        if not due.any():
             return
         self.buffer.clear()
-        if len(keep):
-            self.buffer.put([(int(e), str(u), int(n)) for e, u, n in keep.itertuples(index=False)])
-            self.handle.registerTimer(int(keep["window_end_ms"].min()))
-        agg = done.groupby(["window_end_ms", "url"], as_index=False)["views"].sum()
-        agg = agg.sort_values(["window_end_ms", "views", "url"], ascending=[True, False, True], kind="stable")
-        agg["rank"] = (agg.groupby("window_end_ms").cumcount() + 1).astype("int32")
-        agg["views"] = agg["views"].astype("int64")
-        yield agg[["window_end_ms", "url", "views", "rank"]]
+        later = counts[~due]
+        if len(later):
+            self.buffer.put([(int(end), url, int(n)) for end, url, n in later.itertuples(index=False)])
+            self.handle.registerTimer(int(later["window_end_ms"].min()))
+        yield counts[due].groupby(["window_end_ms", "url"], as_index=False)["views"].sum()
 
     def close(self) -> None:
         pass

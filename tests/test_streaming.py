@@ -72,6 +72,9 @@ def test_stream_text_lines_restart(spark, sf001):
     ("stream_table_view", sql.SQL_SELECT_SQL),
     ("stream_count_window", rolling.COUNT_WINDOW_SQL),
     ("stream_global_window", rolling.GLOBAL_WINDOW_SQL),
+    ("stream_window_top_n", topn.WINDOW_TOP_N_SQL),
+    ("stream_tumbling_user_pv", windowed.TUMBLING_USER_PV_SQL),
+    ("stream_session_user_pv", windowed.SESSION_USER_PV_SQL),
 ])
 def test_click_streams_equal_batch_across_restart(spark, sf001, name, statement):
     df = _restart_run(spark, sf001, "click_events", getattr(jobs, name))
@@ -164,27 +167,76 @@ def test_stream_union_watermark_is_minimum_of_inputs(spark, sf001):
     assert df.filter(F.col("watermark_ms").isNotNull()).count() == 0
 
 
-def test_ranked_window_buffer_releases_each_window_once(spark):
-    """Made-up clicks in two files: windows close as event time advances, are
-    ranked once, and the late file's far-future click closes the rest."""
+CLICK = "seq long, user_name string, url string, ts_ms long"
+
+
+def _arrive(spark, live, table, rows, schema=CLICK):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{live}/{table}.parquet")
+
+
+def test_ranked_window_buffer_releases_windows_and_keeps_late_clicks(spark):
+    """Made-up clicks in three files: windows close as event time advances; a click five hours
+    late is added to a window that was released before."""
     live = tempfile.mkdtemp(prefix="eventide-timer-")
     out = tempfile.mkdtemp(prefix="eventide-timer-out-")
-    schema = "seq long, user_name string, url string, ts_ms long"
-    first = [(1, "u", "/a", 1000), (2, "u", "/b", 2000), (3, "v", "/a", 6000), (4, "v", None, 6500),
-             (5, "w", "/c", 7000), (6, "w", "/a", 12000)]
-    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(f"{live}/click_events.parquet")
-    jobs.ranked_window_buffer(spark, live, out_dir=out, max_disorder="0 seconds")
-    spark.createDataFrame([(7, "x", "/z", 10_000_000)], schema).coalesce(1).write.mode("append").parquet(
-        f"{live}/click_events.parquet")
-    got = jobs.ranked_window_buffer(spark, live, out_dir=out, max_disorder="0 seconds")
-    rows = sorted((r["window_end_ms"], r["rank"], r["url"], r["views"]) for r in got.collect()
-                  if r["window_end_ms"] < 10_000_000)
-    assert rows == [
-        (5000, 1, "/a", 1), (5000, 2, "/b", 1),
-        (10000, 1, "/a", 2), (10000, 2, "/b", 1), (10000, 3, "/c", 1),
-        (15000, 1, "/a", 2), (15000, 2, "/c", 1),
-        (20000, 1, "/a", 1),
-    ]
+
+    def run(rows):
+        _arrive(spark, live, "click_events", rows)
+        got = jobs.ranked_window_buffer(spark, live, out_dir=out, max_disorder="0 seconds")
+        return sorted((r["window_end_ms"], r["rank"], r["url"], r["views"]) for r in got.collect())
+
+    first = run([(1, "u", "/a", 1000), (2, "u", "/b", 2000), (3, "v", "/a", 6000), (4, "v", None, 6500),
+                 (5, "w", "/c", 7000), (6, "w", "/a", 12000)])
+    assert first == [(5000, 1, "/a", 1), (5000, 2, "/b", 1), (10000, 1, "/a", 2), (10000, 2, "/b", 1), (10000, 3, "/c", 1)]
+    closed = first + [(15000, 1, "/a", 2), (15000, 2, "/c", 1), (20000, 1, "/a", 1)]
+    assert run([(7, "x", "/z", 5 * 3_600_000)]) == closed
+    late = run([(8, "x", "/c", 7500), (9, "x", "/c", 7600)])
+    assert late == closed[:2] + [(10000, 1, "/c", 3), (10000, 2, "/a", 2), (10000, 3, "/b", 1), (15000, 1, "/c", 3), (15000, 2, "/a", 2), closed[-1]]
+
+
+def test_late_click_joins_two_sessions(spark):
+    """Made-up clicks: two sessions are reported, then one click between them arrives."""
+    live, out = tempfile.mkdtemp(prefix="eventide-join-"), tempfile.mkdtemp(prefix="eventide-join-out-")
+    minute = 60_000
+    found = []
+    for rows in ([(1, "u", "/a", 0), (2, "u", "/b", 50 * minute), (3, "v", "/b", 5)], [(4, "u", None, 25 * minute)], [(5, "u", "/a", -40 * minute)]):
+        _arrive(spark, live, "click_events", rows)
+        got = jobs.stream_session_user_pv(spark, live, out_dir=out).where("user_name = 'u'")
+        found.append(sorted((r.session_start_ms // minute, r.session_end_ms // minute, r.pv) for r in got.collect()))
+    assert found == [[(0, 30, 1), (50, 80, 1)], [(0, 80, 3)], [(-40, -10, 1), (0, 80, 3)]]
+
+
+def test_waiting_clicks_time_out_and_are_corrected(spark):
+    """Made-up clicks and purchases: a timeout is reported after a restart, then a late
+    purchase takes its place, and an even earlier one takes that one's."""
+    live, out = tempfile.mkdtemp(prefix="eventide-wait-"), tempfile.mkdtemp(prefix="eventide-wait-out-")
+    hour, day = 3_600_000, 86_400_000
+    buy = "purchase_id long, seq long, user_name string, url string, ts_ms long, amount_cents long, currency string"
+
+    def run(clicks, purchases):
+        _arrive(spark, live, "click_events", [(n, user, "/a", at) for n, user, at in clicks])
+        _arrive(spark, live, "purchase_events", [(n, n, user, "/a", at, 1, "EUR") for n, user, at in purchases], buy)
+        got = jobs.stream_connect_co_process(spark, live, out_dir=out, max_disorder="0 seconds")
+        return sorted((r.click_seq, r.purchase_id, r.timed_out) for r in got.collect())
+
+    assert run([(1, "u", 6 * hour - 5), (2, "v", 0), (1, "u", 6 * hour - 5)], [(7, "v", hour), (8, "w", 5)]) == [(2, 7, False)]
+    assert run([(3, "x", day)], [(9, "x", day - 1)]) == [(1, None, True), (2, 7, False)]
+    assert run([(4, "x", day)], [(10, "u", 7 * hour - 5)]) == [(1, 10, False), (2, 7, False)]
+    assert run([(4, "x", day)], [(12, "u", 6 * hour), (11, "u", 6 * hour), (13, "u", 0)]) == [(1, 11, False), (2, 7, False)]
+
+
+def test_pattern_sequences_follow_late_clicks(spark, sf001, odd):
+    """The live result equals the batch one with clicks arriving in reverse order."""
+    from eventide.plans import joins
+
+    for folder in (sf001, odd):
+        live, out = tempfile.mkdtemp(prefix="eventide-steps-"), tempfile.mkdtemp(prefix="eventide-steps-out-")
+        spark.read.parquet(f"{folder}/page_catalog.parquet").write.parquet(f"{live}/page_catalog.parquet")
+        files = _split_by_seq(spark, folder, "click_events", 3)
+        for n in range(1, 4):
+            _release(files[::-1], n, live, "click_events")
+            got = jobs.stream_pattern_sequence(spark, live, out_dir=out)
+        assert_same_rows(got, joins.PATTERN_SEQUENCE_SQL, folder)
 
 
 def test_stream_previous_click_restart(spark, sf001):
