@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sliding_url_views": windowed.sliding_url_views,
     "session_user_pv": windowed.session_user_pv,
     "count_window": rolling.count_window,
+    "sliding_count_window": rolling.sliding_count_window,
     "global_window": rolling.global_window,
     "window_all": windowed.window_all,
     "word_count": text.word_count,
@@ -108,6 +109,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revenue_cube": reports.revenue_cube,
     "stream_tumbling_uv_pv": streams.stream_tumbling_uv_pv,
     "stream_window_top_n_report": streams.stream_window_top_n_report,
+    "stream_connect_co_process": streams.stream_connect_co_process,
+    "stream_pattern_sequence": streams.stream_pattern_sequence,
+    "stream_running_leader": streams.stream_running_leader,
     "stream_previous_click": streams.stream_previous_click,
     "stream_count_window": streams.stream_count_window,
     "stream_global_window": streams.stream_global_window,

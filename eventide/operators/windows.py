@@ -113,17 +113,23 @@ def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms:
                 .drop("_sb", "_local_idx", "rows_before"))
 
 
-def count_windows(df: DataFrame, key: str, order_col: str, size: int,
-                  aggs: Iterable[Column], rows_per_bucket: int | None = None) -> DataFrame:
-    """Groups of ``size`` consecutive rows per key (rows 1..size, size+1..2size,
-    ...), in ``order_col`` order; an incomplete last group is withheld.
+def count_windows(df: DataFrame, key: str, order_col: str, size: int, aggs: Iterable[Column],
+                  rows_per_bucket: int | None = None, slide: int | None = None) -> DataFrame:
+    """Windows of ``size`` consecutive rows per key in ``order_col`` order, a new one beginning
+    every ``slide`` rows (by default ``size``, so that none overlap).  Windows that the key's
+    rows don't fill are withheld.
 
     Row numbers come from the bucketed running count, so a hot key is numbered
-    in parallel; the groups are then an ordinary aggregate.
+    in parallel; the windows are then an ordinary aggregate, to which each row goes
+    once for every window that holds it.
     """
-    kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    numbered = running(df, [key], [order_col], [Agg("_rn", "count", F.lit(1))], **kw)
-    numbered = numbered.withColumn("window_no", F.expr(f"(_rn - 1) div {size} + 1"))
-    return (numbered.groupBy(key, "window_no")
+    slide = slide or size
+    numbered = running(df, [key], [order_col], [Agg("_rn", "count", F.lit(1))], rows_per_bucket=rows_per_bucket)
+    first, last = f"(greatest(_rn - {size}, 0) + {slide - 1}) div {slide} + 1", f"(_rn - 1) div {slide} + 1"
+    if slide == size:
+        placed = numbered.withColumn("window_no", F.expr(last))
+    else:       # with gaps between windows, some rows are in none
+        placed = numbered.where(f"{first} <= {last}").withColumn("window_no", F.explode(F.expr(f"sequence({first}, {last})")))
+    return (placed.groupBy(key, "window_no")
             .agg(F.count(F.lit(1)).alias("_rows"), *aggs)
             .filter(F.col("_rows") == size).drop("_rows"))

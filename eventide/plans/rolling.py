@@ -114,15 +114,21 @@ def keyed_state_previous(spark: SparkSession, data_dir: str) -> DataFrame:
                      (F.col("ts_ms") - F.col("_prev.ts_ms")).alias("gap_ms"))
 
 
-def count_window(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def count_window(spark: SparkSession, data_dir: str, size: int = 5, slide: int | None = None) -> DataFrame:
     """Every ``size`` consecutive clicks of a user as one group; an incomplete
     last group is withheld."""
     out = count_windows(_clicks_with_user(spark, data_dir), "user_name", "seq", size, [
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-        F.count_distinct("url").alias("distinct_urls")])
+        F.count_distinct("url").alias("distinct_urls")], slide=slide)
     return out.select("user_name", "window_no", "first_seq", "last_seq", "distinct_urls")
 
 
+def sliding_count_window(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
+    """After every ``slide`` further clicks of a user, the user's latest ``size`` clicks as one
+    group."""
+    return count_window(spark, data_dir, size, slide)
+
+
 def global_window(spark: SparkSession, data_dir: str, every: int = 5) -> DataFrame:
     """One endless window per user, reporting running totals every ``every`` clicks."""
     df = running(_clicks_with_user(spark, data_dir), ["user_name"], ["seq"], [
@@ -212,6 +218,18 @@ SELECT user_name, CAST(window_no AS BIGINT) AS window_no, min(seq) AS first_seq,
 FROM n GROUP BY user_name, window_no HAVING count(*) = 5
 """
 
+SLIDING_COUNT_WINDOW_SQL = """
+WITH n AS (
+  SELECT user_name, seq, url, row_number() OVER (PARTITION BY user_name ORDER BY seq) AS rn
+  FROM click_events WHERE user_name IS NOT NULL),
+ends AS (SELECT user_name, rn AS last_rn, (rn - {size}) // {slide} + 1 AS window_no FROM n
+         WHERE rn >= {size} AND (rn - {size}) % {slide} = 0)
+SELECT user_name, CAST(window_no AS BIGINT) AS window_no, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT url) AS distinct_urls
+FROM ends JOIN n USING (user_name) WHERE rn BETWEEN last_rn - {size} + 1 AND last_rn GROUP BY user_name, window_no
+"""
+SLIDING_COUNT_WINDOW_5_2_SQL = SLIDING_COUNT_WINDOW_SQL.format(size=5, slide=2)
+
 GLOBAL_WINDOW_SQL = """
 WITH n AS (
   SELECT user_name, seq,

@@ -77,10 +77,11 @@ def ship_package(spark: SparkSession) -> None:
 _PUBLISHED = "part string, folder string"
 
 
-def published(spark: SparkSession, table: str) -> dict[str, str]:
-    """Folder of each finished part of ``table``."""
+def published(spark: SparkSession, table: str, part: object = None) -> dict[str, str]:
+    """Folder of each finished part of ``table``, or of one part alone."""
     try:
-        rows = spark.read.schema(_PUBLISHED).parquet(f"{table}/published").groupBy("part").agg(F.min("folder")).collect()
+        rows = (spark.read.schema(_PUBLISHED).parquet(f"{table}/published/{'*' if part is None else f'part-{part}'}")
+                .groupBy("part").agg(F.min("folder")).collect())
     except AnalysisException:       # nothing was published yet
         return {}
     return {part: folder for part, folder in rows}
@@ -97,16 +98,16 @@ def write_once(df: DataFrame, table: str, partition_by: list[str] | None = None,
     number as ``part``: a replayed micro-batch finds its part and keeps it.
     """
     spark, table = df.sparkSession, table.rstrip("/")
-    if str(part) in published(spark, table):
+    if published(spark, table, part):
         return False
     folder = f"{table}/data/{uuid.uuid4().hex}"
     df.write.partitionBy(*(partition_by or [])).parquet(folder)
-    spark.createDataFrame([(str(part), folder)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table}/published")
+    spark.createDataFrame([(str(part), folder)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table}/published/part-{part}")
     return True
 
 
-def read_written(spark: SparkSession, table: str, schema: StructType | str, but: object = None) -> DataFrame:
-    """All finished parts of ``table``, ``but`` one if given; no rows if there are
-    none."""
-    folders = [folder for part, folder in sorted(published(spark, table.rstrip("/")).items()) if part != str(but)]
+def read_written(spark: SparkSession, table: str, schema: StructType | str, but: object = None, only: object = None) -> DataFrame:
+    """All finished parts of ``table``, ``but`` one or ``only`` one if given; no rows if there
+    are none."""
+    folders = [folder for part, folder in sorted(published(spark, table.rstrip("/"), only).items()) if part != str(but)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

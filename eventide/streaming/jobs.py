@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from eventide.functions.columns import sliding_window_starts
 from eventide.operators.parsing import parse_lines
+from eventide.operators.prefix import Agg, running
 from eventide.operators.ranking import top_n, top_n_report
 from eventide.operators.upsert import read_current, upsert
 from eventide.operators.windows import tumbling_count
@@ -296,6 +297,38 @@ def stream_rolling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | No
                   max_files_per_trigger=max_files_per_trigger)
 
 
+def stream_running_leader(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """After each click, the user with the most page views so far; the newest record wins ties.
+
+    Counts are kept by user, over all tasks.  A micro-batch's records are then put in
+    order in ranges of arrival, and the leader of all earlier ones is carried on."""
+    ship_package(spark)
+    base, record = _base(spark, "stream_running_leader", out_dir), ["pv", "seq", "user_name"]
+    src = read_stream(spark, data_dir, "click_events", max_files_per_trigger).where("user_name is not null")
+    counted = src.groupBy("user_name").applyInPandasWithState(
+        stateful.rolling_pv, stateful.ROLLING_PV_OUT, stateful.ROLLING_PV_STATE, "append", GroupStateTimeout.NoTimeout)
+    schema = "seq long, leader struct<pv:bigint,seq:bigint,user_name:string>"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            best = running(batch, [], ["seq", "pv"], [Agg("leader", "max", F.struct(*record))], bucket_on="seq")
+            before = read_current(spark, f"{base}/leader", ["job"], before=batch_id)
+            if before is not None:
+                held = before.first()
+                best = best.withColumn("leader", F.greatest("leader", F.struct(*(F.lit(held[c]).cast(batch.schema[c].dataType).alias(c) for c in record))))
+            write_once(best.select("seq", "leader"), f"{base}/rows", part=batch_id)
+            last = read_written(spark, f"{base}/rows", schema, only=batch_id).agg(F.max("leader").alias("leader")).where("leader is not null")
+            upsert(spark, last.select(F.lit(0).alias("job"), "leader.*"), f"{base}/leader", ["job"], version=batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(counted.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/rows", schema).select(
+        "seq", F.col("leader.user_name").alias("leader_user"), F.col("leader.pv").alias("leader_pv"))
+
+
 def stream_rolling_cart_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Running quantity total per user, one output per cart update."""

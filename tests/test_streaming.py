@@ -75,6 +75,7 @@ def test_stream_text_lines_restart(spark, sf001):
     ("stream_window_top_n", topn.WINDOW_TOP_N_SQL),
     ("stream_tumbling_user_pv", windowed.TUMBLING_USER_PV_SQL),
     ("stream_session_user_pv", windowed.SESSION_USER_PV_SQL),
+    ("stream_running_leader", rolling.RUNNING_LEADER_SQL),
 ])
 def test_click_streams_equal_batch_across_restart(spark, sf001, name, statement):
     df = _restart_run(spark, sf001, "click_events", getattr(jobs, name))
