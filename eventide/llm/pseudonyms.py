@@ -4,9 +4,14 @@ Card numbers, bank accounts, phone numbers, social security numbers, IP addresse
 dates and e-mail names are found by form and checked (check digits, ranges,
 calendar).  Each is then permuted within the set of values of the same format by
 a keyed Feistel network: a card number stays a valid card number of the same
-issuer, a date a date.  Equal values get equal pseudonyms in every document, so
-records stay linked, and different values stay different.  Only holders of the
-key can go back.
+issuer, a date a date.  Equal values get equal pseudonyms in every document, however
+they are written, so records stay linked, and different values stay different.  Only
+holders of the key can go back.
+
+Phone numbers are compared by country and digits, North American ones with or without
+their country code.  Dates are compared by day.  They keep whether day and month have one
+digit or two, and whether the day is above 12, so that a pseudonym is read in the same
+order as the date was.
 """
 
 from __future__ import annotations
@@ -15,8 +20,11 @@ import datetime as dt
 import hashlib
 import math
 import re
+import secrets
+import warnings
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +35,10 @@ from eventide.runtime import ship_package
 # Session setting with the key; pseudonyms are only as secret as it is.
 KEY_CONF = "eventide.pseudonyms.key"
 ROUNDS = 10
-FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
-# Days that can't be read day first when they are written month first.
-LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if dt.date.fromordinal(n).day > 12]
+FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
+# Country codes of two digits; besides 1 and 7, all others have three.
+SHORT_CODES = {20, 27, 30, 31, 32, 33, 34, 36, 39, 40, 41, 43, 44, 45, 46, 47, 48, 49, 51, 52, 53, 54, 55, 56, 57, 58,
+               60, 61, 62, 63, 64, 65, 66, 81, 82, 84, 86, 90, 91, 92, 93, 94, 95, 98}
 
 DIGITS = "0123456789"
 _CLASSES = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -78,22 +87,29 @@ class Feistel:
                 return value
 
 
-def permute_characters(move: Callable[[int, int, str], int], text: str, label: str) -> str:
-    """Permute ``text`` among the texts with a digit, small or capital letter in
-    the same places; other characters stay.  ``move`` is a method of a Feistel
-    network."""
-    kinds = [next((c for c in _CLASSES if ch in c), ch) for ch in text]
+Move = Callable[[int, int, str], int]
+
+
+def permute_among(move: Move, text: str, sets: list[str], label: str) -> str:
+    """Permute ``text`` among the texts with a character of the same set in each place.
+    ``move`` is a method of a Feistel network."""
     number, size = 0, 1
-    for ch, kind in zip(text, kinds, strict=True):
-        number, size = number * len(kind) + kind.index(ch), size * len(kind)
-    number = move(number, size, f"{label}:{''.join(k[0] for k in kinds)}")
+    for ch, of in zip(text, sets, strict=True):
+        number, size = number * len(of) + of.index(ch), size * len(of)
+    number = move(number, size, f"{label}:{''.join(of[0] for of in sets)}")
     out = []
-    for kind in reversed(kinds):
-        number, at = divmod(number, len(kind))
-        out.append(kind[at])
+    for of in reversed(sets):
+        number, at = divmod(number, len(of))
+        out.append(of[at])
     return "".join(reversed(out))
 
 
+def permute_characters(move: Move, text: str, label: str) -> str:
+    """Permute ``text`` among the texts with a digit, small or capital letter in
+    the same places; other characters stay."""
+    return permute_among(move, text, [next((c for c in _CLASSES if ch in c), ch) for ch in text], label)
+
+
 def luhn_digit(digits: str) -> str:
     """Check digit that completes a card number."""
     doubled = [int(d) * 2 if i % 2 == 0 else int(d) for i, d in enumerate(reversed(digits))]
@@ -112,9 +128,6 @@ def _refill(shape: str, characters: str) -> str:
     return "".join(next(source) if ch.isalnum() else ch for ch in shape)
 
 
-Move = Callable[[int, int, str], int]
-
-
 def _card(move: Move, found: str) -> str | None:
     digits = re.sub(r"\D", "", found)
     if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
@@ -140,44 +153,65 @@ def _address(move: Move, found: str) -> str | None:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
+def _looks(day: dt.date) -> tuple[bool, bool, bool]:
+    """What a date keeps: digits of day and month, and whether the day could be a month."""
+    return day.day < 10, day.month < 10, day.day > 12
+
+
+@cache
+def _alike(looks: tuple[bool, bool, bool]) -> list[dt.date]:
+    """All dates that look so."""
+    days = map(dt.date.fromordinal, range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1))
+    return [day for day in days if _looks(day) == looks]
+
+
 def _date(move: Move, found: str) -> str | None:
     """Year first with dashes, day first with dots or slashes, or month first with
-    slashes if it can't be day first.  The last are permuted among themselves, so that
-    no pseudonym can be read in two ways."""
+    slashes if it can't be day first."""
     parts, mark = re.split(r"\D", found), re.search(r"\D", found)[0]
-    year, month, day = map(int, parts if len(parts[0]) == 4 else parts[::-1])
-    month_first = mark == "/" and month > 12
-    if month_first:
-        month, day = day, month
+    order = [0, 1, 2] if len(parts[0]) == 4 else [2, 1, 0]      # places of year, month and day
+    if mark == "/" and int(parts[1]) > 12:
+        order = [2, 0, 1]
     try:
-        at = dt.date(year, month, day).toordinal()
+        day = dt.date(*(int(parts[at]) for at in order))
     except ValueError:
         return None
-    if not FIRST_DAY <= at <= LAST_DAY:
+    if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    if month_first:
-        new = dt.date.fromordinal(LATE_DAYS[move(bisect_left(LATE_DAYS, at), len(LATE_DAYS), "month first")])
-        return f"{new.month:0{len(parts[0])}d}/{new.day}/{new.year}"
-    new = dt.date.fromordinal(FIRST_DAY + move(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    width = min(2, *(len(p) for p in parts))        # 05.03.1999 or 5.3.1999
-    out = [f"{new.year:04d}", f"{new.month:0{width}d}", f"{new.day:0{width}d}"]
-    return mark.join(out if len(parts[0]) == 4 else out[::-1])
+    alike = _alike(_looks(day))
+    new = alike[move(bisect_left(alike, day), len(alike), f"date{_looks(day)}")]
+    out = list(parts)
+    for at, value in zip(order, (new.year, new.month, new.day), strict=True):
+        out[at] = f"{value:0{len(parts[at])}d}"
+    return mark.join(out)
 
 
 def _phone(move: Move, found: str) -> str | None:
+    """Country code and digit count stay, and so does whether the number, and in North
+    America its exchange, starts with 0 or 1, as no valid one does."""
     digits = re.sub(r"\D", "", found)
     if not 9 <= len(digits) <= 15:
         return None
-    # The country code, up to the first separator, stays.
-    kept = len(re.match(r"\+(\d{1,3})(?=\D)|", found)[1] or "")
-    return _refill(found, digits[:kept] + permute_characters(move, digits[kept:], "phone" + digits[:kept]))
+    if not found.startswith("+"):
+        code, number = "1", digits
+    else:
+        code = digits[:1 if digits[0] in "17" else 2 if int(digits[:2]) in SHORT_CODES else 3]
+        number = digits[len(code):]
+    starts = [0, 3] if code == "1" and len(number) == 10 else [0]
+    sets = [(("01", "23456789")[ch > "1"] if n in starts else DIGITS) for n, ch in enumerate(number)]
+    new = permute_among(move, number, sets, "phone" + code)
+    return _refill(found, digits[:len(digits) - len(number)] + new)
 
 
 def _social(move: Move, found: str) -> str | None:
-    digits = found.replace("-", "")
-    if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000":
+    """Area 001 to 899 but 666, group 01 to 99, serial 0001 to 9999."""
+    area, group, serial = map(int, found.split("-"))
+    if area in (0, 666) or area > 899 or not group or not serial:
         return None
-    return _refill(found, permute_characters(move, digits, "ssn"))
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    rest, serial = divmod(move(place, 898 * 99 * 9999, "ssn"), 9999)
+    area, group = divmod(rest, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
 def _mail(move: Move, found: str) -> str:
@@ -253,7 +287,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's id and text with pseudonyms for personal data, under the key
-    in ``eventide.pseudonyms.key``."""
+    in ``eventide.pseudonyms.key``.  Without one, a random key is used for this run alone:
+    its pseudonyms are linked with each other, but not with those of other runs."""
     ship_package(spark)
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        warnings.warn(f"{KEY_CONF} is not set: pseudonyms get a random key and can't be restored", stacklevel=2)
+        key = secrets.token_hex(32)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(docs, spark.conf.get(KEY_CONF, "not secret"))
+    return replace_personal_data(docs, key)

@@ -1,3 +1,5 @@
+import datetime as dt
+import random
 import re
 
 from eventide.llm.pseudonyms import Feistel, luhn_digit, pseudonymise, replace_personal_data
@@ -41,6 +43,43 @@ def test_month_first_dates_and_phone_numbers_with_spaces():
     assert pseudonymise("13/32/1999 and 12.25.1999", cipher.permute)[1] == 0
 
 
+def replaced(value, move):
+    new, n = pseudonymise(f"on {value}, then", move)
+    assert n == 1, value
+    return new[3:-6]
+
+
+def test_pseudonyms_are_valid_distinct_linked_and_restored():
+    """Thousands of made-up values of each kind, each in several notations."""
+    draw, cipher = random.Random(3), Feistel(b"key")
+    day = lambda: dt.date.fromordinal(draw.randrange(dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()))
+    ssn = lambda: (draw.choice([n for n in range(1, 900) if n != 666]), draw.randrange(1, 100), draw.randrange(1, 10_000))
+    phone = lambda: (draw.randrange(200, 1000), draw.randrange(200, 1000), draw.randrange(10_000))
+    iso = lambda t: tuple(map(int, t.split("-")))
+    numbers = lambda t: re.sub(r"\D", "", t)[-10:]
+    slashes = lambda d: f"{d.month}/{d.day}/{d.year}" if d.day > 12 else f"{d.day}/{d.month}/{d.year}"
+    kinds = [
+        (day, [str, lambda d: f"{d.day:02d}.{d.month:02d}.{d.year}", lambda d: f"{d.day}.{d.month}.{d.year}", slashes],
+         [iso, lambda t: iso("-".join(t.split(".")[::-1])), lambda t: iso("-".join(t.split(".")[::-1])),
+          lambda t: (int(t.split("/")[2]), *(lambda a, b: (a, b) if b > 12 else (b, a))(*map(int, t.split("/")[:2])))],
+         lambda v: dt.date(*v)),
+        (ssn, [lambda v: "%03d-%02d-%04d" % v], [iso], lambda v: 0 < v[0] < 900 and v[0] != 666 and v[1] and v[2]),
+        (phone, [lambda v: "+1%03d%03d%04d" % v, lambda v: "+1 %03d %03d %04d" % v, lambda v: "(%03d) %03d-%04d" % v, lambda v: "%03d.%03d.%04d" % v],
+         [numbers] * 4, lambda v: v[0] > "1" and v[3] > "1"),
+        (phone, [lambda v: "+49%03d%03d%04d" % v, lambda v: "+49 %03d %03d%04d" % v], [lambda t: t[:3] + numbers(t)] * 2, lambda v: v[:3] == "+49"),
+    ]
+    for make, forms, reads, valid in kinds:
+        values, images = {make() for _ in range(2000)}, set()
+        for value in values:
+            written = [form(value) for form in forms]
+            new = [replaced(w, cipher.permute) for w in written]
+            assert [replaced(n, cipher.restore) for n in new] == written
+            meant = {read(n) for read, n in zip(reads, new, strict=True)}
+            assert len(meant) == 1 and all(valid(m) for m in meant), (written, new)
+            images |= meant
+        assert len(images) == len(values)
+
+
 def test_what_fails_its_check_stays():
     assert pseudonymise(CLEAN, Feistel(b"key").permute) == (CLEAN, 0)
 
