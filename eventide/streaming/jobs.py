@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from eventide.functions.columns import sliding_window_starts
+from eventide.functions.columns import sliding_window_starts, window_start
 from eventide.operators.parsing import parse_lines
 from eventide.operators.prefix import Agg, running
 from eventide.operators.ranking import top_n, top_n_report
@@ -272,6 +272,55 @@ def stream_pattern_sequence(spark: SparkSession, data_dir: str, out_dir: str | N
         "user_name", "first_seq", "last_seq", "start_ts_ms", "end_ts_ms")
 
 
+DAY = "pane_ms div 86400000"
+
+
+def stream_changing_rules(spark: SparkSession, data_dir: str, rules_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windows in which a rule's category, or all pages together, had more views than the
+    rule allows, each once.
+
+    ``rules_dir`` holds versions of rules as Parquet: ``rule_id``, ``version``, ``category`` (null: all
+    pages), ``severity``, ``window_seconds`` (whole minutes, a day at most), ``max_views``, and the
+    event time ``from_ms`` to ``until_ms`` (null: open) in which the version is in force.  Each
+    micro-batch reads it anew, so versions can be added while the job runs.  The one in
+    force when a window starts judges it.
+
+    Counts by minute and category stay in the checkpoint, so late clicks count, and a new
+    version may use another window size.  A day has few of them, however many clicks:
+    the windows of each day that changed are judged again."""
+    base, category = _base(spark, "stream_changing_rules", out_dir), read_table(spark, data_dir, "page_catalog").select("url", "category")
+    views = (read_stream(spark, data_dir, "click_events").where("ts_ms is not null").join(category, "url", "left")
+             .groupBy(window_start("ts_ms", 60_000).alias("pane_ms"), "category").agg(F.count("*").alias("views")))
+    rule = StructType.fromDDL("rule_id bigint, version int, category string, severity string, window_seconds int, max_views bigint, "
+                              "from_ms bigint, until_ms bigint")
+    alert = ["rule_id", "version", "category", "severity", "window_start_ms", "window_end_ms", "views", "max_views"]
+
+    def judge(panes: DataFrame) -> DataFrame:
+        everything = panes.groupBy("pane_ms").agg(F.sum("views").alias("views")).withColumn("category", F.lit(None).cast("string"))
+        counts = panes.where("category is not null").unionByName(everything).withColumnRenamed("category", "_of")
+        rules, size = spark.read.schema(rule).parquet(rules_dir), F.col("window_seconds").cast("long") * 1000
+        judged = counts.join(rules, F.col("_of").eqNullSafe(F.col("category"))).withColumn("window_start_ms", F.col("pane_ms") - F.pmod("pane_ms", size))
+        return (judged.where("from_ms <= window_start_ms and (until_ms is null or window_start_ms < until_ms)")
+                .withColumn("window_end_ms", F.col("window_start_ms") + size)
+                .groupBy(*(c for c in alert if c != "views")).agg(F.sum("views").alias("views")).where("views > max_views").select(alert))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keys = ["pane_ms", "category"]
+        batch.persist()
+        try:
+            upsert(spark, batch, f"{base}/panes", keys, version=batch_id, slot=F.expr(DAY))
+            days = [r[0] for r in batch.select(F.expr(DAY)).distinct().collect()]
+        finally:
+            batch.unpersist()
+        panes = read_current(spark, f"{base}/panes", keys, before=batch_id + 1, slots=days)
+        if panes is not None:
+            upsert(spark, judge(panes), f"{base}/alerts", ["rule_id", "window_start_ms"], version=batch_id, slot=F.expr("window_start_ms div 86400000"))
+
+    run_until_caught_up(views.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    alerts = read_current(spark, f"{base}/alerts", ["rule_id", "window_start_ms"])
+    return alerts if alerts is not None else judge(spark.createDataFrame([], views.schema))
+
+
 def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, fn,
            out_schema: StructType, state_schema: StructType, skip_null_user: bool = True,
            max_files_per_trigger: int | None = None) -> DataFrame:

@@ -226,6 +226,25 @@ def test_waiting_clicks_time_out_and_are_corrected(spark):
     assert run([(4, "x", day)], [(12, "u", 6 * hour), (11, "u", 6 * hour), (13, "u", 0)]) == [(1, 11, False), (2, 7, False)]
 
 
+def test_rules_change_while_the_job_runs(spark):
+    """Made-up clicks and rules: the second version arrives between two micro-batches and
+    judges windows from its start on, with another window size."""
+    live, out = tempfile.mkdtemp(prefix="eventide-rules-"), tempfile.mkdtemp(prefix="eventide-rules-out-")
+    spark.createDataFrame([("/a", "product", "A")], "url string, category string, title string").write.parquet(f"{live}/page_catalog.parquet")
+    rule = "rule_id long, version int, category string, severity string, window_seconds int, max_views long, from_ms long, until_ms long"
+    minute, found = 60_000, []
+    versions = [[(1, 1, "product", "low", 60, 1, 0, 10 * minute), (2, 1, None, "low", 60, 2, 0, None)],
+                [(1, 2, "product", "high", 300, 2, 10 * minute, None)]]
+    clicks = [[(1, "u", "/a", 5), (2, "u", "/a", 6), (3, "u", "/x", 7)],
+              [(4, "u", "/a", 8), (5, "u", "/a", 11 * minute), (6, "u", "/a", 12 * minute), (7, "u", "/a", 14 * minute)]]
+    for rules, rows in zip(versions, clicks, strict=True):
+        spark.createDataFrame(rules, rule).write.mode("append").parquet(f"{out}/rules")
+        _arrive(spark, live, "click_events", rows)
+        got = jobs.stream_changing_rules(spark, live, f"{out}/rules", out_dir=out)
+        found.append(sorted((r.rule_id, r.version, r.window_start_ms // minute, r.window_end_ms // minute, r.views) for r in got.collect()))
+    assert found == [[(1, 1, 0, 1, 2), (2, 1, 0, 1, 3)], [(1, 1, 0, 1, 3), (1, 2, 10, 15, 3), (2, 1, 0, 1, 4)]]
+
+
 def test_pattern_sequences_follow_late_clicks(spark, sf001, odd):
     """The live result equals the batch one with clicks arriving in reverse order."""
     from eventide.plans import joins
