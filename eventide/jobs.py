@@ -112,6 +112,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_connect_co_process": streams.stream_connect_co_process,
     "stream_pattern_sequence": streams.stream_pattern_sequence,
     "stream_running_leader": streams.stream_running_leader,
+    "stream_window_revisions": streams.stream_window_revisions,
     "stream_previous_click": streams.stream_previous_click,
     "stream_count_window": streams.stream_count_window,
     "stream_global_window": streams.stream_global_window,

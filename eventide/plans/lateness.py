@@ -107,6 +107,18 @@ SELECT url, window_start_ms, window_start_ms + 60000 AS window_end_ms, count(*)
 FROM k WHERE accepted GROUP BY url, window_start_ms
 """
 
+WINDOW_REVISIONS_SQL = _ACCEPTANCE + """
+, n AS (
+  SELECT url, window_start_ms, count(*) FILTER (wm IS NULL OR window_start_ms + 59999 > wm) AS on_time, count(*) AS views
+  FROM k WHERE accepted GROUP BY url, window_start_ms)
+, r AS (
+  SELECT url, window_start_ms, greatest(on_time, 1) AS first_views, unnest(range(0, views - greatest(on_time, 1) + 1)) AS revision FROM n)
+SELECT url, window_start_ms, window_start_ms + 60000 AS window_end_ms, revision, '-U' AS op, first_views + revision - 1 AS views
+FROM r WHERE revision > 0
+UNION ALL
+SELECT url, window_start_ms, window_start_ms + 60000, revision, CASE revision WHEN 0 THEN '+I' ELSE '+U' END, first_views + revision FROM r
+"""
+
 LATE_SIDE_OUTPUT_SQL = _ACCEPTANCE + """
 SELECT seq, user_name, url, ts_ms, window_start_ms, wm AS watermark_ms FROM k WHERE NOT accepted
 """

@@ -20,9 +20,11 @@ from eventide.functions.columns import sliding_window_starts, window_start
 from eventide.operators.parsing import parse_lines
 from eventide.operators.prefix import Agg, running
 from eventide.operators.ranking import top_n, top_n_report
-from eventide.operators.upsert import read_current, upsert
+from eventide.operators.upsert import GONE, read_current, upsert
+from eventide.operators.watermark import accepted_by_window, watermark_on_arrival
 from eventide.operators.windows import tumbling_count
 from eventide.plans.ingest import DEFAULT_START_MS
+from eventide.plans.lateness import DELAY_MS, GRACE_MS
 from eventide.plans.topn import url_views_sliding
 from eventide.plans.transforms import HOT_ROUTES, route_column
 from eventide.runtime import read_written, run_folder, ship_package, write_once
@@ -272,6 +274,58 @@ def stream_pattern_sequence(spark: SparkSession, data_dir: str, out_dir: str | N
         "user_name", "first_seq", "last_seq", "start_ts_ms", "end_ts_ms")
 
 
+def stream_window_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 60_000,
+                            delay_ms: int = DELAY_MS, grace_ms: int = GRACE_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Views per url and minute as a changelog, for clicks that come in ``seq`` order.
+
+    A window's result is published (+I, revision 0) when the watermark passes its end.  Each
+    click that comes later, but within the grace period, withdraws the result (-U) and
+    publishes one that is higher by one (+U).  The counts of open windows are kept next to
+    the checkpoint until their grace period ends.  Copies of a click count once."""
+    base, window = _base(spark, "stream_window_revisions", out_dir), ["url", "window_start_ms"]
+    src = read_stream(spark, data_dir, "click_events", max_files_per_trigger).select("seq", "url", "ts_ms")
+    end, schema = F.col("window_start_ms") + size_ms, "url string, window_start_ms long, window_end_ms long, revision long, op string, views long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = read_current(spark, f"{base}/seen", ["job"], before=batch_id)
+        last_seq, last_ts = seen.select("seq", "ts_ms").first() if seen is not None else (None, None)
+        batch.persist()
+        try:
+            new = batch if last_seq is None else batch.where(F.col("seq") > last_seq)
+            top = new.agg(F.max("seq").alias("seq"), F.max("ts_ms").alias("ts_ms")).first()
+            if top.seq is None:
+                return
+            now = max((t for t in (last_ts, top.ts_ms) if t is not None), default=None)
+            passed = F.lit(None if now is None else now - delay_ms - 1).cast("long")        # the watermark from here on
+            before = F.lit(None if last_ts is None else last_ts - delay_ms - 1).cast("long")
+            rows = (watermark_on_arrival(new, "seq", "ts_ms", delay_ms, copies=True).where("url is not null and ts_ms is not null")
+                    .withColumns({"watermark_ms": F.greatest("watermark_ms", before), "window_start_ms": window_start("ts_ms", size_ms)}))
+            late = F.coalesce(end - 1 <= F.col("watermark_ms"), F.lit(False))
+            counts = (rows.where(accepted_by_window("ts_ms", "watermark_ms", size_ms, grace_ms)).groupBy(*window)
+                      .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")).withColumn("shown", F.lit(-1).cast("long")))
+            held = read_current(spark, f"{base}/windows", window, before=batch_id)
+            if held is not None:
+                counts = (counts.unionByName(held.select(counts.columns)).groupBy(*window)
+                          .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.max("shown").alias("shown")))
+            # Without a click in time, the first late one makes the first result.
+            first = F.greatest("on_time", F.lit(1))
+            public = (F.col("late") > 0) | F.coalesce(end - 1 <= passed, F.lit(False))
+            counts = counts.withColumns({"first": first, "latest": F.when(public, F.col("on_time") + F.col("late") - first).otherwise(-1)}).persist()
+            changes = (counts.where("latest > shown").withColumn("revision", F.explode(F.sequence(F.col("shown") + 1, "latest")))
+                          .withColumn("op", F.explode(F.when(F.col("revision") == 0, F.array(F.lit("+I"))).otherwise(F.array(F.lit("-U"), F.lit("+U"))))))
+            write_once(changes.select(*window, end.alias("window_end_ms"), "revision", "op", (
+                F.col("first") + F.col("revision") - (F.col("op") == "-U").cast("long")).alias("views")), f"{base}/changes", part=batch_id)
+            over = F.coalesce(end + grace_ms - 1 <= passed, F.lit(False))
+            upsert(spark, counts.select(*window, "on_time", "late", F.col("latest").alias("shown"), over.alias(GONE)), f"{base}/windows", window, version=batch_id)
+            counts.unpersist()
+            upsert(spark, spark.createDataFrame([(0, top.seq, now)], "job int, seq long, ts_ms long"), f"{base}/seen", ["job"], version=batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/changes", schema)
+
+
 DAY = "pane_ms div 86400000"
 
 

@@ -226,6 +226,20 @@ def test_waiting_clicks_time_out_and_are_corrected(spark):
     assert run([(4, "x", day)], [(12, "u", 6 * hour), (11, "u", 6 * hour), (13, "u", 0)]) == [(1, 11, False), (2, 7, False)]
 
 
+def test_revisions_equal_the_batch_across_restarts(spark, sf001, odd):
+    """Clicks in four micro-batches over two runs, and a made-up last one that closes all windows."""
+    from eventide.plans import lateness
+
+    for folder in (sf001, odd):
+        files = _split_by_seq(spark, folder, "click_events", 3)
+        live, out = tempfile.mkdtemp(prefix="eventide-revise-"), tempfile.mkdtemp(prefix="eventide-revise-out-")
+        for n in (1, 2, 3):
+            _release(files, n, live, "click_events")
+            jobs.stream_window_revisions(spark, live, out_dir=out)
+        _arrive(spark, live, "click_events", [(2**62, None, None, 2**52)])
+        assert_same_rows(jobs.stream_window_revisions(spark, live, out_dir=out), lateness.WINDOW_REVISIONS_SQL, folder)
+
+
 def test_rules_change_while_the_job_runs(spark):
     """Made-up clicks and rules: the second version arrives between two micro-batches and
     judges windows from its start on, with another window size."""
