@@ -39,12 +39,13 @@ def page_flow(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP) ->
     return flow.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
 
 
-def related_products(spark: SparkSession, data_dir: str, n: int = 10, gap_ms: int = SESSION_GAP) -> DataFrame:
+def related_products(spark: SparkSession, data_dir: str, n: int = 10, gap_ms: int = SESSION_GAP, block: int = 200) -> DataFrame:
     """The ``n`` products most often viewed in the same session as each product.
 
     A session is reduced to its set of catalog products, and equal sets are counted
     before they are paired.  A set has no more members than the catalog has products,
-    however long the session.
+    however long the session.  Sets of more than ``block`` products, such as a crawler's,
+    are spread over tasks before they are paired.
     """
     c = (clicks(spark, data_dir).where("user_name is not null and ts_ms is not null")
          .select("user_name", "ts_ms", F.substring_index("url", "?", 1).alias("url")))
@@ -55,7 +56,9 @@ def related_products(spark: SparkSession, data_dir: str, n: int = 10, gap_ms: in
     sets = (viewed.join(spans, ["user_name", "_sb"]).groupBy("user_name", "session_start_ms")
             .agg(F.array_sort(F.collect_set("url")).alias("products"))
             .groupBy("products").agg(F.count(F.lit(1)).alias("sessions")))
-    pairs = (sets.select("sessions", "products", F.explode("products").alias("url"))
+    # A set's pairs are made by as many tasks as it has blocks of products.
+    blocks = sets.select("*", F.explode(F.expr(f"sequence(0, (size(products) - 1) div {block})")).alias("block")).repartition("products", "block")
+    pairs = (blocks.select("sessions", "products", F.explode(F.slice("products", F.col("block") * block + 1, block)).alias("url"))
              .select("sessions", "url", F.explode("products").alias("related_url"))
              .groupBy("url", "related_url").agg(F.sum("sessions").alias("shared_sessions")))
     # Paired with itself, a product has all of its sessions.

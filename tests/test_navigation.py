@@ -50,3 +50,16 @@ def test_decoded_values(spark):
 def test_lower_case_by_character(spark):
     row = spark.createDataFrame([("ΑΣ İÄ",)], "v string").select(lower_each("v")).first()
     assert row[0] == "ασ iä"
+
+
+def test_a_crawler_session_is_paired_in_blocks(spark, sf001, tmp_path):
+    """The clicks with one more, made-up user who views the whole catalog in one session."""
+    catalog = spark.read.parquet(f"{sf001}/page_catalog.parquet")
+    clicks = spark.read.parquet(f"{sf001}/click_events.parquet")
+    crawler = catalog.selectExpr("9000000000000 + hash(url) AS seq", "'made-up crawler' AS user_name", "url", "1772400000000 + pmod(hash(url), 60000) AS ts_ms")
+    for name, df in (("page_catalog", catalog), ("click_events", clicks.unionByName(crawler))):
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        part = next(f for f in os.listdir(f"{tmp_path}/{name}") if f.endswith(".parquet"))
+        os.link(f"{tmp_path}/{name}/{part}", f"{tmp_path}/{name}.parquet")
+    for block in (7, 10_000):
+        assert_same_rows(navigation.related_products(spark, str(tmp_path), block=block), navigation.RELATED_PRODUCTS_SQL, str(tmp_path))
