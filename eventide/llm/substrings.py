@@ -8,25 +8,24 @@ send every word many times.  Each window has a minimiser: the run of
 ``MINIMISER`` words inside it with the smallest hash.  Neighbouring windows mostly
 share it, and equal windows always do.  So consecutive windows with one minimiser
 travel together as one packed string (a super-k-mer) to the minimiser's bucket.
-There, strings are sorted by minimiser and corpus order, and the windows of each are
-looked up among the minimiser's earlier ones.
+There, strings are sorted by minimiser and corpus order, and the hashes of their windows are
+sorted in turn: of equal ones all but the first are copies.  A window is known by two
+independent 64-bit hashes.
 
 Strings that repeat inside a batch of documents are settled before the shuffle, so
 a text with very many copies sends a few strings per batch.  The strings that a batch
 has for one bucket travel compressed.
 
-A task remembers distinct windows of one minimiser at a time, up to ``HELD_WINDOWS``.
-Further ones of a frequent minimiser equal none of those; they wait in temporary files,
-split by hash, and are compared file by file.  So a phrase in very many surroundings
-needs disk, not memory.
+A phrase in very many surroundings would send all of them to one task.  So the minimisers
+of a part of the documents are counted first, and runs of words that are too frequent
+become minimisers only of windows that have no other.  Their windows are spread by the
+words around them.  A task holds one batch of strings and 16 bytes for each distinct
+window of the minimiser it is at.
 """
 
 from __future__ import annotations
 
-import pickle
-import tempfile
 from collections.abc import Iterator
-from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +40,11 @@ WINDOW = 20
 MINIMISER = 3
 # Bytes of packed strings remembered while a batch is cut.
 HELD_BYTES = 10_000_000
-# Distinct windows of one minimiser that a task remembers, about 50 MB.
-HELD_WINDOWS = 250_000
-# Files among which further windows are split, and copies found there that are returned at once.
-FILES = 16
-LATE_ROWS = 10_000
+# Most windows that a run of words may be the minimiser of, as estimated from a part of
+# about SAMPLE documents, and the fewest that must be seen there.
+MANY_WINDOWS, SEEN_WINDOWS, SAMPLE = 1_000_000, 20, 20_000
+
+_HOT = np.uint64(1 << 63)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,46 +56,64 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def super_kmers(texts: list[bytes], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, bool, bytes]]:
-    """Text number, first window, number of windows, minimiser (32 bits of its hash),
-    whether it occurs once only, and packed words of every super-k-mer.  Words must
-    be separated by single spaces."""
+def minimisers(runs: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
+    """Smallest of each ``width`` runs of words; those in ``frequent`` (sorted) come after all
+    others."""
+    runs = runs >> np.uint64(1)
+    if len(frequent):
+        found = frequent[np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)] == runs
+        runs = np.where(found, runs | _HOT, runs)
+    return _sliding_min(runs, width)
+
+
+def super_kmers(texts: list[bytes], window: int, frequent: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Text number, first window, number of windows, minimiser and packed words of every
+    super-k-mer.  Words must be separated by single spaces."""
     w = find_words(texts)
     n = len(w.starts)
     if n < window:
         return
     size = min(MINIMISER, window)
     at = np.arange(n - size + 1)
-    runs = run_hashes(byte_runs(w.data, w.starts, w.ends), at, at + size)
-    least = _sliding_min(runs, window - size + 1)
+    least = minimisers(run_hashes(byte_runs(w.data, w.starts, w.ends), at, at + size), window - size + 1, frequent)
     owner = w.owner[:len(least)]
     inside = np.arange(len(least)) + window <= w.first[1:][owner]
     cut = np.ones(len(least) + 1, dtype=bool)
     cut[1:-1] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(cut)
     begin, end = edges[:-1][inside[edges[:-1]]], edges[1:][inside[edges[:-1]]]
-    if not len(begin):
-        return
-    # How often the minimiser occurs among all runs of words of its string.
-    span = end - begin + window - size
-    offset = np.cumsum(span) - span
-    place = np.arange(offset[-1] + span[-1]) - np.repeat(offset - begin, span)
-    once = np.add.reduceat(runs[place] == np.repeat(least[begin], span), offset, dtype=np.int64) == 1
     data = w.data.tobytes()
-    for text, first, count, key, single, low, high in zip(
+    for text, first, count, key, low, high in zip(
             owner[begin].tolist(), (begin - w.first[owner[begin]]).tolist(), (end - begin).tolist(),
-            (least[begin] & np.uint64(0x7FFFFFFF)).tolist(), once.tolist(), w.starts[begin].tolist(),
-            w.ends[end + window - 2].tolist(), strict=True):
-        yield text, first, count, key, single, data[low:high]
+            least[begin].view(np.int64).tolist(), w.starts[begin].tolist(), w.ends[end + window - 2].tolist(), strict=True):
+        yield text, first, count, key, data[low:high]
+
+
+def frequent_minimisers(texts: DataFrame, window: int, many: int) -> np.ndarray:
+    """Runs of words that are the minimiser of more than about ``many`` windows of all ``text`` in
+    rows with a content key."""
+    every = 1 + texts.count() // SAMPLE
+    part = texts.where(F.pmod("_key1", F.lit(every)) == 0).select("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in cuts(byte_lengths(batch.column(0))):
+                found = [(key, n) for _, _, n, key, _ in super_kmers(
+                    [b" ".join((t or b"").split()) for t in batch.column(0)[start:end].to_pylist()], window, np.zeros(0, np.uint64))]
+                yield pa.RecordBatch.from_pydict({"run": pa.array([k for k, _ in found], pa.int64()), "n": pa.array([n for _, n in found], pa.int64())})
+
+    counts = part.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > max(many // every, SEEN_WINDOWS if every > 1 else 0)).select("run").collect()
+    return np.sort(np.array([r.run for r in found], dtype=np.int64).view(np.uint64))
 
 
 _STRINGS = pa.schema([("minimiser", pa.int32()), ("id", pa.int64()), ("_key1", pa.int64()), ("first", pa.int32()),
-                      ("windows", pa.int32()), ("once", pa.bool_()), ("words", pa.binary())])
-_STRING_TYPES = "minimiser int, id bigint, _key1 bigint, first int, windows int, once boolean, words binary"
+                      ("windows", pa.int32()), ("words", pa.binary())])
+_STRING_TYPES = "minimiser int, id bigint, _key1 bigint, first int, windows int, words binary"
 _PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Super-k-mers of documents (id, key, text), packed by bucket.  Those that an
     earlier document of the batch has too are all copies and travel without their
     words."""
@@ -105,17 +122,17 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterat
         seen, held, out = {}, 0, [[] for _ in _STRINGS]
         for start, end in cuts(byte_lengths(batch.column("text"))[order.to_numpy()]):
             ids, keys, texts = (c.to_pylist() for c in batch.take(order[start:end]).columns)
-            for text, first, count, minimiser, once, words in super_kmers(
-                    [b" ".join((t or b"").split()) for t in texts], window):
+            for text, first, count, minimiser, words in super_kmers([b" ".join((t or b"").split()) for t in texts], window, frequent):
                 place = (keys[text], first)
                 known = seen.setdefault(words, place)
+                minimiser &= 0x7FFFFFFF         # rarely, two share a number and are compared together
                 if known is place:
                     held += len(words)
                 elif known == place:
                     continue                                    # the same document again
                 else:
                     minimiser, words = (keys[text] ^ first) & 0x7FFFFFFF, None      # any bucket will do
-                for column, value in zip(out, (minimiser, ids[text], *place, count, once, words), strict=True):
+                for column, value in zip(out, (minimiser, ids[text], *place, count, words), strict=True):
                     column.append(value)
             if held > HELD_BYTES or end == len(order):
                 yield _pack(out, buckets)
@@ -143,112 +160,69 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(strings.as_buffer())
 
 
-def _windows(words: bytes, count: int, window: int) -> Iterator[bytes]:
-    starts = [0, *accumulate(len(word) + 1 for word in words.split(b" "))]
-    for at in range(count):
-        yield words[starts[at]:starts[at + window] - 1]
+def window_hashes(strings: list[bytes], counts: np.ndarray, window: int) -> np.ndarray:
+    """Two hashes of each window of packed strings, one string after the other."""
+    w = find_words(strings)
+    at = np.repeat(w.first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    words = byte_runs(w.data, w.starts, w.ends)
+    return np.stack([run_hashes(words, at, at + window), byte_runs(w.data, w.starts[at], w.ends[at + window - 1])])
 
 
-class _Waiting:
-    """Windows, in corpus order, that are compared once the remembered ones are
-    forgotten."""
+def repeats(hashes: np.ndarray) -> np.ndarray:
+    """Whether each pair of hashes stands earlier too."""
+    order = np.lexsort(hashes)
+    found = np.zeros(len(order), dtype=bool)
+    found[order[1:]] = (hashes[:, order[1:]] == hashes[:, order[:-1]]).all(axis=0)
+    return found
 
-    def __init__(self, held: int, depth: int = 0):
-        self.held, self.depth, self.files = held, depth, []
 
-    def add(self, text: bytes, place: tuple) -> None:
-        self.files = self.files or [tempfile.TemporaryFile() for _ in range(FILES)]
-        pickle.dump((text, place), self.files[hash((self.depth, text)) % FILES])
-
-    def copies(self) -> Iterator[tuple]:
-        """Places of all windows that equal an earlier one."""
-        for file in self.files:
-            with file:
-                file.seek(0, 2)
-                end, seen, later = file.tell(), set(), _Waiting(self.held, self.depth + 1)
-                file.seek(0)
-                while file.tell() < end:
-                    text, place = pickle.load(file)
-                    if text in seen:
-                        yield place
-                    elif len(seen) < self.held:
-                        seen.add(text)
-                    else:
-                        later.add(text, place)
-            del seen
-            yield from later.copies()
-        self.files = []
-
-
-def _late_runs(waiting: _Waiting) -> Iterator[pa.RecordBatch]:
-    copies = waiting.copies()
-    while rows := list(islice(copies, LATE_ROWS)):
-        yield _runs([*map(list, zip(*rows, strict=True)), [1] * len(rows)])
-
-
-def _runs(columns: list[list]) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["id", "_key1", "first", "windows"])
-
-
-def _find_copies(batches: Iterator[pa.RecordBatch], window: int, held: int) -> Iterator[pa.RecordBatch]:
+def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows that occurred earlier.  Rows come by minimiser and then in
     corpus order."""
-    minimiser, seen, last, waiting, later = None, set(), None, None, _Waiting(held)
+    minimiser, last, known = None, None, np.zeros((2, 0), np.uint64)
     for batch in batches:
-        out: list[list[int]] = [[], [], [], []]
-        for key, doc, hashed, first, count, once, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            runs = []
-            if words is None:
-                runs = [(first, count)]
-            elif key != minimiser:
-                minimiser, seen, last, waiting = key, set(), (doc, hashed, first), None
-                if later.files:
-                    yield from _late_runs(later)
-                if once:            # without a second string of this minimiser there is nothing to compare
-                    waiting = (words, count, last)
-                    continue
-            elif last == (doc, hashed, first):
-                continue                                        # the same document again
-            if words is not None:
-                last = (doc, hashed, first)
-                if waiting:
-                    held_back, n, (*of, start) = waiting
-                    for at, text in enumerate(_windows(held_back, n, window), start):
-                        if len(seen) < held:
-                            seen.add(text)
-                        else:
-                            later.add(text, (*of, at))
-                    waiting = None
-                for at, text in enumerate(_windows(words, count, window), first):
-                    if text not in seen:
-                        if len(seen) < held:
-                            seen.add(text)
-                        else:
-                            later.add(text, (doc, hashed, at))
-                    elif runs and sum(runs[-1]) == at:
-                        runs[-1] = (runs[-1][0], runs[-1][1] + 1)
-                    else:
-                        runs.append((at, 1))
-            for start, length in runs:
-                for column, value in zip(out, (doc, hashed, start, length), strict=True):
-                    column.append(value)
-        yield _runs(out)
-    seen.clear()
-    yield from _late_runs(later)
+        settled = batch.filter(pc.is_null(batch["words"]))
+        yield settled.select(["id", "_key1", "first", "windows"])
+        batch = batch.filter(pc.is_valid(batch["words"]))
+        for start, end in cuts(byte_lengths(batch["words"])):
+            rows = batch.slice(start, end - start)
+            keys, places = rows["minimiser"].to_numpy(), list(zip(*(rows[c].to_pylist() for c in ("id", "_key1", "first")), strict=True))
+            if keys[0] != minimiser:
+                known = known[:, :0]
+            # The same document again has the same places.
+            new = np.array([place != before for place, before in zip(places, [last, *places], strict=False)])
+            rows, keys_new = rows.filter(pa.array(new)), keys[new]
+            minimiser, last = keys[-1], places[-1]
+            if not len(keys_new):
+                continue
+            counts = rows["windows"].to_numpy().astype(np.int64)
+            hashes = np.concatenate([known, window_hashes(rows["words"].to_pylist(), counts, window)], axis=1)
+            again = repeats(hashes)
+            # Windows of the last minimiser may occur in the rows that follow.
+            kept = np.concatenate([np.full(known.shape[1], keys[0] == minimiser), np.repeat(keys_new == minimiser, counts)])
+            again, known = again[known.shape[1]:], hashes[:, kept & ~again]
+            owner, at = np.repeat(np.arange(len(counts)), counts), np.arange(len(again)) - np.repeat(np.cumsum(counts) - counts, counts)
+            opens = again & (~np.concatenate([[False], again[:-1]]) | (at == 0))
+            begin = np.flatnonzero(opens)
+            length = np.add.reduceat(again, begin, dtype=np.int64) if len(begin) else begin
+            source = rows.take(pa.array(owner[begin]))
+            yield pa.RecordBatch.from_arrays(
+                [source["id"], source["_key1"], pa.array(source["first"].to_numpy() + at[begin], pa.int32()), pa.array(length, pa.int32())],
+                ["id", "_key1", "first", "windows"])
 
 
 def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
-                   held: int = HELD_WINDOWS) -> DataFrame:
+                   many: int = MANY_WINDOWS) -> DataFrame:
     """Runs of copied windows: id and content key of the row, first window, number of
     windows.  Corpus order is by id (null last), then by start."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), content_key(doc_id, text)[0], F.col(text).cast("binary").alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.mapInArrow(lambda b: _cut(b, window, buckets), "bucket int, strings binary")
+    frequent = frequent_minimisers(rows, window, many)
+    return (rows.mapInArrow(lambda b: _cut(b, window, buckets, frequent), "bucket int, strings binary")
             .repartitionById(buckets, "bucket")
             .mapInArrow(_unpack, _STRING_TYPES)
             .sortWithinPartitions("minimiser", F.col("id").asc_nulls_last(), "_key1", "first")
-            .mapInArrow(lambda b: _find_copies(b, window, held), "id bigint, _key1 bigint, first int, windows int"))
+            .mapInArrow(lambda b: _find_copies(b, window), "id bigint, _key1 bigint, first int, windows int"))
 
 
 def keep_words(text: bytes | None, runs: list[dict] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
@@ -264,16 +238,17 @@ def keep_words(text: bytes | None, runs: list[dict] | None, window: int = WINDOW
 
 
 def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
-                  held: int = HELD_WINDOWS) -> DataFrame:
+                  many: int = MANY_WINDOWS) -> DataFrame:
     """One row per input row: id, ``n_words``, ``n_removed`` and the ``text`` that is
     left, its words joined by single spaces.
 
     Null text has no words and is left empty.  Rows equal in id and text count as one
     document, and each gets its result.  Of rows with one id and different texts the
-    order is arbitrary but repeatable.  Other columns are not returned.  ``held`` (1 or
-    more) limits memory and doesn't change the result.
+    order is arbitrary but repeatable.  Other columns are not returned.  Ids are whole
+    numbers.  Runs of words that many windows (``many``) would share as their minimiser
+    are avoided, which doesn't change the result.
     """
-    runs = (copied_windows(docs, doc_id, text, window, held).groupBy(F.col("_key1").alias("_key"), F.col("id").alias("_id"))
+    runs = (copied_windows(docs, doc_id, text, window, many).groupBy(F.col("_key1").alias("_key"), F.col("id").alias("_id"))
             .agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
     rows = docs.select(doc_id, F.col(text).cast("binary").alias("_text"), content_key(doc_id, text)[0])
     rows = rows.join(runs, (F.col("_key1") == F.col("_key")) & F.col(doc_id).cast("long").eqNullSafe(F.col("_id")), "left")

@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from eventide.llm.substrings import remove_copies
+from eventide.llm.substrings import frequent_minimisers, remove_copies
 from tests.llm.corpus import SCHEMA, made_up_rows
 
 
@@ -32,13 +32,24 @@ def test_removed_words_equal_a_plain_search(spark):
     assert sum(n for _, n, _ in expected.values()) > 0
 
 
-def test_frequent_phrase_with_few_windows_in_memory(spark):
+def test_frequent_phrase_is_spread_by_its_surroundings(spark):
     passages = [" ".join([*(f"a{i}x{j}" for j in range(19)), "the same phrase", *(f"b{i}x{j}" for j in range(19))]) for i in range(30)]
     texts = {n: " and ".join(passages[(n * k) % 30] for k in (1, 7, 11)) for n in range(60)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     expected = {i: (words, removed) for i, (words, removed, _) in by_hand(texts).items()}
-    for held in (1, 5, 250_000):
-        assert {r.doc_id: (r.n_words, r.n_removed) for r in remove_copies(docs, held=held).collect()} == expected
+    texts_only = docs.select(F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id").alias("_key1"))
+    assert len(frequent_minimisers(texts_only, 20, 100)) > 0 and len(frequent_minimisers(texts_only, 20, 10**6)) == 0
+    for many in (0, 100, 10**6):
+        assert {r.doc_id: (r.n_words, r.n_removed) for r in remove_copies(docs, many=many).collect()} == expected
+
+
+def test_windows_are_remembered_from_batch_to_batch(spark):
+    """Copies of a minimiser's windows in strings that come in several Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        test_removed_words_equal_a_plain_search(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_null_ids_come_last_and_empty_table(spark):
