@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import (engagement, ingest, joins, lateness, navigation, reports, rolling, sql, text, topn, transforms,
-                            windowed)
-from eventide.streaming import jobs as streams
+from eventide.plans import (engagement, ingest, joins, lateness, navigation, reports, rolling, sales, sql, text, topn,
+                            transforms, visitors, windowed)
+from eventide.streaming import jobs as streams, warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_click_events": ingest.scan_click_events,
@@ -118,4 +118,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_global_window": streams.stream_global_window,
     "stream_interval_join": streams.stream_interval_join,
     "ranked_url_views": topn.ranked_url_views,
+    "online_visitors": visitors.online_visitors,
+    "visitor_retention": visitors.visitor_retention,
+    "product_performance": sales.product_performance,
+    "campaign_revenue": sales.campaign_revenue,
+    "realtime_warehouse": warehouse.realtime_warehouse,
 }

@@ -65,20 +65,21 @@ def stream_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _read(spark, f"{base}/lines", src.schema)
 
 
-def _kafka_frames(spark: SparkSession, data_dir: str, bootstrap_servers: str | None, topic: str) -> DataFrame:
+def kafka_frames(spark: SparkSession, data_dir: str, bootstrap_servers: str | None, topic: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Frames subscribed from a Kafka topic when brokers are given (offsets
     kept in the query checkpoint, earliest retained offset on first start),
     otherwise Kafka-shaped frames landing as files in ``data_dir``."""
     if bootstrap_servers:
         return kafka_stream(spark, bootstrap_servers, topic, starting_offsets="earliest")
-    return read_stream(spark, data_dir, "kafka_messages")
+    return read_stream(spark, data_dir, "kafka_messages", max_files_per_trigger)
 
 
 def stream_kafka_values(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         bootstrap_servers: str | None = None, topic: str = "web-clicks") -> DataFrame:
     """Kafka message values as strings, each message once, however late it comes."""
     base = _base(spark, "stream_kafka_values", out_dir)
-    frames = _kafka_frames(spark, data_dir, bootstrap_servers, topic)
+    frames = kafka_frames(spark, data_dir, bootstrap_servers, topic)
     schema = st.kafka_values(frames).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +95,7 @@ def kafka_click_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Kafka click lines, each message once, parsed into a typed click table with bad
     messages in a quarantine table."""
     base = _base(spark, "kafka_click_ingest", out_dir)
-    frames = _kafka_frames(spark, data_dir, bootstrap_servers, topic)
+    frames = kafka_frames(spark, data_dir, bootstrap_servers, topic)
     parsed = st.kafka_clicks(frames)
     clicks, rejects = parsed.drop("value").schema, parsed.select(*st.MESSAGE, "kafka_ts", "value").schema
 
