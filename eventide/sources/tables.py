@@ -7,8 +7,6 @@ infer one.  Tables are stored as ``<data_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
@@ -80,8 +78,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(data_dir, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in path or os.path.isdir(local):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
