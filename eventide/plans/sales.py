@@ -73,12 +73,15 @@ def campaign_revenue(spark: SparkSession, data_dir: str, within_ms: int = MS_PER
     earned = (sold.alias("p").join(spans.alias("s"), F.expr(
         "p.user_name = s.user_name and p.day = s.day and ts_ms between session_start_ms and session_end_ms"), "left")
         .select("purchase_id", "currency", "amount_cents", "campaign"))
-    # Whole amounts are added up for each number of sharers, so that few fractions are.
+    # Whole amounts are added up for each number of sharers.  The few fractions that remain are
+    # added in that order, so that reruns agree to the last digit.
     sharers = F.count(F.lit(1)).over(Window.partitionBy("purchase_id"))
     sums = (earned.withColumn("sharers", sharers).groupBy("campaign", "currency", "sharers")
             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_cents").alias("cents")))
-    return sums.groupBy("campaign", "currency").agg(
-        F.sum("purchases").alias("purchases"), F.sum(F.col("cents") / F.col("sharers")).alias("revenue_cents"))
+    parts = sums.groupBy("campaign", "currency").agg(
+        F.sum("purchases").alias("purchases"), F.array_sort(F.collect_list(F.struct("sharers", "cents"))).alias("parts"))
+    return parts.select("campaign", "currency", "purchases", F.aggregate(
+        "parts", F.lit(0.0), lambda total, part: total + part["cents"] / part["sharers"]).alias("revenue_cents"))
 
 
 PRODUCT_PERFORMANCE_SQL = """
@@ -105,6 +108,8 @@ p AS (SELECT DISTINCT purchase_id, user_name, ts_ms, amount_cents, currency FROM
 m AS (SELECT DISTINCT purchase_id, campaign, currency, amount_cents
       FROM p LEFT JOIN (SELECT * FROM c WHERE campaign <> '') c
         ON p.user_name = c.user_name AND c.ts_ms BETWEEN p.ts_ms - 86400000 AND p.ts_ms),
-n AS (SELECT *, count(*) OVER (PARTITION BY purchase_id) AS sharers FROM m)
-SELECT campaign, currency, count(*) AS purchases, sum(amount_cents / sharers) AS revenue_cents FROM n GROUP BY campaign, currency
+n AS (SELECT *, count(*) OVER (PARTITION BY purchase_id) AS sharers FROM m),
+s AS (SELECT campaign, currency, sharers, count(*) AS purchases, sum(amount_cents) AS cents FROM n GROUP BY campaign, currency, sharers)
+SELECT campaign, currency, CAST(sum(purchases) AS BIGINT) AS purchases, sum(cents / sharers ORDER BY sharers) AS revenue_cents
+FROM s GROUP BY campaign, currency
 """
