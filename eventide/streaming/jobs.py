@@ -319,17 +319,25 @@ def stream_pattern_sequence(spark: SparkSession, data_dir: str, out_dir: str | N
                             steps: tuple[str, ...] = ("product", "cart", "checkout"), within_ms: int = 600_000) -> DataFrame:
     """Each user's consecutive clicks whose categories follow ``steps`` within ten minutes.
 
-    Clicks wait in state in time order, whatever order they come in.  A late click can
-    complete a sequence, or come between its steps and so withdraw it."""
-    ship_package(spark)
-    catalog = read_table(spark, data_dir, "page_catalog").select("url", "category")
-    kind = F.coalesce(F.array_position(F.array(*map(F.lit, steps)), F.col("category")), F.lit(0)) - 1
-    rows = (read_stream(spark, data_dir, "click_events").where("user_name is not null and ts_ms is not null")
-            .join(catalog, "url", "left").select("user_name", "ts_ms", "seq", kind.alias("kind")))
-    changes = revisions.revised(revisions.in_stretches(rows, within_ms), ["user_name", "stretch"], ["ts_ms", "seq", "kind", "own"],
-                                ["first_seq", "last_seq", "start_ts_ms", "end_ts_ms"], revisions.sequences(steps, within_ms))
-    return _to_table(spark, changes, _base(spark, "stream_pattern_sequence", out_dir), ["first_seq"]).select(
-        "user_name", "first_seq", "last_seq", "start_ts_ms", "end_ts_ms")
+    Clicks are kept next to the checkpoint, whatever order they come in, and the hours that
+    new clicks can change are searched again.  A late click can complete a sequence, or come
+    between its steps and so withdraw it."""
+    base, catalog = _base(spark, "stream_pattern_sequence", out_dir), read_table(spark, data_dir, "page_catalog").select("url", "category")
+    src = (read_stream(spark, data_dir, "click_events").where("user_name is not null and ts_ms is not null")
+           .join(catalog, "url", "left").select("user_name", "seq", "ts_ms", "category"))
+    table, keys = f"{base}/table", ["first_seq", "start_ts_ms"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{base}/clicks", part=batch_id)
+        starts = _around(_hours_of(read_written(spark, f"{base}/clicks", src.schema, only=batch_id), "ts_ms"), before_ms=within_ms)
+        rows = read_written(spark, f"{base}/clicks", src.schema).where(_hour("ts_ms").isin(_around(set(starts), after_ms=within_ms)))
+        _replace_hours(spark, sequences(rows, steps, within_ms), table, *keys, starts, batch_id)
+
+    run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    found = read_current(spark, table, keys)
+    if found is None:
+        found = sequences(spark.createDataFrame([], src.schema), steps, within_ms)
+    return found.select("user_name", "first_seq", "last_seq", "start_ts_ms", "end_ts_ms")
 
 
 def stream_window_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, size_ms: int = 60_000,

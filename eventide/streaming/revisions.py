@@ -4,9 +4,6 @@ A key keeps its rows in the checkpoint, as whole numbers.  New rows are put amon
 wherever they belong in time, and the key's results are worked out again.  Only what
 differs from the results given before is emitted: new and changed rows, and rows that no
 longer hold (``_gone``).  A table that is merged by key thus has each result once.
-
-Long histories are cut into stretches of time, each a key of its own, so that neither a
-hot user nor a long life makes a state large.
 """
 
 from __future__ import annotations
@@ -25,17 +22,6 @@ from eventide.operators.upsert import GONE
 Work = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray, int | None]]
 
 STATE = "rows binary, shown binary"
-STRETCH_MS = 6 * 3_600_000
-
-
-def in_stretches(rows: DataFrame, early_ms: int, stretch_ms: int = STRETCH_MS) -> DataFrame:
-    """Rows with the ``stretch`` of time they lie in, and ``own`` = 1.  Those in the first
-    ``early_ms`` of a stretch also belong to the one before it, with ``own`` = 0."""
-    at = F.floor(F.col("ts_ms") / stretch_ms)
-    early = F.pmod(F.col("ts_ms"), F.lit(stretch_ms)) <= early_ms
-    places = F.array(F.struct(at.alias("stretch"), F.lit(1).alias("own")),
-                     F.when(early, F.struct((at - 1).alias("stretch"), F.lit(0).alias("own"))))
-    return rows.withColumn("_at", F.explode(F.array_compact(places))).select("*", "_at.*").drop("_at")
 
 
 def mark_timed(stream: DataFrame) -> DataFrame:
@@ -95,43 +81,6 @@ def join_sessions(gap_ms: int) -> Work:
     return work
 
 
-def next_purchases(timeout_ms: int) -> Work:
-    """Rows are clicks (1, seq, time) and purchases (0, id, time).  A click's result is the
-    next purchase within the timeout, as seq, time, purchase, its time and 0; or 0, 0 and 1
-    once the timeout has passed without one."""
-    def work(rows: np.ndarray, watermark: int):
-        rows = np.unique(rows, axis=0)
-        bought, clicks = rows[rows[:, 0] == 0], rows[rows[:, 0] == 1]
-        bought = bought[np.lexsort([bought[:, 1], bought[:, 2]])]
-        place = np.searchsorted(bought[:, 2], clicks[:, 2])
-        match = np.concatenate([bought, [[0, 0, np.iinfo(np.int64).max]]])[place]
-        found = match[:, 2] <= clicks[:, 2] + timeout_ms
-        late = ~found & (clicks[:, 2] + timeout_ms < watermark)
-        results = np.column_stack([clicks[:, 1:], match[:, 1:] * found[:, None], late])
-        waiting = clicks[~found & ~late, 2]
-        return rows, results[found | late], int(waiting.min()) + timeout_ms if len(waiting) else None
-
-    return work
-
-
-def sequences(steps: tuple[str, ...], within_ms: int) -> Work:
-    """Rows are clicks: time, seq, kind (place of the category in ``steps``, -1 for others) and
-    whether sequences may start there.  Results are consecutive clicks that follow
-    ``steps`` in time: first and last seq, first and last time."""
-    wanted = [steps.index(s) for s in steps]
-
-    def work(rows: np.ndarray, _: int):
-        rows = np.unique(rows, axis=0)
-        n = max(0, len(rows) - len(steps) + 1)
-        first, last = rows[:n], rows[len(rows) - n:]
-        hit = (first[:, 3] == 1) & (last[:, 0] - first[:, 0] <= within_ms)
-        for ahead, kind in enumerate(wanted):
-            hit &= rows[ahead:ahead + n, 2] == kind
-        return rows, np.column_stack([first[:, 1], last[:, 1], first[:, 0], last[:, 0]])[hit], None
-
-    return work
-
-
 def add_up(rows: DataFrame, keys: list[str], totals: dict[str, tuple[str, str]]) -> DataFrame:
     """Rows added up by key within each batch that a task reads, before anything is
     shuffled, so that a busy key sends few rows.  ``totals`` names for each result a column
