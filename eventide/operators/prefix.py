@@ -179,6 +179,24 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     return joined.drop(*drop)
 
 
+def totals(df: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+    """The aggregates over all rows of each key."""
+    return df.groupBy(*keys).agg(*[_LOCAL[a.kind](a.value).alias(a.name) for a in aggs])
+
+
+def carried_on(df: DataFrame, key: str, aggs: list[Agg], before: DataFrame | None) -> DataFrame:
+    """Aggregates of new rows (:func:`running` or :func:`totals`), continued from the
+    :func:`totals` of all rows ``before`` them.  Null keys are one key."""
+    if before is None:
+        return df
+    from eventide.operators.joins import join_dimension
+
+    same = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    held = before.select(same.alias("_same"), *[F.col(a.name).alias(f"_held_{a.name}") for a in aggs])
+    joined = join_dimension(df.withColumn("_same", same), held, "_same", "left")
+    return joined.withColumns({a.name: _combine(a.kind, F.col(f"_held_{a.name}"), F.col(a.name)) for a in aggs}).select(df.columns)
+
+
 # A hot key holds at least this share of all rows, so there are never more hot
 # keys than its inverse and a table of them can be broadcast.
 HOT_SHARE = 1 / 100_000

@@ -144,16 +144,23 @@ def changelog_count(spark: SparkSession, data_dir: str) -> DataFrame:
     count (-U) and emits the new one (+U); a later row without url changes
     nothing.  Null user names form one key.
     """
-    df = running(clicks(spark, data_dir), ["user_name"], ["seq"], [
-        Agg("_rn", "count", F.lit(1)), Agg("cnt", "count", F.col("url"))])
+    return changes(running(clicks(spark, data_dir), ["user_name"], ["seq"], url_counts()))
+
+
+def url_counts() -> list[Agg]:
+    return [Agg("_rn", "count", F.lit(1)), Agg("cnt", "count", F.col("url"))]
+
+
+def changes(df: DataFrame) -> DataFrame:
+    """The changelog that follows from rows with their running :func:`url_counts`."""
     change = F.struct
     first = F.array(change(F.lit(0).alias("sub"), F.lit("+I").alias("op"), F.col("cnt").alias("cnt")))
     update = F.array(change(F.lit(0).alias("sub"), F.lit("-U").alias("op"), (F.col("cnt") - 1).alias("cnt")),
                      change(F.lit(1).alias("sub"), F.lit("+U").alias("op"), F.col("cnt").alias("cnt")))
-    changes = (F.when(F.col("_rn") == 1, first)
-               .when(F.col("url").isNotNull(), update)
-               .otherwise(F.array().cast("array<struct<sub:int,op:string,cnt:bigint>>")))
-    out = df.select("seq", "user_name", F.explode(changes).alias("c"))
+    made = (F.when(F.col("_rn") == 1, first)
+            .when(F.col("url").isNotNull(), update)
+            .otherwise(F.array().cast("array<struct<sub:int,op:string,cnt:bigint>>")))
+    out = df.select("seq", "user_name", F.explode(made).alias("c"))
     return out.select("seq", F.col("c.sub").alias("sub"), F.col("c.op").alias("op"),
                       "user_name", F.col("c.cnt").alias("cnt"))
 

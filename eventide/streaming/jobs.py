@@ -20,14 +20,15 @@ from pyspark.sql.types import StructType
 from eventide.functions.columns import sliding_window_starts, window_start
 from eventide.operators.joins import interval_join
 from eventide.operators.parsing import parse_lines
-from eventide.operators.prefix import Agg, running
+from eventide.operators.prefix import Agg, carried_on, running, totals
 from eventide.operators.ranking import top_n, top_n_report
 from eventide.operators.upsert import GONE, read_current, upsert
 from eventide.operators.watermark import accepted_by_window, watermark_on_arrival
 from eventide.operators.windows import tumbling_count
 from eventide.plans.ingest import DEFAULT_START_MS
-from eventide.plans.lateness import DELAY_MS, GRACE_MS
 from eventide.plans.joins import next_purchases, sequences
+from eventide.plans.lateness import DELAY_MS, GRACE_MS
+from eventide.plans.rolling import changes, url_counts
 from eventide.plans.topn import url_views_sliding
 from eventide.plans.transforms import HOT_ROUTES, route_column
 from eventide.runtime import read_written, run_folder, ship_package, write_once
@@ -441,59 +442,60 @@ def stream_changing_rules(spark: SparkSession, data_dir: str, rules_dir: str, ou
     return alerts if alerts is not None else judge(spark.createDataFrame([], views.schema))
 
 
-def _keyed(spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, fn,
-           out_schema: StructType, state_schema: StructType, skip_null_user: bool = True,
-           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-user state over a stream.  One user's rows of one micro-batch go
-    to one task, so ``max_files_per_trigger`` bounds a hot user's work per
-    micro-batch."""
-    ship_package(spark)
-    base = _base(spark, job, out_dir)
+def _per_user(spark: SparkSession, data_dir: str, table: str, base: str, aggs: list[Agg], result: Callable[[DataFrame], DataFrame],
+              null_user: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``result`` of each row of a stream with its user's running ``aggs``, in ``seq`` order.
+
+    Each micro-batch goes on from the users' totals so far, which are kept next to the
+    checkpoint.  Running aggregates split a hot user's rows over tasks."""
     src = read_stream(spark, data_dir, table, max_files_per_trigger)
-    if skip_null_user:
-        src = src.filter(F.col("user_name").isNotNull())
-    out = src.groupBy("user_name").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    _to_files(out, base, "rows")
-    return _read(spark, f"{base}/rows", out_schema)
+    if not null_user:
+        src = src.where("user_name is not null")
+
+    def rows(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        return result(carried_on(running(batch, ["user_name"], ["seq"], aggs), "user_name", aggs, before))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = read_current(spark, f"{base}/users", ["user_name"], before=batch_id)
+        write_once(rows(batch, before), f"{base}/rows", part=batch_id)
+        upsert(spark, carried_on(totals(batch, ["user_name"], aggs), "user_name", aggs, before), f"{base}/users", ["user_name"], version=batch_id)
+
+    run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/rows", rows(spark.createDataFrame([], src.schema), None).schema)
 
 
 def stream_rolling_user_pv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running page views per user, one output per click, exactly once."""
-    return _keyed(spark, data_dir, "click_events", out_dir, "stream_rolling_user_pv", stateful.rolling_pv,
-                  stateful.ROLLING_PV_OUT, stateful.ROLLING_PV_STATE,
-                  max_files_per_trigger=max_files_per_trigger)
+    return _per_user(spark, data_dir, "click_events", _base(spark, "stream_rolling_user_pv", out_dir), [Agg("pv", "count", F.lit(1))],
+                     lambda rows: rows.select("seq", "user_name", "pv"), max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_running_leader(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """After each click, the user with the most page views so far; the newest record wins ties.
 
-    Counts are kept by user, over all tasks.  A micro-batch's records are then put in
-    order in ranges of arrival, and the leader of all earlier ones is carried on."""
-    ship_package(spark)
+    Page views are counted on from the users' totals so far.  A micro-batch's records are
+    then put in order in ranges of arrival, and the leader of all earlier ones is carried on."""
     base, record = _base(spark, "stream_running_leader", out_dir), ["pv", "seq", "user_name"]
-    src = read_stream(spark, data_dir, "click_events", max_files_per_trigger).where("user_name is not null")
-    counted = src.groupBy("user_name").applyInPandasWithState(
-        stateful.rolling_pv, stateful.ROLLING_PV_OUT, stateful.ROLLING_PV_STATE, "append", GroupStateTimeout.NoTimeout)
+    src = read_stream(spark, data_dir, "click_events", max_files_per_trigger).where("user_name is not null").select("seq", "user_name")
+    views = [Agg("pv", "count", F.lit(1))]
     schema = "seq long, leader struct<pv:bigint,seq:bigint,user_name:string>"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            best = running(batch, [], ["seq", "pv"], [Agg("leader", "max", F.struct(*record))], bucket_on="seq")
-            before = read_current(spark, f"{base}/leader", ["job"], before=batch_id)
-            if before is not None:
-                held = before.first()
-                best = best.withColumn("leader", F.greatest("leader", F.struct(*(F.lit(held[c]).cast(batch.schema[c].dataType).alias(c) for c in record))))
-            write_once(best.select("seq", "leader"), f"{base}/rows", part=batch_id)
-            last = read_written(spark, f"{base}/rows", schema, only=batch_id).agg(F.max("leader").alias("leader")).where("leader is not null")
-            upsert(spark, last.select(F.lit(0).alias("job"), "leader.*"), f"{base}/leader", ["job"], version=batch_id)
-        finally:
-            batch.unpersist()
+        users = read_current(spark, f"{base}/users", ["user_name"], before=batch_id)
+        counted = carried_on(running(batch, ["user_name"], ["seq"], views), "user_name", views, users)
+        best = running(counted, [], ["seq", "pv"], [Agg("leader", "max", F.struct(*record))], bucket_on="seq")
+        before = read_current(spark, f"{base}/leader", ["job"], before=batch_id)
+        if before is not None:
+            held = before.first()
+            best = best.withColumn("leader", F.greatest("leader", F.struct(*(F.lit(held[c]).cast(counted.schema[c].dataType).alias(c) for c in record))))
+        write_once(best.select("seq", "leader"), f"{base}/rows", part=batch_id)
+        last = read_written(spark, f"{base}/rows", schema, only=batch_id).agg(F.max("leader").alias("leader")).where("leader is not null")
+        upsert(spark, last.select(F.lit(0).alias("job"), "leader.*"), f"{base}/leader", ["job"], version=batch_id)
+        upsert(spark, carried_on(totals(batch, ["user_name"], views), "user_name", views, users), f"{base}/users", ["user_name"], version=batch_id)
 
-    run_until_caught_up(counted.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
     return read_written(spark, f"{base}/rows", schema).select(
         "seq", F.col("leader.user_name").alias("leader_user"), F.col("leader.pv").alias("leader_pv"))
 
@@ -501,43 +503,65 @@ def stream_running_leader(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_rolling_cart_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Running quantity total per user, one output per cart update."""
-    return _keyed(spark, data_dir, "cart_updates", out_dir, "stream_rolling_cart_totals",
-                  stateful.rolling_cart_total, stateful.CART_TOTAL_OUT, stateful.CART_TOTAL_STATE,
-                  max_files_per_trigger=max_files_per_trigger)
+    return _per_user(spark, data_dir, "cart_updates", _base(spark, "stream_rolling_cart_totals", out_dir),
+                     [Agg("running_sum", "sum", F.col("quantity").cast("long"))],
+                     lambda rows: rows.select("seq", "user_name", "quantity", "item_ref", "running_sum"), max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_changelog_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-user url-count changelog with retractions; null users are one key."""
-    return _keyed(spark, data_dir, "click_events", out_dir, "stream_changelog_count", stateful.changelog,
-                  stateful.CHANGELOG_OUT, stateful.CHANGELOG_STATE, skip_null_user=False,
-                  max_files_per_trigger=max_files_per_trigger)
+    return _per_user(spark, data_dir, "click_events", _base(spark, "stream_changelog_count", out_dir), url_counts(), changes,
+                     null_user=True, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_previous_click(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each click with the user's previous url and the gap to it, the last
-    click per user kept in checkpointed state."""
-    return _keyed(spark, data_dir, "click_events", out_dir, "stream_previous_click", stateful.previous_click,
-                  stateful.PREVIOUS_OUT, stateful.PREVIOUS_STATE,
-                  max_files_per_trigger=max_files_per_trigger)
+    """Each click with the user's previous url and the gap to it; the last click per user is
+    kept between micro-batches."""
+    def result(rows: DataFrame) -> DataFrame:
+        return rows.select("seq", "user_name", "url", "ts_ms", F.col("_prev.url").alias("prev_url"), F.col("_prev.ts_ms").alias("prev_ts_ms"),
+                           (F.col("ts_ms") - F.col("_prev.ts_ms")).alias("gap_ms"))
+
+    return _per_user(spark, data_dir, "click_events", _base(spark, "stream_previous_click", out_dir),
+                     [Agg("_prev", "max", F.struct("seq", "url", "ts_ms"), inclusive=False)], result, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_count_window(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every ``size`` consecutive clicks of a user as one group on the live
-    stream; rows of an unfinished group wait in checkpointed state."""
-    return _keyed(spark, data_dir, "click_events", out_dir, "stream_count_window",
-                  stateful.make_count_window(size), stateful.COUNT_WINDOW_OUT, stateful.COUNT_WINDOW_STATE,
-                  max_files_per_trigger=max_files_per_trigger)
+    """Every ``size`` consecutive clicks of a user as one group on the live stream.  Each user's
+    number of full groups and the clicks of the unfinished one are kept next to the checkpoint."""
+    base = _base(spark, "stream_count_window", out_dir)
+    src = read_stream(spark, data_dir, "click_events", max_files_per_trigger).where("user_name is not null").select("user_name", "seq", "url")
+    number, full = [Agg("_rn", "count", F.lit(1))], F.col("_rows") == size
+    schema = "user_name string, window_no long, first_seq long, last_seq long, distinct_urls long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users, before = read_current(spark, f"{base}/users", ["user_name"], before=batch_id), None
+        if users is not None:
+            before = users.select("user_name", (F.col("groups") * size).alias("_rn"))
+            batch = batch.unionByName(users.select("user_name", F.inline("waiting")))
+        numbered = carried_on(running(batch, ["user_name"], ["seq"], number), "user_name", number, before)
+        groups = numbered.groupBy("user_name", F.expr(f"(_rn - 1) div {size} + 1").alias("window_no")).agg(
+            F.count("*").alias("_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+            F.size(F.collect_set("url")).cast("long").alias("distinct_urls"), F.collect_list(F.struct("seq", "url")).alias("clicks"))
+        write_once(groups.where(full).select("user_name", "window_no", "first_seq", "last_seq", "distinct_urls"), f"{base}/rows", part=batch_id)
+        upsert(spark, groups.groupBy("user_name").agg(
+            F.max(F.when(full, F.col("window_no")).otherwise(F.col("window_no") - 1)).alias("groups"),
+            F.flatten(F.collect_list(F.when(~full, F.col("clicks")))).alias("waiting")), f"{base}/users", ["user_name"], version=batch_id)
+
+    run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
+    return read_written(spark, f"{base}/rows", schema)
 
 
 def stream_global_window(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: int = 5,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Each user's running totals every ``every`` clicks on the live stream."""
-    return _keyed(spark, data_dir, "click_events", out_dir, "stream_global_window",
-                  stateful.make_global_window(every), stateful.GLOBAL_WINDOW_OUT, stateful.GLOBAL_WINDOW_STATE,
-                  max_files_per_trigger=max_files_per_trigger)
+    def result(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("rows_so_far") % every == 0).select("user_name", "rows_so_far", F.col("seq").alias("last_seq"), "max_ts_ms")
+
+    return _per_user(spark, data_dir, "click_events", _base(spark, "stream_global_window", out_dir),
+                     [Agg("rows_so_far", "count", F.lit(1)), Agg("max_ts_ms", "max", F.col("ts_ms"))], result, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,100 +1,10 @@
-"""Per-key state kept across micro-batches (``applyInPandasWithState``).
-
-Each function receives one key's rows of one micro-batch (possibly in several
-Arrow chunks), orders them by arrival (``seq``), emits one output per input row
-with vectorised cumulative operations, and stores a few numbers per key.  The
-state lives in the query's checkpoint.  A key's rows of one micro-batch are
-handled by one task, so micro-batch size bounds the work of a hot key.
-"""
+"""Functions that tag rows with the watermark in force (``applyInPandasWithState``)."""
 
 from __future__ import annotations
 
 from typing import Iterator
 
-from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType
-
-ROLLING_PV_OUT = StructType([StructField("seq", LongType()), StructField("user_name", StringType()),
-                             StructField("pv", LongType())])
-ROLLING_PV_STATE = StructType([StructField("pv", LongType())])
-
-CART_TOTAL_OUT = StructType([StructField("seq", LongType()), StructField("user_name", StringType()),
-                             StructField("quantity", IntegerType()), StructField("item_ref", StringType()),
-                             StructField("running_sum", LongType())])
-CART_TOTAL_STATE = StructType([StructField("total", LongType()), StructField("seen", LongType())])
-
-CHANGELOG_OUT = StructType([StructField("seq", LongType()), StructField("sub", IntegerType()),
-                            StructField("op", StringType()), StructField("user_name", StringType()),
-                            StructField("cnt", LongType())])
-CHANGELOG_STATE = StructType([StructField("rows", LongType()), StructField("cnt", LongType())])
-
-
-def _rows(chunks) -> "object":
-    import pandas as pd
-
-    frames = list(chunks)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-
-
-def rolling_pv(key, chunks, state) -> Iterator["object"]:
-    """Running page views of one user."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = _rows(chunks)
-    before = state.get[0] if state.exists else 0
-    pv = before + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(pv[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "user_name": key[0], "pv": pv})
-
-
-def rolling_cart_total(key, chunks, state) -> Iterator["object"]:
-    """Running quantity total of one user; null until a quantity is seen."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = _rows(chunks)
-    total, seen = state.get if state.exists else (0, 0)
-    q = pdf["quantity"]
-    has = q.notna().to_numpy()
-    sums = total + np.cumsum(np.where(has, q.fillna(0).to_numpy(dtype="int64"), 0))
-    seen_now = seen + np.cumsum(has)
-    running = pd.array(np.where(seen_now > 0, sums, 0), dtype="Int64")
-    running[seen_now == 0] = pd.NA
-    state.update((int(sums[-1]), int(seen_now[-1])))
-    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "user_name": key[0],
-                        "quantity": pdf["quantity"].astype("Int32"), "item_ref": pdf["item_ref"],
-                        "running_sum": running})
-
-
-def changelog(key, chunks, state) -> Iterator["object"]:
-    """Changes of one key's count of non-null urls: +I for the key's first
-    row, then -U/+U pairs for each row with a url."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = _rows(chunks)
-    rows0, cnt0 = state.get if state.exists else (0, 0)
-    has = pdf["url"].notna().to_numpy()
-    rn = rows0 + np.arange(1, len(pdf) + 1, dtype="int64")
-    cnt = cnt0 + np.cumsum(has)
-    seq = pdf["seq"].to_numpy(dtype="int64")
-    first = rn == 1
-    upd = (~first) & has
-    parts = []
-    if first.any():
-        parts.append(pd.DataFrame({"seq": seq[first], "sub": 0, "op": "+I", "cnt": cnt[first]}))
-    if upd.any():
-        parts.append(pd.DataFrame({"seq": seq[upd], "sub": 0, "op": "-U", "cnt": cnt[upd] - 1}))
-        parts.append(pd.DataFrame({"seq": seq[upd], "sub": 1, "op": "+U", "cnt": cnt[upd]}))
-    state.update((int(rn[-1]), int(cnt[-1])))
-    if parts:
-        out = pd.concat(parts, ignore_index=True)
-        out["user_name"] = key[0]
-        out["sub"] = out["sub"].astype("int32")
-        out["cnt"] = out["cnt"].astype("int64")
-        yield out[["seq", "sub", "op", "user_name", "cnt"]]
-
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 WATERMARK_TAG_OUT = StructType([StructField("seq", LongType()), StructField("input_name", StringType()),
                                 StructField("ts_ms", LongType()), StructField("watermark_ms", LongType())])
@@ -138,107 +48,3 @@ def make_late_tagger(size_ms: int, grace_ms: int):
             yield out
 
     return tag
-
-
-PREVIOUS_OUT = StructType([StructField("seq", LongType()), StructField("user_name", StringType()),
-                           StructField("url", StringType()), StructField("ts_ms", LongType()),
-                           StructField("prev_url", StringType()), StructField("prev_ts_ms", LongType()),
-                           StructField("gap_ms", LongType())])
-PREVIOUS_STATE = StructType([StructField("url", StringType()), StructField("ts_ms", LongType())])
-
-
-def previous_click(key, chunks, state) -> Iterator["object"]:
-    """Each click with the same user's previous url and time (kept in state
-    between micro-batches) and the gap to it."""
-    import pandas as pd
-
-    pdf = _rows(chunks)
-    prev_url = pdf["url"].shift(1)
-    prev_ts = pdf["ts_ms"].astype("Int64").shift(1)
-    if state.exists:
-        url0, ts0 = state.get
-        prev_url.iloc[0] = url0
-        prev_ts.iloc[0] = ts0 if ts0 is not None else pd.NA
-    else:
-        prev_url.iloc[0] = None
-        prev_ts.iloc[0] = pd.NA
-    last = pdf.iloc[-1]
-    last_ts = None if pd.isna(last["ts_ms"]) else int(last["ts_ms"])
-    state.update((None if pd.isna(last["url"]) else str(last["url"]), last_ts))
-    ts = pdf["ts_ms"].astype("Int64")
-    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "user_name": key[0], "url": pdf["url"],
-                        "ts_ms": ts, "prev_url": prev_url, "prev_ts_ms": prev_ts, "gap_ms": ts - prev_ts})
-
-
-COUNT_WINDOW_OUT = StructType([StructField("user_name", StringType()), StructField("window_no", LongType()),
-                               StructField("first_seq", LongType()), StructField("last_seq", LongType()),
-                               StructField("distinct_urls", LongType())])
-COUNT_WINDOW_STATE = StructType([StructField("rows", LongType()), StructField("pending_seq", StringType()),
-                                 StructField("pending_url", StringType())])
-
-
-def make_count_window(size: int):
-    """Every ``size`` consecutive rows of a user as one group, in arrival
-    order.  Rows of an incomplete group wait in state (their seq and url,
-    joined as text) until the group fills; an incomplete last group is never
-    emitted."""
-
-    def fold(key, chunks, state) -> Iterator["object"]:
-        import json
-
-        import pandas as pd
-
-        pdf = _rows(chunks)
-        rows0, seq_txt, url_txt = state.get if state.exists else (0, "[]", "[]")
-        seqs = json.loads(seq_txt) + [int(x) for x in pdf["seq"]]
-        urls = json.loads(url_txt) + [None if pd.isna(u) else str(u) for u in pdf["url"]]
-        full = len(seqs) // size
-        out = []
-        for g in range(full):
-            part_s = seqs[g * size:(g + 1) * size]
-            part_u = urls[g * size:(g + 1) * size]
-            number = (rows0 // size) + g + 1
-            out.append((key[0], number, min(part_s), max(part_s), len({u for u in part_u if u is not None})))
-        rest_s, rest_u = seqs[full * size:], urls[full * size:]
-        state.update((rows0 + len(pdf), json.dumps(rest_s), json.dumps(rest_u)))
-        if out:
-            yield pd.DataFrame(out, columns=["user_name", "window_no", "first_seq", "last_seq", "distinct_urls"])
-
-    return fold
-
-
-GLOBAL_WINDOW_OUT = StructType([StructField("user_name", StringType()), StructField("rows_so_far", LongType()),
-                                StructField("last_seq", LongType()), StructField("max_ts_ms", LongType())])
-GLOBAL_WINDOW_STATE = StructType([StructField("rows", LongType()), StructField("max_ts", LongType())])
-
-
-def make_global_window(every: int):
-    """One endless window per user reporting its running totals each time
-    the row count reaches a multiple of ``every``."""
-
-    def fold(key, chunks, state) -> Iterator["object"]:
-        import numpy as np
-        import pandas as pd
-
-        pdf = _rows(chunks)
-        rows0, max0 = state.get if state.exists else (0, None)
-        n = rows0 + np.arange(1, len(pdf) + 1, dtype="int64")
-        ts = pdf["ts_ms"].astype("float64")
-        # cummax leaves gaps where a time is null; the running maximum
-        # carries over them.
-        if max0 is not None:
-            ts = pd.concat([pd.Series([float(max0)]), ts], ignore_index=True)
-            running_max = ts.cummax().ffill().iloc[1:].reset_index(drop=True)
-        else:
-            running_max = ts.cummax().ffill()
-        hit = (n % every) == 0
-        last_max = running_max.iloc[-1]
-        state.update((int(n[-1]), None if pd.isna(last_max) else int(last_max)))
-        if hit.any():
-            out = pd.DataFrame({"user_name": key[0], "rows_so_far": n[hit],
-                                "last_seq": pdf["seq"].to_numpy(dtype="int64")[hit],
-                                "max_ts_ms": pd.array([None if pd.isna(v) else int(v) for v in running_max[hit]],
-                                                      dtype="Int64")})
-            yield out
-
-    return fold

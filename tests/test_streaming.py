@@ -545,3 +545,23 @@ def test_unfinished_writes_are_not_read(spark):
         assert read_written(spark, table, "id long", but=7).count() == 5
     finally:
         spark.conf.unset("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_hot_user_is_counted_by_many_tasks(spark):
+    """Made-up clicks in two runs, with ranges of three rows: totals run on over ranges and runs."""
+    live = {name: tempfile.mkdtemp(prefix="eventide-hot-out-") for name in ("stream_rolling_user_pv", "stream_changelog_count", "stream_running_leader")}
+    folder, got = tempfile.mkdtemp(prefix="eventide-hot-"), {}
+    spark.conf.set("eventide.prefix.rowsPerBucket", "3")
+    try:
+        for first in (0, 10):
+            _arrive(spark, folder, "click_events", [(n, "v" if n % 10 == 4 else "u", None if n % 5 == 1 else "/a", n) for n in range(first, first + 10)])
+            got = {name: getattr(jobs, name)(spark, folder, out_dir=out) for name, out in live.items()}
+    finally:
+        spark.conf.unset("eventide.prefix.rowsPerBucket")
+    pv = {r.seq: r.pv for r in got["stream_rolling_user_pv"].collect()}
+    of_u = {n: n + 1 - (n + 6) // 10 for n in range(20)}
+    assert pv == of_u | {4: 1, 14: 2}
+    leader = {r.seq: (r.leader_user, r.leader_pv) for r in got["stream_running_leader"].collect()}
+    assert leader == {n: ("u", pv) for n, pv in of_u.items()}
+    last = max((r.seq, r.sub, r.cnt) for r in got["stream_changelog_count"].where("user_name = 'u'").collect())
+    assert last == (19, 1, 14)
