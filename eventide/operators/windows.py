@@ -51,18 +51,18 @@ def sliding_count(df: DataFrame, keys: list[str], ts_col: str, size_ms: int,
             .agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def session_buckets(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFrame:
-    """Session of every (key, gap-wide time bucket) that holds rows.
+def session_buckets(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_ms: int | None = None) -> DataFrame:
+    """Session of every (key, time bucket) that holds rows.
 
-    Two rows in one epoch-aligned bucket of width ``gap_ms`` are less than a
-    gap apart, so a session can only break *between* buckets.  Each bucket is
+    Two rows in one epoch-aligned bucket of ``width_ms`` (at most and by default
+    ``gap_ms``) are less than a gap apart, so a session can only break *between* buckets.  Each bucket is
     reduced to (first, last, rows) by a partial aggregate, and breaks are found
     on that small table: a key has at most span/gap buckets, however many rows
     it holds.  Returns key, ``_sb`` (bucket start), ``bucket_first``,
     ``bucket_last``, ``bucket_rows``, ``session_start_ms``,
     ``rows_before`` (rows of the session in earlier buckets).
     """
-    b = (df.withColumn("_sb", window_start(ts_col, gap_ms))
+    b = (df.withColumn("_sb", window_start(ts_col, width_ms or gap_ms))
            .groupBy(key, "_sb")
            .agg(F.min(ts_col).alias("bucket_first"), F.max(ts_col).alias("bucket_last"),
                 F.count(F.lit(1)).alias("bucket_rows")))
@@ -90,13 +90,15 @@ def sessions(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFrame:
                   F.sum("bucket_rows").alias("pv")))
 
 
-def with_session_start(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFrame:
+def with_session_start(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_ms: int | None = None,
+                       among: DataFrame | None = None) -> DataFrame:
     """Add ``session_start_ms`` to every row (rows with null key or time must
-    be filtered by the caller).  Returns the rows with ``_sb`` (gap bucket)
-    and ``rows_before`` (rows of the session in earlier buckets) as well."""
-    b = session_buckets(df, key, ts_col, gap_ms).select(
+    be filtered by the caller).  Returns the rows with ``_sb`` (time bucket)
+    and ``rows_before`` (rows of the session in earlier buckets) as well.
+    Sessions are those of the rows ``among`` which ``df`` is, by default its own."""
+    b = session_buckets(df if among is None else among, key, ts_col, gap_ms, width_ms).select(
         F.col(key).alias("_sk"), F.col("_sb").alias("_sb2"), "session_start_ms", "rows_before")
-    rows = df.withColumn("_sb", window_start(ts_col, gap_ms))
+    rows = df.withColumn("_sb", window_start(ts_col, width_ms or gap_ms))
     out = rows.join(b, (rows[key] == b["_sk"]) & (rows["_sb"] == b["_sb2"]), "inner")
     return out.drop("_sk", "_sb2")
 

@@ -92,26 +92,30 @@ def session_funnel(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP
     funnel, in order: 1 after a product page, 2 after a cart page following
     it, 3 after a checkout page following that (0 otherwise).
 
-    Session starts come from the gap-bucket summaries.  "A product page was seen
-    before" and "a cart page after that" are running aggregates, which split a long
-    session over tasks; the furthest stage is then one grouped maximum.
+    Session starts come from the gap-bucket summaries.  Stage 3 needs a cart page between
+    the session's first product page and its last checkout page, so grouped extremes and
+    one look at the cart pages tell the stage, and no session has to fit in one task.
     """
     from eventide.operators.joins import join_dimension
-    from eventide.operators.prefix import Agg, running
     from eventide.operators.windows import with_session_start
     from eventide.sources.tables import catalog
 
-    c = _clicks_once(spark, data_dir).select("seq", "user_name", "url", "ts_ms")
-    c = with_session_start(c, "user_name", "ts_ms", gap_ms).select("seq", "user_name", "url", "ts_ms",
-                                                                    "session_start_ms")
-    c = join_dimension(c, catalog(spark, data_dir).select("url", "category"), "url", "left")
-    key, order, cat = ["user_name", "session_start_ms"], ["ts_ms", "seq"], F.col("category")
-    c = running(c, key, order, [Agg("_product", "max", F.when(cat == "product", 1), inclusive=False)])
-    c = c.withColumn("_cart", F.when((cat == "cart") & F.col("_product").isNotNull(), 1))
-    c = running(c, key, order, [Agg("_carted", "max", F.col("_cart"), inclusive=False)])
-    stage = (F.when((cat == "checkout") & F.col("_carted").isNotNull(), 3).when(F.col("_cart").isNotNull(), 2)
-             .when(cat == "product", 1).otherwise(0))
-    return c.groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"), F.max(stage).cast("int").alias("stage"))
+    raw = clicks(spark, data_dir).where("user_name is not null and ts_ms is not null")
+    paged = join_dimension(raw, catalog(spark, data_dir).select("url", "category"), "url", "left").select("seq", "user_name", "ts_ms", "category")
+    key, at = ["user_name", "session_start_ms"], F.struct("ts_ms", "seq")
+
+    def in_sessions(rows: DataFrame) -> DataFrame:
+        return with_session_start(rows, "user_name", "ts_ms", gap_ms, among=raw.select("user_name", "ts_ms"))
+
+    def of(category: str):
+        return F.when(F.col("category") == category, at)
+
+    ends = in_sessions(paged.dropDuplicates(["seq"])).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("clicks"), F.min(of("product")).alias("_product"), F.max(of("cart")).alias("_cart"), F.max(of("checkout")).alias("_checkout"))
+    through = (in_sessions(paged.where("category = 'cart'")).join(ends.where("_product < _checkout"), key)
+               .where((at > F.col("_product")) & (at < F.col("_checkout"))).select(*key).distinct().withColumn("_through", F.lit(True)))
+    stage = F.when(F.col("_through"), 3).when(F.col("_cart") > F.col("_product"), 2).when(F.col("_product").isNotNull(), 1).otherwise(0)
+    return ends.join(through, key, "left").select(*key, "clicks", stage.alias("stage"))
 
 
 BOT_TRAFFIC_SHARE_SQL = """
