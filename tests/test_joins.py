@@ -36,8 +36,10 @@ def test_left_rows_without_partner_are_kept(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, 7), (1, 8), (2, None), (3, None)]
 
 
-def test_very_many_pairs_make_small_files(sides, tmp_path):
-    pairs = interval_join(*sides, "user", "click_ms", "buy_ms", 0, HOUR)
+@pytest.mark.parametrize("join", [lambda left, right: interval_join(left, right, "user", "click_ms", "buy_ms", 0, HOUR),
+                                  lambda left, right: window_join(left, right, "user", "click_ms", "buy_ms", HOUR)], ids=["interval", "window"])
+def test_very_many_pairs_make_small_files(sides, tmp_path, join):
+    pairs = join(*sides)
     pairs.write.parquet(str(tmp_path / "pairs"))
     size = sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet"))
     assert size < pairs.count()
