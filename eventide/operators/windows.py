@@ -51,7 +51,8 @@ def sliding_count(df: DataFrame, keys: list[str], ts_col: str, size_ms: int,
             .agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def session_buckets(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_ms: int | None = None) -> DataFrame:
+def session_buckets(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_ms: int | None = None,
+                    distinct_on: str | None = None) -> DataFrame:
     """Session of every (key, time bucket) that holds rows.
 
     Two rows in one epoch-aligned bucket of ``width_ms`` (at most and by default
@@ -60,10 +61,13 @@ def session_buckets(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_ms:
     on that small table: a key has at most span/gap buckets, however many rows
     it holds.  Returns key, ``_sb`` (bucket start), ``bucket_first``,
     ``bucket_last``, ``bucket_rows``, ``session_start_ms``,
-    ``rows_before`` (rows of the session in earlier buckets).
+    ``rows_before`` (rows of the session in earlier buckets).  Copies, which are equal in
+    ``distinct_on``, count once.
     """
-    b = (df.withColumn("_sb", window_start(ts_col, width_ms or gap_ms))
-           .groupBy(key, "_sb")
+    rows = df.withColumn("_sb", window_start(ts_col, width_ms or gap_ms))
+    if distinct_on:
+        rows = rows.select(key, "_sb", ts_col, distinct_on).repartition(key, "_sb").distinct()
+    b = (rows.groupBy(key, "_sb")
            .agg(F.min(ts_col).alias("bucket_first"), F.max(ts_col).alias("bucket_last"),
                 F.count(F.lit(1)).alias("bucket_rows")))
     w = Window.partitionBy(key).orderBy("_sb")
@@ -103,16 +107,25 @@ def with_session_start(df: DataFrame, key: str, ts_col: str, gap_ms: int, width_
     return out.drop("_sk", "_sb2")
 
 
-def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms: int) -> DataFrame:
+def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms: int, about: DataFrame | None = None) -> DataFrame:
     """Add ``session_start_ms`` and ``session_index`` (1-based within the
-    session, in (time, tie) order) to every row."""
-    rows = with_session_start(df, key, ts_col, gap_ms)
-    # Position inside the (key, gap bucket), from the bucketed running count:
-    # even a key with very many rows per gap is numbered by many tasks.
-    rows = running(rows, [key, "_sb"], [ts_col, tie_col], [Agg("_local_idx", "count", F.lit(1))],
-                   bucket_on=ts_col)
-    return (rows.withColumn("session_index", (F.col("rows_before") + F.col("_local_idx")).cast("int"))
-                .drop("_sb", "_local_idx", "rows_before"))
+    session, in (time, tie) order) to every row.  Of copies, which are equal in ``tie_col``,
+    one is returned.
+
+    Rows are shuffled once, by key and gap bucket, which spreads a hot key over tasks.  The
+    columns of ``about``, which has at most one row for each key, are added by way of the
+    buckets, of which no key has many.
+    """
+    b = session_buckets(df, key, ts_col, gap_ms, distinct_on=tie_col)
+    added = []
+    if about is not None:
+        b, added = b.join(about, key, "left"), [c for c in about.columns if c != key]
+    b = b.select(F.col(key).alias("_sk"), F.col("_sb").alias("_sb2"), "session_start_ms", "rows_before", *added)
+    w = Window.partitionBy(key, "_sb").orderBy(ts_col, tie_col)
+    rows = df.withColumn("_sb", window_start(ts_col, gap_ms))
+    rows = rows.select("*", F.dense_rank().over(w).alias("_at"), F.lag(tie_col).over(w).alias("_last")).where(f"_last is null or _last <> `{tie_col}`")
+    out = rows.join(b, (rows[key] == b["_sk"]) & (rows["_sb"] == b["_sb2"]))
+    return out.select(*df.columns, "session_start_ms", (F.col("rows_before") + F.col("_at")).cast("int").alias("session_index"), *added)
 
 
 def count_windows(df: DataFrame, key: str, order_col: str, size: int, aggs: Iterable[Column],
