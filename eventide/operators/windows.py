@@ -131,20 +131,33 @@ def assign_sessions(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms:
 def count_windows(df: DataFrame, key: str, order_col: str, size: int, aggs: Iterable[Column],
                   rows_per_bucket: int | None = None, slide: int | None = None) -> DataFrame:
     """Windows of ``size`` consecutive rows per key in ``order_col`` order, a new one beginning
-    every ``slide`` rows (by default ``size``, so that none overlap).  Windows that the key's
-    rows don't fill are withheld.
+    every ``slide`` rows (by default and at least ``size``, so that none overlap).  Windows that
+    the key's rows don't fill are withheld.
 
     Row numbers come from the bucketed running count, so a hot key is numbered
-    in parallel; the windows are then an ordinary aggregate, to which each row goes
-    once for every window that holds it.
+    in parallel; the windows are then an ordinary aggregate.
     """
     slide = slide or size
     numbered = running(df, [key], [order_col], [Agg("_rn", "count", F.lit(1))], rows_per_bucket=rows_per_bucket)
-    first, last = f"(greatest(_rn - {size}, 0) + {slide - 1}) div {slide} + 1", f"(_rn - 1) div {slide} + 1"
-    if slide == size:
-        placed = numbered.withColumn("window_no", F.expr(last))
-    else:       # with gaps between windows, some rows are in none
-        placed = numbered.where(f"{first} <= {last}").withColumn("window_no", F.explode(F.expr(f"sequence({first}, {last})")))
+    placed = numbered.where(f"(_rn - 1) % {slide} < {size}").withColumn("window_no", F.expr(f"(_rn - 1) div {slide} + 1"))
     return (placed.groupBy(key, "window_no")
             .agg(F.count(F.lit(1)).alias("_rows"), *aggs)
             .filter(F.col("_rows") == size).drop("_rows"))
+
+
+def overlapping_count_windows(df: DataFrame, key: str, order_col: str, size: int, slide: int, aggs: dict[str, Column],
+                              rows_per_block: int = 10_000) -> DataFrame:
+    """As :func:`count_windows` with a ``slide`` below ``size``; ``aggs`` are aggregates by name.
+
+    A key's numbered rows are cut into blocks, each with the few rows after it that its last
+    windows need.  So a row is shuffled about once, however many windows hold it.  Each window
+    is aggregated from its rows, which suits short windows.
+    """
+    numbered = running(df, [key], [order_col], [Agg("_rn", "count", F.lit(1))])
+    block = max(size, rows_per_block)
+    own = f"(_rn - 1) div {block}"
+    rows = numbered.withColumn("_block", F.explode(F.expr(f"sequence(greatest(_rn - {size}, 0) div {block}, {own})")))
+    w = Window.partitionBy(key, "_block").orderBy("_rn").rowsBetween(0, size - 1)
+    found = rows.select(key, "_rn", "_block", F.count(F.lit(1)).over(w).alias("_rows"), *[agg.over(w).alias(name) for name, agg in aggs.items()])
+    return (found.where(f"_rows = {size} and (_rn - 1) % {slide} = 0 and _block = {own}")
+            .select(key, F.expr(f"(_rn - 1) div {slide} + 1").alias("window_no"), *aggs))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.prefix import Agg, running
-from eventide.operators.windows import count_windows
+from eventide.operators.windows import count_windows, overlapping_count_windows
 from eventide.sources.tables import carts, clicks
 
 CART_COLS = ["seq", "user_name", "quantity", "item_ref"]
@@ -116,7 +116,11 @@ def keyed_state_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window(spark: SparkSession, data_dir: str, size: int = 5, slide: int | None = None) -> DataFrame:
     """Every ``size`` consecutive clicks of a user as one group; an incomplete
-    last group is withheld."""
+    last group is withheld.  With a smaller ``slide`` groups overlap."""
+    if slide and slide < size:
+        out = overlapping_count_windows(_clicks_with_user(spark, data_dir).select("user_name", "seq", "url"), "user_name", "seq", size, slide, {
+            "first_seq": F.min("seq"), "last_seq": F.max("seq"), "urls": F.collect_set("url")})
+        return out.select("user_name", "window_no", "first_seq", "last_seq", F.size("urls").cast("long").alias("distinct_urls"))
     out = count_windows(_clicks_with_user(spark, data_dir), "user_name", "seq", size, [
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count_distinct("url").alias("distinct_urls")], slide=slide)

@@ -1,6 +1,15 @@
 """Windows and sessions of rows per key that are cut into blocks or buckets."""
 
-from eventide.operators.windows import assign_sessions
+from pyspark.sql import functions as F
+
+from eventide.operators.windows import assign_sessions, overlapping_count_windows
+
+
+def test_count_windows_reach_over_block_borders(spark):
+    rows = spark.range(40).select(F.lit("u").alias("user"), F.col("id").alias("seq"))
+    found = overlapping_count_windows(rows, "user", "seq", 5, 2, {"all": F.collect_list("seq")}, rows_per_block=7)
+    expected = [(k + 1, list(range(2 * k, 2 * k + 5))) for k in range(18)]
+    assert sorted((r.window_no, r["all"]) for r in found.collect()) == expected
 
 
 def test_sessions_count_copies_once_and_add_columns_of_the_key(spark):
