@@ -56,11 +56,14 @@ def related_products(spark: SparkSession, data_dir: str, n: int = 10, gap_ms: in
     sets = (viewed.join(spans, ["user_name", "_sb"]).groupBy("user_name", "session_start_ms")
             .agg(F.array_sort(F.collect_set("url")).alias("products"))
             .groupBy("products").agg(F.count(F.lit(1)).alias("sessions")))
-    # A set's pairs are made by as many tasks as it has blocks of products.
+    # A set's pairs are made by as many tasks as it has blocks of products.  Both products of a
+    # pair have the same sessions, so each pair is counted once and then read both ways.
     blocks = sets.select("*", F.explode(F.expr(f"sequence(0, (size(products) - 1) div {block})")).alias("block")).repartition("products", "block")
-    pairs = (blocks.select("sessions", "products", F.explode(F.slice("products", F.col("block") * block + 1, block)).alias("url"))
-             .select("sessions", "url", F.explode("products").alias("related_url"))
-             .groupBy("url", "related_url").agg(F.sum("sessions").alias("shared_sessions")))
+    once = (blocks.select("sessions", "products", "block", F.posexplode(F.slice("products", F.col("block") * block + 1, block)).alias("at", "url"))
+            .select("sessions", "url", F.explode(F.slice("products", F.col("block") * block + F.col("at") + 1, F.size("products"))).alias("related_url"))
+            .groupBy("url", "related_url").agg(F.sum("sessions").alias("shared_sessions")))
+    there, back = F.struct("url", "related_url", "shared_sessions"), F.struct(F.col("related_url").alias("url"), F.col("url").alias("related_url"), "shared_sessions")
+    pairs = once.select(F.inline(F.when(F.col("url") == F.col("related_url"), F.array(there)).otherwise(F.array(there, back))))
     # Paired with itself, a product has all of its sessions.
     of_url = Window.partitionBy("url")
     own = F.max(F.when(F.col("url") == F.col("related_url"), F.col("shared_sessions"))).over(of_url)
