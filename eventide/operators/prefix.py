@@ -132,6 +132,8 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     lead = bucket_on or (order[0] if isinstance(order[0], str) else None)
     if lead is None:
         raise ValueError("bucket_on is required when order starts with an expression")
+    if not keys:        # a task may get several of these buckets, so they are smaller
+        rows_per_bucket = max(1, rows_per_bucket // 4)
     staged, nb = with_order_buckets(df, lead, rows_per_bucket, min_buckets)
     if nb == 1:
         return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET)
@@ -149,11 +151,11 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     if keys:
         split = _split_hot_keys(staged, kcols, rows_per_bucket)
         if split is None:
-            return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET, *kcols)
+            return _single_bucket(_spread(staged, keys, nb), keys, order_cols, aggs, distinct_on).drop(BUCKET, *kcols)
         staged, totals_src = split
     part = kcols + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
-    out = staged
+    out = _spread(staged, part, nb)
     local_names = {}
     for i, a in enumerate(aggs):
         local_names[a.name] = f"_local_{i}"
@@ -179,6 +181,14 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     return joined.drop(*drop)
 
 
+def _spread(df: DataFrame, part: list[str], buckets: int) -> DataFrame:
+    """Rows shuffled by ``part`` to a fixed number of tasks, about a bucket of rows each.
+
+    Rows of running aggregates compress so well that tasks joined by their shuffled size would
+    hold many millions of them."""
+    return df.repartition(max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *part)
+
+
 def totals(df: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
     """The aggregates over all rows of each key."""
     return df.groupBy(*keys).agg(*[_LOCAL[a.kind](a.value).alias(a.name) for a in aggs])
