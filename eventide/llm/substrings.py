@@ -216,7 +216,8 @@ def copied_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Runs of copied windows: id and content key of the row, first window, number of
     windows.  Corpus order is by id (null last), then by start."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), content_key(doc_id, text)[0], F.col(text).cast("binary").alias("text"))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Packed strings of a bucket reach a task at once, so buckets are smaller than other partitions.
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = frequent_minimisers(rows, window, many)
     return (rows.mapInArrow(lambda b: _cut(b, window, buckets, frequent), "bucket int, strings binary")
             .repartitionById(buckets, "bucket")

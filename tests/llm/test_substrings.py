@@ -57,3 +57,10 @@ def test_null_ids_come_last_and_empty_table(spark):
     got = remove_copies(spark.createDataFrame([(None, text), (9, text)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed for r in got} == {None: 25, 9: 0}
     assert remove_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_buckets_are_smaller_than_other_partitions(spark):
+    from eventide.llm.substrings import copied_windows
+
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id long, text string")
+    assert copied_windows(docs, window=2).rdd.getNumPartitions() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
