@@ -32,6 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.llm.text import byte_lengths, byte_runs, content_key, cuts, find_words, run_hashes
 from eventide.runtime import ship_package
@@ -40,6 +41,9 @@ WINDOW = 20
 MINIMISER = 3
 # Bytes of packed strings remembered while a batch is cut.
 HELD_BYTES = 10_000_000
+# Bytes of text whose words are hashed at once.  Hashing takes about 40 times as much, and a
+# Python worker rarely gives memory back.
+HASHED_BYTES = 200_000
 # Most windows that a run of words may be the minimiser of, as estimated from a part of
 # about SAMPLE documents, and the fewest that must be seen there.
 MANY_WINDOWS, SEEN_WINDOWS, SAMPLE = 1_000_000, 20, 20_000
@@ -97,7 +101,7 @@ def frequent_minimisers(texts: DataFrame, window: int, many: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in cuts(byte_lengths(batch.column(0))):
+            for start, end in cuts(byte_lengths(batch.column(0)), HASHED_BYTES):
                 found = [(key, n) for _, _, n, key, _ in super_kmers(
                     [b" ".join((t or b"").split()) for t in batch.column(0)[start:end].to_pylist()], window, np.zeros(0, np.uint64))]
                 yield pa.RecordBatch.from_pydict({"run": pa.array([k for k, _ in found], pa.int64()), "n": pa.array([n for _, n in found], pa.int64())})
@@ -120,7 +124,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent:
     for batch in batches:
         order = pc.sort_indices(batch, [("id", "ascending"), ("_key1", "ascending")])
         seen, held, out = {}, 0, [[] for _ in _STRINGS]
-        for start, end in cuts(byte_lengths(batch.column("text"))[order.to_numpy()]):
+        for start, end in cuts(byte_lengths(batch.column("text"))[order.to_numpy()], HASHED_BYTES):
             ids, keys, texts = (c.to_pylist() for c in batch.take(order[start:end]).columns)
             for text, first, count, minimiser, words in super_kmers([b" ".join((t or b"").split()) for t in texts], window, frequent):
                 place = (keys[text], first)
@@ -160,12 +164,15 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(strings.as_buffer())
 
 
-def window_hashes(strings: list[bytes], counts: np.ndarray, window: int) -> np.ndarray:
+def window_hashes(strings: pa.Array, counts: np.ndarray, window: int) -> np.ndarray:
     """Two hashes of each window of packed strings, one string after the other."""
-    w = find_words(strings)
-    at = np.repeat(w.first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    words = byte_runs(w.data, w.starts, w.ends)
-    return np.stack([run_hashes(words, at, at + window), byte_runs(w.data, w.starts[at], w.ends[at + window - 1])])
+    found = []
+    for start, end in cuts(byte_lengths(strings), HASHED_BYTES):
+        w, n = find_words(strings[start:end]), counts[start:end]
+        at = np.repeat(w.first[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        words = byte_runs(w.data, w.starts, w.ends)
+        found.append(np.stack([run_hashes(words, at, at + window), byte_runs(w.data, w.starts[at], w.ends[at + window - 1])]))
+    return np.concatenate(found, axis=1)
 
 
 def repeats(hashes: np.ndarray) -> np.ndarray:
@@ -196,7 +203,7 @@ def _find_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             if not len(keys_new):
                 continue
             counts = rows["windows"].to_numpy().astype(np.int64)
-            hashes = np.concatenate([known, window_hashes(rows["words"].to_pylist(), counts, window)], axis=1)
+            hashes = np.concatenate([known, window_hashes(rows["words"], counts, window)], axis=1)
             again = repeats(hashes)
             # Windows of the last minimiser may occur in the rows that follow.
             kept = np.concatenate([np.full(known.shape[1], keys[0] == minimiser), np.repeat(keys_new == minimiser, counts)])
@@ -254,14 +261,22 @@ def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     rows = docs.select(doc_id, F.col(text).cast("binary").alias("_text"), content_key(doc_id, text)[0])
     rows = rows.join(runs, (F.col("_key1") == F.col("_key")) & F.col(doc_id).cast("long").eqNullSafe(F.col("_id")), "left")
 
-    def keep(texts: pa.Array, copied: pa.Array) -> pa.Array:
-        found = [keep_words(t.as_py(), r.as_py(), window) for t, r in zip(texts, copied, strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array([n for n, _ in found], pa.int64()), pa.array([n - len(k) for n, k in found], pa.int64()),
-             pa.array([b" ".join(k).decode("utf-8", "replace") for _, k in found], pa.string())], ["n_words", "n_removed", "text"])
-
-    kept = F.arrow_udf(keep, "struct<n_words:bigint,n_removed:bigint,text:string>")("_text", "runs")
-    return rows.select(doc_id, kept.alias("_kept")).select(doc_id, "_kept.*")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in cuts(byte_lengths(batch.column("_text"))):
+                ids, texts, copied = batch.slice(start, end - start).columns
+                n_words, n_removed, left = [], [], []
+                for value, found in zip(texts, copied, strict=True):
+                    n, kept = keep_words(value.as_py(), found.as_py(), window)
+                    n_words.append(n)
+                    n_removed.append(n - len(kept))
+                    left.append(b" ".join(kept).decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.string())],
+                    [doc_id, "n_words", "n_removed", "text"])
+
+    schema = StructType([docs.schema[doc_id]]).add("n_words", "long").add("n_removed", "long").add("text", "string")
+    return rows.select(doc_id, "_text", "runs").mapInArrow(keep, schema)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

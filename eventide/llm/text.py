@@ -117,10 +117,10 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; the usual length is kept."""
+    """base**0 .. base**(n-1) modulo 2**64; up to the usual length they are kept."""
     known = _POWERS.get(base)
     if known is None or len(known) < n:
-        known = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        known = np.full(max(n, min(2 * n, BLOCK_BYTES + 1)), base, dtype=np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
         if n <= 2 * BLOCK_BYTES:

@@ -1,8 +1,11 @@
 import hashlib
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventide.llm.substrings import frequent_minimisers, remove_copies
+from eventide.llm.substrings import frequent_minimisers, remove_copies, window_hashes
 from tests.llm.corpus import SCHEMA, made_up_rows
 
 
@@ -64,3 +67,19 @@ def test_buckets_are_smaller_than_other_partitions(spark):
 
     docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert copied_windows(docs, window=2).rdd.getNumPartitions() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_hashing_takes_little_memory():
+    """A worker hashes a part of its texts at a time, with the same hashes."""
+    rng = np.random.default_rng(5)
+    texts = [b" ".join(b"w%d" % n for n in rng.integers(0, 1000, 400)) for _ in range(1200)]
+    counts = np.full(len(texts), 381)
+    window_hashes(pa.array(texts[:1]), counts[:1], 20)
+    tracemalloc.start()
+    try:
+        hashes = window_hashes(pa.array(texts), counts, 20)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+    alone = [window_hashes(pa.array([t]), counts[:1], 20) for t in texts[::100]]
+    assert (np.concatenate(alone, axis=1) == hashes.reshape(2, len(texts), -1)[:, ::100].reshape(2, -1)).all()
