stream_session_user_pv: build a user's changed sessions in one step

Symptom: The query spends most of its CPU time in Python, on each user's few sessions rather than on the clicks.
Evidence: Over 3.6 million clicks it takes 2,050 CPU seconds of Python per GB of input and 371 of the JVM. In a profile of the workers, building and reordering a small frame for each user costs more than finding the sessions.
Fix: A user's results become a frame at once instead of column by column, a new user's are not compared with earlier ones, and the time slot, which no later step needs, is no longer shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1932 -> 1616 s, shuffle 0.78 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 8209 -> 5506 s, shuffle 4.69 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 445 -> 411 MB; with hot keys, at 1 GB of input CPU 2056 -> 1299 s, shuffle 0.66 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -48,20 +48,20 @@ def revised(stream: DataFrame, keys: list[str], inputs: list[str], outputs: list
 
         old, shown = (np.frombuffer(b, np.int64) for b in (state.get if state.exists else (b"", b"")))
         old, shown = old.reshape(-1, len(inputs)), shown.reshape(-1, len(outputs))
-        new = [chunk[inputs].to_numpy(np.int64) for chunk in chunks if len(chunk)]
+        new = [np.stack([chunk[c].to_numpy(np.int64) for c in inputs], axis=1) for chunk in chunks if len(chunk)]
         watermark = state.getCurrentWatermarkMs() if timed else 0
         rows, results, due = work(np.concatenate([old, *new]), watermark)
         state.update((rows.astype(np.int64).tobytes(), results.astype(np.int64).tobytes()))
         if due is not None:
             state.setTimeoutTimestamp(max(due, watermark + 1))
-        changed = results[~np.isin(_items(results), _items(shown))]
-        gone = shown[~np.isin(shown[:, 0], results[:, 0])]
-        if len(changed) + len(gone):
-            out = pd.DataFrame(np.concatenate([changed, gone]), columns=outputs)
-            for name, value in zip(keys, key, strict=True):
-                out[name] = value
-            out[GONE] = np.arange(len(out)) >= len(changed)
-            yield out[schema.names]
+        changed, gone = results, shown
+        if len(shown):
+            changed = results[~np.isin(_items(results), _items(shown))]
+            gone = shown[~np.isin(shown[:, 0], results[:, 0])]
+        if count := len(changed) + len(gone):
+            # Made at once: with many small keys, each further step on a frame costs more than the work.
+            found = dict(zip(outputs, np.concatenate([changed, gone]).T, strict=True))
+            yield pd.DataFrame(dict(zip(keys, key, strict=True)) | found | {GONE: np.arange(count) >= len(changed)})
 
     schema = StructType([*(stream.schema[k] for k in keys), *StructType.fromDDL(", ".join(f"{c} long" for c in outputs) + f", {GONE} boolean")])
     return stream.groupBy(*keys).applyInPandasWithState(
@@ -99,4 +99,4 @@ def activity(clicks: DataFrame, gap_ms: int) -> DataFrame:
     """Clicks as stretches of activity: ``first``, ``last`` and number of ``clicks`` by user and gap
     of time."""
     timed = clicks.select("user_name", "ts_ms", F.floor(F.col("ts_ms") / gap_ms).alias("slot")).dropna()
-    return add_up(timed, ["user_name", "slot"], {"first": ("ts_ms", "min"), "last": ("ts_ms", "max"), "clicks": ("ts_ms", "count")})
+    return add_up(timed, ["user_name", "slot"], {"first": ("ts_ms", "min"), "last": ("ts_ms", "max"), "clicks": ("ts_ms", "count")}).drop("slot")

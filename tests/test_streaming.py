@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventide.plans import ingest, rolling, sql, text, topn, transforms, windowed
 from eventide.runtime import read_written, write_once
-from eventide.streaming import jobs
+from eventide.sources.tables import read_stream
+from eventide.streaming import jobs, revisions
 from tests.conftest import as_multiset, assert_same_rows, duckdb_rows
 
 
@@ -207,6 +208,19 @@ def test_late_click_joins_two_sessions(spark):
     assert found == [[(0, 30, 1), (50, 80, 1)], [(0, 80, 3)], [(-40, -10, 1), (0, 80, 3)]]
 
 
+def test_sessions_shuffle_only_what_they_need(spark):
+    """Made-up clicks: copies count, an empty name is a user, and rows without a user or a
+    time are left out."""
+    live, out = tempfile.mkdtemp(prefix="eventide-odd-"), tempfile.mkdtemp(prefix="eventide-odd-out-")
+    for rows in ([(1, "", "/a", 5), (1, "", "/a", 5), (2, None, "/a", 5), (3, "u", "/a", None), (4, "u", None, -7)],
+                 [(5, "", "/a", 6), (6, None, None, None)], [(7, None, "/a", 8)]):
+        _arrive(spark, live, "click_events", rows)
+        got = jobs.stream_session_user_pv(spark, live, out_dir=out, gap_ms=10)
+    assert sorted(map(tuple, got.collect())) == [("", 5, 16, 3), ("u", -7, 3, 1)]
+    clicks = read_stream(spark, live, "click_events")
+    assert revisions.activity(clicks, 10).columns == ["user_name", "first", "last", "clicks"]
+
+
 def test_waiting_clicks_time_out_and_are_corrected(spark):
     """Made-up clicks and purchases: a timeout is reported after a restart, then a late
     purchase takes its place, and an even earlier one takes that one's."""
