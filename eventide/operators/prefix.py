stream_keyed_state_previous: read each micro-batch twice instead of six times

Symptom: The query reads the same click files again for each step on a micro-batch: to count rows, to find their ranges, to find busy users, for the result and for the users' totals.
Evidence: Over 3.6 million clicks in one micro-batch, Spark's event log shows six scans of them; with the result read back, 25.5 million rows are read and 157 MB shuffled.
Fix: The users' totals and numbers of rows are worked out first and kept for the micro-batch. Running aggregates take the number of rows and the busy users from there, and look for ranges only if a user needs them.
Effect: at 1 GB of input CPU 716 -> 719 s, shuffle 1.74 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 3.88 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3341 -> 3151 s, shuffle 11.07 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 35.72 -> 24.57 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 833 -> 742 s, shuffle 1.64 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.67 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -70,7 +70,7 @@ def bucket_count(n_rows: int, rows_per_bucket: int, min_buckets: int = 1) -> int
 
 
 def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
-                       min_buckets: int = 1) -> tuple[DataFrame, int]:
+                       min_buckets: int = 1, rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_bucket``: a contiguous range of ``order_col`` values.
 
     The count is chosen so an average bucket holds ``rows_per_bucket`` rows.
@@ -78,9 +78,9 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     of rows outside on either side; the first and last bucket take those as well,
     so a few far-off values (a broken clock) do not stretch the ranges.  Only the
     statistics reach the driver.  Bucket numbers rise with the column, so ordering
-    by (bucket, column) is ordering by the column.
+    by (bucket, column) is ordering by the column.  The ``rows`` are counted unless given.
     """
-    n = df.agg(F.count(order_col)).first()[0]
+    n = df.agg(F.count(order_col)).first()[0] if rows is None else rows
     nb = bucket_count(n, rows_per_bucket, min_buckets)
     if nb == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
@@ -107,7 +107,8 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
 def running(df: DataFrame, keys: list[str], order: list[str | Column],
             aggs: list[Agg], bucket_on: str | None = None,
             rows_per_bucket: int | None = None,
-            min_buckets: int = 1, distinct_on: str | None = None) -> DataFrame:
+            min_buckets: int = 1, distinct_on: str | None = None,
+            sizes: DataFrame | None = None) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
     Rows are taken in ``order`` (ties among identical rows in any order, each
@@ -123,6 +124,9 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     aggregates are those of the deduplicated rows.  Per-bucket totals ignore
     copies only for max and min, so only those are allowed.  This replaces a
     separate deduplication shuffle.
+
+    ``sizes`` has the number of rows (``_n``) of each of the ``keys``, where the caller
+    knows it.  ``df`` is then not read to count rows and to find hot keys.
     """
     if distinct_on is not None and any(a.kind not in ("max", "min") for a in aggs):
         raise ValueError("distinct_on allows max and min aggregates only")
@@ -134,7 +138,13 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
         raise ValueError("bucket_on is required when order starts with an expression")
     if not keys:        # a task may get several of these buckets, so they are smaller
         rows_per_bucket = max(1, rows_per_bucket // 4)
-    staged, nb = with_order_buckets(df, lead, rows_per_bucket, min_buckets)
+    rows = None
+    if sizes is not None:
+        rows, largest = sizes.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.max("_n"), F.lit(0))).first()
+        nb = bucket_count(rows, rows_per_bucket, min_buckets)
+        if nb > 1 and largest <= rows_per_bucket:       # no key is hot, so no ranges are needed
+            return _single_bucket(_spread(df, keys, nb), keys, order_cols, aggs, distinct_on)
+    staged, nb = with_order_buckets(df, lead, rows_per_bucket, min_buckets, rows)
     if nb == 1:
         return _single_bucket(staged, keys, order_cols, aggs, distinct_on).drop(BUCKET)
 
@@ -142,14 +152,14 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column],
     # coalesce/isnull expressions and shuffle the big side a second time, so
     # each key becomes two non-null columns (value or default, is-null flag)
     # used alike by the window, the totals and a plain equi-join.
-    kcols: list[str] = []
+    plain: dict[str, Column] = {}
     for j, k in enumerate(keys):
-        staged = (staged.withColumn(f"_kv_{j}", F.coalesce(F.col(k), _default_for(staged, k)))
-                        .withColumn(f"_kn_{j}", F.col(k).isNull()))
-        kcols += [f"_kv_{j}", f"_kn_{j}"]
+        plain |= {f"_kv_{j}": F.coalesce(F.col(k), _default_for(staged, k)), f"_kn_{j}": F.col(k).isNull()}
+    kcols = list(plain)
+    staged = staged.withColumns(plain) if keys else staged
     totals_src = staged
     if keys:
-        split = _split_hot_keys(staged, kcols, rows_per_bucket)
+        split = _split_hot_keys(staged, kcols, rows_per_bucket, None if sizes is None else sizes.withColumns(plain))
         if split is None:
             return _single_bucket(_spread(staged, keys, nb), keys, order_cols, aggs, distinct_on).drop(BUCKET, *kcols)
         staged, totals_src = split
@@ -212,24 +222,27 @@ def carried_on(df: DataFrame, key: str, aggs: list[Agg], before: DataFrame | Non
 HOT_SHARE = 1 / 100_000
 
 
-def hot_keys(rows: DataFrame, keys: list[str], least_rows: int) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: list[str], least_rows: int, sizes: DataFrame | None = None) -> DataFrame | None:
     """The distinct ``keys`` that hold more than ``least_rows`` rows and more than
-    ``HOT_SHARE`` of all rows, as a small local table; None if there are none."""
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > least_rows)
-    # These alone may be many on a very large table; all rows together set the bar.
-    hot = counts.where(F.col("_n") > F.lit(HOT_SHARE * rows.count())).select(*keys)
+    ``HOT_SHARE`` of all rows, as a small local table; None if there are none.  ``sizes`` has
+    the number of rows (``_n``) of each key, if it is known."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if sizes is None else sizes
+    total = rows.count() if sizes is None else sizes.agg(F.sum("_n")).first()[0]
+    # Those above the least number may be many on a very large table; all rows together set the bar.
+    hot = counts.where((F.col("_n") > least_rows) & (F.col("_n") > F.lit(HOT_SHARE * total))).select(*keys)
     found = hot.collect()
     return rows.sparkSession.createDataFrame(found, hot.schema) if found else None
 
 
-def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int) -> tuple[DataFrame, DataFrame] | None:
+def _split_hot_keys(staged: DataFrame, kcols: list[str], rows_per_bucket: int,
+                    sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame] | None:
     """Keep range buckets only for hot keys; every other key gets the single bucket
     -1 and needs no carry.
 
     Returns the rows with adjusted buckets and the rows of hot keys, or None if no
     key is hot.
     """
-    hot = hot_keys(staged, kcols, rows_per_bucket)
+    hot = hot_keys(staged, kcols, rows_per_bucket, sizes)
     if hot is None:
         return None
     flagged = staged.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), kcols, "left")

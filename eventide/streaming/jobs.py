@@ -447,18 +447,24 @@ def _per_user(spark: SparkSession, data_dir: str, table: str, base: str, aggs: l
     """``result`` of each row of a stream with its user's running ``aggs``, in ``seq`` order.
 
     Each micro-batch goes on from the users' totals so far, which are kept next to the
-    checkpoint.  Running aggregates split a hot user's rows over tasks."""
+    checkpoint.  Running aggregates split a hot user's rows over tasks.  Every step on a
+    micro-batch reads its files again, so its users' totals and numbers of rows, which two
+    steps need, are worked out once."""
     src = read_stream(spark, data_dir, table, max_files_per_trigger)
     if not null_user:
         src = src.where("user_name is not null")
 
-    def rows(batch: DataFrame, before: DataFrame | None) -> DataFrame:
-        return result(carried_on(running(batch, ["user_name"], ["seq"], aggs), "user_name", aggs, before))
+    def rows(batch: DataFrame, before: DataFrame | None, sizes: DataFrame | None = None) -> DataFrame:
+        return result(carried_on(running(batch, ["user_name"], ["seq"], aggs, sizes=sizes), "user_name", aggs, before))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before = read_current(spark, f"{base}/users", ["user_name"], before=batch_id)
-        write_once(rows(batch, before), f"{base}/rows", part=batch_id)
-        upsert(spark, carried_on(totals(batch, ["user_name"], aggs), "user_name", aggs, before), f"{base}/users", ["user_name"], version=batch_id)
+        new = totals(batch, ["user_name"], [*aggs, Agg("_n", "count", F.lit(1))]).persist()
+        try:
+            write_once(rows(batch, before, new.select("user_name", "_n")), f"{base}/rows", part=batch_id)
+            upsert(spark, carried_on(new.drop("_n"), "user_name", aggs, before), f"{base}/users", ["user_name"], version=batch_id)
+        finally:
+            new.unpersist()
 
     run_until_caught_up(src.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoint"))
     return read_written(spark, f"{base}/rows", rows(spark.createDataFrame([], src.schema), None).schema)

@@ -579,3 +579,21 @@ def test_hot_user_is_counted_by_many_tasks(spark):
     assert leader == {n: ("u", pv) for n, pv in of_u.items()}
     last = max((r.seq, r.sub, r.cnt) for r in got["stream_changelog_count"].where("user_name = 'u'").collect())
     assert last == (19, 1, 14)
+
+
+@pytest.mark.parametrize("rows_per_bucket,reads", [("100", 2), ("4", 2), ("2", 4)])
+def test_previous_clicks_read_a_micro_batch_few_times(spark, monkeypatch, rows_per_bucket, reads):
+    """Made-up clicks of three users, one without a name, and of nobody.  With ranges of two
+    rows the users are hot: the ranges are found, and their totals carried on, in two more reads."""
+    live, out = tempfile.mkdtemp(prefix="eventide-reads-"), tempfile.mkdtemp(prefix="eventide-reads-out-")
+    queries, run = [], jobs.run_until_caught_up
+    monkeypatch.setattr(jobs, "run_until_caught_up", lambda writer: queries.append(run(writer)))
+    _arrive(spark, live, "click_events", [(n, ["u", "", "v", None][n % 4], None if n == 4 else f"/{n}", n) for n in range(12)])
+    spark.conf.set("eventide.prefix.rowsPerBucket", rows_per_bucket)
+    try:
+        got = jobs.stream_previous_click(spark, live, out_dir=out)
+    finally:
+        spark.conf.unset("eventide.prefix.rowsPerBucket")
+    before = {r.seq: (r.user_name, r.prev_url, r.gap_ms) for r in got.collect()}
+    assert before == {n: (["u", "", "v"][n % 4], None if n in (0, 1, 2, 8) else f"/{n - 4}", None if n < 4 else 4) for n in range(12) if n % 4 < 3}
+    assert sum(p.numInputRows for p in queries[0].recentProgress) == reads * 12
